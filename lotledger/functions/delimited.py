@@ -74,7 +74,7 @@ def _quote(cell: Column) -> Column:
 
 def render_record(cells: Column) -> Column:
     """An array of cells as one line, with its line feed, that `split_records` reads back."""
-    return let(
-        F.array_join(F.transform(cells, _quote), SEPARATOR, ""),
-        lambda line: F.concat(F.when(line == "", '""').otherwise(line), F.lit("\n")),
-    )
+    line = F.array_join(F.transform(cells, _quote), SEPARATOR, "")
+    # A lone empty cell is quoted, or its record would read as an empty line.
+    is_lone_blank = (F.size(cells) == 1) & (F.array_join(cells, "") == "")
+    return F.concat(F.when(is_lone_blank, '""').otherwise(line), F.lit("\n"))

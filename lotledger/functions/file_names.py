@@ -29,10 +29,12 @@ def series_name(file_name: Column | str) -> Column:
     return F.substring_index(file_name, "_", 3)
 
 
-def report_file_name(report: Column, file_name: Column, run_date: date | None = None) -> Column:
+def report_file_name(
+    report: Column, file_name: Column, run_date: date | None, extension: str = ".csv"
+) -> Column:
     """The name of one report on an uploaded file, dated if there is a run date."""
     dated = [F.lit(run_date.isoformat())] if run_date else []
-    return F.concat(F.concat_ws("_", report, series_name(file_name), *dated), F.lit(".csv"))
+    return F.concat(F.concat_ws("_", report, series_name(file_name), *dated), F.lit(extension))
 
 
 def folder_name(name: Column | str) -> Column:

@@ -14,10 +14,11 @@ def normalize_message(message: Column | str) -> Column:
 
     Apply it to raw messages only; a second pass would repeat the word 'Perfect'.
     """
+    logical = "Duplicate value of field "
     perfect = F.replace(message, F.lit("Duplicate with"), F.lit("Perfect Duplicate with"))
-    return F.regexp_replace(
-        perfect, r"Duplicate value of field [^\n]*?TR_", "Logical Duplicate with TR_"
-    )
+    both = F.regexp_replace(perfect, rf"{logical}[^\n]*?TR_", "Logical Duplicate with TR_")
+    # The plain search spares most messages the far slower pattern.
+    return F.when(F.contains(message, F.lit(logical)), both).otherwise(perfect)
 
 
 def report_section(error_type: Column) -> Column:

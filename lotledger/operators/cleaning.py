@@ -22,11 +22,9 @@ def require_columns(rows: DataFrame, required: Iterable[str], input_name: str) -
         raise MissingColumnsError(f"{input_name} lacks required columns: {', '.join(absent)}")
 
 
-def sanitize_headers(rows: DataFrame, as_column_names: bool = False) -> DataFrame:
-    """Turn header labels into clean names, or into lower-case names without accents."""
-    names = F.transform(F.lit(rows.columns), clean_header)
-    if as_column_names:
-        names = F.transform(names, column_name)
+def sanitize_headers(rows: DataFrame) -> DataFrame:
+    """Rename columns from header labels to column names, by the rule used for feed files."""
+    names = F.transform(F.lit(rows.columns), lambda label: column_name(clean_header(label)))
     return rows.toDF(*rows.sparkSession.range(1).select(names).first()[0])
 
 
@@ -42,7 +40,7 @@ def empty_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
 
 
 def column_family(
-    columns: Iterable[str], prefix: str, marker: str, names: Sequence[str] = ()
+    columns: Iterable[str], prefixes: tuple[str, ...], marker: str, names: Sequence[str]
 ) -> list[str]:
-    """The columns that start with `prefix`, contain `marker` or are among `names`."""
-    return [name for name in columns if name.startswith(prefix) or marker in name or name in names]
+    """The columns that start with one of `prefixes`, contain `marker` or are among `names`."""
+    return [c for c in columns if c.startswith(prefixes) or marker in c or c in names]

@@ -6,25 +6,49 @@ equal size. Each slice is summed on its own, and then gets what the earlier slic
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import or_zero
-from lotledger.workspace import materialize
+from lotledger.functions.columns import or_zero, quoted
+from lotledger.workspace import materialize_with_metrics
 
 SLICE = "_slice"
 _PIECE = "_piece"
 
 
-def ordered_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+class Slices(NamedTuple):
+    """Rows with their `SLICE`, and whether they fill more than one."""
+
+    rows: DataFrame
+    are_several: bool
+
+
+def ordered_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> Slices:
     """Add `SLICE`, a number that never decreases along `order_by`.
 
     There is at most one slice per shuffle partition. The cuts come from a sample, so the result
     is materialized: every reader must see the same ones.
     """
-    return materialize(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
+    sliced = rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id())
+    stored, found = materialize_with_metrics(sliced, last_slice=F.max(SLICE))
+    return Slices(stored, bool(found["last_slice"]))
+
+
+def _carried_over(pieces: DataFrame, names: Iterable[str], within: Sequence[str]) -> DataFrame:
+    """The sums that each piece of a group inherits from the group's earlier slices.
+
+    Only a group that crosses a cut inherits anything, so there is at most one row per slice.
+    """
+    earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        pieces.groupBy(_PIECE, SLICE, *within)
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .select(_PIECE, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in names))
+        .dropna()
+    )
 
 
 def running_totals(
@@ -37,24 +61,17 @@ def running_totals(
 
     `order_by` must leave no ties within a group. Null amounts count as 0.
     """
-    sliced = ordered_slices(rows, [*within, *order_by]).withColumns(
-        {_PIECE: F.struct(SLICE, *within), **{name: or_zero(totals[name]) for name in totals}}
-    )
-    earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only a group that crosses a cut carries anything over, so this has at most a row per slice.
-    carried = (
-        sliced.groupBy(_PIECE, SLICE, *within)
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .select(_PIECE, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals))
-        .dropna()
-    )
-    so_far = Window.partitionBy(_PIECE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(name).over(so_far) + or_zero(f"_before_{name}") for name in totals}
-    return (
-        sliced.join(F.broadcast(carried), _PIECE, "left")
-        .withColumns(sums)
-        .drop(_PIECE, SLICE, *(f"_before_{name}" for name in totals))
-    )
+    slices = ordered_slices(rows, [*within, *order_by])
+    amounts = {name: or_zero(amount) for name, amount in totals.items()}
+    pieces = slices.rows.withColumns({_PIECE: F.struct(SLICE, *within), **amounts})
+    so_far = Window.partitionBy(SLICE, *within).orderBy(*order_by)
+    sums = {
+        name: F.sum(name).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) for name in totals
+    }
+    if slices.are_several:
+        pieces = pieces.join(F.broadcast(_carried_over(pieces, totals, within)), _PIECE, "left")
+        sums = {name: own + or_zero(f"_before_{name}") for name, own in sums.items()}
+    return pieces.withColumns(sums).selectExpr(*map(quoted, [*rows.columns, *totals]))
 
 
 def number_rows(

@@ -8,32 +8,38 @@ other kind closes a round. So it is enough to know the kind of the latest repeat
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lotledger.operators.ordering import SLICE, ordered_slices
 
+_START_SCHEMA = pa.schema({SLICE: pa.int32(), "_first_opener": pa.string(), "_closed": pa.int64()})
+
 
 class MergeRounds(NamedTuple):
-    """Deliveries with `round_no` and `is_merged`, and how many rounds they close."""
+    """Deliveries with `round_no` and `is_merged`, the rounds closed, and the kind left waiting."""
 
     deliveries: DataFrame
     closed: int
+    waiting: str | None
 
 
-def _slice_starts(summaries: list[Row], waiting: str | None) -> Iterator[tuple]:
-    """Yield (slice, opener at its start, rounds closed before it, rounds closed by its end)."""
-    opener, previous, closed = waiting, waiting, 0
+def _chain_slices(summaries: list[Row], waiting: str | None) -> tuple[pa.Table, int, str | None]:
+    """The opener and closed rounds as each slice starts; the closed rounds and waiting kind after."""
+    starts, opener, previous, closed = [], waiting, waiting, 0
     for summary in summaries:
         if previous in (None, summary.first_kind):
             opener = summary.first_kind
-        closed_early = (summary.before_repeat + (summary.first_kind != opener)) // 2
-        closed_by_end = closed + closed_early + summary.closed_after_repeat
-        yield summary[SLICE], opener, closed, closed_by_end
-        opener, previous, closed = summary.last_opener or opener, summary.last_kind, closed_by_end
+        starts.append({SLICE: summary[SLICE], "_first_opener": opener, "_closed": closed})
+        closed += (summary.before_repeat + (summary.first_kind != opener)) // 2
+        closed += summary.closed_after_repeat
+        opener, previous = summary.last_opener or opener, summary.last_kind
+    still_waiting = previous if previous == opener else None
+    return pa.Table.from_pylist(starts, _START_SCHEMA), closed, still_waiting
 
 
 def assign_merge_rounds(
@@ -46,7 +52,7 @@ def assign_merge_rounds(
     in_slice = Window.partitionBy(SLICE).orderBy(*order_by)
     own_kind, order = F.col(kind), F.struct(*order_by)
     repeat = F.when(own_kind == F.lag(kind).over(in_slice), own_kind)
-    sliced = ordered_slices(deliveries, order_by).withColumn(
+    sliced = ordered_slices(deliveries, order_by).rows.withColumn(
         "_opener", F.last(repeat, ignorenulls=True).over(in_slice)
     )
     # One row per slice, so no more rows than there are shuffle partitions.
@@ -57,16 +63,12 @@ def assign_merge_rounds(
         F.count_if(F.isnull("_opener")).alias("before_repeat"),
         F.count_if(own_kind != F.col("_opener")).alias("closed_after_repeat"),
     )
-    starts = list(_slice_starts(sorted(summaries.collect()), waiting))
-    closed = starts[-1][-1] if starts else 0
-    start_table = deliveries.sparkSession.createDataFrame(
-        starts, f"{SLICE} int, _first_opener string, _closed_before bigint, _closed_after bigint"
-    )
+    starts, closed, still_waiting = _chain_slices(sorted(summaries.collect()), waiting)
     closes = own_kind != F.coalesce("_opener", "_first_opener")
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     numbered = (
-        sliced.join(F.broadcast(start_table), SLICE)
-        .withColumn("round_no", F.col("_closed_before") + F.count_if(closes).over(earlier) + 1)
+        sliced.join(F.broadcast(deliveries.sparkSession.createDataFrame(starts)), SLICE)
+        .withColumn("round_no", F.col("_closed") + F.count_if(closes).over(earlier) + 1)
         .select(*deliveries.columns, "round_no", (F.col("round_no") <= closed).alias("is_merged"))
     )
-    return MergeRounds(numbered, closed)
+    return MergeRounds(numbered, closed, still_waiting)

@@ -1,4 +1,4 @@
-"""Upserts as pure functions: (target, changes) -> the new target. Keys must not be null."""
+"""Upserts as pure functions of stored and new rows. Keys must not be null."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import quoted, sql_text
+from lotledger.functions.columns import let, quoted, sql_text
 
 # A versioned row has a sortable VERSION. COLUMN_VERSIONS lists the exceptions: each column whose
 # value is from another version, or from none (null) because nothing has supplied it yet.
@@ -29,43 +29,63 @@ def without_version(rows: DataFrame) -> DataFrame:
     return rows.drop(VERSION, COLUMN_VERSIONS)
 
 
+def _overlay(layers: Column, newest: Column, columns: Sequence[str]) -> Column:
+    """The `newest` row, with each of its exceptions taken from the layer that has it latest."""
+    names = F.expr(f"array({', '.join(map(sql_text, columns))})")
+
+    def latest_cell(name: Column, _: Column) -> Column:
+        def cell(layer: Column) -> Column:
+            exceptions = layer[COLUMN_VERSIONS]
+            own = F.when(F.map_contains_key(exceptions, name), exceptions[name])
+            value = layer["values"][F.array_position(names, name) - 1]
+            return F.struct(own.otherwise(layer[VERSION]).alias("version"), value.alias("value"))
+
+        return F.array_max(F.transform(layers, cell))
+
+    def patched(cells: Column) -> Column:
+        def value(name: Column, own: Column) -> Column:
+            return F.when(cells[name].isNull(), own).otherwise(cells[name]["value"])
+
+        return F.struct(
+            F.zip_with(names, newest["values"], value).alias("values"),
+            newest[VERSION].alias(VERSION),
+            F.transform_values(cells, lambda _, cell: cell["version"]).alias(COLUMN_VERSIONS),
+        )
+
+    cells = F.transform_values(newest[COLUMN_VERSIONS], latest_cell)
+    return F.when(F.size(layers) == 1, newest).otherwise(let(cells, patched))
+
+
 def latest_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One versioned row per key: in each column, the last value supplied, even if it is null.
+    """The last-wins upsert: per key, each text column's last supplied value, even if it is null.
 
-    The result can be fed in again with more rows. Neither their order nor repeats matter.
+    The result is versioned too and can be fed in again with more rows. Neither the order of rows
+    nor repeats matter, so a late or replayed row never overwrites a newer value.
     """
     columns = [name for name in rows.columns if name not in (*keys, VERSION, COLUMN_VERSIONS)]
-
-    def latest(name: str) -> Column:
-        listed = f"map_contains_key({COLUMN_VERSIONS}, {sql_text(name)})"
-        version = f"if({listed}, {COLUMN_VERSIONS}[{sql_text(name)}], {VERSION})"
-        cell = f"struct({version} AS version, {quoted(name)} AS value)"
-        return F.expr(f"max({cell}) AS {quoted(name)}")
-
-    versions = ", ".join(f"{sql_text(name)}, {quoted(name)}.version" for name in columns)
+    row = f"struct(array({', '.join(map(quoted, columns))}) AS values, {VERSION}, {COLUMN_VERSIONS})"
+    # Of the rows that supply the same columns only the last counts. That leaves each key a few
+    # layers, one per set of columns, however many rows it has.
+    layers = rows.groupBy(*keys, F.map_entries(COLUMN_VERSIONS)).agg(
+        F.max_by(F.expr(row), VERSION).alias("layer")
+    )
+    merged = _overlay(F.col("layers"), F.col("newest"), columns)
     return (
-        rows.groupBy(*keys)
-        .agg(F.max(VERSION).alias(VERSION), *map(latest, columns))
+        layers.groupBy(*keys)
+        .agg(
+            F.collect_list("layer").alias("layers"),
+            F.max_by("layer", f"layer.{VERSION}").alias("newest"),
+        )
+        .select(*keys, F.inline(F.array(merged)))
         .selectExpr(
             *keys,
-            *(f"{quoted(name)}.value AS {quoted(name)}" for name in columns),
+            *(f"get(values, {index}) AS {quoted(name)}" for index, name in enumerate(columns)),
             VERSION,
-            f"map_filter(map({versions}), (name, own) -> own IS DISTINCT FROM {VERSION})"
-            f" AS {COLUMN_VERSIONS}",
+            COLUMN_VERSIONS,
         )
     )
 
 
-def upsert_last_wins(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Upsert versioned rows: the last one replaces every column it supplies, nulls included.
-
-    A late or replayed row never overwrites a newer value. Untouched rows skip the aggregation.
-    """
-    changed_keys = changes.select(key).distinct()
-    touched = target.join(changed_keys, key, "left_semi").unionByName(changes)
-    return target.join(changed_keys, key, "left_anti").unionByName(latest_cells(touched, [key]))
-
-
 def upsert_coalesce(
     target: DataFrame, changes: DataFrame, key: str, insert_only: Sequence[str] = ()
 ) -> DataFrame:
@@ -85,8 +105,3 @@ def upsert_coalesce(
     same_key = F.expr(f"old.{quoted(key)} = new.{quoted(key)}")
     joined = target.alias("old").join(changes.alias("new"), same_key, "full_outer")
     return joined.selectExpr(*(f"{merged(name)} AS {quoted(name)}" for name in target.columns))
-
-
-def upsert_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert one row per key, replacing the whole stored row."""
-    return target.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)

@@ -14,7 +14,6 @@ from lotledger.plans.registry.reconcile import run_reconciliation
 from lotledger.plans.suppliers.export import run_request_export
 from lotledger.plans.suppliers.requests import requested_products
 from lotledger.rules.catalogue import MASTER_KEY
-from lotledger.sinks.versions import VersionedFolder
 
 
 def _master_before(store: CatalogueStore, run_date: date) -> DataFrame:
@@ -57,7 +56,7 @@ def run_daily_catalogue(
     if not store.master.find(label):
         run_catalogue_ingest(landing_files, store, run_date)
     run_reconciliation(registry_pages, store, run_date, label)
-    if not VersionedFolder(store.spark, store.export_folder).find(label):
+    if not store.exports.find(label):
         master = store.master.read_version(label)
-        run_request_export(master, template_spec, store.export_folder, label)
+        run_request_export(master, template_spec, store.exports.path, label)
     return _summarize(store, template_spec, run_date, label)

@@ -2,6 +2,9 @@
 
 All writes of one batch share a label, and each table takes a label once. A batch that stopped
 half-way is therefore finished by running it again.
+
+A file may be in a batch twice: Spark's file stream repeats files when a name holds a bracket.
+Upserts do not mind that, and the small lists of deliveries and rejects are made distinct.
 """
 
 from __future__ import annotations
@@ -9,11 +12,11 @@ from __future__ import annotations
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.pairing import assign_merge_rounds
-from lotledger.operators.upserts import latest_cells, upsert_last_wins, with_version
+from lotledger.operators.upserts import latest_cells, with_version
 from lotledger.plans.catalogue import merge
 from lotledger.plans.catalogue.merge import DELIVERY, DELIVERY_ORDER, FeedRows
 from lotledger.plans.catalogue.store import CatalogueStore
@@ -32,14 +35,19 @@ def _versioned(rows: DataFrame) -> DataFrame:
     return with_version(rows, version, unsupplied).drop("modified_at", "row_id", "unsupplied")
 
 
-def _keyless_rows(feed: Feed, rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull(FEED_KEY)).selectExpr(
-        f"'{feed.name}' AS feed",
-        *DELIVERY,
-        "row_id AS position",
-        "'null_key' AS reason",
-        f"to_json(struct({', '.join(feed.columns)})) AS row_json",
+def reject_keyless_rows(store: CatalogueStore, feeds: FeedRows, label: str) -> None:
+    """Set aside the rows that have no product key, with where they came from."""
+    keyless = (
+        rows.where(F.isnull(FEED_KEY)).selectExpr(
+            f"'{feed.name}' AS feed",
+            *DELIVERY,
+            "row_id AS position",
+            "'null_key' AS reason",
+            f"to_json(struct({', '.join(feed.columns)})) AS row_json",
+        )
+        for feed, rows in feeds.items()
     )
+    store.rejected_rows.commit(reduce(DataFrame.union, keyless).distinct(), label)
 
 
 def load_base_tables(store: CatalogueStore, feeds: FeedRows, label: str) -> None:
@@ -47,13 +55,10 @@ def load_base_tables(store: CatalogueStore, feeds: FeedRows, label: str) -> None
 
     def upsert(feed: Feed) -> None:
         changes = _versioned(feeds[feed].where(F.isnotnull(FEED_KEY)))
-        store.base[feed].update(label, partial(upsert_last_wins, changes=changes, key=FEED_KEY))
+        store.base[feed].commit(latest_cells(changes, [FEED_KEY]), label)
 
-    def reject() -> None:
-        keyless = (_keyless_rows(feed, rows) for feed, rows in feeds.items())
-        store.rejected_rows.commit(reduce(DataFrame.union, keyless), label)
-
-    run_together(store.spark, reject, *(partial(upsert, feed) for feed in feeds))
+    upserts = (partial(upsert, feed) for feed in feeds)
+    run_together(store.spark, *upserts, partial(reject_keyless_rows, store, feeds, label))
 
 
 def merge_deliveries(
@@ -61,44 +66,46 @@ def merge_deliveries(
 ) -> None:
     """Merge the rounds that `deliveries` close into the master, and stage the open one.
 
-    What earlier batches left staged joins the first round. The list of waiting deliveries is
-    written last, so it also marks the merge as finished.
+    What earlier batches left staged joins the first round.
     """
-    if store.waiting.find(label):
-        return
-    waiting = store.waiting.read()
-    waiting_feed = waiting.agg(F.max("feed")).first()[0]
-    rounds = assign_merge_rounds(deliveries, "feed", DELIVERY_ORDER, waiting_feed)
+    waiting = store.waiting.read(before=label)
+    one_waiting = waiting.first()
+    rounds = assign_merge_rounds(deliveries, "feed", DELIVERY_ORDER, one_waiting and one_waiting.feed)
+    numbered = merge.with_round_numbers(feeds, rounds)
     is_closed = F.col("round_no") <= rounds.closed
 
     def after_left_over(left_over: DataFrame, new: DataFrame) -> DataFrame:
-        return left_over.withColumn("round_no", F.lit(1)).unionByName(new)
+        return left_over.withColumn("round_no", F.lit(1).cast("bigint")).unionByName(new)
 
-    staged = {
-        feed: latest_cells(
-            after_left_over(store.staging[feed].read(before=label), _versioned(rows)),
-            [FEED_KEY, "round_no"],
-        )
-        for feed, rows in merge.with_round_numbers(feeds, rounds).items()
-    }
-    writes = [
-        partial(store.staging[feed].commit, rows.where(~is_closed), label)
-        for feed, rows in staged.items()
-    ]
-    if rounds.closed:
-        closed = {feed: rows.where(is_closed) for feed, rows in staged.items()}
-        merged = partial(merge.merge_staged_rounds, staged=closed)
-        writes.append(partial(store.master.update, label, merged))
-    run_together(store.spark, *writes)
-    all_deliveries = after_left_over(waiting, rounds.deliveries.drop("is_merged"))
-    store.waiting.commit(all_deliveries.where(~is_closed), label)
+    def staged(feed: Feed, of_rounds: Column) -> DataFrame:
+        rows = after_left_over(store.staging[feed].read(before=label), _versioned(numbered[feed]))
+        return latest_cells(rows.where(of_rounds), [FEED_KEY, "round_no"])
+
+    def write_master() -> None:
+        if rounds.closed:
+            closed = {feed: staged(feed, is_closed) for feed in feeds}
+            store.master.update(label, partial(merge.merge_staged_rounds, staged=closed))
+
+    def write_staging(feed: Feed) -> None:
+        table = store.staging[feed]
+        table.commit(staged(feed, ~is_closed) if feed.name == rounds.waiting else table.empty(), label)
+
+    def write_waiting() -> None:
+        all_deliveries = after_left_over(waiting, rounds.deliveries.drop("is_merged"))
+        store.waiting.commit(all_deliveries.where(~is_closed), label)
+
+    stagings = (partial(write_staging, feed) for feed in feeds)
+    run_together(store.spark, write_master, write_waiting, *stagings)
 
 
 def merge_backlog(store: CatalogueStore, feeds: FeedRows, label: str) -> None:
-    """Load decoded rows of both feeds, as if each of their rounds had been merged in its turn."""
+    """Merge decoded rows of both feeds, as if each of their rounds had been merged in its turn."""
     deliveries = merge.stack_feeds(feeds, *DELIVERY).distinct()
-    load_base_tables(store, feeds, label)
-    merge_deliveries(store, deliveries, feeds, label)
+    run_together(
+        store.spark,
+        partial(merge_deliveries, store, deliveries, feeds, label),
+        partial(reject_keyless_rows, store, feeds, label),
+    )
 
 
 def _rows_of_files(received: DataFrame) -> dict[Feed, DataFrame]:
@@ -118,19 +125,25 @@ def load_received(store: CatalogueStore, label: str) -> None:
     received = store.received.read_version(label)
     run_together(
         store.spark,
-        partial(store.quarantine.commit, rejected_feed_files(received), label),
+        partial(store.quarantine.commit, rejected_feed_files(received).distinct(), label),
         partial(load_base_tables, store, _rows_of_files(received), label),
     )
 
 
 def merge_received(store: CatalogueStore, label: str) -> None:
     """Load a received batch and merge it. An accepted file is a delivery even without rows."""
-    load_received(store, label)
+    if store.finished.find(label):
+        return
     received = store.received.read_version(label)
     deliveries = received.where(F.col("verdict") == ACCEPTED).selectExpr(
         "kind AS feed", "modified_at", "file_name AS source_file"
     )
-    merge_deliveries(store, deliveries, _rows_of_files(received), label)
+    with store.finished.new_version(label):
+        run_together(
+            store.spark,
+            partial(merge_deliveries, store, deliveries.distinct(), _rows_of_files(received), label),
+            partial(load_received, store, label),
+        )
 
 
 def run_catalogue_ingest(landing_files: DataFrame, store: CatalogueStore, run_date: date) -> None:
@@ -139,8 +152,7 @@ def run_catalogue_ingest(landing_files: DataFrame, store: CatalogueStore, run_da
     A batch that an earlier run left unfinished is finished first. Without new files nothing is
     written.
     """
-    last_batch = store.received.current()
-    if last_batch and not store.waiting.find(last_batch.label):
+    if last_batch := store.received.current():
         merge_received(store, last_batch.label)
     identity = ["file_name", "modified_at"]
     taken_in = files_of_day(store.received.read(), run_date).select(*identity)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,18 @@ from lotledger.plans.catalogue.store import CatalogueStore
 from lotledger.rules.catalogue import FEEDS, Feed
 from lotledger.sinks.versions import new_label
 from lotledger.sources.feeds import inspect_feed_files, known_columns, per_feed, rejected_feed_files
+from lotledger.sources.landing import files_of_day
 from lotledger.workspace import materialize
 
 
+def list_files_of_day(files: DataFrame, day: date) -> DataFrame:
+    """The files that an ingest on `day` takes, with the feed each is routed to. None is opened."""
+    name = F.col("file_name")
+    return files_of_day(files, day).select(
+        name, "modified_at", feed_kind(name).alias("kind"), has_csv_extension(name).alias("is_csv")
+    )
+
+
 def count_arrivals(files: DataFrame) -> DataFrame:
     """Per UTC day, the files of each kind, their size, and whether both feeds came."""
     kind = F.col("kind")

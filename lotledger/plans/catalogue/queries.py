@@ -10,30 +10,26 @@ from lotledger.operators.upserts import without_version
 from lotledger.plans.catalogue import audits, ingest, landing_checks, merge
 from lotledger.plans.catalogue.category_model import train_category_model
 from lotledger.plans.catalogue.daily import run_daily_catalogue
-from lotledger.plans.catalogue.store import CatalogueStore
+from lotledger.plans.catalogue.inputs import STORED_TABLES, read_feeds, scratch_store
 from lotledger.rules import REPORTING_DATE
-from lotledger.rules.catalogue import FEEDS, PRODUCT_FEED, SUPPLIER_FEED
+from lotledger.rules.catalogue import PRODUCT_FEED, SUPPLIER_FEED
 from lotledger.sinks.versions import new_label
 from lotledger.sources.feeds import feed_rows, inspect_feed_files
 from lotledger.sources.tables import read_table
 from lotledger.workspace import scratch_folder
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> merge.FeedRows:
-    """The decoded rows of both feeds."""
-    return {feed: read_table(spark, data_dir, f"{feed.name}_feed") for feed in FEEDS}
-
-
-def scratch_store(spark: SparkSession, data_dir: str, **initial_tables: str) -> CatalogueStore:
-    """A new store in the shared folder that starts from the named tables of `data_dir`."""
-    initial = {role: read_table(spark, data_dir, name) for role, name in initial_tables.items()}
-    return CatalogueStore(spark, scratch_folder(spark, "catalogue"), **initial)
-
-
 def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files", spread=True)
 
 
+def scan_files_by_day(
+    spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
+) -> DataFrame:
+    """The landing files that the day's ingest will pick up, and the feed that each goes to."""
+    return landing_checks.list_files_of_day(read_table(spark, data_dir, "landing_files"), run_date)
+
+
 def landing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of file that landed each day, and whether both feeds were among them."""
     return landing_checks.count_arrivals(read_table(spark, data_dir, "landing_files"))
@@ -87,7 +83,7 @@ def feed_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the backlog of both feeds into the master, and return the stored result."""
-    store = scratch_store(spark, data_dir, master="product_master")
+    store = scratch_store(spark, data_dir, "master")
     ingest.merge_backlog(store, read_feeds(spark, data_dir), new_label())
     return store.master.read()
 
@@ -96,7 +92,7 @@ def catalogue_ingest(
     spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
 ) -> DataFrame:
     """Take the day's landing files through base and staging tables, and return the new master."""
-    store = scratch_store(spark, data_dir, master="product_master")
+    store = scratch_store(spark, data_dir, "master")
     ingest.run_catalogue_ingest(_landing_files(spark, data_dir), store, run_date)
     return store.master.read()
 
@@ -105,13 +101,7 @@ def daily_catalogue_run(
     spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
 ) -> DataFrame:
     """Ingest, reconcile and export, and return what each supplier is asked for per category."""
-    store = scratch_store(
-        spark,
-        data_dir,
-        master="product_master",
-        supplier_report="supplier_report",
-        history="stats_history",
-    )
+    store = scratch_store(spark, data_dir, *STORED_TABLES)
     pages, spec = (read_table(spark, data_dir, n) for n in ("registry_pages", "template_spec"))
     return run_daily_catalogue(_landing_files(spark, data_dir), pages, spec, store, run_date)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import schemas
-from lotledger.operators.upserts import COLUMN_VERSIONS, VERSION
-from lotledger.rules.catalogue import FEEDS, Feed
-from lotledger.sinks.versions import AppendTable, SnapshotTable
+from lotledger.operators.upserts import COLUMN_VERSIONS, VERSION, latest_cells
+from lotledger.rules.catalogue import FEED_KEY, FEEDS, Feed
+from lotledger.sinks.versions import AppendTable, SnapshotTable, UpsertTable, VersionedFolder
 
 _ROW_VERSION = "struct<modified_at: timestamp, source_file: string, position: bigint>"
 _DELIVERIES = "feed string, modified_at timestamp, source_file string"
@@ -36,7 +38,8 @@ class CatalogueStore:
     master           the merged catalogue
     supplier_report  product counts per supplier
     history          catalogue totals, one row per reconciliation
-    export_folder    the requests to suppliers
+    exports          the requests to suppliers
+    finished         an empty version for each received batch that has been merged in full
     """
 
     def __init__(
@@ -47,22 +50,24 @@ class CatalogueStore:
         supplier_report: DataFrame | None = None,
         history: DataFrame | None = None,
     ):
-        def per_feed(role: str) -> dict[Feed, SnapshotTable]:
-            return {
-                feed: SnapshotTable(spark, f"{root}/{feed.name}_{role}", _versioned_rows(feed))
-                for feed in FEEDS
-            }
-
+        last_wins = partial(latest_cells, keys=[FEED_KEY])
         self.spark = spark
         self.received = AppendTable(spark, f"{root}/received", _RECEIVED)
         self.quarantine = AppendTable(spark, f"{root}/quarantine", _QUARANTINE)
         self.rejected_rows = AppendTable(spark, f"{root}/rejected_rows", _REJECTED_ROWS)
-        self.base = per_feed("base")
-        self.staging = per_feed("staging")
+        self.base = {
+            feed: UpsertTable(spark, f"{root}/{feed.name}_base", _versioned_rows(feed), last_wins)
+            for feed in FEEDS
+        }
+        self.staging = {
+            feed: SnapshotTable(spark, f"{root}/{feed.name}_staging", _versioned_rows(feed))
+            for feed in FEEDS
+        }
         self.waiting = SnapshotTable(spark, f"{root}/waiting", _DELIVERIES)
         self.master = SnapshotTable(spark, f"{root}/master", schemas.PRODUCT_MASTER, master)
         self.supplier_report = SnapshotTable(
             spark, f"{root}/supplier_report", schemas.SUPPLIER_REPORT, supplier_report
         )
         self.history = AppendTable(spark, f"{root}/history", schemas.STATS_HISTORY, history)
-        self.export_folder = f"{root}/exports"
+        self.exports = VersionedFolder(spark, f"{root}/exports")
+        self.finished = VersionedFolder(spark, f"{root}/finished")

@@ -11,6 +11,7 @@ from lotledger.functions.messages import kpi_class, normalize_message
 from lotledger.operators.ordering import number_rows
 from lotledger.operators.totals import with_subtotals
 from lotledger.rules.errors import KPI_DEACTIVATED, KPI_TRACE_TYPE
+from lotledger.sinks.csv import write_csv
 
 KPI_KEYS = ("parent_type", "manufacturer", "error_date", "kpi_type")
 
@@ -41,6 +42,13 @@ def kpi_records(log: DataFrame, upload: str = "source_file") -> DataFrame:
     )
 
 
+def write_kpi_records(log: DataFrame, folder: str) -> DataFrame:
+    """Write `kpi_records` to a new folder, ready to load, and return them."""
+    records = kpi_records(log)
+    write_csv(records, folder)
+    return records
+
+
 def total_errors(log: DataFrame) -> DataFrame:
     """Rows and distinct records per manufacturer and KPI class, with subtotals and a total."""
     kpi_type = kpi_class(normalize_message("error_message")).alias("kpi_type")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +9,8 @@ from lotledger.functions import links
 from lotledger.functions.columns import evaluated_once, or_zero
 from lotledger.functions.wording import missing_lot_sentence
 from lotledger.operators.reshape import keys_in_order, widen
-from lotledger.plans.errors.sections import Report
 from lotledger.sinks.csv import write_csv
-from lotledger.sinks.versions import VersionedFolder, new_label
+from lotledger.sinks.versions import Report, VersionedFolder, new_label
 from lotledger.workspace import materialize
 
 
@@ -62,13 +59,12 @@ def write_relationship_table(log: DataFrame, output_folder: str) -> Report:
     )
     rows = materialize(_missing_link_rows(log).select("row_id", cells.alias("cells")))
     relationships = keys_in_order(rows, "cells", "row_id")
-    write = partial(write_csv, widen(rows, "cells", relationships))
-    folder = VersionedFolder(log.sparkSession, output_folder).publish(new_label(), write)
-    column_no = F.array_position(F.lit(relationships).cast("array<string>"), F.col("relationship"))
+    with VersionedFolder(log.sparkSession, output_folder).new_version(new_label()) as folder:
+        write_csv(widen(rows, "cells", relationships), folder)
+    place = F.array_position(F.lit(relationships).cast("array<string>"), F.col("relationship"))
     filled = rows.select("row_id", F.explode("cells").alias("relationship", "cell"))
-    return Report(
-        folder, filled.select("row_id", "relationship", column_no.cast("int").alias("column_no"), "cell")
-    )
+    numbered = filled.select("row_id", "relationship", place.cast("int").alias("column_no"), "cell")
+    return Report(folder, numbered)
 
 
 def rank_missing_lots(log: DataFrame, places: int = 10) -> DataFrame:

@@ -13,7 +13,6 @@ from lotledger.plans.errors.sections import one_row_per_relationship
 from lotledger.plans.errors.segments import segment_manufacturers
 from lotledger.plans.errors.triage import run_error_triage
 from lotledger.rules import REPORTING_DATE
-from lotledger.sinks.csv import write_csv
 from lotledger.sources.tables import read_table
 from lotledger.workspace import scratch_folder
 
@@ -52,9 +51,7 @@ def error_triage(spark: SparkSession, data_dir: str, run_date: date = REPORTING_
 
 def error_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each upload's numbered error counts by type, maker, day and class."""
-    records = kpis.kpi_records(_log(spark, data_dir))
-    write_csv(records, scratch_folder(spark, "kpi"))
-    return records
+    return kpis.write_kpi_records(_log(spark, data_dir), scratch_folder(spark, "kpi"))
 
 
 def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ one column per relationship only when the missing section is written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from lotledger.operators.dedupe import flag_repeats, mask_repeats
 from lotledger.operators.reshape import keys_in_order, widen
 from lotledger.plans.errors.classification import classify
 from lotledger.rules import errors as rules
+from lotledger.sinks.csv import write_csv
+from lotledger.workspace import checkpoint, run_together
 
 # Besides component fields and relationships, these stay visible on every line of a record.
 _ALWAYS_SHOWN = (
@@ -33,13 +35,6 @@ _ALWAYS_SHOWN = (
 )
 
 
-class Report(NamedTuple):
-    """Where a report was written, and its rows."""
-
-    folder: str
-    rows: DataFrame
-
-
 def data_columns(log: DataFrame) -> list[str]:
     """The columns that came from the uploaded file."""
     return [name for name in log.columns if name not in rules.LOG_ORIGIN_COLUMNS]
@@ -61,28 +56,30 @@ def sectioned_rows(log: DataFrame) -> DataFrame:
 
 def blank_later_lines(rows: DataFrame) -> DataFrame:
     """Show a record's own fields on its first line only, so that its components stand out."""
-    spared = column_family(rows.columns, rules.LOG_COMPONENT_PREFIX, ARROW, _ALWAYS_SHOWN)
+    spared = column_family(rows.columns, rules.LOG_COMPONENT_PREFIXES, ARROW, _ALWAYS_SHOWN)
     return mask_repeats(rows, spared)
 
 
-def unclassified_rows(log: DataFrame) -> DataFrame:
-    """The rows that no section takes, as they came, without the wholly empty ones."""
+def write_unclassified(log: DataFrame, folder: str) -> None:
+    """Set aside the rows that no section takes, as they came, without the wholly empty ones."""
     unclassified = classify(log).where(F.col("section") == rules.UNCLASSIFIED)
     as_logged = unclassified.drop("error_type", "section", "data_quality_type")
-    return drop_empty_rows(as_logged, data_columns(log))
+    write_csv(drop_empty_rows(as_logged, data_columns(log)), f"{folder}/{rules.UNCLASSIFIED_REPORT}")
 
 
-def split_sections(rows: DataFrame) -> dict[str, DataFrame]:
-    """The table to write for each section, by its report name."""
-    relationships = keys_in_order(rows, "wording", "row_id")
+def write_sections(rows: DataFrame, find_left_out: Callable[[], list[str]], folder: str) -> DataFrame:
+    """Compute the report rows once, write each section without the left-out columns, return them."""
+    spark = rows.sparkSession
+    computed, left_out = run_together(spark, partial(checkpoint, rows), find_left_out)
 
-    def table(section: str) -> DataFrame:
-        own = rows.where(F.col("section") == section).drop("section")
+    def write(section: str) -> None:
+        own = computed.where(F.col("section") == section).drop("section", *left_out)
         if section == rules.MISSING:
-            return widen(own.drop("error_type"), "wording", relationships)
-        return own.drop("wording")
+            own = widen(own.drop("error_type"), "wording", keys_in_order(own, "wording", "row_id"))
+        write_csv(own.drop("wording"), f"{folder}/{rules.SECTION_REPORTS[section]}")
 
-    return {name: table(section) for section, name in rules.SECTION_REPORTS.items()}
+    run_together(spark, *(partial(write, section) for section in rules.SECTION_REPORTS))
+    return computed
 
 
 def one_row_per_relationship(rows: DataFrame) -> DataFrame:

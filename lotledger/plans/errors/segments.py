@@ -30,8 +30,10 @@ def segment_manufacturers(
     log: DataFrame, segments: int = 4, min_rows: int = 20, seed: int = 1
 ) -> DataFrame:
     """Each manufacturer's k-means `segment` and its `distance` from that segment's mean profile."""
-    profiles, found = materialize_with_metrics(error_profiles(log, min_rows), rows=F.count("*"))
-    if found["rows"]:
+    profiles, found = materialize_with_metrics(
+        error_profiles(log, min_rows), differ=F.min("profile") != F.max("profile")
+    )
+    if found["differ"]:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         k_means = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100)
         assigned = k_means.fit(points).transform(points)

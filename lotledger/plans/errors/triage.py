@@ -14,11 +14,10 @@ from lotledger.functions.wording import triage_wording
 from lotledger.operators.cleaning import empty_columns, require_columns
 from lotledger.operators.dedupe import IS_REPEAT
 from lotledger.plans.errors import sections
-from lotledger.plans.errors.kpis import kpi_records
+from lotledger.plans.errors.kpis import write_kpi_records
 from lotledger.rules import errors as rules
-from lotledger.sinks.csv import write_sections
-from lotledger.sinks.versions import VersionedFolder, new_label
-from lotledger.workspace import checkpoint, run_together
+from lotledger.sinks.versions import Report, VersionedFolder, new_label
+from lotledger.workspace import run_together
 
 REQUIRED_COLUMNS = (
     "row_id",
@@ -77,19 +76,14 @@ def _empty_report_columns(log: DataFrame) -> list[str]:
     return left_out + identity if set(identity) & set(empty) else left_out
 
 
-def run_error_triage(log: DataFrame, output_folder: str, run_date: date) -> sections.Report:
+def run_error_triage(log: DataFrame, output_folder: str, run_date: date) -> Report:
     """Write the three sections, the KPIs and the unclassified rows to a new report folder."""
-    spark = log.sparkSession
-    rows, kpis, left_out = run_together(
-        spark,
-        partial(checkpoint, triage_rows(log)),
-        partial(kpi_records, log),
-        partial(_empty_report_columns, log),
-    )
-    tables = {
-        **sections.split_sections(rows.drop(*left_out)),
-        rules.KPI_REPORT: kpis,
-        rules.UNCLASSIFIED_REPORT: sections.unclassified_rows(log),
-    }
-    reports = VersionedFolder(spark, output_folder)
-    return sections.Report(reports.publish(new_label(run_date), partial(write_sections, tables)), rows)
+    spark, rows = log.sparkSession, triage_rows(log)
+    with VersionedFolder(spark, output_folder).new_version(new_label(run_date)) as folder:
+        written, *_ = run_together(
+            spark,
+            partial(sections.write_sections, rows, partial(_empty_report_columns, log), folder),
+            partial(write_kpi_records, log, f"{folder}/{rules.KPI_REPORT}"),
+            partial(sections.write_unclassified, log, folder),
+        )
+    return Report(folder, written)

@@ -13,10 +13,8 @@ from lotledger.operators.cleaning import empty_columns, require_columns
 from lotledger.operators.dedupe import IS_REPEAT
 from lotledger.plans.errors import sections
 from lotledger.plans.errors.missing_lots import explode_links
-from lotledger.rules.errors import UNCLASSIFIED_REPORT
-from lotledger.sinks.csv import write_sections
-from lotledger.sinks.versions import VersionedFolder, new_label
-from lotledger.workspace import checkpoint, run_together
+from lotledger.sinks.versions import Report, VersionedFolder, new_label
+from lotledger.workspace import run_together
 
 REQUIRED_COLUMNS = ("row_id", "source_file", "trace_id", "trace_type", "error_message")
 
@@ -39,17 +37,14 @@ def gap_report_rows(log: DataFrame) -> DataFrame:
     return sections.blank_later_lines(rows)
 
 
-def run_lineage_gap_report(log: DataFrame, output_folder: str) -> sections.Report:
+def run_lineage_gap_report(log: DataFrame, output_folder: str) -> Report:
     """Write the three sections and the unclassified rows to a new report folder."""
-    spark = log.sparkSession
-    rows, left_out = run_together(
-        spark,
-        partial(checkpoint, gap_report_rows(log)),
-        partial(empty_columns, log, sections.data_columns(log)),
-    )
-    tables = {
-        **sections.split_sections(rows.drop(*left_out)),
-        UNCLASSIFIED_REPORT: sections.unclassified_rows(log),
-    }
-    reports = VersionedFolder(spark, output_folder)
-    return sections.Report(reports.publish(new_label(), partial(write_sections, tables)), rows)
+    spark, rows = log.sparkSession, gap_report_rows(log)
+    find_empty = partial(empty_columns, log, sections.data_columns(log))
+    with VersionedFolder(spark, output_folder).new_version(new_label()) as folder:
+        written, _ = run_together(
+            spark,
+            partial(sections.write_sections, rows, find_empty, folder),
+            partial(sections.write_unclassified, log, folder),
+        )
+    return Report(folder, written)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.plans.catalogue.queries import scratch_store
+from lotledger.plans.catalogue.inputs import STORED_TABLES, scratch_store
 from lotledger.plans.registry import reconcile, snapshots, trends
 from lotledger.plans.registry.outlook_model import train_outlook_model
 from lotledger.rules import REPORTING_DATE
@@ -28,13 +28,7 @@ def reconcile_catalogue(
     spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
 ) -> DataFrame:
     """Run a whole reconciliation, and return each product's status before and after it."""
-    store = scratch_store(
-        spark,
-        data_dir,
-        master="product_master",
-        supplier_report="supplier_report",
-        history="stats_history",
-    )
+    store = scratch_store(spark, data_dir, *STORED_TABLES)
     before = store.master.read().selectExpr(MASTER_KEY, "nom_fournisseur", "status AS previous_status")
     reconcile.run_reconciliation(_pages(spark, data_dir), store, run_date)
     return before.join(store.master.read().select(MASTER_KEY, "status"), MASTER_KEY)
@@ -42,7 +36,7 @@ def reconcile_catalogue(
 
 def upsert_supplier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the supplier report with fresh counts; ids and typed counts are kept."""
-    store = scratch_store(spark, data_dir, supplier_report="supplier_report")
+    store = scratch_store(spark, data_dir, "supplier_report")
     master = reconcile.mark_statuses(_master(spark, data_dir), _pages(spark, data_dir))
     return reconcile.refresh_supplier_report(store, master, new_label())
 
@@ -51,9 +45,7 @@ def append_catalogue_stats(
     spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
 ) -> DataFrame:
     """Append this run's catalogue totals and coverage to the history, and return all of it."""
-    store = scratch_store(
-        spark, data_dir, supplier_report="supplier_report", history="stats_history"
-    )
+    store = scratch_store(spark, data_dir, "supplier_report", "history")
     master = reconcile.mark_statuses(_master(spark, data_dir), _pages(spark, data_dir))
     reconcile.record_stats(store, master, run_date, new_label(run_date))
     return store.history.read()

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from lotledger.functions.columns import let
 from lotledger.functions.delimited import render_record
 from lotledger.functions.file_names import name_digest, path_segment
-from lotledger.plans.errors.sections import Report
 from lotledger.plans.suppliers.requests import MAPPED_COLUMNS, REQUEST, request_rows
 from lotledger.plans.suppliers.templates import (
     binding_value_lists,
@@ -26,7 +25,7 @@ from lotledger.plans.suppliers.templates import (
 from lotledger.rules.templates import GENERATED_HEADERS, MAPPED_HEADERS, VALUE_LIST_CELLS
 from lotledger.sinks.csv import write_csv
 from lotledger.sinks.files import write_named_files
-from lotledger.sinks.versions import VersionedFolder, new_label
+from lotledger.sinks.versions import Report, VersionedFolder, new_label
 from lotledger.sinks.workbooks import MAX_SHEET_ROWS, column_letters, write_workbooks
 from lotledger.workspace import materialize, run_together
 
@@ -80,15 +79,12 @@ def run_request_export(
     header_rows = rows.where("position = 1").selectExpr("path", "0 AS position", "headers AS cells")
     lines = header_rows.union(rows.select("path", "position", "cells"))
     lines = lines.withColumn("content", render_record(F.col("cells")))
-
-    def write(folder: str) -> None:
+    with VersionedFolder(spark, output_folder).new_version(label or new_label()) as folder:
         run_together(
             spark,
             partial(write_named_files, lines, folder),
             partial(write_csv, describe_value_lists(spec), f"{folder}/value_lists"),
         )
-
-    folder = VersionedFolder(spark, output_folder).publish(label or new_label(), write)
     return Report(folder, requests.drop("line_no"))
 
 
@@ -136,12 +132,9 @@ def run_workbook_export(
             "path", F.lit(2), "position", list_cells
         )
     )
-
-    def write(folder: str) -> None:
+    with VersionedFolder(spark, output_folder).new_version(new_label()) as folder:
         written = write_workbooks(sheets, sheet_rows, SHEET_NAMES, folder)
         listed = files.select(*REQUEST, "path", "products", F.size("lists").alias("drop_downs"))
         listing = listed.join(written, "path").select(*listed.columns, "size_bytes")
         listing.write.parquet(f"{folder}/listing")
-
-    folder = VersionedFolder(spark, output_folder).publish(new_label(), write)
     return Report(folder, spark.read.parquet(f"{folder}/listing"))

@@ -35,11 +35,19 @@ def triage_uploaded_files(
     spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
 ) -> DataFrame:
     """Write the four triage files of each upload, and list them."""
-    folder = scratch_folder(spark, "upload-triage")
-    return reports.run_upload_triage(_uploads(spark, data_dir), folder, run_date).rows
+    uploads, folder = _uploads(spark, data_dir), scratch_folder(spark, "upload-triage")
+    return reports.run_upload_triage(uploads, folder, run_date).rows
 
 
 def lineage_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three lineage files of each upload, and list them."""
-    folder = scratch_folder(spark, "upload-lineage")
-    return reports.run_upload_lineage(_uploads(spark, data_dir), folder).rows
+    uploads, folder = _uploads(spark, data_dir), scratch_folder(spark, "upload-lineage")
+    return reports.run_upload_lineage(uploads, folder).rows
+
+
+def upload_report_workbooks(
+    spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
+) -> DataFrame:
+    """Write each upload's report as one spreadsheet with a sheet per section, and list them."""
+    uploads, folder = _uploads(spark, data_dir), scratch_folder(spark, "upload-workbooks")
+    return reports.run_upload_workbooks(uploads, folder, run_date).rows

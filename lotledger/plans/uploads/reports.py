@@ -1,223 +1,123 @@
-"""The triage and lineage reports for many uploaded files at once, as named report files.
+"""From raw uploaded files to named report files, in one folder per upload id.
 
-Every upload has its own columns, so no one schema fits. A record stays an array of cells, and each
-upload brings the list of cells to show. One plan thus serves all uploads, without a job per file.
+Rejected uploads go to a table beside them, with their reason, and stop no other upload.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions import links
-from lotledger.functions.columns import recode
 from lotledger.functions.delimited import SEPARATOR, render_record
 from lotledger.functions.file_names import path_segment, report_file_name
-from lotledger.functions.wording import lineage_wording, triage_wording
-from lotledger.operators.dedupe import IS_REPEAT, flag_repeats
-from lotledger.plans.errors.classification import classify
-from lotledger.plans.errors.kpis import kpi_records
-from lotledger.plans.errors.missing_lots import explode_links
-from lotledger.plans.errors.sections import Report
-from lotledger.plans.errors.triage import identity_columns, status_columns
-from lotledger.plans.uploads.contents import triage_name
-from lotledger.rules import uploads as rules
-from lotledger.rules.errors import KPI_REPORT, MISSING, SECTION_REPORTS, UNCLASSIFIED
+from lotledger.operators.ordering import number_rows
+from lotledger.plans.uploads.layout import kpi_lines, lineage_style, section_lines, triage_style
+from lotledger.rules.errors import SECTION_REPORTS, SECTION_SHEETS, WORKBOOK_REPORT
+from lotledger.rules.uploads import LINEAGE, TRIAGE
 from lotledger.sinks.files import write_named_files
-from lotledger.sinks.versions import VersionedFolder, new_label
-from lotledger.sources.records import named_cells
+from lotledger.sinks.versions import Report, VersionedFolder, new_label
+from lotledger.sinks.workbooks import write_workbooks
 from lotledger.sources.uploads import accepted_uploads, inspect_uploads, rejected_uploads
 from lotledger.workspace import materialize, run_together
 
 REJECTS_FOLDER = "rejected"
 
 
-@dataclass(frozen=True)
-class _Style:
-    """What sets one kind of report apart. `leading` and `trailing` map headers to values."""
+def _asking_for(uploads: DataFrame, report_kind: str) -> DataFrame:
+    return uploads.where(F.col("report_kind") == report_kind)
 
-    kind: str
-    shown_name: Callable[[Column], Column]
-    wording: Column
-    never_blanked: tuple[str, ...]
-    leading: Mapping[str, Column] = field(default_factory=dict)
-    trailing: Mapping[str, Column] = field(default_factory=dict)
-    run_date: date | None = None
-    has_kpis: bool = False
 
+def _upload_path(name: Column) -> Column:
+    return F.concat_ws("/", "upload_id", path_segment(name))
 
-def _texts(values) -> Column:
-    return F.array(*(F.lit(value).cast("string") for value in values)).cast("array<string>")
-
-
-def _lay_out(leading: Column, own: Column, error_type: Column, trailing: Column, gaps: Column) -> Column:
-    """The columns of a section in order, from arrays of either header names or cells."""
-    is_missing, nothing = F.col("section") == MISSING, _texts([])
-    return F.concat(
-        F.when(F.col("has_identity"), leading).otherwise(nothing),
-        own,
-        F.when(is_missing, nothing).otherwise(F.array(error_type)),
-        trailing,
-        F.coalesce(F.when(is_missing, gaps), nothing),
-    )
 
+def _publish(
+    uploads: DataFrame, output_folder: str, write: Callable[[DataFrame, str], DataFrame]
+) -> Report:
+    """Parse the uploads once, and have `write` turn the accepted ones into files that it lists."""
+    spark = uploads.sparkSession
+    inspected = materialize(inspect_uploads(uploads))
+    with VersionedFolder(spark, output_folder).new_version(new_label()) as folder:
+        listing, _ = run_together(
+            spark,
+            partial(write, accepted_uploads(inspected), folder),
+            partial(rejected_uploads(inspected).write.parquet, f"{folder}/{REJECTS_FOLDER}"),
+        )
+    return Report(folder, listing)
 
-def _with_shown_columns(uploads: DataFrame, style: _Style) -> DataFrame:
-    """Add `shown`: the index, report name and blanking rule of each input column to show."""
 
-    def describe(header: Column, index: Column) -> Column:
-        is_filled = F.exists("records", lambda cells: F.get(cells, index).isNotNull())
-        is_spared = (
-            header.isin(*style.never_blanked)
-            | header.startswith(rules.COMPONENT_PREFIX)
-            | header.contains(links.ARROW)
+def _write_csv_files(lines: DataFrame, folder: str, run_date: date | None) -> DataFrame:
+    is_header = F.col("position") == 0
+    filled = F.size(F.filter("cells", lambda cell: cell != ""))
+    rendered = materialize(
+        lines.select(
+            "upload_id",
+            "report",
+            report_file_name(F.col("report"), F.col("file_name"), run_date).alias("output_name"),
+            "position",
+            render_record(F.col("cells")).alias("content"),
+            F.when(is_header, F.array_join("cells", SEPARATOR)).alias("header"),
+            F.when(is_header, 0).otherwise(filled).alias("filled_cells"),
         )
-        name = F.when(is_filled, style.shown_name(header))
-        return F.struct(index.alias("index"), name.alias("name"), is_spared.alias("is_spared"))
-
-    def is_identity(column: Column) -> Column:
-        return F.get("header", column["index"]).isin("TraceType", "TraceNumber")
-
-    shown = F.filter(F.transform("header", describe), lambda column: column["name"].isNotNull())
-    has_identity = F.size(F.filter("shown", is_identity)) == 2
-    return uploads.withColumn("shown", shown).withColumn("has_identity", has_identity)
-
-
-def _relationships(records: DataFrame) -> DataFrame:
-    """Each upload's `relationships` by first appearance. The list is smaller than its file."""
-    in_order = F.sort_array(F.collect_list(F.struct("first_seen", "relationship")))
-    return (
-        explode_links(records, "upload_id", "record_no")
-        .groupBy("upload_id", "relationship")
-        .agg(F.min(F.struct("record_no", "link_no")).alias("first_seen"))
-        .groupBy("upload_id")
-        .agg(in_order["relationship"].alias("relationships"))
+    )
+    write_named_files(rendered.withColumn("path", _upload_path(F.col("output_name"))), folder)
+    return rendered.groupBy("upload_id", "report", "output_name").agg(
+        F.max("header").alias("header"),
+        F.count_if(~is_header).alias("row_count"),
+        F.sum("filled_cells").alias("filled_cells"),
     )
 
 
-def _lines(rows: DataFrame, report: Column, position: Column, cells: Column) -> DataFrame:
-    """Lines of report files. The header has position 0."""
-    lines = rows.select("upload_id", "file_name", report, position.cast("bigint"), cells)
-    return lines.toDF("upload_id", "file_name", "report", "position", "cells")
+def run_upload_triage(uploads: DataFrame, output_folder: str, run_date: date) -> Report:
+    """Write three sections and the KPIs for each 'triage' upload; the report's rows list them."""
 
+    def write(accepted: DataFrame, folder: str) -> DataFrame:
+        sections, kpis = run_together(
+            accepted.sparkSession,
+            lambda: section_lines(accepted, triage_style()),
+            lambda: kpi_lines(accepted),
+        )
+        return _write_csv_files(sections.union(kpis), folder, run_date)
 
-def _section_lines(uploads: DataFrame, records: DataFrame, style: _Style) -> DataFrame:
-    def own_cell(index: Column, is_spared: Column) -> Column:
-        return F.when(is_spared | ~F.col(IS_REPEAT), F.get("cells", index))
+    return _publish(_asking_for(uploads, TRIAGE), output_folder, write)
 
-    relationships = materialize(_relationships(records))
-    report = recode(F.col("section"), SECTION_REPORTS)
-    files = (
-        uploads.join(relationships, "upload_id", "left")
-        .withColumn("section", F.explode(F.lit(list(SECTION_REPORTS))))
-    )
-    header = _lay_out(
-        _texts(style.leading),
-        F.col("shown.name"),
-        F.lit("ErrorType"),
-        _texts(style.trailing),
-        F.col("relationships"),
-    )
-    is_missing = links.reports_missing_link(F.col("error_message"))
-    rows = (
-        classify(flag_repeats(records, "upload_id", "trace_id", "record_no", among=is_missing))
-        .where(F.col("section") != UNCLASSIFIED)
-        .withColumn("wording", style.wording)
-        .join(relationships, "upload_id", "left")
-    )
-    cells = _lay_out(
-        _texts(style.leading.values()),
-        F.zip_with("indexes", "spared", own_cell),
-        F.col("error_type"),
-        _texts(F.when(~F.col(IS_REPEAT), value) for value in style.trailing.values()),
-        F.transform("relationships", lambda name: F.try_element_at("wording", name)),
-    )
-    return _lines(files, report, F.lit(0), header).union(
-        _lines(rows, report, F.col("record_no"), cells)
-    )
 
+def run_upload_lineage(uploads: DataFrame, output_folder: str) -> Report:
+    """Write three sections for each 'lineage' upload; the report's rows list them."""
 
-def _kpi_lines(uploads: DataFrame, records: DataFrame) -> DataFrame:
-    counted = kpi_records(records, upload="upload_id")
-    named = counted.join(uploads.select("upload_id", "file_name"), "upload_id")
-    cells = _texts(map(F.col, rules.KPI_HEADERS.values()))
-    headers = _lines(uploads, F.lit(KPI_REPORT), F.lit(0), _texts(rules.KPI_HEADERS))
-    return headers.union(_lines(named, F.lit(KPI_REPORT), F.col("trace_number"), cells))
+    def write(accepted: DataFrame, folder: str) -> DataFrame:
+        return _write_csv_files(section_lines(accepted, lineage_style()), folder, None)
 
+    return _publish(_asking_for(uploads, LINEAGE), output_folder, write)
 
-def _report_lines(accepted: DataFrame, style: _Style) -> DataFrame:
-    """Every line of every report file, rendered, with what the listing needs to know of it."""
-    uploads = _with_shown_columns(accepted, style)
-    layout = [F.col("shown.index").alias("indexes"), F.col("shown.is_spared").alias("spared")]
-    kept = ["upload_id", "file_name", "has_identity", *layout]
-    records = named_cells(uploads, "header", rules.LOG_COLUMNS, kept)
-    lines = _section_lines(uploads, records, style)
-    if style.has_kpis:
-        lines = lines.union(_kpi_lines(uploads, records))
-    is_header = F.col("position") == 0
-    filled = F.size(F.filter("cells", lambda cell: cell != ""))
-    return lines.select(
-        "upload_id",
-        "report",
-        report_file_name(F.col("report"), F.col("file_name"), style.run_date).alias("output_name"),
-        "position",
-        render_record(F.col("cells")).alias("content"),
-        F.when(is_header, F.array_join("cells", SEPARATOR)).alias("header"),
-        F.when(is_header, 0).otherwise(filled).alias("filled_cells"),
-    )
 
+def run_upload_workbooks(uploads: DataFrame, output_folder: str, run_date: date) -> Report:
+    """Write the sections of each upload, of either kind, as the three sheets of one workbook."""
+    kinds = [(TRIAGE, triage_style(), run_date), (LINEAGE, lineage_style(), None)]
+    sheet_no = F.array_position(F.lit(list(SECTION_REPORTS.values())), F.col("report"))
 
-def _run(uploads: DataFrame, output_folder: str, style: _Style) -> Report:
-    spark = uploads.sparkSession
-    inspected = materialize(inspect_uploads(uploads.where(F.col("report_kind") == style.kind)))
-    lines = materialize(_report_lines(accepted_uploads(inspected), style))
-    path = F.concat_ws("/", "upload_id", path_segment("output_name"))
+    def path(day: date | None) -> Column:
+        name = report_file_name(F.lit(WORKBOOK_REPORT), F.col("file_name"), day, ".xlsx")
+        return _upload_path(name)
 
-    def write(folder: str) -> None:
-        run_together(
-            spark,
-            partial(write_named_files, lines.withColumn("path", path), folder),
-            partial(rejected_uploads(inspected).write.parquet, f"{folder}/{REJECTS_FOLDER}"),
+    def write(accepted: DataFrame, folder: str) -> DataFrame:
+        by_kind = (
+            section_lines(_asking_for(accepted, kind), style).withColumn("path", path(day))
+            for kind, style, day in kinds
         )
+        lines = materialize(reduce(DataFrame.union, by_kind).withColumn("sheet_no", sheet_no))
+        sheets = lines.where("position = 0").withColumnRenamed("cells", "header")
+        records = lines.where("position > 0").withColumnRenamed("position", "record_no")
+        rows = number_rows(records, "position", ["record_no"], within=["upload_id", "sheet_no"])
+        written = write_workbooks(sheets, rows, list(SECTION_SHEETS.values()), folder)
+        counts = (
+            F.count_if((F.col("report") == name) & (F.col("position") > 0)).alias(f"{section}_rows")
+            for section, name in SECTION_REPORTS.items()
+        )
+        return lines.groupBy("path", "upload_id").agg(*counts).join(written, "path")
 
-    folder = VersionedFolder(spark, output_folder).publish(new_label(style.kind), write)
-    listing = lines.groupBy("upload_id", "report", "output_name").agg(
-        F.max("header").alias("header"),
-        F.count_if(F.col("position") > 0).alias("row_count"),
-        F.sum("filled_cells").alias("filled_cells"),
-    )
-    return Report(folder, listing)
-
-
-def run_upload_triage(uploads: DataFrame, output_folder: str, run_date: date) -> Report:
-    """Write three sections and the KPIs for each 'triage' upload, in a folder named by its id.
-
-    The report's rows list the written files. Rejected uploads go to a table beside them.
-    """
-    style = _Style(
-        kind=rules.TRIAGE,
-        shown_name=triage_name,
-        wording=triage_wording(F.col("error_message")),
-        never_blanked=("TraceType",),
-        leading={rules.REPORT_HEADERS[name]: value for name, value in identity_columns().items()},
-        trailing={rules.REPORT_HEADERS[name]: value for name, value in status_columns().items()},
-        run_date=run_date,
-        has_kpis=True,
-    )
-    return _run(uploads, output_folder, style)
-
-
-def run_upload_lineage(uploads: DataFrame, output_folder: str) -> Report:
-    """Like `run_upload_triage`, for 'lineage' uploads: French wording, and no KPIs."""
-    style = _Style(
-        kind=rules.LINEAGE,
-        shown_name=lambda header: F.when(header != rules.MESSAGE_HEADER, header),
-        wording=lineage_wording(F.col("error_message"), F.col("trace_type")),
-        never_blanked=("TraceType", "TraceNumber"),
-    )
-    return _run(uploads, output_folder, style)
+    return _publish(uploads, output_folder, write)

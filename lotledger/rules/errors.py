@@ -1,5 +1,7 @@
 """The vocabulary of traceability error logs and of the reports made from them."""
 
+from lotledger.rules.uploads import COMPONENT_PREFIX, HELPER_HEADERS
+
 LOGICAL, PERFECT, MISSING, UNCLASSIFIED = "logical", "perfect", "missing", "unclassified"
 
 # The start of a normalised message that sends it to each report section.
@@ -18,6 +20,14 @@ SECTION_REPORTS = {
 KPI_REPORT = "KPI"
 UNCLASSIFIED_REPORT = "Unclassified"
 
+# The workbook that holds all three sections, and the name of each section's sheet.
+WORKBOOK_REPORT = "ALL_Errors_report"
+SECTION_SHEETS = {
+    LOGICAL: "Logical_Duplicate sheet",
+    PERFECT: "Perfect_Duplicate sheet",
+    MISSING: "Missing_relationship sheet",
+}
+
 # Message text and the data-quality class it gives, highest priority first.
 # The spaces before '->' are part of the text.
 QUALITY_CLASSES = {
@@ -38,16 +48,12 @@ KPI_DEACTIVATED = "False"
 
 # Columns of a log table that say where a row came from. All others are data columns.
 LOG_ORIGIN_COLUMNS = ("row_id", "source_file", "uploaded_at")
-LOG_COMPONENT_PREFIX = "c_"
-
-# Working fields of a log table that the triage report leaves out.
-LOG_HELPER_COLUMNS = (
-    "hours_since_error",
-    "business_name",
-    "created_at",
-    "error_code",
-    "formatted_supplier",
-)
+
+# Component fields start with the first in a stored table and with the second in a file's header.
+LOG_COMPONENT_PREFIXES = ("c_", COMPONENT_PREFIX)
+
+# Working fields that the triage report leaves out, as stored tables and as files name them.
+LOG_HELPER_COLUMNS = ("business_name", "created_at", "error_code", *HELPER_HEADERS)
 
 # In a triage report the rejected record becomes the parent of a data-quality record.
 LOG_PARENT_COLUMNS = {

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from lotledger.functions.delimited import SEPARATOR
-from lotledger.workspace import run_together
 
 # Spark's defaults would trim cells, escape quotes with a backslash and write '' as two quotes.
 _OPTIONS = {
@@ -25,10 +21,3 @@ _OPTIONS = {
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder with a file per partition. Quotes, spaces and line feeds survive."""
     rows.write.options(**_OPTIONS).csv(folder)
-
-
-def write_sections(sections: Mapping[str, DataFrame], folder: str) -> None:
-    """Write tables with differing columns side by side, each to the subfolder of its name."""
-    spark = next(iter(sections.values())).sparkSession
-    writes = (partial(write_csv, rows, f"{folder}/{name}") for name, rows in sections.items())
-    run_together(spark, *writes)

@@ -19,12 +19,9 @@ def store_model(
     spark: SparkSession, folder: str, model: MLWritable, metrics: Mapping[str, float | None]
 ) -> str:
     """Publish `model` and its `metrics.json` as the folder's current version."""
-
-    def write(path: str) -> None:
+    with VersionedFolder(spark, folder).new_version(new_label("model")) as path:
         model.save(f"{path}/model")
         filesystem.write_text(spark, f"{path}/metrics.json", json.dumps(metrics))
-
-    path = VersionedFolder(spark, folder).publish(new_label("model"), write)
     logger.info("stored the model in %s with %s", path, metrics)
     return path
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from lotledger import filesystem
 
@@ -38,6 +39,13 @@ class Version(NamedTuple):
     path: str
 
 
+class Report(NamedTuple):
+    """What a job that publishes files returns: the version's folder, and rows that describe it."""
+
+    folder: str
+    rows: DataFrame
+
+
 class VersionedFolder:
     """A folder whose content is its newest complete version."""
 
@@ -66,18 +74,16 @@ class VersionedFolder:
         labelled = (version for version in self._attempts() if version.label == label)
         return next(filter(self._is_complete, labelled), None)
 
-    def publish(self, label: str, write: Callable[[str], object]) -> str:
-        """Have `write` fill a new version, unless `label` has one. Returns the version's path."""
+    @contextmanager
+    def new_version(self, label: str) -> Iterator[str]:
+        """Give a block the path of a new version, which counts once the block has succeeded."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label has only letters, digits, '.', '_' and '-': {label!r}")
-        if existing := self.find(label):
-            return existing.path
         number = max((version.number for version in self._attempts()), default=0) + 1
         path = f"{self.path}/{number:08d}-{label}"
-        write(path)
+        yield path
         if not filesystem.exists(self.spark, f"{path}/{_MARKER}"):
             filesystem.write_text(self.spark, f"{path}/{_MARKER}", "")
-        return path
 
 
 class _Table(VersionedFolder):
@@ -91,16 +97,24 @@ class _Table(VersionedFolder):
         self.initial = initial
 
     def _scan(self, *paths: str) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        if self.initial is not None:
-            return self.initial
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _read(self, versions: Iterable[Version]) -> DataFrame:
+        if paths := [version.path for version in versions]:
+            return self._scan(*paths)
+        return self.empty() if self.initial is None else self.initial
+
+    def empty(self) -> DataFrame:
+        """The table's columns without rows. Committing this to a snapshot table clears it."""
+        return self.spark.sql(f"SELECT inline(NULL::array<struct<{self.schema}>>) LIMIT 0")
 
     def commit(self, rows: DataFrame, label: str) -> DataFrame:
         """Store `rows` as the version `label`, unless it exists, and return that version."""
-        columns = StructType.fromDDL(self.schema).names
-        return self._scan(self.publish(label, rows.selectExpr(*columns).write.parquet))
+        if done := self.find(label):
+            return self._scan(done.path)
+        with self.new_version(label) as path:
+            rows.selectExpr(*self._scan().columns).write.parquet(path)
+        return self._scan(path)
 
     def read_version(self, label: str) -> DataFrame:
         """The rows that were committed under `label`."""
@@ -115,10 +129,8 @@ class SnapshotTable(_Table):
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now or, if the label `before` was committed, as it was until then."""
         own = self.find(before) if before else None
-        for version in self.versions():
-            if own is None or version.number < own.number:
-                return self._scan(version.path)
-        return self._scan()
+        earlier = (version for version in self.versions() if not own or version.number < own.number)
+        return self._read(islice(earlier, 1))
 
     def update(self, label: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Commit `change(current rows)` under `label`, unless that was done, and return it."""
@@ -138,4 +150,44 @@ class AppendTable(_Table):
 
     def read(self) -> DataFrame:
         """The rows of all versions."""
-        return self._scan(*(version.path for version in self.versions()))
+        return self._read(self.versions())
+
+
+class UpsertTable(_Table):
+    """A keyed table whose upserts cost what their rows cost, not a rewrite of the whole table.
+
+    Each version holds one batch of changed rows. `fold` reduces the rows of any number of batches
+    to one per key, and is applied on reading. Every `fold_every` batches its result is stored.
+    """
+
+    _FOLDED = "-folded"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        fold_every: int = 16,
+    ):
+        super().__init__(spark, path, schema)
+        self.fold = fold
+        self.fold_every = fold_every
+
+    def _live_versions(self) -> Iterator[Version]:
+        for version in self.versions():
+            yield version
+            if version.label.endswith(self._FOLDED):
+                return
+
+    def commit(self, rows: DataFrame, label: str) -> DataFrame:
+        """Upsert `rows`, one per key, as the version `label` unless it exists, and return it."""
+        changes = super().commit(rows, label)
+        if len(list(self._live_versions())) > self.fold_every:
+            super().commit(self.read(), label + self._FOLDED)
+        return changes
+
+    def read(self) -> DataFrame:
+        """The table as it is now, with one row per key."""
+        live = list(self._live_versions())
+        return self.fold(self._read(live)) if len(live) > 1 else self._read(live)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from lotledger.functions.columns import quoted
 from lotledger.functions.delimited import SEPARATOR
 from lotledger.functions.encodings import latin1_to_cp1252
+from lotledger.operators.cleaning import require_columns, sanitize_headers
 from lotledger.operators.ordering import number_rows
+from lotledger.rules.catalogue import FEED_KEY, Feed
+from lotledger.rules.uploads import LOG_COLUMNS
 
 _READER_CHARSETS = {"utf-8": "UTF-8", "cp1252": "ISO-8859-1"}
 
@@ -44,11 +47,34 @@ def read_csv(
     place = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     located = cells.select(
-        F.col("_metadata.file_name").alias("source_file"),
+        file_name.alias("source_file"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         place.alias("_place"),
         *(cell.alias(name) for name, cell in columns.items()),
     )
     numbered = number_rows(located, "row_id", ["modified_at", "source_file", "_place"])
     return numbered.select("row_id", "source_file", "modified_at", *map(quoted, columns))
+
+
+def read_log_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Exported error logs as a log table, for logs too large to be treated as uploads."""
+    rows = read_csv(spark, path, multi_line=multi_line)
+    return rows.withColumnsRenamed({"modified_at": "uploaded_at", **LOG_COLUMNS})
+
+
+def read_feed_csv(
+    spark: SparkSession, path: str | list[str], feed: Feed, encoding: str = "cp1252"
+) -> DataFrame:
+    """Feed files of a known encoding as decoded feed rows, with the columns they leave `unsupplied`."""
+    rows = sanitize_headers(read_csv(spark, path, encoding, feed.columns_read))
+    require_columns(rows, [FEED_KEY], f"the {feed.name} feed")
+    unsupplied = [name for name in feed.columns if name not in rows.columns]
+    return rows.withColumns({name: F.lit(None).cast("string") for name in unsupplied}).select(
+        "row_id",
+        "source_file",
+        "modified_at",
+        *feed.columns,
+        F.lit(unsupplied).cast("array<string>").alias("unsupplied"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import evaluated_once
@@ -13,6 +13,12 @@ PAGE_SCHEMA = "struct<numberOfElements: bigint, data: array<{element}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies saved as `snapshot_date=<date>/*.json`, with the page columns that reconciling needs."""
+    bodies = spark.read.schema("body string, snapshot_date date").text(folder, wholetext=True)
+    return bodies.withColumn("http_status", F.lit(200))
+
+
 def _parse(body: Column, element_schema: str) -> Column:
     """Parse a body inside an envelope whose last field, `is_whole`, is only reached intact.
 

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import evaluated_once, first_match
 from lotledger.functions.delimited import data_of, header_of, split_records
 from lotledger.functions.encodings import decode_utf8, without_byte_order_mark
 from lotledger.functions.file_names import has_csv_extension
+from lotledger.operators.ordering import number_rows
 from lotledger.rules import uploads as rules
+from lotledger.sources.landing import read_landing_folder
 from lotledger.sources.records import ACCEPTED
 
 
+def read_upload_folder(spark: SparkSession, folder: str, report_kind: str) -> DataFrame:
+    """The files of a folder as uploads that ask for one kind of report, numbered by name."""
+    files = read_landing_folder(spark, folder)
+    numbers = number_rows(files.select("file_name"), "upload_id", ["file_name"])
+    return files.join(numbers, "file_name").select(
+        "upload_id",
+        "file_name",
+        F.lit(report_kind).alias("report_kind"),
+        F.col("modified_at").alias("uploaded_at"),
+        "content",
+    )
+
+
 def _has_unusable_header(header: Column, report_kind: Column) -> Column:
     def lacks(required: tuple[str, ...]) -> Column:
         return F.size(F.array_except(F.lit(list(required)), header)) > 0

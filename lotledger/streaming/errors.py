@@ -13,33 +13,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.messages import normalize_message, report_section
-from lotledger.operators.upserts import upsert_rows
+from lotledger.operators.dedupe import last_per_key
 from lotledger.plans.errors.kpis import KPI_KEYS, with_error_date, with_kpi_keys
-from lotledger.sinks.versions import AppendTable, SnapshotTable
-from lotledger.streaming.runner import process_available, process_updates
+from lotledger.sinks.versions import AppendTable, SnapshotTable, UpsertTable
+from lotledger.streaming.runner import process_available, store_updates
 
 
-def kpi_table(spark: SparkSession, folder: str) -> SnapshotTable:
-    """The table that `count_errors` keeps."""
+def kpi_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table that `count_errors` keeps. Counts only grow, so the highest is the latest."""
     schema = (
         "parent_type string, manufacturer string, error_date date, kpi_type string, "
         "error_count bigint, last_uploaded_at timestamp"
     )
-    return SnapshotTable(spark, folder, schema)
+    latest = partial(last_per_key, keys=KPI_KEYS, order_by=["error_count"])
+    return UpsertTable(spark, folder, schema, latest)
 
 
-def count_errors(log: DataFrame, table: SnapshotTable, checkpoint_folder: str) -> None:
+def count_errors(log: DataFrame, table: UpsertTable, checkpoint_folder: str) -> None:
     """Keep the error count of each record type, manufacturer, day and class up to date."""
     counts = (
         with_kpi_keys(log)
         .groupBy(*KPI_KEYS)
         .agg(F.count("*").alias("error_count"), F.max("uploaded_at").alias("last_uploaded_at"))
     )
-
-    def upsert(changed: DataFrame, label: str) -> None:
-        table.update(label, partial(upsert_rows, changes=changed, keys=KPI_KEYS))
-
-    process_updates(counts, checkpoint_folder, upsert)
+    store_updates(counts, table, checkpoint_folder)
 
 
 def new_errors_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -69,13 +66,9 @@ def raise_new_errors(log: DataFrame, table: AppendTable, checkpoint_folder: str)
             F.max("seen_at").alias("last_seen_at"),
         )
     )
-
-    def append(changed: DataFrame, label: str) -> None:
-        section = report_section(normalize_message("error_message")).alias("section")
-        new = changed.where("raised_at = last_seen_at")
-        table.commit(new.select("*", "first_row.*", section), label)
-
-    process_updates(sightings, checkpoint_folder, append)
+    section = report_section(normalize_message("error_message")).alias("section")
+    new_errors = sightings.where("raised_at = last_seen_at").select("*", "first_row.*", section)
+    store_updates(new_errors, table, checkpoint_folder)
 
 
 def episodes_table(spark: SparkSession, folder: str) -> SnapshotTable:

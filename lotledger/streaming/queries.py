@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import schemas
 from lotledger.operators.upserts import without_version
-from lotledger.plans.catalogue.queries import read_feeds, scratch_store
+from lotledger.plans.catalogue.inputs import read_feeds, scratch_store
 from lotledger.rules.catalogue import FEEDS, SUPPLIER_FEED
 from lotledger.sources.tables import read_table
 from lotledger.streaming import errors, feeds, registry
@@ -77,7 +77,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_paired_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master, merged each time both kinds of landing file have arrived."""
-    store = scratch_store(spark, data_dir, master="product_master")
+    store = scratch_store(spark, data_dir, "master")
     _replay_into(spark, data_dir, "landing_files", feeds.merge_arriving_files, store)
     return store.master.read()
 

@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import or_zero
-from lotledger.operators.upserts import upsert_rows
+from lotledger.operators.dedupe import last_per_key
 from lotledger.rules.catalogue import ABSENT, MASTER_KEY, PRESENT
-from lotledger.sinks.versions import SnapshotTable
+from lotledger.sinks.versions import UpsertTable
 from lotledger.sources.registry import read_listings
-from lotledger.streaming.runner import process_updates
+from lotledger.streaming.runner import store_updates
 
 
-def listings_table(spark: SparkSession, folder: str) -> SnapshotTable:
+def listings_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The table that `track_listings` keeps. It also holds references unknown to the master."""
     schema = f"{MASTER_KEY} string, first_listed date, last_listed date, snapshots bigint"
-    return SnapshotTable(spark, folder, schema)
+    latest = partial(last_per_key, keys=[MASTER_KEY], order_by=["snapshots"])
+    return UpsertTable(spark, folder, schema, latest)
 
 
-def track_listings(pages: DataFrame, table: SnapshotTable, checkpoint_folder: str) -> None:
+def track_listings(pages: DataFrame, table: UpsertTable, checkpoint_folder: str) -> None:
     """Keep each reference's first and last snapshot and their number.
 
     The state is the set of a reference's snapshot dates, so repeated and late pages do no harm.
@@ -35,11 +36,7 @@ def track_listings(pages: DataFrame, table: SnapshotTable, checkpoint_folder: st
             F.size(F.collect_set("snapshot_date")).cast("bigint").alias("snapshots"),
         )
     )
-
-    def upsert(changed: DataFrame, label: str) -> None:
-        table.update(label, partial(upsert_rows, changes=changed, keys=[MASTER_KEY]))
-
-    process_updates(listings, checkpoint_folder, upsert)
+    store_updates(listings, table, checkpoint_folder)
 
 
 def current_statuses(master: DataFrame, listings: DataFrame) -> DataFrame:

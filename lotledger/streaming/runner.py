@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.workspace import cached
+from lotledger.sinks.versions import AppendTable, UpsertTable
 
 
 def stream_table(
@@ -48,18 +48,16 @@ def process_available(
     query.awaitTermination()
 
 
-def process_updates(
-    aggregate: DataFrame, checkpoint_folder: str, handle_batch: Callable[[DataFrame, str], object]
+def store_updates(
+    aggregate: DataFrame, table: AppendTable | UpsertTable, checkpoint_folder: str
 ) -> None:
-    """`process_available` for a streaming aggregate; each batch holds the groups that changed.
+    """Commit to `table`, batch by batch, the rows of a streaming aggregate that have changed."""
 
-    Spark saves the state of only those partitions that a batch's handler reads, and a handler
-    that finds its label done reads none. So the batch is always computed in full first.
-    """
-
-    def in_full(rows: DataFrame, label: str) -> None:
-        with cached(rows) as changed:
-            changed.count()
-            handle_batch(changed, label)
+    def commit(changed: DataFrame, label: str) -> None:
+        if table.find(label):
+            # The table has this batch, but Spark saves its own state only by computing it.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.commit(changed, label)
 
-    process_available(aggregate, checkpoint_folder, in_full, output_mode="update")
+    process_available(aggregate, checkpoint_folder, commit, output_mode="update")
