@@ -35,8 +35,14 @@ def decode_utf8(content: Column) -> Column:
 
 def latin1_to_cp1252(text: Column) -> Column:
     """Text that was decoded as ISO-8859-1, as cp1252 would have decoded it."""
-    differs = text.rlike(r"[\x80-\x9f]")
-    return F.when(differs, F.translate(text, _AS_LATIN1, _AS_CP1252)).otherwise(text)
+
+    def translated(piece: Column) -> Column:
+        is_run = F.octet_length(piece) > 2
+        return F.when(is_run, piece).otherwise(F.translate(piece, _AS_LATIN1, _AS_CP1252))
+
+    # `translate` is slow per character, so the long runs that need no change go around it.
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x00-\x7f\xa0-\xff]+|[\x80-\x9f]"), 0)
+    return F.array_join(F.transform(pieces, translated), "")
 
 
 def decode_cp1252(content: Column) -> Column:

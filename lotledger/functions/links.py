@@ -25,7 +25,7 @@ _ENTITY = r"(?U)\b[A-Z]+(?:-[A-Z]+)*\b"
 # A lot is a field with one of these words in its name; the first word is preferred.
 _LOT_WORDS = ("Number", "Code")
 _LOT_NAME = r"(?U)\b([a-zA-Z]*{word}[a-zA-Z]*)\b"
-_LOT_VALUE = r"(?U)\b\w*{word}\w*\s*:\s*([^\s)]+)"
+_LOT_VALUE = r"(?U){word}\w*\s*:\s*([^\s)]+)"
 
 
 def reports_missing_link(message: Column) -> Column:

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import let, quoted, sql_text
+from lotledger.operators.dedupe import last_per_key
+from lotledger.operators.joins import SizedTable
 
 # A versioned row has a sortable VERSION. COLUMN_VERSIONS lists the exceptions: each column whose
 # value is from another version, or from none (null) because nothing has supplied it yet.
+# Rows that supply every column may leave it out.
 VERSION = "_version"
 COLUMN_VERSIONS = "_column_versions"
 
 
-def with_version(rows: DataFrame, version: Column, unsupplied: Column | None = None) -> DataFrame:
-    """Make `rows` versioned. `unsupplied` is an array of the columns that a row says nothing on."""
-    versioned = rows.withColumn(VERSION, version)
-    no_version = F.lit(None).cast(versioned.schema[VERSION].dataType)
-    names = F.array().cast("array<string>") if unsupplied is None else unsupplied
+def with_unsupplied(rows: DataFrame, names: Column) -> DataFrame:
+    """Mark the columns in the array `names` as ones that a versioned row says nothing on."""
+    no_version = F.lit(None).cast(rows.schema[VERSION].dataType)
     exceptions = F.map_from_arrays(names, F.array_repeat(no_version, F.size(names)))
-    return versioned.withColumn(COLUMN_VERSIONS, exceptions)
+    return rows.withColumn(COLUMN_VERSIONS, exceptions)
+
+
+def supplying_all(rows: DataFrame) -> DataFrame:
+    """Versioned rows with `COLUMN_VERSIONS`, which is added empty if they come without."""
+    if COLUMN_VERSIONS in rows.columns:
+        return rows
+    return with_unsupplied(rows, F.array().cast("array<string>"))
 
 
 def without_version(rows: DataFrame) -> DataFrame:
@@ -62,6 +70,8 @@ def latest_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The result is versioned too and can be fed in again with more rows. Neither the order of rows
     nor repeats matter, so a late or replayed row never overwrites a newer value.
     """
+    if COLUMN_VERSIONS not in rows.columns:
+        return supplying_all(last_per_key(rows, keys, [VERSION]))
     columns = [name for name in rows.columns if name not in (*keys, VERSION, COLUMN_VERSIONS)]
     row = f"struct(array({', '.join(map(quoted, columns))}) AS values, {VERSION}, {COLUMN_VERSIONS})"
     # Of the rows that supply the same columns only the last counts. That leaves each key a few
@@ -105,3 +115,19 @@ def upsert_coalesce(
     same_key = F.expr(f"old.{quoted(key)} = new.{quoted(key)}")
     joined = target.alias("old").join(changes.alias("new"), same_key, "full_outer")
     return joined.selectExpr(*(f"{merged(name)} AS {quoted(name)}" for name in target.columns))
+
+
+def upsert_touched(
+    target: DataFrame, keys: SizedTable, upsert: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`upsert(target)`, for an upsert that changes no row outside `keys`.
+
+    A day's keys are usually few next to the target. If they fit a broadcast, only their rows go
+    through the upsert, and the bulk of the target is copied without a shuffle.
+    """
+    if not keys.fits_broadcast:
+        return upsert(target)
+    touched, untouched = (
+        target.join(F.broadcast(keys.rows), keys.rows.columns, how) for how in ("semi", "anti")
+    )
+    return untouched.unionByName(upsert(touched))

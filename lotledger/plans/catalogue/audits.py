@@ -8,27 +8,36 @@ from pyspark.sql import functions as F
 from lotledger.functions.columns import first_match
 from lotledger.functions.products import categories_of, has_barcode_format, has_valid_check_digit
 from lotledger.operators.joins import lookup, measure
-from lotledger.rules.catalogue import ABSENT, FEED_KEY, FEED_ORDER, FEEDS, MASTER_KEY
+from lotledger.rules.catalogue import (
+    ABSENT,
+    FEED_KEY,
+    FEED_ORDER,
+    FEEDS,
+    INSERT_ONLY_COLUMNS,
+    MASTER_KEY,
+)
 
 
-def changed_cells(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
-    """One row per cell that differs between two masters, apart from the names of source files."""
+def changed_cells(master: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per master cell that `net_changes` would alter, apart from source file names."""
+
+    def difference(name: str) -> str:
+        differs = f"new.{name} IS NOT NULL AND new.{name} IS DISTINCT FROM old.{name}"
+        if name in INSERT_ONLY_COLUMNS:
+            differs += f" AND old.{MASTER_KEY} IS NULL"
+        cell = f"struct('{name}' AS column_name, old.{name} AS old_value, new.{name} AS new_value)"
+        return f"if({differs}, {cell}, NULL)"
+
     skipped = (MASTER_KEY, *(feed.master_file_column for feed in FEEDS))
-    differences = (
-        f"if(old.{name} <=> new.{name}, NULL,"
-        f" struct('{name}' AS column_name, old.{name} AS old_value, new.{name} AS new_value))"
-        for name in new_master.columns
-        if name not in skipped
-    )
+    differences = ", ".join(difference(name) for name in changes.columns if name not in skipped)
     kinds = [(F.col("is_new"), "inserted"), (F.isnull("old_value"), "filled")]
-    same_key = F.expr(f"old.{MASTER_KEY} = new.{MASTER_KEY}")
     return (
-        new_master.alias("new")
-        .join(old_master.alias("old"), same_key, "left")
+        changes.alias("new")
+        .join(master.alias("old"), F.expr(f"old.{MASTER_KEY} = new.{MASTER_KEY}"), "left")
         .selectExpr(
             f"new.{MASTER_KEY}",
             f"old.{MASTER_KEY} IS NULL AS is_new",
-            f"inline(array_compact(array({', '.join(differences)})))",
+            f"inline(array_compact(array({differences})))",
         )
         .withColumn("change_type", first_match(kinds, "overwritten"))
         .drop("is_new")

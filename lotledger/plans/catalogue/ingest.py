@@ -15,12 +15,19 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.operators.joins import measure
 from lotledger.operators.pairing import assign_merge_rounds
-from lotledger.operators.upserts import latest_cells, with_version
+from lotledger.operators.upserts import (
+    VERSION,
+    latest_cells,
+    supplying_all,
+    upsert_touched,
+    with_unsupplied,
+)
 from lotledger.plans.catalogue import merge
 from lotledger.plans.catalogue.merge import DELIVERY, DELIVERY_ORDER, FeedRows
 from lotledger.plans.catalogue.store import CatalogueStore
-from lotledger.rules.catalogue import FEED_KEY, FEEDS, Feed
+from lotledger.rules.catalogue import FEED_KEY, FEEDS, MASTER_KEY, Feed
 from lotledger.sinks.versions import new_label
 from lotledger.sources.feeds import feed_rows, inspect_feed_files, rejected_feed_files
 from lotledger.sources.landing import files_of_day
@@ -30,9 +37,10 @@ from lotledger.workspace import run_together
 
 def _versioned(rows: DataFrame) -> DataFrame:
     """Feed rows versioned by feed order. Rows read from files say which columns they lack."""
-    version = F.struct(*DELIVERY, F.col("row_id").alias("position"))
-    unsupplied = F.col("unsupplied") if "unsupplied" in rows.columns else None
-    return with_version(rows, version, unsupplied).drop("modified_at", "row_id", "unsupplied")
+    versioned = rows.withColumn(VERSION, F.struct(*DELIVERY, F.col("row_id").alias("position")))
+    if "unsupplied" in rows.columns:
+        versioned = with_unsupplied(versioned, F.col("unsupplied"))
+    return versioned.drop("modified_at", "row_id", "unsupplied")
 
 
 def reject_keyless_rows(store: CatalogueStore, feeds: FeedRows, label: str) -> None:
@@ -61,6 +69,10 @@ def load_base_tables(store: CatalogueStore, feeds: FeedRows, label: str) -> None
     run_together(store.spark, *upserts, partial(reject_keyless_rows, store, feeds, label))
 
 
+def _in_first_round(left_over: DataFrame) -> DataFrame:
+    return left_over.withColumn("round_no", F.lit(1).cast("bigint"))
+
+
 def merge_deliveries(
     store: CatalogueStore, deliveries: DataFrame, feeds: FeedRows, label: str
 ) -> None:
@@ -69,33 +81,40 @@ def merge_deliveries(
     What earlier batches left staged joins the first round.
     """
     waiting = store.waiting.read(before=label)
-    one_waiting = waiting.first()
-    rounds = assign_merge_rounds(deliveries, "feed", DELIVERY_ORDER, one_waiting and one_waiting.feed)
-    numbered = merge.with_round_numbers(feeds, rounds)
+    waiting_feed = next((row.feed for row in waiting.take(1)), None)
+    left_over = {feed: store.staging[feed].read(before=label) for feed in feeds}
+    keys = merge.stack_feeds(feeds, FEED_KEY).union(merge.stack_feeds(left_over, FEED_KEY))
+    rounds, touched_keys = run_together(
+        store.spark,
+        partial(assign_merge_rounds, deliveries, "feed", DELIVERY_ORDER, waiting_feed),
+        partial(measure, keys.select(F.col(FEED_KEY).alias(MASTER_KEY)).distinct()),
+    )
+    numbered_deliveries = measure(rounds.deliveries.drop("is_merged"))
+    numbered_rows = merge.with_round_numbers(feeds, numbered_deliveries)
     is_closed = F.col("round_no") <= rounds.closed
 
-    def after_left_over(left_over: DataFrame, new: DataFrame) -> DataFrame:
-        return left_over.withColumn("round_no", F.lit(1).cast("bigint")).unionByName(new)
-
     def staged(feed: Feed, of_rounds: Column) -> DataFrame:
-        rows = after_left_over(store.staging[feed].read(before=label), _versioned(numbered[feed]))
+        rows = _versioned(numbered_rows[feed])
+        if feed.name == waiting_feed:
+            rows = _in_first_round(left_over[feed]).unionByName(supplying_all(rows))
         return latest_cells(rows.where(of_rounds), [FEED_KEY, "round_no"])
 
     def write_master() -> None:
-        if rounds.closed:
-            closed = {feed: staged(feed, is_closed) for feed in feeds}
-            store.master.update(label, partial(merge.merge_staged_rounds, staged=closed))
+        changes = merge.net_changes({feed: staged(feed, is_closed) for feed in feeds})
+        upsert = partial(merge.apply_changes, changes=changes)
+        store.master.update(label, partial(upsert_touched, keys=touched_keys, upsert=upsert))
 
     def write_staging(feed: Feed) -> None:
-        table = store.staging[feed]
-        table.commit(staged(feed, ~is_closed) if feed.name == rounds.waiting else table.empty(), label)
+        table, is_waiting = store.staging[feed], feed.name == rounds.waiting
+        table.commit(staged(feed, ~is_closed) if is_waiting else table.empty(), label)
 
-    def write_waiting() -> None:
-        all_deliveries = after_left_over(waiting, rounds.deliveries.drop("is_merged"))
-        store.waiting.commit(all_deliveries.where(~is_closed), label)
-
-    stagings = (partial(write_staging, feed) for feed in feeds)
-    run_together(store.spark, write_master, write_waiting, *stagings)
+    still_waiting = _in_first_round(waiting).unionByName(numbered_deliveries.rows).where(~is_closed)
+    run_together(
+        store.spark,
+        *([write_master] if rounds.closed else []),
+        *(partial(write_staging, feed) for feed in feeds),
+        partial(store.waiting.commit, still_waiting, label),
+    )
 
 
 def merge_backlog(store: CatalogueStore, feeds: FeedRows, label: str) -> None:

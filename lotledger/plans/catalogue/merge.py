@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.dedupe import last_per_key
-from lotledger.operators.joins import lookup, measure
-from lotledger.operators.pairing import MergeRounds, assign_merge_rounds
+from lotledger.operators.joins import SizedTable, lookup, measure
+from lotledger.operators.pairing import assign_merge_rounds
 from lotledger.operators.upserts import upsert_coalesce
 from lotledger.rules.catalogue import (
     FEED_KEY,
@@ -51,13 +51,13 @@ def describe_rounds(feeds: FeedRows) -> DataFrame:
     )
 
 
-def with_round_numbers(feeds: FeedRows, rounds: MergeRounds) -> dict[Feed, DataFrame]:
+def with_round_numbers(feeds: FeedRows, deliveries: SizedTable) -> dict[Feed, DataFrame]:
     """The feed rows that have a key, with the `round_no` of their delivery."""
-    numbered = measure(rounds.deliveries.select("feed", *DELIVERY, "round_no"))
 
     def attach(feed: Feed, rows: DataFrame) -> DataFrame:
-        own = numbered.bounding(numbered.rows.where(F.col("feed") == feed.name).drop("feed"))
-        return lookup(rows.where(F.isnotnull(FEED_KEY)), own, DELIVERY, "row_id", "inner")
+        own = deliveries.rows.where(F.col("feed") == feed.name).select(*DELIVERY, "round_no")
+        keyed = rows.where(F.isnotnull(FEED_KEY))
+        return lookup(keyed, deliveries.bounding(own), DELIVERY, spread_by="row_id", how="inner")
 
     return {feed: attach(feed, rows) for feed, rows in feeds.items()}
 
@@ -100,26 +100,35 @@ def _fold_rounds(staged: DataFrame, feed: Feed) -> DataFrame:
     return staged.groupBy(FEED_KEY).agg(F.min("round_no").alias("first_round"), *values)
 
 
-def merge_staged_rounds(master: DataFrame, staged: FeedRows) -> DataFrame:
-    """The master after closed rounds, given per feed as one row per key and `round_no`."""
+def net_changes(staged: FeedRows) -> DataFrame:
+    """The one row per product that has the effect of all closed rounds, in the master's layout.
+
+    `staged` holds, per feed, one row per key and `round_no`.
+    """
     # A product that a supplier row inserts on its own keeps null in the insert-only columns.
-    changes = pair_sides(
+    unless_too_late = {
+        name: F.expr(f"if(_supplier_came_first, NULL, {name})") for name in INSERT_ONLY_COLUMNS
+    }
+    paired = pair_sides(
         _fold_rounds(staged[SUPPLIER_FEED], SUPPLIER_FEED),
         _fold_rounds(staged[PRODUCT_FEED], PRODUCT_FEED),
-        "supplier.first_round < product.first_round AS supplier_came_first",
-    ).withColumns(
-        {name: F.expr(f"if(supplier_came_first, NULL, {name})") for name in INSERT_ONLY_COLUMNS}
+        "supplier.first_round < product.first_round AS _supplier_came_first",
     )
+    return paired.withColumns(unless_too_late).drop("_supplier_came_first")
+
+
+def apply_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
+    """The master after `net_changes`. New products get a null status, and no status changes."""
     return upsert_coalesce(master, changes, MASTER_KEY, INSERT_ONLY_COLUMNS)
 
 
-def preview_backlog(master: DataFrame, feeds: FeedRows) -> DataFrame:
-    """The master as a backlog of whole feed rows would leave it, without storing anything."""
+def backlog_changes(feeds: FeedRows) -> DataFrame:
+    """The `net_changes` of a backlog of whole feed rows, starting from empty staging."""
     deliveries = stack_feeds(feeds, *DELIVERY).distinct()
     rounds = assign_merge_rounds(deliveries, "feed", DELIVERY_ORDER)
     is_closed = F.col("round_no") <= rounds.closed
     staged = {
         feed: last_per_key(rows.where(is_closed), [FEED_KEY, "round_no"], FEED_ORDER)
-        for feed, rows in with_round_numbers(feeds, rounds).items()
+        for feed, rows in with_round_numbers(feeds, measure(rounds.deliveries)).items()
     }
-    return merge_staged_rounds(master, staged)
+    return net_changes(staged)

@@ -109,7 +109,7 @@ def daily_catalogue_run(
 def master_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every master cell that merging the backlog changes, with its old and new value."""
     master = read_table(spark, data_dir, "product_master")
-    return audits.changed_cells(master, merge.preview_backlog(master, read_feeds(spark, data_dir)))
+    return audits.changed_cells(master, merge.backlog_changes(read_feeds(spark, data_dir)))
 
 
 def product_supplier_history(spark: SparkSession, data_dir: str) -> DataFrame:

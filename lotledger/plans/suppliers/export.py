@@ -74,11 +74,10 @@ def run_request_export(
 ) -> Report:
     """Write the requests as ';'-separated files, with the templates' `value_lists` beside them."""
     spark = master.sparkSession
-    requests = materialize(request_rows(master, spec))
-    rows = _laid_out(requests, spec, ".csv", rows_per_file)
-    header_rows = rows.where("position = 1").selectExpr("path", "0 AS position", "headers AS cells")
-    lines = header_rows.union(rows.select("path", "position", "cells"))
-    lines = lines.withColumn("content", render_record(F.col("cells")))
+    requests = request_rows(master, spec)
+    header = F.when(F.col("position") == 1, render_record(F.col("headers")))
+    content = F.concat_ws("", header, render_record(F.col("cells")))
+    lines = _laid_out(requests, spec, ".csv", rows_per_file).withColumn("content", content)
     with VersionedFolder(spark, output_folder).new_version(label or new_label()) as folder:
         run_together(
             spark,

@@ -117,7 +117,8 @@ def test_last_wins_whatever_the_batches_their_order_or_repeats(spark):
     def batch(part):
         schema = "key string, a string, b string, c string, version int, lacking array<string>"
         plain = frame(spark, schema, part)
-        return upserts.with_version(plain, plain.version, plain.lacking).drop("version", "lacking")
+        versioned = plain.withColumnRenamed("version", upserts.VERSION)
+        return upserts.with_unsupplied(versioned, plain.lacking).drop("lacking")
 
     table = batch([])
     for part in (rows[:70], rows[70:], rows[:100], []):
