@@ -37,7 +37,7 @@ _ARGUMENTS = {
     "landing": {"help": "the folder in which supplier and product files arrive"},
     "supplier": {"help": "the supplier feed: a table, or cp1252 files with --csv"},
     "product": {"help": "the product feed: a table, or cp1252 files with --csv"},
-    "pages": {"help": "the registry's pages: a table, or snapshot_date=<date>/ folders with --json"},
+    "pages": {"help": "registry pages: a table, or snapshot_date=<date>/ folders with --json"},
     "templates": {"help": "the table of template headers"},
     "store": {"help": "the root folder of the catalogue's tables"},
     "output": {"help": "the folder in which a new version of the output is published"},

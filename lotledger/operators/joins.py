@@ -64,7 +64,7 @@ def salted_join(
 def lookup(
     rows: DataFrame, table: SizedTable, on: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """`salted_join`, or a broadcast join that leaves `rows` in place if the table measures small."""
+    """A broadcast join if the table measures small, and a `salted_join` if it does not."""
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.rows), list(on), how)
     return salted_join(rows, table.rows, on, spread_by, how)

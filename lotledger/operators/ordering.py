@@ -1,7 +1,7 @@
-"""Row numbers and running totals over groups of any size, the whole table included.
+"""Row numbers, running totals and runs over groups of any size, the whole table included.
 
 A plain window puts each group in one task. Here the rows are cut into consecutive slices of about
-equal size. Each slice is summed on its own, and then gets what the earlier slices carry over.
+equal size. Each slice is worked on its own, and then gets what the other slices carry over.
 """
 
 from __future__ import annotations
@@ -79,3 +79,53 @@ def number_rows(
 ) -> DataFrame:
     """Add `name`, which runs 1..n along `order_by` in each group, or over the whole table."""
     return running_totals(rows, {name: F.lit(1)}, order_by, within)
+
+
+def _runs_across_cuts(pieces: DataFrame) -> DataFrame:
+    """What a key's piece in one slice cannot see: runs that began before it or begin after it.
+
+    Only keys that cross a cut have such pieces, so there are at most two rows per slice.
+    """
+    in_order = Window.partitionBy("key").orderBy(SLICE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    is_continued = F.col("first_value").eqNullSafe(F.lag("last_value").over(in_order))
+    own_runs = F.expr("changes + if(is_continued, 0, 1)")
+    own_start = F.expr("if(is_continued, first_change, first_position)")
+    return (
+        pieces.groupBy(SLICE, "key")
+        .agg(
+            F.min_by("value", "position").alias("first_value"),
+            F.max_by("value", "position").alias("last_value"),
+            F.min("position").alias("first_position"),
+            F.min(F.when(F.col("is_change"), F.col("position"))).alias("first_change"),
+            F.count_if("is_change").alias("changes"),
+        )
+        .withColumn("is_continued", is_continued)
+        .withColumn("runs_before", F.sum(own_runs).over(earlier))
+        .withColumn("later_start", F.min(own_start).over(later))
+        .where("runs_before IS NOT NULL OR later_start IS NOT NULL")
+        .select(SLICE, "key", "is_continued", "runs_before", "later_start")
+    )
+
+
+def runs_of_values(readings: DataFrame) -> DataFrame:
+    """From (key, position, value) rows to each key's runs of equal values along the position.
+
+    Gives (key, run_no, value, start, next_start). Nothing may be null, and a key has each position
+    once. `next_start` is null for a key's last run.
+    """
+    slices = ordered_slices(readings.toDF("key", "position", "value"), ["key", "position"])
+    in_piece = Window.partitionBy(SLICE, "key").orderBy("position")
+    pieces = slices.rows.withColumn("is_change", F.col("value") != F.lag("value").over(in_piece))
+    return (
+        pieces.join(F.broadcast(_runs_across_cuts(pieces)), [SLICE, "key"], "left")
+        .where("coalesce(is_change, NOT is_continued, true)")
+        .select(
+            "key",
+            (F.row_number().over(in_piece) + or_zero("runs_before")).alias("run_no"),
+            "value",
+            F.col("position").alias("start"),
+            F.coalesce(F.lead("position").over(in_piece), "later_start").alias("next_start"),
+        )
+    )

@@ -29,12 +29,13 @@ class MergeRounds(NamedTuple):
 
 
 def _chain_slices(summaries: list[Row], waiting: str | None) -> tuple[pa.Table, int, str | None]:
-    """The opener and closed rounds as each slice starts; the closed rounds and waiting kind after."""
+    """Each slice's starting opener and closed rounds, then the final count and waiting kind."""
     starts, opener, previous, closed = [], waiting, waiting, 0
     for summary in summaries:
         if previous in (None, summary.first_kind):
             opener = summary.first_kind
         starts.append({SLICE: summary[SLICE], "_first_opener": opener, "_closed": closed})
+        # Until the slice's first repeat the kinds alternate, so every other delivery closes.
         closed += (summary.before_repeat + (summary.first_kind != opener)) // 2
         closed += summary.closed_after_repeat
         opener, previous = summary.last_opener or opener, summary.last_kind

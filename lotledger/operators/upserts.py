@@ -73,7 +73,8 @@ def latest_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if COLUMN_VERSIONS not in rows.columns:
         return supplying_all(last_per_key(rows, keys, [VERSION]))
     columns = [name for name in rows.columns if name not in (*keys, VERSION, COLUMN_VERSIONS)]
-    row = f"struct(array({', '.join(map(quoted, columns))}) AS values, {VERSION}, {COLUMN_VERSIONS})"
+    values = ", ".join(map(quoted, columns))
+    row = f"struct(array({values}) AS values, {VERSION}, {COLUMN_VERSIONS})"
     # Of the rows that supply the same columns only the last counts. That leaves each key a few
     # layers, one per set of columns, however many rows it has.
     layers = rows.groupBy(*keys, F.map_entries(COLUMN_VERSIONS)).agg(

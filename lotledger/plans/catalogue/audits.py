@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import first_match
 from lotledger.functions.products import categories_of, has_barcode_format, has_valid_check_digit
 from lotledger.operators.joins import lookup, measure
+from lotledger.operators.ordering import runs_of_values
 from lotledger.rules.catalogue import (
     ABSENT,
     FEED_KEY,
@@ -44,35 +45,16 @@ def changed_cells(master: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _supplier_changes(assignments: DataFrame, *within: str) -> DataFrame:
-    """The assignments that name another supplier than the one before them in their group."""
-    previous = F.lag("nom_fournisseur").over(Window.partitionBy(*within).orderBy("valid_from"))
-    flagged = assignments.withColumn("_is_change", ~previous.eqNullSafe(F.col("nom_fournisseur")))
-    return flagged.where("_is_change").drop("_is_change")
-
-
 def supplier_periods(supplier_feed: DataFrame) -> DataFrame:
-    """Each product's successive suppliers, with the period for which each held.
-
-    Rows are reduced to one per product and delivery time, and then to the changes within each
-    day, so the last windows see a product's changes of supplier rather than its rows.
-    """
+    """Each product's successive suppliers, with the period for which each held."""
     last_supplier = F.max_by("nom_fournisseur", F.struct(*FEED_ORDER))
     assignments = (
         supplier_feed.where(f"{FEED_KEY} IS NOT NULL AND nom_fournisseur IS NOT NULL")
-        .groupBy(FEED_KEY, F.col("modified_at").alias("valid_from"))
-        .agg(last_supplier.alias("nom_fournisseur"))
-        .withColumn("_day", F.to_date("valid_from"))
-    )
-    changes = _supplier_changes(_supplier_changes(assignments, FEED_KEY, "_day"), FEED_KEY)
-    in_time = Window.partitionBy(FEED_KEY).orderBy("valid_from")
-    return changes.select(
-        FEED_KEY,
-        F.row_number().over(in_time).cast("bigint").alias("version_no"),
-        "nom_fournisseur",
-        "valid_from",
-        F.lead("valid_from").over(in_time).alias("valid_to"),
+        .groupBy(FEED_KEY, "modified_at")
+        .agg(last_supplier)
     )
+    periods = runs_of_values(assignments)
+    return periods.toDF(FEED_KEY, "version_no", "nom_fournisseur", "valid_from", "valid_to")
 
 
 def outdated_types(master: DataFrame, product_feed: DataFrame) -> DataFrame:
@@ -83,7 +65,8 @@ def outdated_types(master: DataFrame, product_feed: DataFrame) -> DataFrame:
         .agg(F.max_by("type_de_produit", F.struct(*FEED_ORDER)).alias("feed_type"))
     )
     stored_type, feed_type = F.col("type_de_produit"), F.col("feed_type")
-    stored_codes, feed_codes = (F.array_join(categories_of(t), ",") for t in (stored_type, feed_type))
+    stored_codes = F.array_join(categories_of(stored_type), ",")
+    feed_codes = F.array_join(categories_of(feed_type), ",")
     is_requested = F.col("status").eqNullSafe(ABSENT) & F.isnotnull("nom_fournisseur")
     return (
         master.join(delivered, MASTER_KEY)

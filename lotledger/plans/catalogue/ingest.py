@@ -154,13 +154,15 @@ def merge_received(store: CatalogueStore, label: str) -> None:
     if store.finished.find(label):
         return
     received = store.received.read_version(label)
-    deliveries = received.where(F.col("verdict") == ACCEPTED).selectExpr(
-        "kind AS feed", "modified_at", "file_name AS source_file"
+    deliveries = (
+        received.where(F.col("verdict") == ACCEPTED)
+        .selectExpr("kind AS feed", "modified_at", "file_name AS source_file")
+        .distinct()
     )
     with store.finished.new_version(label):
         run_together(
             store.spark,
-            partial(merge_deliveries, store, deliveries.distinct(), _rows_of_files(received), label),
+            partial(merge_deliveries, store, deliveries, _rows_of_files(received), label),
             partial(load_received, store, label),
         )
 

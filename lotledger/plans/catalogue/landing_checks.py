@@ -46,7 +46,7 @@ def count_arrivals(files: DataFrame) -> DataFrame:
 
 
 def screen_files(files: DataFrame, store: CatalogueStore) -> DataFrame:
-    """The verdict on every file. Those that cannot be loaded go to the quarantine; none is loaded."""
+    """The verdict on every file, without loading any. Bad files go to the quarantine."""
     judged = materialize(inspect_feed_files(files).drop("clean_names", "columns", "records"))
     store.quarantine.commit(rejected_feed_files(judged), new_label("screening"))
     return judged.select("file_name", "kind", "encoding", "verdict", "record_count")

@@ -31,5 +31,5 @@ def sql_names() -> list[str]:
 
 def equivalent_sql(name: str) -> str:
     """One self-contained statement over the input tables."""
-    parts = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in [*_dependencies(name), name])
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    parts = (f"{part} AS (\n{_statements()[part]})" for part in [*_dependencies(name), name])
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

@@ -24,10 +24,8 @@ def classify(log: DataFrame) -> DataFrame:
 
 def group_unclassified(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per named log, the messages that no section takes, grouped with their numbers masked."""
-    named = (
-        log.select(F.lit(name).alias("log_name"), "row_id", "source_file", "trace_id", "error_message")
-        for name, log in logs.items()
-    )
+    columns = ("row_id", "source_file", "trace_id", "error_message")
+    named = (log.select(F.lit(name).alias("log_name"), *columns) for name, log in logs.items())
     return (
         classify(reduce(DataFrame.union, named).where(F.isnotnull("error_message")))
         .where(F.col("section") == UNCLASSIFIED)

@@ -37,7 +37,7 @@ def _duplicate_reports(log: DataFrame) -> DataFrame:
 
 
 def cluster_duplicates(log: DataFrame) -> DataFrame:
-    """Every id that a duplicate message ties to another, with its cluster and the cluster's size."""
+    """Every id that a duplicate message ties to another, with its cluster's least id and size."""
     ties = _duplicate_reports(log).select("trace_id", F.explode("cited"))
     members = connected_components(ties).toDF("trace_id", "cluster_id")
     sizes = measure(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))

@@ -85,15 +85,14 @@ def flag_spikes(
     # The window sees one row per calendar day, however many errors a manufacturer has.
     by_day = Window.partitionBy("manufacturer").orderBy(F.unix_date("error_date"))
     recent = by_day.rangeBetween(-lookback_days, -1)
-    records, active_days, recent_records = map(F.col, ("records", "active_days", "_recent"))
+    records = F.col("records")
+    active_days, recent_records = F.count("*").over(recent), F.sum(records).over(recent)
     is_spike = (
         (active_days >= min_active_days)
         & (records >= min_records)
         & (records * active_days > factor * recent_records)
     )
-    return (
-        daily_records(log)
-        .withColumns({"active_days": F.count("*").over(recent), "_recent": F.sum(records).over(recent)})
-        .withColumns({"baseline": F.try_divide(recent_records, active_days), "is_spike": is_spike})
-        .drop("_recent")
+    baseline = F.try_divide(recent_records, active_days)
+    return daily_records(log).withColumns(
+        {"active_days": active_days, "baseline": baseline, "is_spike": is_spike}
     )

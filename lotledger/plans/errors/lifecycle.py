@@ -60,7 +60,8 @@ def compare_uploads(log: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(*(count.alias(name) for name, count in measures.items()))
     )
-    open_before = F.lag("open_records", 1, 0).over(Window.partitionBy("series").orderBy("upload_no"))
+    in_series = Window.partitionBy("series").orderBy("upload_no")
+    open_before = F.lag("open_records", default=0).over(in_series)
     return (
         uploads.rows.join(counts, "source_file", "left")
         .select("source_file", "series", "upload_no", *(or_zero(n).alias(n) for n in measures))

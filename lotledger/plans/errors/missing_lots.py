@@ -21,8 +21,12 @@ def _missing_link_rows(log: DataFrame) -> DataFrame:
 def explode_links(log: DataFrame, *kept: str) -> DataFrame:
     """One row per link: the `kept` log columns, `link_no` from 1, `link` and `relationship`."""
     found = F.posexplode(links.links_of(F.col("error_message"))).alias("link_no", "link")
-    columns = {"link_no": F.col("link_no") + 1, "relationship": links.relationship_of(F.col("link"))}
-    return _missing_link_rows(log).select(*kept, found).withColumns(columns)
+    return (
+        _missing_link_rows(log)
+        .select(*kept, found)
+        .withColumn("link_no", F.col("link_no") + 1)
+        .withColumn("relationship", links.relationship_of(F.col("link")))
+    )
 
 
 def explode_lots(log: DataFrame, *kept: str) -> DataFrame:

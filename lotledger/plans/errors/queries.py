@@ -108,7 +108,7 @@ def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each manufacturer's days with errors, flagged where they more than double its recent level."""
+    """Each manufacturer's days with errors, flagged where they stand out as spikes."""
     return kpis.flag_spikes(_log(spark, data_dir))
 
 

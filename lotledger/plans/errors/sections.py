@@ -15,24 +15,18 @@ from pyspark.sql import functions as F
 from lotledger.functions.columns import or_empty
 from lotledger.functions.links import ARROW, reports_missing_link
 from lotledger.operators.cleaning import column_family, drop_empty_rows
-from lotledger.operators.dedupe import flag_repeats, mask_repeats
+from lotledger.operators.dedupe import IS_REPEAT, flag_repeats, mask_repeats
 from lotledger.operators.reshape import keys_in_order, widen
 from lotledger.plans.errors.classification import classify
 from lotledger.rules import errors as rules
 from lotledger.sinks.csv import write_csv
 from lotledger.workspace import checkpoint, run_together
 
-# Besides component fields and relationships, these stay visible on every line of a record.
-_ALWAYS_SHOWN = (
-    "row_id",
-    "source_file",
-    "section",
-    "trace_type",
-    "trace_number",
-    "parent_type",
-    "error_type",
-    "wording",
-)
+# The columns of `sectioned_rows` that every report starts with.
+LEADING_COLUMNS = ("row_id", "source_file", "section", IS_REPEAT)
+
+# Besides those, component fields and relationships, these show on every line of a record.
+_ALWAYS_SHOWN = ("trace_type", "trace_number", "parent_type", "error_type", "wording")
 
 
 def data_columns(log: DataFrame) -> list[str]:
@@ -56,7 +50,8 @@ def sectioned_rows(log: DataFrame) -> DataFrame:
 
 def blank_later_lines(rows: DataFrame) -> DataFrame:
     """Show a record's own fields on its first line only, so that its components stand out."""
-    spared = column_family(rows.columns, rules.LOG_COMPONENT_PREFIXES, ARROW, _ALWAYS_SHOWN)
+    by_name = (*LEADING_COLUMNS, *_ALWAYS_SHOWN)
+    spared = column_family(rows.columns, rules.LOG_COMPONENT_PREFIXES, ARROW, by_name)
     return mask_repeats(rows, spared)
 
 
@@ -64,11 +59,17 @@ def write_unclassified(log: DataFrame, folder: str) -> None:
     """Set aside the rows that no section takes, as they came, without the wholly empty ones."""
     unclassified = classify(log).where(F.col("section") == rules.UNCLASSIFIED)
     as_logged = unclassified.drop("error_type", "section", "data_quality_type")
-    write_csv(drop_empty_rows(as_logged, data_columns(log)), f"{folder}/{rules.UNCLASSIFIED_REPORT}")
+    not_empty = drop_empty_rows(as_logged, data_columns(log))
+    write_csv(not_empty, f"{folder}/{rules.UNCLASSIFIED_REPORT}")
+
 
+def write_sections(
+    rows: DataFrame, find_left_out: Callable[[], list[str]], folder: str
+) -> DataFrame:
+    """Compute the report rows once, write each section to its subfolder, and return the rows.
 
-def write_sections(rows: DataFrame, find_left_out: Callable[[], list[str]], folder: str) -> DataFrame:
-    """Compute the report rows once, write each section without the left-out columns, return them."""
+    `find_left_out` names the columns to leave out of the files. It runs alongside the rows.
+    """
     spark = rows.sparkSession
     computed, left_out = run_together(spark, partial(checkpoint, rows), find_left_out)
 

@@ -1,7 +1,9 @@
 -- Walks outwards from the originals, so that it never enters a loop.
 -- uses: classified_log
 WITH RECURSIVE steps AS (
-    SELECT trace_id, arg_min(regexp_extract(error_message, 'TR_[A-Za-z0-9]+'), row_id) AS duplicate_of
+    SELECT
+        trace_id,
+        arg_min(regexp_extract(error_message, 'TR_[A-Za-z0-9]+'), row_id) AS duplicate_of
     FROM classified_log
     WHERE section IN ('logical', 'perfect')
         AND trace_id IS NOT NULL

@@ -1,6 +1,7 @@
 -- uses: message_links
 WITH links AS (
-    SELECT row_id, link_no, link, relationship FROM error_log JOIN message_links USING (error_message)
+    SELECT row_id, link_no, link, relationship
+    FROM error_log JOIN message_links USING (error_message)
 ),
 numbered AS (
     SELECT relationship, row_number() OVER (ORDER BY min((row_id, link_no)))::INTEGER AS column_no

@@ -12,7 +12,6 @@ from lotledger.functions.columns import quoted
 from lotledger.functions.dates import report_day, written_day
 from lotledger.functions.wording import triage_wording
 from lotledger.operators.cleaning import empty_columns, require_columns
-from lotledger.operators.dedupe import IS_REPEAT
 from lotledger.plans.errors import sections
 from lotledger.plans.errors.kpis import write_kpi_records
 from lotledger.rules import errors as rules
@@ -64,7 +63,7 @@ def triage_rows(log: DataFrame) -> DataFrame:
         "wording": triage_wording(F.col("error_message")),
     }
     named = (column.alias(name) for name, column in columns.items())
-    rows = sections.sectioned_rows(log).select("row_id", "source_file", "section", IS_REPEAT, *named)
+    rows = sections.sectioned_rows(log).select(*sections.LEADING_COLUMNS, *named)
     return sections.blank_later_lines(rows)
 
 

@@ -75,8 +75,10 @@ def trace_gap_impact(log: DataFrame) -> DataFrame:
     records = log.where(F.isnotnull("trace_id"))
 
     def handovers(families: Families) -> DataFrame:
-        complete = _numbers(records, families).where(F.forall("qualifiers", lambda q: q.isNotNull()))
-        return complete.select("trace_id", F.to_json(F.concat(F.array("family", "number"), "qualifiers")))
+        """Each record with a token for every lot, flow or delivery that it identifies in full."""
+        is_complete = F.forall("qualifiers", lambda qualifier: qualifier.isNotNull())
+        token = F.to_json(F.concat(F.array("family", "number"), "qualifiers"))
+        return _numbers(records, families).where(is_complete).select("trace_id", token)
 
     gaps = explode_links(records, "trace_id").where(F.col("relationship").startswith(UPSTREAM))
     reached = nearest_sources(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lotledger.functions.columns import quoted
 from lotledger.functions.wording import lineage_wording, rewritten_fields
 from lotledger.operators.cleaning import empty_columns, require_columns
-from lotledger.operators.dedupe import IS_REPEAT
 from lotledger.plans.errors import sections
 from lotledger.plans.errors.missing_lots import explode_links
 from lotledger.sinks.versions import Report, VersionedFolder, new_label
@@ -32,7 +31,7 @@ def gap_report_rows(log: DataFrame) -> DataFrame:
     copied = (quoted(name) for name in sections.data_columns(log) if name != "error_message")
     wording = lineage_wording(F.col("error_message"), F.col("trace_type")).alias("wording")
     rows = sections.sectioned_rows(log).select(
-        "row_id", "source_file", "section", IS_REPEAT, *copied, "error_type", wording
+        *sections.LEADING_COLUMNS, *copied, "error_type", wording
     )
     return sections.blank_later_lines(rows)
 

@@ -11,7 +11,8 @@ sentences AS (
     SELECT
         row_id, relationship, link_no,
         'Absence ' || entity || CASE
-            WHEN relationship IN ('MALTERIE-OF->trace', 'MALTERIE-EXP->trace', 'BRASSERIE-OF->trace')
+            WHEN relationship
+                IN ('MALTERIE-OF->trace', 'MALTERIE-EXP->trace', 'BRASSERIE-OF->trace')
                 THEN ' aval dont un '
             WHEN relationship LIKE '%trace->%' THEN ' amont dont '
             ELSE ' aval dont '

@@ -16,7 +16,8 @@ WITH RECURSIVE rules (step, trace_type, guard, find, replacement) AS (
     (2, 'BRASSERIE-REC', 'BRASSERIE-OF->trace', 'NumeroLotReception', 'C.NumeroLotSource'),
     (1, 'BRASSERIE-OF', 'trace->BRASSERIE-REC', 'C.NumeroLotSource', 'NumeroLotReception '),
     (2, 'BRASSERIE-OF', 'trace->BRASSERIE-OF', 'C.NumeroLotSource', 'NumeroLotProduction'),
-    (3, 'BRASSERIE-OF', 'BRASSERIE-COND->trace', 'NumeroLotProduction', 'NumeroLotProductionSource '),
+    (3, 'BRASSERIE-OF', 'BRASSERIE-COND->trace', 'NumeroLotProduction',
+        'NumeroLotProductionSource '),
     (4, 'BRASSERIE-OF', 'BRASSERIE-OF->trace', 'NumeroLotProduction', 'C.NumeroLotSource'),
     (1, 'BRASSERIE-COND', '', 'NumeroLotProductionSource', 'NumeroLotProduction')
 ),

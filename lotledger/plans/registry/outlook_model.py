@@ -38,10 +38,9 @@ def _absent_products(
 
     # Hashing gives null and '' groups of their own, and keeps the shuffled keys short.
     groups = [F.xxhash64(F.lit(name), name).alias(name) for name in PEER_GROUPS]
+    outcomes = (is_listed(then).alias("was_listed"), is_listed(now).alias("registered"))
     products, catalogue = materialize_with_metrics(
-        master.join(history.references, F.col("reference_produit") == F.col(MASTER_KEY), "left").select(
-            MASTER_KEY, *groups, is_listed(then).alias("was_listed"), is_listed(now).alias("registered")
-        ),
+        history.of_products(master).select(MASTER_KEY, *groups, *outcomes),
         coverage=F.avg(F.col("was_listed").cast("double")),
     )
     # The product that is being scored is not counted among its own peers.

@@ -17,7 +17,7 @@ from lotledger.workspace import scratch_folder
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "registry_pages")
+    return read_table(spark, data_dir, "registry_pages", spread=True)
 
 
 def _master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,10 @@ def reconcile_catalogue(
 ) -> DataFrame:
     """Run a whole reconciliation, and return each product's status before and after it."""
     store = scratch_store(spark, data_dir, *STORED_TABLES)
-    before = store.master.read().selectExpr(MASTER_KEY, "nom_fournisseur", "status AS previous_status")
+    before = store.master.read().withColumnRenamed("status", "previous_status")
     reconcile.run_reconciliation(_pages(spark, data_dir), store, run_date)
-    return before.join(store.master.read().select(MASTER_KEY, "status"), MASTER_KEY)
+    statuses = before.join(store.master.read().select(MASTER_KEY, "status"), MASTER_KEY)
+    return statuses.select(MASTER_KEY, "nom_fournisseur", "previous_status", "status")
 
 
 def upsert_supplier_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,10 @@ def upsert_report(report: DataFrame, master: DataFrame) -> DataFrame:
         **{name: F.col(count) for name, count in _REPORT_COUNTS.items()},
         "nombre_produit_a_sollicite": total - typed_count("nombre_produit_sollicite"),
     }
-    known = report.join(counts, "nom_fournisseur", "left").withColumns(
-        {name: F.when(total.isNull(), F.col(name)).otherwise(new) for name, new in refreshed.items()}
-    )
+    if_counted = {
+        name: F.when(total.isNull(), F.col(name)).otherwise(new) for name, new in refreshed.items()
+    }
+    known = report.join(counts, "nom_fournisseur", "left").withColumns(if_counted)
     last_id = report.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
     unknown = counts.join(report, "nom_fournisseur", "left_anti")
     inserted = number_rows(unknown, "_number", ["nom_fournisseur"]).withColumns(

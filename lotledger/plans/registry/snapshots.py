@@ -24,6 +24,10 @@ class ListingHistory(NamedTuple):
     references: DataFrame
     snapshot_dates: list[date]
 
+    def of_products(self, master: DataFrame) -> DataFrame:
+        """The master with `listed_on`, which is null for products that were never listed."""
+        return master.join(self.references.toDF(MASTER_KEY, "listed_on"), MASTER_KEY, "left")
+
 
 def listing_history(pages: DataFrame) -> ListingHistory:
     """Parse the pages once. A snapshot without any reference does not count as a snapshot."""
@@ -45,7 +49,7 @@ def count_listings(pages: DataFrame, rejects_folder: str) -> DataFrame:
 
 
 def check_fetches(pages: DataFrame) -> DataFrame:
-    """Per fetch, the elements received against those announced. A page's last good answer counts."""
+    """Per fetch, the elements announced and those in the last good answer for each page."""
     fetch = ["snapshot_date", "fetch_id"]
     is_usable = F.isnotnull("references")
     sizes = F.struct("announced", F.size("references").alias("received"))

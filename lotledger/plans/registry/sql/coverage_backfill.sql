@@ -1,11 +1,15 @@
 -- uses: read_registry_snapshots, snapshot_steps
 SELECT
     *,
-    printf('%.2f%%', ((100000 * present_products // products + 5) // 10) / 100) AS pourcentage_prime,
-    present_products - lag(present_products) OVER (PARTITION BY nom_fournisseur ORDER BY snapshot_date)
-        AS present_change
+    printf('%.2f%%', ((100000 * present_products // products + 5) // 10) / 100)
+        AS pourcentage_prime,
+    present_products - lag(present_products) OVER in_time AS present_change
 FROM (
-    SELECT m.snapshot_date, nom_fournisseur, count(*) AS products, count(listings) AS present_products
+    SELECT
+        m.snapshot_date,
+        nom_fournisseur,
+        count(*) AS products,
+        count(listings) AS present_products
     FROM (
         SELECT
             ref_produits,
@@ -18,3 +22,4 @@ FROM (
         ON r.snapshot_date = m.snapshot_date AND reference_produit = ref_produits
     GROUP BY ALL
 )
+WINDOW in_time AS (PARTITION BY nom_fournisseur ORDER BY snapshot_date)

@@ -16,6 +16,7 @@ FROM counts JOIN requested_counts USING (nom_fournisseur)
 UNION ALL
 SELECT
     nom_fournisseur,
-    (SELECT greatest(max(id), 0) FROM supplier_report) + row_number() OVER (ORDER BY nom_fournisseur),
+    (SELECT greatest(max(id), 0) FROM supplier_report)
+        + row_number() OVER (ORDER BY nom_fournisseur),
     total, absent, present, NULL, total
 FROM counts ANTI JOIN supplier_report USING (nom_fournisseur)

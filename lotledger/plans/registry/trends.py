@@ -69,8 +69,7 @@ def backfill_coverage(pages: DataFrame, master: DataFrame) -> DataFrame:
 
     now = present("snapshot_date")
     return (
-        master.where(F.isnotnull("nom_fournisseur"))
-        .join(history.references, F.col("reference_produit") == F.col(MASTER_KEY), "left")
+        history.of_products(master.where(F.isnotnull("nom_fournisseur")))
         .select("nom_fournisseur", day.alias("day"))
         .groupBy("nom_fournisseur", "day")
         .count()
@@ -102,7 +101,7 @@ def store_snapshot_sketches(pages: DataFrame, table_folder: str) -> DataFrame:
 
 
 def estimate_overlap(sketches: DataFrame, master: DataFrame) -> DataFrame:
-    """Each snapshot's size and its overlap with the master and the snapshot before, with no join."""
+    """Each snapshot's size and its overlap with the master and with the snapshot before."""
 
     def overlap(other: Column) -> Column:
         return F.theta_sketch_estimate(F.theta_intersection("sketch", other))

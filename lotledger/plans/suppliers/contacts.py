@@ -11,6 +11,8 @@ from lotledger.operators.joins import lookup, measure
 from lotledger.rules.catalogue import ABSENT, CONTACT_NUMBERS, MASTER_KEY
 from lotledger.workspace import materialize
 
+MIN_PHONE_DIGITS = 8
+
 # Names and contacts are nodes of one graph. These tags keep them apart and sort names first.
 _NAME_TAG, _CONTACT_TAG = "1", "2"
 
@@ -19,6 +21,10 @@ def _email(number: int) -> Column:
     return F.lower(F.trim(f"email_contact_{number}"))
 
 
+def _phone_digits(number: int) -> Column:
+    return F.regexp_replace(f"telephone_contact_{number}", "[^0-9]", "")
+
+
 def mailing_list(master: DataFrame) -> DataFrame:
     """Each supplier's usable addresses and the absent products they answer for.
 
@@ -61,18 +67,15 @@ def group_by_contacts(master: DataFrame) -> DataFrame:
     """
     named = master.where(F.isnotnull("nom_fournisseur"))
     emails = F.array(*map(_email, CONTACT_NUMBERS))
-    phones = F.array(*(F.regexp_replace(f"telephone_contact_{n}", r"\D", "") for n in CONTACT_NUMBERS))
+    phones = F.array(*map(_phone_digits, CONTACT_NUMBERS))
     contacts = F.concat(
         F.filter(emails, lambda email: email.contains("@")),
-        F.filter(phones, lambda digits: F.length(digits) >= 8),
-    )
-    edges = (
-        named.select("nom_fournisseur", F.explode(contacts).alias("contact"))
-        .distinct()
-        .select(F.concat(F.lit(_NAME_TAG), "nom_fournisseur"), F.concat(F.lit(_CONTACT_TAG), "contact"))
+        F.filter(phones, lambda digits: F.length(digits) >= MIN_PHONE_DIGITS),
     )
+    ends = (F.concat(F.lit(_NAME_TAG), "nom_fournisseur"), F.concat(F.lit(_CONTACT_TAG), "contact"))
+    uses = named.select("nom_fournisseur", F.explode(contacts).alias("contact")).distinct()
     tied = (
-        connected_components(edges)
+        connected_components(uses.select(*ends))
         .where(F.col("node").startswith(_NAME_TAG))
         .selectExpr("substr(node, 2) AS nom_fournisseur", "substr(component, 2) AS group_name")
     )

@@ -59,7 +59,8 @@ def total_coverage(master: DataFrame) -> DataFrame:
 
     categories = F.posexplode_outer(categories_of(F.col("type_de_produit")))
     by_category = (
-        master.groupBy(or_empty("entreprise").alias("entreprise"), "type_de_produit", "nom_fournisseur")
+        master.withColumn("entreprise", or_empty("entreprise"))
+        .groupBy("entreprise", "type_de_produit", "nom_fournisseur")
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
         .select("*", categories.alias("place", "category"))
         .withColumn("category", F.coalesce("category", F.lit(NO_CATEGORY)))
@@ -76,7 +77,8 @@ def total_coverage(master: DataFrame) -> DataFrame:
 def field_completeness(master: DataFrame) -> DataFrame:
     """Per supplier and pre-filled template header, the share of products that have a value."""
     filled = (
-        F.count_if(is_filled(column)).alias(header) for header, (column, _) in MAPPED_HEADERS.items()
+        F.count_if(is_filled(column)).alias(header)
+        for header, (column, _) in MAPPED_HEADERS.items()
     )
     share = F.col("filled_products") / F.col("products")
     return (

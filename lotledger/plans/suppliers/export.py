@@ -22,11 +22,11 @@ from lotledger.plans.suppliers.templates import (
     describe_value_lists,
     template_headers,
 )
-from lotledger.rules.templates import GENERATED_HEADERS, MAPPED_HEADERS, VALUE_LIST_CELLS
+from lotledger.rules.templates import GENERATED_HEADERS, MAPPED_HEADERS
 from lotledger.sinks.csv import write_csv
 from lotledger.sinks.files import write_named_files
 from lotledger.sinks.versions import Report, VersionedFolder, new_label
-from lotledger.sinks.workbooks import MAX_SHEET_ROWS, column_letters, write_workbooks
+from lotledger.sinks.workbooks import column_letters, write_workbooks
 from lotledger.workspace import materialize, run_together
 
 ROWS_PER_FILE = 100_000
@@ -40,7 +40,9 @@ def _file_path(part: Column, extension: str) -> Column:
     return F.concat(F.lit("suppliers/"), folder, F.lit("/"), name, F.lit(extension))
 
 
-def _laid_out(requests: DataFrame, spec: DataFrame, extension: str, rows_per_file: int) -> DataFrame:
+def _laid_out(
+    requests: DataFrame, spec: DataFrame, extension: str, rows_per_file: int
+) -> DataFrame:
     """Each request row's `path`, `position` from 1, and `cells` under the template's `headers`.
 
     A header that the export does not fill stays empty, as does the repeat of one that it does.
@@ -106,34 +108,34 @@ def _drop_down(value_list: Column, index: Column) -> Column:
     return F.struct(value_list["column_no"].alias("column_no"), source.alias("source"))
 
 
+def _sheets(files: DataFrame) -> DataFrame:
+    """Both sheets of each file: the request with its drop-downs, and the lists they point at."""
+    drop_downs = F.transform("lists", _drop_down)
+    request_sheets = files.select("path", F.lit(1), "headers", drop_downs)
+    list_sheets = files.select("path", F.lit(2), "lists.field_name", F.lit(None))
+    return request_sheets.union(list_sheets).toDF("path", "sheet_no", "header", "drop_downs")
+
+
+def _sheet_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of both sheets. On the second, each value list runs down a column."""
+    positions = F.explode(F.sequence(F.lit(1), F.array_max(F.transform("lists.allowed", F.size))))
+    values = F.transform("lists.allowed", lambda allowed: F.get(allowed, F.col("position") - 1))
+    list_rows = files.withColumn("position", positions).select("path", F.lit(2), "position", values)
+    return rows.selectExpr("path", "1 AS sheet_no", "position", "cells").union(list_rows)
+
+
 def run_workbook_export(
     master: DataFrame, spec: DataFrame, output_folder: str, rows_per_file: int = ROWS_PER_FILE
 ) -> Report:
     """Write the requests as workbooks with drop-down lists. The report's rows list the files."""
-    if rows_per_file > MAX_SHEET_ROWS:
-        raise ValueError(f"a sheet holds at most {MAX_SHEET_ROWS} rows below its header")
     spark = master.sparkSession
-    rows = materialize(_laid_out(request_rows(master, spec), spec, ".xlsx", rows_per_file))
+    rows = _laid_out(request_rows(master, spec), spec, ".xlsx", rows_per_file)
     files = materialize(
         rows.groupBy(*REQUEST, "path", "headers")
         .agg(F.count("*").alias("products"))
         .join(F.broadcast(_lists_by_category(spec)), "category")
     )
-    sheets = files.select(
-        "path",
-        F.lit(1).alias("sheet_no"),
-        F.col("headers").alias("header"),
-        F.transform("lists", _drop_down).alias("drop_downs"),
-    ).union(files.selectExpr("path", "2", "lists.field_name", "NULL"))
-    list_cells = F.transform("lists.allowed", lambda allowed: F.get(allowed, F.col("position") - 1))
-    sheet_rows = rows.selectExpr("path", "1 AS sheet_no", "position", "cells").union(
-        files.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(VALUE_LIST_CELLS)))).select(
-            "path", F.lit(2), "position", list_cells
-        )
-    )
     with VersionedFolder(spark, output_folder).new_version(new_label()) as folder:
-        written = write_workbooks(sheets, sheet_rows, SHEET_NAMES, folder)
-        listed = files.select(*REQUEST, "path", "products", F.size("lists").alias("drop_downs"))
-        listing = listed.join(written, "path").select(*listed.columns, "size_bytes")
-        listing.write.parquet(f"{folder}/listing")
-    return Report(folder, spark.read.parquet(f"{folder}/listing"))
+        written = write_workbooks(_sheets(files), _sheet_rows(files, rows), SHEET_NAMES, folder)
+    listed = files.select(*REQUEST, "path", "products", F.size("lists").alias("drop_downs"))
+    return Report(folder, listed.join(written, "path").select(*listed.columns, "size_bytes"))

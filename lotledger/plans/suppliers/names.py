@@ -27,9 +27,8 @@ def find_name_variants(master: DataFrame, report: DataFrame) -> DataFrame:
         .select(plain_name("name").alias("plain"), F.struct("name", "products").alias("supplier"))
     ).where(F.col("plain").rlike(r"\p{L}"))
     forms = names.select("plain").distinct()
-    close_forms = (
-        one_edit_apart(forms).withColumn("edits", F.lit(1)).union(forms.selectExpr("plain", "plain", "0"))
-    )
+    same_form = forms.selectExpr("plain AS text_a", "plain AS text_b", "0 AS edits")
+    close_forms = same_form.union(one_edit_apart(forms).withColumn("edits", F.lit(1)))
     return (
         close_forms.join(names.toDF("text_a", "one"), "text_a")
         .join(names.toDF("text_b", "other"), "text_b")

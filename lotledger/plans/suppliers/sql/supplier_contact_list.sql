@@ -8,7 +8,8 @@ WITH reachable AS (
         first(contact_name ORDER BY c.contact_no, ref_produits) AS contact_name,
         first(languages ORDER BY c.contact_no, ref_produits) AS languages
     FROM product_contacts c
-    WHERE status = 'ABSENT' AND email LIKE '_%@_%' AND email NOT LIKE '%@%@%' AND email NOT LIKE '% %'
+    WHERE status = 'ABSENT'
+        AND email LIKE '_%@_%' AND email NOT LIKE '%@%@%' AND email NOT LIKE '% %'
     GROUP BY nom_fournisseur, email
 )
 SELECT * FROM reachable

@@ -11,7 +11,9 @@ WITH names AS (
     GROUP BY nom_fournisseur
 ),
 forms AS (
-    SELECT *, [plain[:i - 1] || plain[i + 1:] FOR i IN generate_series(1, length(plain))] AS shortened
+    SELECT
+        *,
+        [plain[:i - 1] || plain[i + 1:] FOR i IN generate_series(1, length(plain))] AS shortened
     FROM names
     WHERE regexp_matches(plain, '\pL')
 )

@@ -10,7 +10,8 @@ filled AS (
         nom_fournisseur, category, ref_produits,
         list_has_all(headers, ['TraceType', 'TraceNumber']) AS is_traced,
         list_contains(headers, 'Deactivated') AS has_flag,
-        map_from_entries(list((field_name, if(list_contains(headers, field_name), cell, NULL)))) AS cells
+        map_from_entries(list((field_name, if(list_contains(headers, field_name), cell, NULL))))
+            AS cells
     FROM requested
     JOIN templates USING (category)
     JOIN template_values USING (ref_produits, nom_fournisseur)
@@ -26,7 +27,9 @@ SELECT
         ELSE 'PRODUIT-' || category
     END AS trace_type,
     if(
-        is_traced, row_number() OVER (PARTITION BY nom_fournisseur, category ORDER BY ref_produits), NULL
+        is_traced,
+        row_number() OVER (PARTITION BY nom_fournisseur, category ORDER BY ref_produits),
+        NULL
     ) AS trace_number,
     cells['Entreprise'] AS entreprise,
     cells['NomProduit'] AS nom_produit,

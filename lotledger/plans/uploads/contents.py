@@ -33,9 +33,8 @@ def explode_cells(uploads: DataFrame) -> DataFrame:
     return (
         records.select("*", F.posexplode("cells").alias("place", "cell"))
         .where(F.isnotnull("cell"))
-        .selectExpr(
-            "upload_id", "record_no", "place + 1 AS column_no", "header[place] AS column_name", "cell"
-        )
+        .withColumns({"column_no": F.col("place") + 1, "column_name": F.get("header", "place")})
+        .select("upload_id", "record_no", "column_no", "column_name", "cell")
     )
 
 

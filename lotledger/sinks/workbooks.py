@@ -47,7 +47,8 @@ _DROP_DOWN = (
 )
 
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+_NEEDS_ESCAPING = rf"[&<>\r_{_NOT_IN_XML}]"
 
 
 def _relations(targets: Sequence[tuple[str, str]]) -> str:
@@ -106,7 +107,8 @@ def _xml_text(text: Column) -> Column:
     escaped = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
     for character, entity in _XML_ENTITIES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return F.aggregate(F.regexp_extract_all(text, F.lit(_NOT_IN_XML), 0), escaped, spell_out)
+    escaped = F.aggregate(F.regexp_extract_all(text, F.lit(_NOT_IN_XML), 0), escaped, spell_out)
+    return F.when(text.rlike(_NEEDS_ESCAPING), escaped).otherwise(text)
 
 
 def _row_xml(cells: str, row_no: Column, style: int) -> Column:
@@ -148,14 +150,15 @@ def write_workbooks(
         return source.select("path", position, member, content)
 
     parts = _fixed_parts(sheet_names)
-    part_texts = F.map_from_arrays(F.lit(list(parts)), F.lit([_XML + xml for xml in parts.values()]))
+    part_texts = F.map_from_arrays(F.lit([*parts]), F.lit([_XML + xml for xml in parts.values()]))
     start = F.concat(
         F.format_string(_SHEET_START, F.greatest(F.size("header"), F.lit(1))),
         _row_xml("header", F.lit(1), _HEADER_STYLE),
     )
     no_drop_downs = F.lit(None).cast("array<struct<column_no: int, source: string>>")
     end = _sheet_end(F.col("drop_downs") if "drop_downs" in sheets.columns else no_drop_downs)
-    position = F.col("position")
+    too_long = F.raise_error(f"a sheet holds at most {MAX_SHEET_ROWS} rows below its header")
+    position = F.when(F.col("position") > MAX_SHEET_ROWS, too_long).otherwise(F.col("position"))
     chunks = (
         sheets.where("sheet_no = 1")
         .select("path", F.lit(0), F.explode(part_texts))

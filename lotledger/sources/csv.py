@@ -67,7 +67,7 @@ def read_log_csv(spark: SparkSession, path: str | list[str], multi_line: bool =
 def read_feed_csv(
     spark: SparkSession, path: str | list[str], feed: Feed, encoding: str = "cp1252"
 ) -> DataFrame:
-    """Feed files of a known encoding as decoded feed rows, with the columns they leave `unsupplied`."""
+    """Feed files of a known encoding as feed rows, with the columns they leave `unsupplied`."""
     rows = sanitize_headers(read_csv(spark, path, encoding, feed.columns_read))
     require_columns(rows, [FEED_KEY], f"the {feed.name} feed")
     unsupplied = [name for name in feed.columns if name not in rows.columns]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from functools import partial
 
@@ -15,21 +16,25 @@ from lotledger.schemas import LANDING_FILES
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Names that Spark's file sources hide, or that Hadoop cannot open.
+_AWKWARD_NAME = r"^[._]|:|\._COPYING_$"
+
 
 def _as_landing_files(files: DataFrame) -> DataFrame:
-    return files.where("length > 0").selectExpr(
+    is_overlooked = (F.col("length") == 0) | F.col("_metadata.file_name").rlike(_AWKWARD_NAME)
+    return files.where(~is_overlooked).selectExpr(
         "substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content"
     )
 
 
 def read_overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's file sources pass over: empty ones, and names led by '.' or '_'."""
+    """The few files that Spark's file sources pass over: empty ones and awkwardly named ones."""
     location = filesystem.qualify(spark, folder)
     storage, root = tasks.open_folder(location)
     overlooked = [
         (entry.base_name, entry.mtime)
         for entry in storage.get_file_info(fs.FileSelector(root))
-        if entry.is_file and (entry.size == 0 or entry.base_name.startswith((".", "_")))
+        if entry.is_file and (entry.size == 0 or re.search(_AWKWARD_NAME, entry.base_name))
     ]
     listing = spark.createDataFrame(overlooked, "file_name string, modified_at timestamp")
     return listing.mapInArrow(partial(tasks.read_files, location), LANDING_FILES)

@@ -14,7 +14,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Bodies saved as `snapshot_date=<date>/*.json`, with the page columns that reconciling needs."""
+    """Bodies saved as `snapshot_date=<date>/*.json`, with the columns that reconciling needs."""
     bodies = spark.read.schema("body string, snapshot_date date").text(folder, wholetext=True)
     return bodies.withColumn("http_status", F.lit(200))
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import filesystem
 
-# Below this many stored bytes per core, a table has too few row groups to keep the cores busy.
-_SMALL_TABLE_BYTES_PER_CORE = 32 * 1024 * 1024
+# A table below this size may be one or two row groups, which Spark cannot split further.
+_SMALL_TABLE_BYTES = 256 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -20,9 +20,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and filesystem.size_in_bytes(spark, path) < cores * _SMALL_TABLE_BYTES_PER_CORE:
-        return table.repartition(cores)
+    if spread and filesystem.size_in_bytes(spark, path) < _SMALL_TABLE_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 
 

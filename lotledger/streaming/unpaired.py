@@ -7,6 +7,7 @@ rows that can still get or be a counterpart are kept in a stored table between b
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,9 @@ from lotledger.rules.catalogue import FEED_KEY, PRODUCT_FEED, SUPPLIER_FEED
 from lotledger.sinks.versions import AppendTable, SnapshotTable
 from lotledger.streaming.runner import process_available
 
-_ALERTS = f"feed string, row_id bigint, {FEED_KEY} string, source_file string, modified_at timestamp"
+_ALERTS = (
+    f"feed string, row_id bigint, {FEED_KEY} string, source_file string, modified_at timestamp"
+)
 _OTHER_FEED = {SUPPLIER_FEED.name: PRODUCT_FEED.name, PRODUCT_FEED.name: SUPPLIER_FEED.name}
 
 
@@ -80,7 +83,7 @@ class UnpairedRowMonitor:
 
     def finish(self) -> None:
         """Declare that both streams have ended, and alert on every row that is still waiting."""
-        self._decide("end-of-streams", lambda waiting: waiting.withColumn("is_decided", F.lit(True)))
+        self._decide("end-of-streams", lambda rows: rows.withColumn("is_decided", F.lit(True)))
 
     def _take_in(self, batch: DataFrame, label: str) -> None:
         def advance(waiting: DataFrame) -> DataFrame:
@@ -90,7 +93,8 @@ class UnpairedRowMonitor:
 
         self._decide(label, advance)
 
-    def _decide(self, label: str, advance) -> None:
+    def _decide(self, label: str, advance: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the waiting rows as `advance` marks them, then the alerts that follow from it."""
         recent = self._recent.update(
             label, lambda stored: advance(stored.where("NOT is_decided").drop("is_decided"))
         )

@@ -48,7 +48,8 @@ def _pieces(batches: Batches) -> Pieces:
             .sort_by([("path", "ascending"), ("member", "ascending")])
         )
         content = pc.binary_join(grouped["content_list"], pa.scalar(b"", batch["content"].type))
-        yield from zip(*(part.to_pylist() for part in (grouped["path"], grouped["member"], content)))
+        parts = (grouped["path"], grouped["member"], content)
+        yield from zip(*(part.to_pylist() for part in parts))
 
 
 def fill_plain_file(stream: pa.NativeFile, pieces: Pieces) -> None:

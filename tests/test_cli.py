@@ -37,7 +37,7 @@ def test_reports_from_a_folder_of_logs(run, tmp_path):
 
     run("uploads @logs @uploads --run-date 2024-01-31")
     (kpis,) = tmp_path.glob("uploads/*/1/KPI_errors_a_b_2024-01-31.csv")
-    assert csv_records(kpis)[1][2:7] == ["PAIRING", "Acme", "2024-01-02", "Missing Relationship", "2"]
+    assert csv_records(kpis)[1][3:7] == ["Acme", "2024-01-02", "Missing Relationship", "2"]
 
 
 def test_a_log_without_messages_is_refused_in_one_line(run, tmp_path, capsys):

@@ -31,7 +31,8 @@ def test_daily_summaries_are_bounded_and_ignore_repeats(spark, tmp_path):
     results = []
     for rows in (log, log.repartition(3)):
         summaries = estimates.store_daily_summaries(rows, tmp_path)
-        results.append(estimates.estimate_affected_records(summaries).where("period = 'all'").first())
+        periods = estimates.estimate_affected_records(summaries)
+        results.append(periods.where("period = 'all'").first())
     assert max(len(row["sketch"]) for row in dicts(summaries)) < 140_000
     assert [row.error_rows for row in results] == [300_000, 600_000]
     assert results[0].records == results[1].records == pytest.approx(200_000, rel=0.05)
@@ -52,8 +53,8 @@ def test_frequent_lots_stand_out_from_far_more_rare_ones_than_counters(spark):
     total, counts = 200_000, {"hot": 60_000, "just-enough": 400, "too-few": 199}
     lot = "CASE WHEN n < 60000 THEN 'hot' WHEN n < 60400 THEN 'just-enough'"
     lot += " WHEN n < 60599 THEN 'too-few' ELSE string(n) END"
-    log = spark.range(total).selectExpr(f"id * 7919 % {total} AS n")
-    log = log.selectExpr(f"'Missing relationship trace->x (aCode: ' || {lot} || ')' AS error_message")
+    message = f"'Missing relationship trace->x (aCode: ' || {lot} || ')' AS error_message"
+    log = spark.range(total).selectExpr(f"id * 7919 % {total} AS n").selectExpr(message)
     found = dicts(estimates.estimate_frequent_lots(log))
     assert sorted(row["lot_value"] for row in found) == ["hot", "just-enough"]
     for row in found:

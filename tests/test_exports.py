@@ -59,7 +59,8 @@ def test_no_supplier_name_loses_or_misplaces_a_file(spark, spec, tmp_path):
 
 
 def test_a_long_request_continues_in_further_files(spark, spec, as_if_large, tmp_path):
-    folder = run_request_export(samples.master(spark, [{}] * 25), spec, tmp_path, rows_per_file=10).folder
+    master = samples.master(spark, [{}] * 25)
+    folder = run_request_export(master, spec, tmp_path, rows_per_file=10).folder
     parts = files_in(folder, "Acme/*")
     assert [(lines[0][0], len(lines)) for lines in parts] == [("TraceType", n) for n in (11, 11, 6)]
     assert [int(line[1]) for lines in parts for line in lines[1:]] == list(range(1, 26))
@@ -67,7 +68,8 @@ def test_a_long_request_continues_in_further_files(spark, spec, as_if_large, tmp
 
 def test_a_run_replaces_the_whole_previous_export(spark, spec, tmp_path):
     for names in (["Acme", "Bolt"], ["Bolt"], []):
-        run_request_export(samples.master(spark, [{"nom_fournisseur": n} for n in names]), spec, tmp_path)
+        master = samples.master(spark, [{"nom_fournisseur": name} for name in names])
+        run_request_export(master, spec, tmp_path)
         current = local_path(VersionedFolder(spark, tmp_path).current().path)
         assert sorted(path.name for path in current.glob("suppliers/*")) == names
 

@@ -31,7 +31,7 @@ def check(spark, function, expected: dict, schema: str = "value string"):
 @pytest.mark.parametrize(
     ("message", "error_type", "section", "quality", "kpi"),
     [
-        ("Duplicate with TR_1", "Perfect Duplicate with TR_1", "perfect", "Duplicates", "Duplicate"),
+        ("Duplicate with T1", "Perfect Duplicate with T1", "perfect", "Duplicates", "Duplicate"),
         (
             "Duplicate value of field MissingQty\r in TR_2, TR_3",
             "Logical Duplicate with TR_2, TR_3",

@@ -12,12 +12,13 @@ def pairs(spark, rows):
     return frame(spark, "a string, b string", rows).repartition(8)
 
 
-def components_by_flooding(edges) -> dict:
+def flooded(edges) -> list[tuple]:
+    """Each node with the least node that spreads to it along the edges."""
     least = {node: node for edge in edges for node in edge}
     while any(least[a] != least[b] for a, b in edges):
         for a, b in edges:
             least[a] = least[b] = min(least[a], least[b])
-    return least
+    return list(least.items())
 
 
 def mixed_graph(chain_length: int) -> list[tuple]:
@@ -30,12 +31,12 @@ def mixed_graph(chain_length: int) -> list[tuple]:
 
 @pytest.mark.parametrize("edges", [[], mixed_graph(300)], ids=["empty", "mixed"])
 def test_components(spark, edges):
-    assert bag(connected_components(pairs(spark, edges))) == bag(components_by_flooding(edges).items())
+    assert bag(connected_components(pairs(spark, edges))) == bag(flooded(edges))
 
 
 def test_components_without_broadcasts(spark, as_if_large):
     edges = mixed_graph(12)
-    assert bag(connected_components(pairs(spark, edges))) == bag(components_by_flooding(edges).items())
+    assert bag(connected_components(pairs(spark, edges))) == bag(flooded(edges))
 
 
 def test_chains_are_followed_to_their_end_unless_they_loop(spark):

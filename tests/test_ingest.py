@@ -1,23 +1,27 @@
 """Catalogue ingest against a file-by-file model, and across stops and reruns."""
 
+import shutil
+from collections import defaultdict
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lotledger import schemas
 from lotledger.operators.upserts import without_version
-from lotledger.plans.catalogue import ingest
+from lotledger.plans.catalogue import ingest, queries
 from lotledger.plans.catalogue.daily import run_daily_catalogue
 from lotledger.plans.catalogue.store import CatalogueStore
 from lotledger.plans.registry.reconcile import EmptySnapshotError
-from lotledger.rules.catalogue import FEEDS, PRODUCT_FEED, SUPPLIER_FEED
+from lotledger.rules.catalogue import FEEDS, MASTER_COLUMNS, PRODUCT_FEED, SUPPLIER_FEED
 from lotledger.sources.tables import read_table
 from tests import samples
 from tests.brute_force import Catalogue
-from tests.helpers import Stop, at, bag, frame, stopping_at, stored_rows, tuples
+from tests.helpers import Stop, at, bag, frame, sql_rows, stopping_at, stored_rows, tuples
 
 RUN_DATE = date(2024, 1, 31)
-MAIN_COLUMNS = ("ref_produits", "ref_produit", "nom_fournisseur", "nom_du_produit", "type_de_produit")
+SHOWN = ("ref_produits", "ref_produit", "nom_fournisseur", "nom_du_produit", "type_de_produit")
 
 
 def assert_store_equals(store: CatalogueStore, model: Catalogue):
@@ -27,6 +31,12 @@ def assert_store_equals(store: CatalogueStore, model: Catalogue):
             assert bag(without_version(tables[feed].read())) == bag(model.feed_rows(modelled, feed))
 
 
+def modelled_day(data_dir: str) -> Catalogue:
+    files = stored_rows(data_dir, "landing_files")
+    of_the_day = [file for file in files if file["modified_at"].date() == RUN_DATE]
+    return Catalogue(stored_rows(data_dir, "product_master")).load(of_the_day)
+
+
 def decoded_rows(spark, feed, rows):
     """Feed rows from (hour, key, name) tuples, loaded in the given order."""
     name = "nom_fournisseur" if feed == SUPPLIER_FEED else "nom_du_produit"
@@ -41,8 +51,28 @@ def decoded_rows(spark, feed, rows):
 def test_the_days_sample_files(spark, odd_dir, tmp_path):
     store = CatalogueStore(spark, tmp_path, master=read_table(spark, odd_dir, "product_master"))
     ingest.run_catalogue_ingest(read_table(spark, odd_dir, "landing_files"), store, RUN_DATE)
-    files = [f for f in stored_rows(odd_dir, "landing_files") if f["modified_at"].date() == RUN_DATE]
-    assert_store_equals(store, Catalogue(stored_rows(odd_dir, "product_master")).load(files))
+    assert_store_equals(store, modelled_day(odd_dir))
+
+
+def test_the_daily_run_on_the_sample_tables(spark, odd_dir, tmp_path):
+    tables = shutil.copytree(odd_dir, tmp_path / "tables", copy_function=shutil.copyfile)
+    listed = set(sql_rows(odd_dir, "latest_references")[0].to_pylist())
+    ingested = [dict(zip(MASTER_COLUMNS, row)) for row in modelled_day(odd_dir).master_rows()]
+    for row in ingested:
+        row["status"] = "PRESENT" if row["ref_produits"] in listed else "ABSENT"
+    pq.write_table(pa.Table.from_pylist(ingested), tables / "product_master.parquet")
+    report = {
+        row["nom_fournisseur"]: (row["nombre_produits_absent"], row["nombre_produit_a_sollicite"])
+        for row in sql_rows(tables, "upsert_supplier_report").to_pylist()
+    }
+    known = {row["ref_produits"] for row in stored_rows(odd_dir, "product_master")}
+    requests = defaultdict(set)
+    for row in sql_rows(tables, "supplier_request_export").to_pylist():
+        requests[row["nom_fournisseur"], row["category"]].add(row["ref_produits"])
+    assert bag(queries.daily_catalogue_run(spark, odd_dir)) == bag(
+        (supplier, category, len(keys), len(keys - known), *report[supplier])
+        for (supplier, category), keys in requests.items()
+    )
 
 
 def test_a_restart_after_a_stop_gives_the_same_tables(spark, tmp_path):
@@ -52,7 +82,7 @@ def test_a_restart_after_a_stop_gives_the_same_tables(spark, tmp_path):
     ingest.run_catalogue_ingest(samples.landing_files(spark, files), store, RUN_DATE)
 
     assert_store_equals(store, Catalogue().load(files))
-    assert sorted(tuples(store.master.read().select(*MAIN_COLUMNS))) == [
+    assert sorted(tuples(store.master.read().select(*SHOWN))) == [
         ("001", "001", "Acme", "Shirt", "TLC"),
         ("002", "002", "Acme", "Doll", None),
         ("003", "003", "Bolt", "Lamp", "EEE"),
@@ -92,7 +122,7 @@ def test_a_backlog_leaves_only_the_open_round_staged(spark, tmp_path):
         PRODUCT_FEED: decoded_rows(spark, PRODUCT_FEED, [(2, None, "Keyless")]),
     }
     ingest.merge_backlog(store, feeds, "backlog")
-    assert tuples(store.master.read().select(*MAIN_COLUMNS)) == [("1", None, "Acme", None, None)]
+    assert tuples(store.master.read().select(*SHOWN)) == [("1", None, "Acme", None, None)]
     assert tuples(store.staging[SUPPLIER_FEED].read().select("nom_fournisseur")) == [("Open",)]
     assert store.staging[PRODUCT_FEED].read().count() == 0
     assert tuples(store.rejected_rows.read().select("feed")) == [("product",)]
@@ -101,9 +131,10 @@ def test_a_backlog_leaves_only_the_open_round_staged(spark, tmp_path):
 def test_late_empty_and_replayed_batches_leave_the_base_alone(spark, tmp_path):
     store = CatalogueStore(spark, tmp_path)
     first = [(5, "1", "Old"), (5, "1", None), (5, "2", "Lamp")]
-    batches = [("a", first), ("late", [(1, "1", "Older")]), ("empty", []), ("a", first), ("b", first)]
-    for label, rows in batches:
-        ingest.load_base_tables(store, {PRODUCT_FEED: decoded_rows(spark, PRODUCT_FEED, rows)}, label)
+    late = [(1, "1", "Older")]
+    for label, rows in [("a", first), ("late", late), ("empty", []), ("a", first), ("b", first)]:
+        feeds = {PRODUCT_FEED: decoded_rows(spark, PRODUCT_FEED, rows)}
+        ingest.load_base_tables(store, feeds, label)
         base = store.base[PRODUCT_FEED].read().select("ref_produit", "nom_du_produit")
         assert sorted(tuples(base)) == [("1", None), ("2", "Lamp")]
 

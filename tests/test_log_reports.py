@@ -55,7 +55,8 @@ def test_triage_files(log, tmp_path):
     spared = ("source_file", "trace_type", "trace_number", "parent_type")
     later_line = {name: cell if name in spared else "" for name, cell in first_line.items()}
     later_line |= {"row_id": "5", "c_lot_number": "L2"}
-    assert csv_table(folder / "Missing_relationship") == (list(first_line), [first_line, later_line])
+    header, missing = csv_table(folder / "Missing_relationship")
+    assert (header, missing) == (list(first_line), [first_line, later_line])
 
     header, perfect = csv_table(folder / "Perfect_duplicate")
     assert header == [*list(first_line)[:10], "error_type", *list(first_line)[10:13]]

@@ -84,7 +84,9 @@ def test_registration_scores_without_a_second_snapshot(spark, tmp_path, pages):
 def test_the_forecast_beats_last_week_and_zero(spark, large_dir):
     result = backtest_last_week(read_table(spark, large_dir, "error_log"), RUN_DATE).toPandas()
     days = sql_rows(large_dir, "kpi_spikes").to_pylist()
-    volume = {(row["manufacturer"], (RUN_DATE - row["error_date"]).days): row["records"] for row in days}
+    volume = {
+        (row["manufacturer"], (RUN_DATE - row["error_date"]).days): row["records"] for row in days
+    }
     active = {name for name, days_ago in volume if 7 <= days_ago < 63}
     assert bag(
         (row.manufacturer, (RUN_DATE - row.forecast_date).days, row.actual, row.baseline)
@@ -94,7 +96,8 @@ def test_the_forecast_beats_last_week_and_zero(spark, large_dir):
         for name in active
         for ago in range(7)
     )
-    forecast, *rivals = (((result.actual - g) ** 2).sum() for g in (result.forecast, result.baseline, 0))
+    guesses = (result.forecast, result.baseline, 0)
+    forecast, *rivals = (((result.actual - guess) ** 2).sum() for guess in guesses)
     assert (result.forecast >= 0).all() and forecast < min(rivals)
 
 

@@ -19,7 +19,8 @@ def largest_partition_share(rows) -> float:
 
 
 def test_cleaning_copes_with_dots_in_names(spark):
-    rows = frame(spark, "`C.lot` string, b string, c string", [("", None), (None, None), (None, "x")])
+    cells = [("", None), (None, None), (None, "x")]
+    rows = frame(spark, "`C.lot` string, b string, c string", cells)
     assert cleaning.empty_columns(rows, rows.columns) == ["c"]
     assert cleaning.drop_empty_rows(rows, rows.columns).count() == 2
     with pytest.raises(cleaning.MissingColumnsError, match="log lacks required columns: d, e"):
@@ -81,6 +82,19 @@ def test_running_totals_split_a_hot_group_over_tasks(spark, as_if_large, within)
     assert largest_partition_share(result.where("number > 0")) < 0.6
 
 
+def test_runs_are_whole_across_slices(spark, as_if_large):
+    pick = random.Random(8)
+    values = {"a": "x", "busy": pick.choices("xy", k=60), "calm": "x" * 70 + "y" * 50 + "x"}
+    expected = []
+    for key, series in values.items():
+        starts = [n for n, value in enumerate(series) if n == 0 or value != series[n - 1]]
+        spans = enumerate(zip(starts, [*starts[1:], None]), 1)
+        expected += [(key, run_no, series[start], start, end) for run_no, (start, end) in spans]
+    rows = [(key, *reading) for key, series in values.items() for reading in enumerate(series)]
+    runs = ordering.runs_of_values(frame(spark, "key string, position int, value string", rows))
+    assert bag(runs) == bag(expected)
+
+
 def test_numbering_nothing(spark):
     numbered = ordering.number_rows(frame(spark, "a int", []), "n", ["a"])
     assert (numbered.dtypes, numbered.count()) == ([("a", "int"), ("n", "bigint")], 0)

@@ -35,7 +35,8 @@ def test_two_runs(spark, tmp_path):
     new_run = (RUN_DATE, 6, 3, 1, 5, "16.67%", "83.33%", 7)
 
     reconcile.run_reconciliation(pages, store, RUN_DATE)
-    assert tuples(store.master.read().where("status != 'ABSENT'").select("ref_produits")) == [("001",)]
+    present = store.master.read().where("status != 'ABSENT'")
+    assert tuples(present.select("ref_produits", "status")) == [("001", "PRESENT")]
     assert bag(store.master.read().drop("status")) == bag(master.drop("status"))
     assert bag(store.supplier_report.read()) == bag([*known, ("New", 41, 1, 1, 0, None, 1)])
 

@@ -14,13 +14,17 @@ from lotledger.sinks.workbooks import column_letters, write_workbooks
 from tests.helpers import Stop, bag, csv_table, evaluate, frame, settings, tuples, workbook_sheets
 
 PAIRS = "key string, value int"
+CHUNKS = "path string, position int, content string"
+SHEETS = "path string, sheet_no int, header array<string>"
+SHEET_ROWS = "path string, sheet_no int, position int, cells array<string>"
 
 
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path, PAIRS, initial=frame(spark, PAIRS, [("a", 0)]))
     table.commit(frame(spark, PAIRS, [("a", 1)]), "first")
+    failing = table.read().withColumn("value", F.raise_error("disk full").cast("int"))
     with pytest.raises(Exception, match="disk full"):
-        table.commit(table.read().withColumn("value", F.raise_error("disk full").cast("int")), "next")
+        table.commit(failing, "next")
     assert tuples(table.read()) == [("a", 1)]
     for _ in range(2):
         table.update("next", lambda rows: rows.withColumn("value", rows.value + 1))
@@ -72,7 +76,7 @@ def test_named_files_keep_their_order_across_arrow_batches(spark, tmp_path):
     paths = ["a b/100%.csv", "x.gz", "é"]
     chunks = [(path, n, f"{n}é,") for n in reversed(range(40)) for path in paths]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        rows = frame(spark, "path string, position int, content string", [*chunks, ("empty", 0, "")])
+        rows = frame(spark, CHUNKS, [*chunks, ("empty", 0, "")])
         listing = write_named_files(rows, str(tmp_path))
     content = "".join(f"{n}é," for n in range(40)).encode()
     assert [(tmp_path / path).read_bytes() for path in paths] == [content] * 3
@@ -81,7 +85,7 @@ def test_named_files_keep_their_order_across_arrow_batches(spark, tmp_path):
 
 
 def test_named_files_stay_inside_their_folder(spark, tmp_path):
-    rows = frame(spark, "path string, position int, content string", [("../out", 0, "x")])
+    rows = frame(spark, CHUNKS, [("../out", 0, "x")])
     with pytest.raises(PySparkException, match="leads out"):
         write_named_files(rows, str(tmp_path / "inside"))
 
@@ -89,9 +93,9 @@ def test_named_files_stay_inside_their_folder(spark, tmp_path):
 def test_workbook_cells_survive_unchanged(spark, tmp_path):
     cells = ["<a> & b", " 007 ", "a\r\nb\tc", "bell\x07\x00", "_x0041_", "=1+1", None, "😀"]
     header = [f"h{number}" for number in range(len(cells))]
-    sheets = frame(spark, "path string, sheet_no int, header array<string>", [("a.xlsx", 1, header)])
-    schema = "path string, sheet_no int, position int, cells array<string>"
-    write_workbooks(sheets, frame(spark, schema, [("a.xlsx", 1, 1, cells)]), ["R&D"], str(tmp_path))
+    sheets = frame(spark, SHEETS, [("a.xlsx", 1, header)])
+    rows = frame(spark, SHEET_ROWS, [("a.xlsx", 1, 1, cells)])
+    write_workbooks(sheets, rows, ["R&D"], str(tmp_path))
     assert workbook_sheets(tmp_path / "a.xlsx") == {
         "R&D": {"rows": [header, [cell or "" for cell in cells]], "drop_downs": {}}
     }

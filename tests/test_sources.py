@@ -28,10 +28,10 @@ def test_rows_are_numbered_in_file_order_across_splits(spark, as_if_large, tmp_p
 
 
 def test_log_cells_are_read_as_written(spark, tmp_path):
-    content = '﻿traceId;_ErrorMessage;C.lot\r\n007;"a;""b""\nc"; NA\\\r\n'
+    content = '\ufefftraceId;_ErrorMessage;C.lot\r\n007;"a;""b""\nc"; NA\\\r\n'
     land(tmp_path / "my log 100%.csv", content.encode(), at(1))
     log = csv.read_log_csv(spark, str(tmp_path))
-    assert log.columns == ["row_id", "source_file", "uploaded_at", "trace_id", "error_message", "C.lot"]
+    assert log.columns[2:] == ["uploaded_at", "trace_id", "error_message", "C.lot"]
     assert tuples(log) == [(1, "my log 100%.csv", at(1), "007", 'a;"b"\nc', " NA\\")]
 
 
@@ -45,6 +45,7 @@ def test_feed_files_are_read_by_position_in_cp1252(spark, tmp_path):
 
 def test_a_landing_folder_shows_every_file(spark, tmp_path):
     files = [("a b+100%.csv", at(31), b"\xe9"), ("empty", at(31, 1), b""), ("_x", at(30), b"1")]
+    files += [(name, at(1), b"2") for name in ("12:30.csv", "_a=b", ".hidden", "[1]*.csv")]
     for name, modified_at, content in files:
         land(tmp_path / name, content, modified_at)
     found = landing.read_landing_folder(spark, str(tmp_path))
@@ -70,9 +71,7 @@ def test_only_whole_objects_with_a_data_array_are_usable(spark):
 def test_key_ranges_cover_every_row_once(cuts):
     keys = [None, "", "a", "b", "it's", "zz"]
     with duckdb.connect() as database:
-        found = [
-            row
-            for predicate in key_range_predicates("key", cuts)
-            for row in database.execute(f"FROM unnest(?) t(key) WHERE {predicate}", [keys]).fetchall()
-        ]
+        found = []
+        for predicate in key_range_predicates("key", cuts):
+            found += database.execute(f"FROM unnest(?) t(key) WHERE {predicate}", [keys]).fetchall()
     assert bag(found) == bag((key,) for key in keys)

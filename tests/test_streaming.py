@@ -1,6 +1,7 @@
 """Streams must end where one batch run would, whatever the batches, their order and the stops."""
 
 import random
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
@@ -32,15 +33,20 @@ class Inbox:
         return stream_table(self.spark, self.folder, self.schema, files_per_batch=1)
 
 
+@contextmanager
+def stream_stopping_at(table, after_write: bool = False):
+    with stopping_at(table, after_write), pytest.raises(StreamingQueryException, match="Stop"):
+        yield
+
+
 def run_with_a_stop(spark, tmp_path, schema, batches, job, target, stop_at=None) -> None:
     """Deliver the batches one by one. The second is stopped after a write, and so runs twice."""
     inbox, checkpoint = Inbox(spark, tmp_path / "inbox", schema), str(tmp_path / "checkpoint")
     for number, rows in enumerate(batches):
         inbox.deliver(rows)
         if number == 1:
-            with stopping_at(stop_at or target, after_write=True):
-                with pytest.raises(StreamingQueryException, match="Stop"):
-                    job(inbox.stream(), target, checkpoint)
+            with stream_stopping_at(stop_at or target, after_write=True):
+                job(inbox.stream(), target, checkpoint)
         job(inbox.stream(), target, checkpoint)
 
 
@@ -90,7 +96,8 @@ def test_each_error_is_raised_once_from_its_first_batch(spark, odd_dir, tmp_path
 def test_registry_pages_in_any_order_and_twice(spark, odd_dir, tmp_path):
     table = registry.listings_table(spark, tmp_path / "table")
     batches = shuffled_batches(stored_rows(odd_dir, "registry_pages") * 2)
-    run_with_a_stop(spark, tmp_path, schemas.REGISTRY_PAGES, batches, registry.track_listings, table)
+    job = registry.track_listings
+    run_with_a_stop(spark, tmp_path, schemas.REGISTRY_PAGES, batches, job, table)
     master = spark.read.parquet(f"{odd_dir}/product_master.parquet")
     expected = sql_rows(odd_dir, "stream_registry_status").to_pylist()
     assert bag(registry.current_statuses(master, table.read())) == bag(expected)
@@ -102,7 +109,8 @@ def test_late_files_never_overwrite_newer_values(spark, odd_dir, tmp_path):
     run_with_a_stop(spark, tmp_path, schemas.LANDING_FILES, batches, job, store, store.quarantine)
     model = Catalogue().load(files)
     for feed in FEEDS:
-        assert bag(without_version(store.base[feed].read())) == bag(model.feed_rows(model.base, feed))
+        base = without_version(store.base[feed].read())
+        assert bag(base) == bag(model.feed_rows(model.base, feed))
     assert max(bag(store.quarantine.read()).values()) == 1
     expected = model.feed_rows(model.base, SUPPLIER_FEED)
     assert bag(queries.stream_feed_ingest(spark, odd_dir)) == bag(expected)
@@ -126,7 +134,7 @@ def test_loaded_files_move_and_failed_ones_stay(spark, tmp_path):
     landing, backup = tmp_path / "landing", tmp_path / "backup"
     good = {
         "FOURNISSEUR 100% [1].csv": samples.supplier_file(1, ("1", "Acme"))["content"],
-        "_fournisseur.csv": samples.supplier_file(2, ("2", "Bolt"))["content"],
+        "fournisseur 12:30.csv": samples.supplier_file(2, ("2", "Bolt"))["content"],
     }
     bad = {"PRODUIT_empty.csv": b"", "notes.csv": b"a;b"}
     landing.mkdir()
@@ -137,7 +145,7 @@ def test_loaded_files_move_and_failed_ones_stay(spark, tmp_path):
     def run():
         feeds.load_and_archive(str(landing), str(backup), store, str(tmp_path / "checkpoint"))
 
-    with stopping_at(store.base[SUPPLIER_FEED]), pytest.raises(StreamingQueryException, match="Stop"):
+    with stream_stopping_at(store.base[SUPPLIER_FEED]):
         run()
     assert list(backup.iterdir()) == []
     run()
@@ -152,11 +160,13 @@ def test_loaded_files_move_and_failed_ones_stay(spark, tmp_path):
 
 def test_alerts_come_when_the_wait_ends_and_not_before(spark, tmp_path):
     monitor = UnpairedRowMonitor(spark, tmp_path / "monitor")
-    inboxes = {feed: Inbox(spark, tmp_path / feed.name, schemas.feed_schema(feed)) for feed in FEEDS}
+    inboxes = {
+        feed: Inbox(spark, tmp_path / feed.name, schemas.feed_schema(feed)) for feed in FEEDS
+    }
 
     def alerts_after(*deliveries: dict) -> list[str]:
         for inbox, times in zip(inboxes.values(), deliveries):
-            inbox.deliver([{"row_id": 1, "ref_produit": k, "modified_at": t} for k, t in times.items()])
+            inbox.deliver([(1, "feed.csv", time, key) for key, time in times.items()])
         streams = {feed: inbox.stream() for feed, inbox in inboxes.items()}
         monitor.watch(streams, str(tmp_path / "checkpoint"))
         return sorted(key for (key,) in tuples(monitor.alerts.read().select("ref_produit")))
@@ -164,7 +174,7 @@ def test_alerts_come_when_the_wait_ends_and_not_before(spark, tmp_path):
     limit, too_late = at(4), at(4) + timedelta(microseconds=1)
     waiting = dict.fromkeys(["on time", "too late", None], at(1))
     assert alerts_after(waiting, {"early": limit}) == []
-    with stopping_at(monitor.alerts), pytest.raises(StreamingQueryException, match="Stop"):
+    with stream_stopping_at(monitor.alerts):
         alerts_after({}, {"on time": limit, "too late": too_late})
     assert alerts_after({"early": at(7)}, {}) == ["too late"]
     monitor.finish()

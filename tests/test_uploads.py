@@ -100,8 +100,8 @@ def test_column_profile(uploads, readings):
         for upload_id, (_, records) in readings.items()
         for column_no, name in enumerate(records[0] if records else (), 1)
     )
-    one_upload = profile.where(profile.upload_id == -len(ODD_UPLOADS))
-    assert {row["column_name"]: (row["family"], row["triage_name"]) for row in dicts(one_upload)} == {
+    one_upload = dicts(profile.where(profile.upload_id == -len(ODD_UPLOADS)))
+    assert {row["column_name"]: (row["family"], row["triage_name"]) for row in one_upload} == {
         "traceId": ("record", "ParentId"),
         "TraceType": ("record", "ParentType"),
         "Manufacturer": ("record", "Manufacturer"),
@@ -115,7 +115,7 @@ def test_column_profile(uploads, readings):
 
 
 @pytest.mark.parametrize("kind", ["triage", "lineage"])
-def test_report_files_hold_exactly_the_expected_cells(spark, files, uploads, readings, tmp_path, kind):
+def test_report_files_hold_the_expected_cells(spark, files, uploads, readings, tmp_path, kind):
     if kind == "triage":
         report = reports.run_upload_triage(uploads, tmp_path, date(2024, 1, 31))
     else:
@@ -130,8 +130,8 @@ def test_report_files_hold_exactly_the_expected_cells(spark, files, uploads, rea
         series = "_".join(file["file_name"].split("_")[:3])
         for name, lines in brute_force.upload_reports(records, kind).items():
             output_name = f"{name}_{series}{'_2024-01-31' if kind == 'triage' else ''}.csv"
-            path = local_path(report.folder) / str(file["upload_id"]) / output_name.replace("/", "-")
-            assert csv_records(path) == lines
+            folder = local_path(report.folder) / str(file["upload_id"])
+            assert csv_records(folder / output_name.replace("/", "-")) == lines
             filled = sum(cell != "" for line in lines[1:] for cell in line)
             header = ";".join(lines[0])
             listing.append((file["upload_id"], name, output_name, header, len(lines) - 1, filled))
