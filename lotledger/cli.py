@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.named_queries import named_queries
-from lotledger.operators.cleaning import MissingColumnsError
+from lotledger.operators.cleaning import MissingColumnsError, require_columns, sanitize_headers
 from lotledger.plans.catalogue.daily import run_daily_catalogue
 from lotledger.plans.catalogue.ingest import merge_backlog, run_catalogue_ingest
 from lotledger.plans.catalogue.inputs import STORED_TABLES
@@ -28,6 +28,7 @@ from lotledger.sinks.versions import new_label
 from lotledger.sources.csv import read_feed_csv, read_log_csv
 from lotledger.sources.landing import read_landing_folder, stream_landing_folder
 from lotledger.sources.registry import read_page_files
+from lotledger.sources.tables import read_jdbc_table
 from lotledger.sources.uploads import read_upload_folder
 from lotledger.streaming.feeds import load_and_archive, merge_arriving_files
 
@@ -51,6 +52,8 @@ _ARGUMENTS = {
     "--csv": {"action": "store_true", "help": "the input is ';'-separated files with one header"},
     "--json": {"action": "store_true", "help": "the pages are JSON files"},
     "--workbooks": {"action": "store_true", "help": "write spreadsheets, not ';'-separated files"},
+    "--jdbc": {"metavar": "URL", "help": "read the table from this database"},
+    "--cuts": {"nargs": "+", "default": [], "help": "keys at which to split the database read"},
     "--backup": {"help": "only load the base tables, and move loaded files to this folder"},
     "--save": {"help": "write the result to this new Parquet folder rather than show its start"},
 }
@@ -93,7 +96,14 @@ def uploads(spark: SparkSession, args: Namespace) -> None:
 def seed(spark: SparkSession, args: Namespace) -> None:
     """Copy an existing master, supplier report or history into a store."""
     table = getattr(CatalogueStore(spark, args.store), args.role)
-    table.commit(spark.read.parquet(args.table), new_label("seed"))
+    schema = table.empty().schema
+    if args.jdbc:
+        source = read_jdbc_table(spark, args.jdbc, args.table, schema.names[0], args.cuts)
+    else:
+        source = spark.read.parquet(args.table)
+    rows = sanitize_headers(source)
+    require_columns(rows, schema.names, args.table)
+    table.commit(rows.to(schema), new_label("seed"))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +167,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     triage: "log output --csv --run-date",
     lineage: "log output --csv",
     uploads: "uploads output --kind --workbooks --run-date",
-    seed: "store role table",
+    seed: "store role table --jdbc --cuts",
     ingest: "landing store --run-date",
     backlog: "supplier product store --csv",
     watch: "landing store checkpoint --backup",

@@ -33,6 +33,11 @@ def recode(value: Column, mapping: Mapping[str, Any], default: Any = None) -> Co
     return first_match(((value == key, result) for key, result in mapping.items()), default)
 
 
+def first_group(text: Column, pattern: str) -> Column:
+    """Group 1 of the first match of `pattern`, or null. `regexp_substr` would search twice."""
+    return F.get(F.regexp_extract_all(text, F.lit(f"{pattern}(?s:.*)")), 0)
+
+
 def or_empty(text: Column | str) -> Column:
     """`text`, with '' for null."""
     return F.coalesce(text, F.lit(""))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import let
+from lotledger.functions.columns import first_group, let
 from lotledger.rules.errors import MISSING, SECTION_PREFIXES
 
 ARROW = "->"
@@ -60,10 +60,10 @@ def pieces_of(link: Column) -> Column:
 
 def _first_lot_match(piece: Column, pattern: str) -> Column:
     matches = (
-        F.when(piece.contains(word), F.regexp_extract_all(piece, F.lit(pattern.format(word=word))))
+        F.when(piece.contains(word), first_group(piece, pattern.format(word=word)))
         for word in _LOT_WORDS
     )
-    return F.coalesce(*(F.get(found, 0) for found in matches), F.lit(""))
+    return F.coalesce(*matches, F.lit(""))
 
 
 def lot_name(piece: Column) -> Column:

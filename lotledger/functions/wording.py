@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lotledger.functions import links
-from lotledger.functions.columns import let
+from lotledger.functions.columns import first_group, let
 from lotledger.rules.lineage import COMPONENT_RELATIONSHIPS, FIELD_REWRITES
 
 _REWRITES_TYPE = "map<string, array<struct<guard: string, find: string, replacement: string>>>"
@@ -48,7 +48,7 @@ def rewritten_fields(link: Column, trace_type: Column) -> Column:
     # The rules are folded over as one constant; nested conditions would double at each rule.
     table = {kind: [rule._asdict() for rule in rules] for kind, rules in FIELD_REWRITES.items()}
     own_rules = F.try_element_at(F.from_json(F.lit(json.dumps(table)), _REWRITES_TYPE), trace_type)
-    fields = F.get(F.regexp_extract_all(link, F.lit(r"\([^\n)]*+\)"), 0), 0)
+    fields = first_group(link, r"(\([^\n)]*+\))")
     return F.coalesce(F.aggregate(F.coalesce(own_rules, F.array()), fields, apply), F.lit("None"))
 
 

@@ -17,12 +17,10 @@ def feed_schema(feed: Feed) -> str:
     return f"row_id bigint, source_file string, modified_at timestamp, {text_columns(feed.columns)}"
 
 
+# The columns of an error log that its streams read. Others may be there and are ignored.
 ERROR_LOG = (
     "row_id bigint, source_file string, uploaded_at timestamp, trace_id string, "
-    "trace_type string, trace_number string, manufacturer string, created_at string, "
-    "error_code string, error_message string, business_name string, formatted_supplier string, "
-    "lot_number string, remark string, hours_since_error string, c_lot_number string, "
-    "c_item_code string, c_quantity string"
+    "trace_type string, manufacturer string, created_at string, error_message string"
 )
 
 LANDING_FILES = "file_name string, modified_at timestamp, content binary"

@@ -22,12 +22,14 @@ def read_csv(
     encoding: str = "utf-8",
     first_columns: int | None = None,
     multi_line: bool = True,
+    **options: object,
 ) -> DataFrame:
     """Read files as text cells, led by `row_id`, `source_file` and `modified_at`.
 
     `row_id` counts from 1 through the files by time and name, and through each in file order.
-    Nothing is inferred or trimmed, so '007' and 'NA' stay as written. A file with another header
-    fails the job. Turn `multi_line` off if no cell holds a line end: files are then split.
+    Nothing is inferred or trimmed, so '007' and 'NA' stay as written, unless reader `options` such
+    as `inferSchema` or `nullValue` ask for it. A file with another header fails the job. Turn
+    `multi_line` off if no cell holds a line end: each file is then read by many tasks.
     """
     cells = spark.read.options(
         sep=SEPARATOR,
@@ -36,11 +38,15 @@ def read_csv(
         encoding=_READER_CHARSETS[encoding],
         multiLine=multi_line,
         enforceSchema=False,
+        **options,
     ).csv(path)
     columns = {name: F.col(quoted(name)) for name in cells.columns[:first_columns]}
     if encoding == "cp1252":
+        texts = {name for name, kind in cells.dtypes if kind == "string"}
         columns = {
-            name.encode("latin-1").decode("cp1252", "replace"): latin1_to_cp1252(cell)
+            name.encode("latin-1").decode("cp1252", "replace"): (
+                latin1_to_cp1252(cell) if name in texts else cell
+            )
             for name, cell in columns.items()
         }
     # A task reads its split from start to end, so the generated id ascends within a split.

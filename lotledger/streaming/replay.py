@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotledger.streaming.runner import stream_table
 from lotledger.workspace import run_together
@@ -19,6 +20,11 @@ class History(NamedTuple):
     rows: DataFrame
     schema: str
 
+    def deliver(self, is_due: Column, inbox: str) -> None:
+        """Add the due rows, with the declared columns, to the folder that the stream reads."""
+        due = self.rows.where(is_due).select(*StructType.fromDDL(self.schema).names)
+        due.write.mode("append").parquet(inbox)
+
 
 def replay(
     tables: Sequence[History],
@@ -41,9 +47,6 @@ def replay(
     period_no = sum(((moment >= start).cast("int") for start in starts[1:]), F.lit(0))
     inboxes = {f"{inbox_folder}/{index}": table for index, table in enumerate(tables)}
     for period in range(len(starts)):
-        deliveries = (
-            partial(table.rows.where(period_no == period).write.mode("append").parquet, inbox)
-            for inbox, table in inboxes.items()
-        )
-        run_together(spark, *deliveries)
+        is_due = period_no == period
+        run_together(spark, *(partial(t.deliver, is_due, inbox) for inbox, t in inboxes.items()))
         run_job(*(stream_table(spark, inbox, table.schema) for inbox, table in inboxes.items()))

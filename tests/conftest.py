@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from lotledger.session import build_session
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -44,10 +44,5 @@ def odd_dir(data_root) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for large inputs: nothing fits a broadcast and partitions are not merged."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

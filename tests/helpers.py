@@ -4,6 +4,7 @@ import csv
 import re
 import zipfile
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -15,8 +16,15 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotledger.named_queries import named_queries
 from lotledger.plans.equivalent_sql import equivalent_sql
 
+# Plan as for large inputs: nothing fits a broadcast and partitions are not merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stop(Exception):
     """Stands for a job being killed."""
@@ -67,6 +75,16 @@ def sql_rows(data_dir: str, name: str) -> pa.Table:
         return database.sql(equivalent_sql(name)).to_arrow_table()
 
 
+def run_queries(spark, data_dir: str, names) -> dict[str, Future]:
+    """Run named queries side by side, which is much faster on small tables than one by one."""
+
+    def run(name: str) -> pa.Table:
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def local_path(folder: str) -> Path:
     return Path(str(folder).removeprefix("file:"))
 

@@ -6,6 +6,10 @@ from lotledger import schemas
 from lotledger.rules.catalogue import PRODUCT_FEED, SUPPLIER_FEED, Feed
 from tests.helpers import at, frame
 
+ERROR_LOG = (
+    f"{schemas.ERROR_LOG}, trace_number string, error_code string, business_name string, "
+    "hours_since_error string, lot_number string, remark string, c_lot_number string"
+)
 TEMPLATE_SPEC = (
     "category string, field_position int, field_name string, field_type string, "
     "allowed array<string>"
@@ -27,7 +31,7 @@ def error_log(spark, rows: list[dict]):
         "created_at": "2024-01-02T00:30:00+02:00",
     }
     numbered = [{**usual, "row_id": number, **row} for number, row in enumerate(rows, 1)]
-    return frame(spark, schemas.ERROR_LOG, numbered)
+    return frame(spark, ERROR_LOG, numbered)
 
 
 def _feed_file(feed: Feed, hour: float, rows, lacking: str, encoding: str, day: int) -> dict:

@@ -17,8 +17,9 @@ LOG = (
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, monkeypatch):
     """Runs a command in which `@name` stands for a path in the test's folder."""
+    monkeypatch.setattr("lotledger.cli.build_session", lambda: spark)
     return lambda command: main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
 

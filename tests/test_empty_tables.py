@@ -7,6 +7,7 @@ import pytest
 
 from lotledger.named_queries import named_queries
 from lotledger.plans.registry.reconcile import EmptySnapshotError
+from tests.helpers import run_queries
 
 NEED_A_SNAPSHOT = {
     "reconcile_catalogue",
@@ -17,19 +18,19 @@ NEED_A_SNAPSHOT = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(data_dir, tmp_path_factory) -> str:
+def results(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-tables")
     for path in Path(data_dir).glob("*.parquet"):
         pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return str(folder)
+    return run_queries(spark, str(folder), named_queries())
 
 
 @pytest.mark.parametrize("name", sorted(named_queries().keys() - NEED_A_SNAPSHOT))
-def test_no_rows_in_no_rows_out(spark, empty_dir, name):
-    assert named_queries()[name](spark, empty_dir).collect() == []
+def test_no_rows_in_no_rows_out(results, name):
+    assert results[name].result().num_rows == 0
 
 
 @pytest.mark.parametrize("name", sorted(NEED_A_SNAPSHOT))
-def test_reconciling_against_nothing_is_refused(spark, empty_dir, name):
+def test_reconciling_against_nothing_is_refused(results, name):
     with pytest.raises(EmptySnapshotError):
-        named_queries()[name](spark, empty_dir)
+        results[name].result()
