@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.named_queries import named_queries
 from lotledger.operators.cleaning import MissingColumnsError, require_columns, sanitize_headers
+from lotledger.plans.catalogue.category_model import suggest_categories, train_category_model
 from lotledger.plans.catalogue.daily import run_daily_catalogue
 from lotledger.plans.catalogue.ingest import merge_backlog, run_catalogue_ingest
 from lotledger.plans.catalogue.inputs import STORED_TABLES
 from lotledger.plans.catalogue.store import CatalogueStore
 from lotledger.plans.errors.triage import run_error_triage
 from lotledger.plans.lineage.gap_report import run_lineage_gap_report
+from lotledger.plans.registry.outlook_model import score_absent_products, train_outlook_model
 from lotledger.plans.registry.reconcile import EmptySnapshotError, run_reconciliation
 from lotledger.plans.suppliers.export import run_request_export, run_workbook_export
 from lotledger.plans.uploads import reports
@@ -43,6 +45,8 @@ _ARGUMENTS = {
     "store": {"help": "the root folder of the catalogue's tables"},
     "output": {"help": "the folder in which a new version of the output is published"},
     "checkpoint": {"help": "the folder in which the stream keeps its progress"},
+    "label": {"help": "a new name for this backlog, or that of an unfinished one to resume it"},
+    "model": {"help": "the folder in which the model is stored"},
     "role": {"choices": list(STORED_TABLES)},
     "table": {"help": "the table to copy into the store"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
@@ -55,6 +59,7 @@ _ARGUMENTS = {
     "--jdbc": {"metavar": "URL", "help": "read the table from this database"},
     "--cuts": {"nargs": "+", "default": [], "help": "keys at which to split the database read"},
     "--backup": {"help": "only load the base tables, and move loaded files to this folder"},
+    "--train": {"action": "store_true", "help": "train and store a new model first"},
     "--save": {"help": "write the result to this new Parquet folder rather than show its start"},
 }
 
@@ -71,6 +76,13 @@ def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_page_files(spark, args.pages) if args.json else spark.read.parquet(args.pages)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
 def triage(spark: SparkSession, args: Namespace) -> None:
     """Write the triage report and the KPIs of a manufacturing error log."""
     print(run_error_triage(_log(spark, args), args.output, _run_date(args)).folder)
@@ -119,7 +131,7 @@ def backlog(spark: SparkSession, args: Namespace) -> None:
         feed: read_feed_csv(spark, path, feed) if args.csv else spark.read.parquet(path)
         for feed, path in paths.items()
     }
-    merge_backlog(CatalogueStore(spark, args.store), feeds, new_label("backlog"))
+    merge_backlog(CatalogueStore(spark, args.store), feeds, args.label)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -154,13 +166,24 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     ).show()
 
 
+def categorize(spark: SparkSession, args: Namespace) -> None:
+    """Suggest a category for every product, with the stored model."""
+    master = CatalogueStore(spark, args.store).master.read()
+    suggest = train_category_model if args.train else suggest_categories
+    _deliver(suggest(master, args.model), args)
+
+
+def outlook(spark: SparkSession, args: Namespace) -> None:
+    """Score each absent product's chance of being registered, with the stored model."""
+    master, pages = CatalogueStore(spark, args.store).master.read(), _pages(spark, args)
+    if args.train:
+        train_outlook_model(master, pages, args.model)
+    _deliver(score_absent_products(master, pages, args.model), args)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named queries on a folder of tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    _deliver(named_queries()[args.name](spark, args.data_dir), args)
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
@@ -169,11 +192,13 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     uploads: "uploads output --kind --workbooks --run-date",
     seed: "store role table --jdbc --cuts",
     ingest: "landing store --run-date",
-    backlog: "supplier product store --csv",
+    backlog: "supplier product store label --csv",
     watch: "landing store checkpoint --backup",
     reconcile: "pages store --json --run-date",
     export: "store templates output --workbooks",
     daily: "landing pages templates store --json --run-date",
+    categorize: "store model --train --save",
+    outlook: "store pages model --json --train --save",
     query: "name data_dir --save",
 }
 

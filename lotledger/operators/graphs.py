@@ -11,12 +11,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tasks
-from lotledger.operators.joins import lookup, measure
+from lotledger.operators.joins import SizedTable, lookup, measure
 from lotledger.workspace import materialize
 
+# Further jumps through a table that is already broadcast cost no shuffle.
+_JUMPS_PER_BROADCAST = 7
+# The union of all levels reached so far is written out this often, to keep its plan short.
 _LEVELS_PER_COMPACTION = 16
 
 
+def _large_star(ties: DataFrame, surroundings: SizedTable) -> DataFrame:
+    """Tie every greater neighbour of a node to the least node around it."""
+    upward = lookup(ties.toDF("greater", "node"), surroundings, ["node"], spread_by="greater")
+    return upward.selectExpr("greater AS node", "least(node, lowest) AS neighbour").distinct()
+
+
+def _small_star(ties: DataFrame) -> DataFrame:
+    """Tie a node and its lesser neighbours to the least of them."""
+    lowest = measure(ties.groupBy("node").agg(F.min("neighbour").alias("lowest")))
+    return (
+        lookup(ties, lowest, ["node"], spread_by="neighbour")
+        .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
+        .distinct()
+    )
+
+
+def _surroundings(ties: DataFrame) -> SizedTable:
+    """Each node's `lowest` neighbour. A node is unsettled if it has a lesser one and another."""
+    both_ways = ties.union(ties.select("neighbour", "node"))
+    extremes = (F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
+    unsettled = F.expr("count_if(lowest < node AND lowest != highest)")
+    return measure(both_ways.groupBy("node").agg(*extremes), unsettled=unsettled)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges between text ids: each `node`, and its `component`'s least node.
 
@@ -27,58 +54,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contracted = materialize(
         edges.toDF("a", "b").mapInArrow(tasks.contract_edges, "a string, b string")
     )
-    # From here on every edge leads from the greater node to the lesser.
+    # From here on every tie leads from the greater node to the lesser.
     ties = contracted.where("a != b").toDF("node", "neighbour")
-    while True:
-        both_ways = ties.union(ties.select("neighbour", "node"))
-        surroundings = measure(
-            both_ways.groupBy("node").agg(
-                F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
-            ),
-            unsettled=F.expr("count_if(lowest < node AND lowest != highest)"),
-        )
-        if not surroundings.metrics["unsettled"]:
-            break
-        # Large star: every greater neighbour of a node is tied to the least node around it.
-        upward = ties.toDF("greater", "node")
-        ties = materialize(
-            lookup(upward, surroundings, ["node"], spread_by="greater")
-            .selectExpr("greater AS node", "least(node, lowest) AS neighbour")
-            .distinct()
-        )
-        # Small star: a node and its lesser neighbours are tied to the least of them.
-        lowest = measure(ties.groupBy("node").agg(F.min("neighbour").alias("lowest")))
-        ties = materialize(
-            lookup(ties, lowest, ["node"], spread_by="neighbour")
-            .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
-            .distinct()
-        )
+    while (surroundings := _surroundings(ties)).metrics["unsettled"]:
+        ties = materialize(_large_star(ties, surroundings))
+        ties = materialize(_small_star(ties))
     tied = surroundings.rows.selectExpr("node", "least(node, lowest) AS component")
     alone = contracted.where("a = b").toDF("node", "component")
     return tied.union(alone).groupBy("node").agg(F.min("component").alias("component"))
 
 
+def _jump(walks: DataFrame, known: SizedTable) -> DataFrame:
+    """Extend each walk by the known walk from its end. One whose end has none is done."""
+    ahead = known.rows.drop("next").toDF("end", "further_end", "further_hops", "further_done")
+    return lookup(walks, known.bounding(ahead), ["end"], spread_by="node").selectExpr(
+        "node",
+        "next",
+        "coalesce(further_end, end) AS end",
+        "hops + coalesce(further_hops, 0) AS hops",
+        "coalesce(further_done, true) AS done",
+    )
+
+
 def chain_ends(steps: DataFrame) -> DataFrame:
     """Add to (node, next) rows, one per node, the `end` of the node's chain and the `hops` to it.
 
     The end is the first id without a next one. Both are null if the chain runs into a loop.
-    Every pass doubles the distance that a node sees ahead. The nodes of a chain lie at all
-    distances from its end, so once a pass brings no node to an end, only loops are left.
+    Every pass at least doubles the distance that a node sees ahead. The nodes of a chain lie at
+    all distances from its end, so once a pass brings no node to an end, only loops are left.
     """
     start = steps.toDF("node", "next").selectExpr("*", "next AS end", "1L AS hops", "false AS done")
     known, done_before = measure(start), 0
     while True:
-        ahead = known.rows.drop("next").toDF("end", "further_end", "further_hops", "further_done")
-        advanced = lookup(
-            known.rows.where("NOT done"), known.bounding(ahead), ["end"], spread_by="node"
-        ).selectExpr(
-            "node",
-            "next",
-            "coalesce(further_end, end) AS end",
-            "hops + coalesce(further_hops, 0) AS hops",
-            "coalesce(further_done, true) AS done",
-        )
-        known = measure(advanced.union(known.rows.where("done")), done=F.count_if("done"))
+        walks = known.rows.where("NOT done")
+        for _ in range(_JUMPS_PER_BROADCAST if known.fits_broadcast else 1):
+            walks = _jump(walks, known)
+        known = measure(walks.union(known.rows.where("done")), done=F.count_if("done"))
         if known.metrics["done"] == done_before:
             break
         done_before = known.metrics["done"]
@@ -106,6 +117,7 @@ def nearest_sources(sources: DataFrame, offers: DataFrame, needs: DataFrame) ->
             .groupBy("token")
             .agg(least_source)
         )
+        # There are no more tokens than offers, so they need measuring only if those are many.
         sized_tokens = offered.bounding(tokens) if offered.fits_broadcast else measure(tokens)
         frontier = measure(
             lookup(needed, sized_tokens, ["token"], spread_by="node", how="inner")

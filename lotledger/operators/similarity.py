@@ -11,20 +11,24 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
 
     Every text is cut in two around each of its characters and at each of its gaps. Two texts
     share a cut exactly if they are one edit apart, so a cut's texts are all true pairs, and there
-    is at most one of them per character of the alphabet. Cuts are joined by their hash, and the
-    edit distance rules out collisions.
+    is at most one of them per character of the alphabet. Only hashes of the cuts and texts are
+    shuffled, which keeps long texts cheap, and the edit distance rules out collisions.
     """
+    known = texts.toDF("text").select(F.unhex(F.md5("text")).alias("id"), "text")
     cuts = (
-        texts.toDF("text")
-        .withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        known.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .withColumn("skipped", F.explode(F.lit([0, 1])))
         .where("kept + skipped <= length(text)")
-        .selectExpr("xxhash64(kept, left(text, kept), substr(text, kept + skipped + 1))", "text")
+        .selectExpr("xxhash64(kept, left(text, kept), substr(text, kept + skipped + 1))", "id")
     )
+    # Spark does not know how much the cuts multiply the rows, and might broadcast them.
+    candidates = cuts.toDF("cut", "id_a").join(cuts.toDF("cut", "id_b").hint("merge"), "cut")
     return (
-        cuts.toDF("cut", "text_a")
-        .join(cuts.toDF("cut", "text_b").hint("merge"), "cut")
-        .where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
-        .select("text_a", "text_b")
+        candidates.where("id_a < id_b")
+        .select("id_a", "id_b")
         .distinct()
+        .join(known.toDF("id_a", "one"), "id_a")
+        .join(known.toDF("id_b", "other"), "id_b")
+        .where("levenshtein(one, other, 1) = 1")
+        .selectExpr("least(one, other) AS text_a", "greatest(one, other) AS text_b")
     )

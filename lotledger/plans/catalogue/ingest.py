@@ -12,22 +12,14 @@ from __future__ import annotations
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import measure
-from lotledger.operators.pairing import assign_merge_rounds
-from lotledger.operators.upserts import (
-    VERSION,
-    latest_cells,
-    supplying_all,
-    upsert_touched,
-    with_unsupplied,
-)
-from lotledger.plans.catalogue import merge
-from lotledger.plans.catalogue.merge import DELIVERY, DELIVERY_ORDER, FeedRows
-from lotledger.plans.catalogue.store import CatalogueStore
-from lotledger.rules.catalogue import FEED_KEY, FEEDS, MASTER_KEY, Feed
+from lotledger.operators.upserts import latest_cells
+from lotledger.plans.catalogue.merge import DELIVERY, FeedRows, stack_feeds
+from lotledger.plans.catalogue.staging import merge_deliveries
+from lotledger.plans.catalogue.store import CatalogueStore, versioned_rows
+from lotledger.rules.catalogue import FEED_KEY, FEEDS, Feed
 from lotledger.sinks.versions import new_label
 from lotledger.sources.feeds import feed_rows, inspect_feed_files, rejected_feed_files
 from lotledger.sources.landing import files_of_day
@@ -35,14 +27,6 @@ from lotledger.sources.records import ACCEPTED
 from lotledger.workspace import run_together
 
 
-def _versioned(rows: DataFrame) -> DataFrame:
-    """Feed rows versioned by feed order. Rows read from files say which columns they lack."""
-    versioned = rows.withColumn(VERSION, F.struct(*DELIVERY, F.col("row_id").alias("position")))
-    if "unsupplied" in rows.columns:
-        versioned = with_unsupplied(versioned, F.col("unsupplied"))
-    return versioned.drop("modified_at", "row_id", "unsupplied")
-
-
 def reject_keyless_rows(store: CatalogueStore, feeds: FeedRows, label: str) -> None:
     """Set aside the rows that have no product key, with where they came from."""
     keyless = (
@@ -62,64 +46,16 @@ def load_base_tables(store: CatalogueStore, feeds: FeedRows, label: str) -> None
     """Upsert each given feed into its base table, and set aside the rows that have no key."""
 
     def upsert(feed: Feed) -> None:
-        changes = _versioned(feeds[feed].where(F.isnotnull(FEED_KEY)))
+        changes = versioned_rows(feeds[feed].where(F.isnotnull(FEED_KEY)))
         store.base[feed].commit(latest_cells(changes, [FEED_KEY]), label)
 
     upserts = (partial(upsert, feed) for feed in feeds)
     run_together(store.spark, *upserts, partial(reject_keyless_rows, store, feeds, label))
 
 
-def _in_first_round(left_over: DataFrame) -> DataFrame:
-    return left_over.withColumn("round_no", F.lit(1).cast("bigint"))
-
-
-def merge_deliveries(
-    store: CatalogueStore, deliveries: DataFrame, feeds: FeedRows, label: str
-) -> None:
-    """Merge the rounds that `deliveries` close into the master, and stage the open one.
-
-    What earlier batches left staged joins the first round.
-    """
-    waiting = store.waiting.read(before=label)
-    waiting_feed = next((row.feed for row in waiting.take(1)), None)
-    left_over = {feed: store.staging[feed].read(before=label) for feed in feeds}
-    keys = merge.stack_feeds(feeds, FEED_KEY).union(merge.stack_feeds(left_over, FEED_KEY))
-    rounds, touched_keys = run_together(
-        store.spark,
-        partial(assign_merge_rounds, deliveries, "feed", DELIVERY_ORDER, waiting_feed),
-        partial(measure, keys.select(F.col(FEED_KEY).alias(MASTER_KEY)).distinct()),
-    )
-    numbered_deliveries = measure(rounds.deliveries.drop("is_merged"))
-    numbered_rows = merge.with_round_numbers(feeds, numbered_deliveries)
-    is_closed = F.col("round_no") <= rounds.closed
-
-    def staged(feed: Feed, of_rounds: Column) -> DataFrame:
-        rows = _versioned(numbered_rows[feed])
-        if feed.name == waiting_feed:
-            rows = _in_first_round(left_over[feed]).unionByName(supplying_all(rows))
-        return latest_cells(rows.where(of_rounds), [FEED_KEY, "round_no"])
-
-    def write_master() -> None:
-        changes = merge.net_changes({feed: staged(feed, is_closed) for feed in feeds})
-        upsert = partial(merge.apply_changes, changes=changes)
-        store.master.update(label, partial(upsert_touched, keys=touched_keys, upsert=upsert))
-
-    def write_staging(feed: Feed) -> None:
-        table, is_waiting = store.staging[feed], feed.name == rounds.waiting
-        table.commit(staged(feed, ~is_closed) if is_waiting else table.empty(), label)
-
-    still_waiting = _in_first_round(waiting).unionByName(numbered_deliveries.rows).where(~is_closed)
-    run_together(
-        store.spark,
-        *([write_master] if rounds.closed else []),
-        *(partial(write_staging, feed) for feed in feeds),
-        partial(store.waiting.commit, still_waiting, label),
-    )
-
-
 def merge_backlog(store: CatalogueStore, feeds: FeedRows, label: str) -> None:
     """Merge decoded rows of both feeds, as if each of their rounds had been merged in its turn."""
-    deliveries = merge.stack_feeds(feeds, *DELIVERY).distinct()
+    deliveries = stack_feeds(feeds, *DELIVERY).distinct()
     run_together(
         store.spark,
         partial(merge_deliveries, store, deliveries, feeds, label),

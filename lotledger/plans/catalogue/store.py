@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger import schemas
-from lotledger.operators.upserts import COLUMN_VERSIONS, VERSION, latest_cells
+from lotledger.operators.upserts import COLUMN_VERSIONS, VERSION, latest_cells, with_unsupplied
 from lotledger.rules.catalogue import FEED_KEY, FEEDS, Feed
 from lotledger.sinks.versions import AppendTable, SnapshotTable, UpsertTable, VersionedFolder
 
@@ -21,11 +22,23 @@ _RECEIVED = (
 )
 
 
-def _versioned_rows(feed: Feed) -> str:
+def _row_schema(feed: Feed) -> str:
     data = schemas.text_columns([*feed.columns, "source_file"])
     return f"{data}, {VERSION} {_ROW_VERSION}, {COLUMN_VERSIONS} map<string, {_ROW_VERSION}>"
 
 
+def versioned_rows(rows: DataFrame) -> DataFrame:
+    """Feed rows as base and staging tables hold them, versioned by their place in feed order.
+
+    Rows that were read from files also say which columns their file left `unsupplied`.
+    """
+    version = F.struct("modified_at", "source_file", F.col("row_id").alias("position"))
+    versioned = rows.withColumn(VERSION, version)
+    if "unsupplied" in rows.columns:
+        versioned = with_unsupplied(versioned, F.col("unsupplied"))
+    return versioned.drop("modified_at", "row_id", "unsupplied")
+
+
 class CatalogueStore:
     """The state of the catalogue. The optional tables are its content before the first run.
 
@@ -56,11 +69,11 @@ class CatalogueStore:
         self.quarantine = AppendTable(spark, f"{root}/quarantine", _QUARANTINE)
         self.rejected_rows = AppendTable(spark, f"{root}/rejected_rows", _REJECTED_ROWS)
         self.base = {
-            feed: UpsertTable(spark, f"{root}/{feed.name}_base", _versioned_rows(feed), last_wins)
+            feed: UpsertTable(spark, f"{root}/{feed.name}_base", _row_schema(feed), last_wins)
             for feed in FEEDS
         }
         self.staging = {
-            feed: SnapshotTable(spark, f"{root}/{feed.name}_staging", _versioned_rows(feed))
+            feed: SnapshotTable(spark, f"{root}/{feed.name}_staging", _row_schema(feed))
             for feed in FEEDS
         }
         self.waiting = SnapshotTable(spark, f"{root}/waiting", _DELIVERIES)

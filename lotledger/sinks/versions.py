@@ -113,7 +113,7 @@ class _Table(VersionedFolder):
         if done := self.find(label):
             return self._scan(done.path)
         with self.new_version(label) as path:
-            rows.selectExpr(*self._scan().columns).write.parquet(path)
+            rows.selectExpr(*self.empty().columns).write.parquet(path)
         return self._scan(path)
 
     def read_version(self, label: str) -> DataFrame:

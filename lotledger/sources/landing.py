@@ -49,7 +49,10 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landing_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of `folder` as they arrive, oldest first, except `read_overlooked_files`'."""
+    """The files of `folder` as they arrive, oldest first, except `read_overlooked_files`'.
+
+    A stream reads each path once, so every delivery needs a name of its own.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     # By default a file that is a week older than the newest one seen is never read.
     reader = reader.option("maxFileAge", "36500d").option("ignoreMissingFiles", True)

@@ -98,14 +98,17 @@ def read_files(folder: str, batches: Batches) -> Batches:
 
 
 def move_files(source: str, target: str, batches: Batches) -> Batches:
-    """Move each `file_name` between two folders. One that is gone was moved by an earlier try."""
+    """Move each `file_name` between two folders, unless the target already has that name.
+
+    So nothing is overwritten, and a repeated task passes over what its first try moved.
+    """
     filesystem, source_root = open_folder(source)
     _, target_root = open_folder(target)
     for batch in batches:
         names = batch["file_name"].to_pylist()
-        for found in filesystem.get_file_info([f"{source_root}/{name}" for name in names]):
-            if found.is_file:
-                filesystem.move(found.path, f"{target_root}/{found.base_name}")
+        for place in filesystem.get_file_info([f"{target_root}/{name}" for name in names]):
+            if place.type == fs.FileType.NotFound:
+                filesystem.move(f"{source_root}/{place.base_name}", place.path)
         yield batch
 
 

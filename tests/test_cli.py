@@ -69,7 +69,7 @@ def test_the_catalogue_from_landing_folder_to_workbooks(spark, run, tmp_path):
 def test_a_backlog_of_files(spark, run, tmp_path):
     write(tmp_path / "s.csv", samples.supplier_file(1, ("1", "Acme"))["content"])
     write(tmp_path / "p.csv", samples.product_file(2, ("1", "Été"))["content"])
-    run("backlog @s.csv @p.csv @store --csv")
+    run("backlog @s.csv @p.csv @store january --csv")
     master = CatalogueStore(spark, tmp_path / "store").master.read()
     assert tuples(master.select("nom_fournisseur", "nom_du_produit")) == [("Acme", "Été")]
 
