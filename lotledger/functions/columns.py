@@ -53,6 +53,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings. Unlike `lit`, it is typed when empty and cheap when long."""
+    return F.expr(f"CAST(array({', '.join(map(sql_text, texts))}) AS array<string>)")
+
+
 def evaluated_once(costly: Column) -> Column:
     """`costly` as a one-row generator, to be selected as a column of its own.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.columns import let
 
 # Marks of a wrong decoding: the lead byte of a UTF-8 accent, and the replacement character.
-GARBLE_MARKS = ("Ã", "�")
+GARBLE_MARKS = ("\u00c3", "\ufffd")
 
 _DEFINED_BYTES = bytes(byte for byte in range(0x80, 0xA0) if byte not in b"\x81\x8d\x8f\x90\x9d")
 _AS_LATIN1 = _DEFINED_BYTES.decode("latin-1")
@@ -53,7 +53,6 @@ def decode_cp1252(content: Column) -> Column:
     )
 
 
-# In the order in which they are tried on a file.
 DECODERS = {"cp1252": decode_cp1252, "utf-8": decode_utf8}
 
 

@@ -7,12 +7,14 @@ each runs until its answer is complete.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tasks
 from lotledger.operators.joins import SizedTable, lookup, measure
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize, run_together
 
 # Further jumps through a table that is already broadcast cost no shuffle.
 _JUMPS_PER_BROADCAST = 7
@@ -104,10 +106,13 @@ def nearest_sources(sources: DataFrame, offers: DataFrame, needs: DataFrame) ->
     `offers` and `needs` hold (node, token) rows; a node leads to all that need a token it offers.
     The walk goes through the tokens, so it never forms all pairs of the nodes that share one.
     """
-    offered = measure(offers.toDF("node", "token").distinct())
-    needed = materialize(needs.toDF("node", "token").distinct())
     start = sources.toDF("node").distinct().selectExpr("node", "node AS source", "0L AS hops")
-    frontier = measure(start)
+    frontier, offered, needed = run_together(
+        sources.sparkSession,
+        partial(measure, start),
+        partial(measure, offers.toDF("node", "token").distinct()),
+        partial(materialize, needs.toDF("node", "token").distinct()),
+    )
     reached, hops = frontier.rows, 0
     least_source = F.min("source").alias("source")
     while frontier.size_bytes:

@@ -88,7 +88,7 @@ def _runs_across_cuts(pieces: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("key").orderBy(SLICE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    later = earlier.orderBy(F.desc(SLICE))
     is_continued = F.col("first_value").eqNullSafe(F.lag("last_value").over(in_order))
     own_runs = F.expr("changes + if(is_continued, 0, 1)")
     own_start = F.expr("if(is_continued, first_change, first_position)")

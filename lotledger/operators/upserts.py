@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import let, quoted, sql_text
+from lotledger.functions.columns import let, quoted, text_array
 from lotledger.operators.dedupe import last_per_key
 from lotledger.operators.joins import SizedTable
 
@@ -29,7 +29,7 @@ def supplying_all(rows: DataFrame) -> DataFrame:
     """Versioned rows with `COLUMN_VERSIONS`, which is added empty if they come without."""
     if COLUMN_VERSIONS in rows.columns:
         return rows
-    return with_unsupplied(rows, F.array().cast("array<string>"))
+    return with_unsupplied(rows, text_array([]))
 
 
 def without_version(rows: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def without_version(rows: DataFrame) -> DataFrame:
 
 def _overlay(layers: Column, newest: Column, columns: Sequence[str]) -> Column:
     """The `newest` row, with each of its exceptions taken from the layer that has it latest."""
-    names = F.expr(f"array({', '.join(map(sql_text, columns))})")
+    names = text_array(columns)
 
     def latest_cell(name: Column, _: Column) -> Column:
         def cell(layer: Column) -> Column:

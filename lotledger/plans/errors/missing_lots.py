@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions import links
-from lotledger.functions.columns import evaluated_once, or_zero
+from lotledger.functions.columns import evaluated_once, or_zero, text_array
 from lotledger.functions.wording import missing_lot_sentence
 from lotledger.operators.reshape import keys_in_order, widen
 from lotledger.sinks.csv import write_csv
@@ -65,7 +65,7 @@ def write_relationship_table(log: DataFrame, output_folder: str) -> Report:
     relationships = keys_in_order(rows, "cells", "row_id")
     with VersionedFolder(log.sparkSession, output_folder).new_version(new_label()) as folder:
         write_csv(widen(rows, "cells", relationships), folder)
-    place = F.array_position(F.lit(relationships).cast("array<string>"), F.col("relationship"))
+    place = F.array_position(text_array(relationships), F.col("relationship"))
     filled = rows.select("row_id", F.explode("cells").alias("relationship", "cell"))
     numbered = filled.select("row_id", "relationship", place.cast("int").alias("column_no"), "cell")
     return Report(folder, numbered)

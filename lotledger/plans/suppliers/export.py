@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import let
+from lotledger.functions.columns import let, text_array
 from lotledger.functions.delimited import render_record
 from lotledger.functions.file_names import name_digest, path_segment
 from lotledger.plans.suppliers.requests import MAPPED_COLUMNS, REQUEST, request_rows
@@ -47,7 +47,7 @@ def _laid_out(
 
     A header that the export does not fill stays empty, as does the repeat of one that it does.
     """
-    fillable = F.lit([*MAPPED_HEADERS, *GENERATED_HEADERS])
+    fillable = text_array([*MAPPED_HEADERS, *GENERATED_HEADERS])
     columns = (*MAPPED_COLUMNS, *GENERATED_HEADERS.values())
     values = F.array(*(F.col(name).cast("string") for name in columns))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions import links
-from lotledger.functions.columns import recode
+from lotledger.functions.columns import evaluated_once, recode, text_array
 from lotledger.functions.wording import lineage_wording, triage_wording
 from lotledger.operators.dedupe import IS_REPEAT, flag_repeats
 from lotledger.plans.errors.classification import classify
@@ -63,15 +63,15 @@ def lineage_style() -> Style:
     )
 
 
-def _texts(values: Iterable[Column | str]) -> Column:
-    return F.array(*(F.lit(value).cast("string") for value in values)).cast("array<string>")
+def _texts(values: Iterable[Column]) -> Column:
+    return F.array(*(value.cast("string") for value in values)).cast("array<string>")
 
 
 def _section_columns(
     leading: Column, own: Column, error_type: Column, trailing: Column, relationships: Column
 ) -> Column:
     """The columns of a section in order, from either header names or cells."""
-    is_missing, nothing = F.col("section") == MISSING, _texts([])
+    is_missing, nothing = F.col("section") == MISSING, text_array([])
     return F.concat(
         F.when(F.col("has_identity"), leading).otherwise(nothing),
         own,
@@ -119,47 +119,51 @@ def _lines(rows: DataFrame, report: Column, position: Column, cells: Column) ->
     return lines.toDF("upload_id", "file_name", "report", "position", "cells")
 
 
-def section_lines(accepted: DataFrame, style: Style) -> DataFrame:
-    """The lines of each upload's three sections. A line's position is its record's number."""
-
-    def own_cell(index: Column, is_spared: Column) -> Column:
-        return F.when(is_spared | ~F.col(IS_REPEAT), F.get("cells", index))
-
-    uploads = _with_shown_columns(accepted, style)
-    layout = [F.col("shown.index").alias("indexes"), F.col("shown.is_spared").alias("spared")]
-    kept = ["upload_id", "file_name", "has_identity", *layout]
-    records = named_cells(uploads, "header", rules.LOG_COLUMNS, kept)
-    relationships = _relationships(records)
-
-    sections = uploads.select("upload_id", "file_name", "has_identity", "shown").join(
-        relationships, "upload_id", "left"
-    ).withColumn("section", F.explode(F.lit(list(SECTION_REPORTS))))
-    header = _section_columns(
-        _texts(style.leading),
+def _header_lines(uploads: DataFrame, style: Style) -> DataFrame:
+    names = _section_columns(
+        text_array(style.leading),
         F.col("shown.name"),
         F.lit("ErrorType"),
-        _texts(style.trailing),
+        text_array(style.trailing),
         F.col("relationships"),
     )
+    sections = uploads.withColumn("section", F.explode(text_array(SECTION_REPORTS)))
+    return _lines(sections, recode(F.col("section"), SECTION_REPORTS), F.lit(0), names)
+
+
+def _record_lines(flagged_records: DataFrame, style: Style) -> DataFrame:
+    is_first = ~F.col(IS_REPEAT)
+
+    def own_cell(index: Column, is_spared: Column) -> Column:
+        return F.when(is_first | is_spared, F.get("cells", index))
 
-    is_missing = links.reports_missing_link(F.col("error_message"))
-    rows = (
-        classify(flag_repeats(records, "upload_id", "trace_id", "record_no", among=is_missing))
-        .where(F.col("section") != UNCLASSIFIED)
-        .withColumn("wording", style.wording)
-        .join(relationships, "upload_id", "left")
-    )
     cells = _section_columns(
         _texts(style.leading.values()),
         F.zip_with("indexes", "spared", own_cell),
         F.col("error_type"),
-        _texts(F.when(~F.col(IS_REPEAT), value) for value in style.trailing.values()),
+        _texts(F.when(is_first, value) for value in style.trailing.values()),
         F.transform("relationships", lambda name: F.try_element_at("wording", name)),
     )
+    rows = (
+        classify(flagged_records)
+        .where(F.col("section") != UNCLASSIFIED)
+        .withColumn("wording", evaluated_once(style.wording))
+    )
+    return _lines(rows, recode(F.col("section"), SECTION_REPORTS), F.col("record_no"), cells)
 
-    report = recode(F.col("section"), SECTION_REPORTS)
-    header_lines = _lines(sections, report, F.lit(0), header)
-    return header_lines.union(_lines(rows, report, F.col("record_no"), cells))
+
+def section_lines(accepted: DataFrame, style: Style) -> DataFrame:
+    """The lines of each upload's three sections. A line's position is its record's number."""
+    uploads = _with_shown_columns(accepted, style)
+    layout = [F.col("shown.index").alias("indexes"), F.col("shown.is_spared").alias("spared")]
+    kept = ["upload_id", "file_name", "has_identity", *layout]
+    records = named_cells(uploads, "header", rules.LOG_COLUMNS, kept)
+    relationships = _relationships(records)
+    is_missing = links.reports_missing_link(F.col("error_message"))
+    flagged = flag_repeats(records, "upload_id", "trace_id", "record_no", among=is_missing)
+    header_lines = _header_lines(uploads.join(relationships, "upload_id", "left"), style)
+    record_lines = _record_lines(flagged.join(relationships, "upload_id", "left"), style)
+    return header_lines.union(record_lines)
 
 
 def kpi_lines(accepted: DataFrame) -> DataFrame:
@@ -167,7 +171,7 @@ def kpi_lines(accepted: DataFrame) -> DataFrame:
     upload = F.struct("upload_id", "file_name").alias("upload")
     counted = kpi_records(named_cells(accepted, "header", rules.LOG_COLUMNS, [upload]), "upload")
     report, cells = F.lit(KPI_REPORT), _texts(map(F.col, rules.KPI_HEADERS.values()))
-    header_lines = _lines(accepted, report, F.lit(0), _texts(rules.KPI_HEADERS))
+    header_lines = _lines(accepted, report, F.lit(0), text_array(rules.KPI_HEADERS))
     return header_lines.union(
         _lines(counted.select("upload.*", "*"), report, F.col("trace_number"), cells)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import quoted
+from lotledger.functions.columns import quoted, text_array
 from lotledger.functions.delimited import SEPARATOR
 from lotledger.functions.encodings import latin1_to_cp1252
 from lotledger.operators.cleaning import require_columns, sanitize_headers
@@ -82,5 +82,5 @@ def read_feed_csv(
         "source_file",
         "modified_at",
         *feed.columns,
-        F.lit(unsupplied).cast("array<string>").alias("unsupplied"),
+        text_array(unsupplied).alias("unsupplied"),
     )

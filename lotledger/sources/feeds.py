@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import evaluated_once, first_match, let, recode
+from lotledger.functions.columns import evaluated_once, first_match, let, recode, text_array
 from lotledger.functions.delimited import data_of, header_of, split_records
 from lotledger.functions.encodings import DECODERS, is_garbled, without_byte_order_mark
 from lotledger.functions.file_names import feed_kind
@@ -23,7 +23,7 @@ def per_feed(kind: Column, setting: Callable[[Feed], object]) -> Column:
 
 def known_columns(kind: Column) -> Column:
     """The array of data columns of the feed whose name is in `kind`."""
-    return F.split(per_feed(kind, lambda feed: ",".join(feed.columns)), ",")
+    return per_feed(kind, lambda feed: text_array(feed.columns))
 
 
 def _reading(content: Column, kind: Column, encoding: Column) -> Column:
@@ -46,7 +46,7 @@ def _reading(content: Column, kind: Column, encoding: Column) -> Column:
 
 def _first_reading(content: Column, kind: Column) -> Column:
     """Try the feed's encodings in order; a later one is parsed only if the earlier ones fail."""
-    encodings = F.split(per_feed(kind, lambda feed: ",".join(feed.encodings)), ",")
+    encodings = per_feed(kind, lambda feed: text_array(feed.encodings))
     nothing = F.lit(None).cast(
         "struct<encoding: string, header: array<string>, records: array<array<string>>>"
     )
@@ -109,7 +109,7 @@ def feed_rows(inspected: DataFrame, feed: Feed, *kept: str) -> DataFrame:
         wanted={name: name for name in feed.columns},
         kept=[
             F.col("file_name").alias("source_file"),
-            F.array_except(known_columns(F.lit(feed.name)), "columns").alias("unsupplied"),
+            F.array_except(text_array(feed.columns), "columns").alias("unsupplied"),
             *kept,
         ],
     ).drop("cells")

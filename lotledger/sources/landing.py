@@ -6,6 +6,7 @@ import re
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from lotledger.functions.dates import is_on_utc_day
 from lotledger.schemas import LANDING_FILES
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema({"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC")})
 
 # Names that Spark's file sources hide, or that Hadoop cannot open.
 _AWKWARD_NAME = r"^[._]|:|\._COPYING_$"
@@ -32,11 +34,11 @@ def read_overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
     location = filesystem.qualify(spark, folder)
     storage, root = tasks.open_folder(location)
     overlooked = [
-        (entry.base_name, entry.mtime)
+        {"file_name": entry.base_name, "modified_at": entry.mtime}
         for entry in storage.get_file_info(fs.FileSelector(root))
         if entry.is_file and (entry.size == 0 or re.search(_AWKWARD_NAME, entry.base_name))
     ]
-    listing = spark.createDataFrame(overlooked, "file_name string, modified_at timestamp")
+    listing = spark.createDataFrame(pa.Table.from_pylist(overlooked, _LISTING))
     return listing.mapInArrow(partial(tasks.read_files, location), LANDING_FILES)
 
 
@@ -55,7 +57,7 @@ def stream_landing_folder(
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     # By default a file that is a week older than the newest one seen is never read.
-    reader = reader.option("maxFileAge", "36500d").option("ignoreMissingFiles", True)
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_landing_files(reader.load(folder))

@@ -45,7 +45,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return (
         pages.withColumn("_parsed", evaluated_once(_parse(body, ELEMENT_SCHEMA)))
         .withColumn("announced", parsed["page"]["numberOfElements"])
-        .withColumn("references", F.when(parsed["is_whole"], references))
+        .withColumn("references", evaluated_once(F.when(parsed["is_whole"], references)))
         .drop("_parsed")
     )
 

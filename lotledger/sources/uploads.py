@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import evaluated_once, first_match
+from lotledger.functions.columns import evaluated_once, first_match, text_array
 from lotledger.functions.delimited import data_of, header_of, split_records
 from lotledger.functions.encodings import decode_utf8, without_byte_order_mark
 from lotledger.functions.file_names import has_csv_extension
@@ -30,11 +30,11 @@ def read_upload_folder(spark: SparkSession, folder: str, report_kind: str) -> Da
 
 def _has_unusable_header(header: Column, report_kind: Column) -> Column:
     def lacks(required: tuple[str, ...]) -> Column:
-        return F.size(F.array_except(F.lit(list(required)), header)) > 0
+        return F.size(F.array_except(text_array(required), header)) > 0
 
     return (
         F.exists(header, lambda name: name.isNull())
-        | (F.size(F.array_distinct(F.transform(header, lambda n: F.lower(n)))) < F.size(header))
+        | (F.size(F.array_distinct(F.transform(header, F.lower))) < F.size(header))
         | lacks(rules.REQUIRED_HEADERS)
         | ((report_kind == rules.TRIAGE) & lacks(rules.TRIAGE_REQUIRED_HEADERS))
     )

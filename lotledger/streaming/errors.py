@@ -1,8 +1,8 @@
 """Streams over error log rows: running KPIs, first sightings and episodes.
 
 Weekly exports repeat errors that are months old, and some rows are dated decades ahead. Any
-watermark would therefore drop real rows, so none is set and state is kept for good. Use the
-RocksDB state store once that state outgrows the executors' memory.
+watermark would therefore drop real rows, so none is set and state is kept for good.
+`build_session` puts that state in RocksDB, so it need not fit the executors' memory.
 """
 
 from __future__ import annotations

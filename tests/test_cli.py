@@ -74,6 +74,15 @@ def test_a_backlog_of_files(spark, run, tmp_path):
     assert tuples(master.select("nom_fournisseur", "nom_du_produit")) == [("Acme", "Été")]
 
 
+def test_models_are_trained_once_and_then_applied(spark, run, data_dir, tmp_path):
+    run(f"seed @store master {data_dir}/product_master.parquet")
+    run(f"outlook @store {data_dir}/registry_pages.parquet @outlook --train --save @scores")
+    run("categorize @store @categories --train")
+    run("categorize @store @categories --save @suggestions")
+    for result in ("scores", "suggestions"):
+        assert spark.read.parquet(f"{tmp_path}/{result}").count() > 1000
+
+
 def test_a_named_query(run, data_dir, capsys):
     run(f"query enum_domains {data_dir}")
     assert "value_list" in capsys.readouterr().out

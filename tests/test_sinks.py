@@ -72,11 +72,12 @@ def test_csv_cells_survive_unchanged(spark, tmp_path):
     assert [row["C.x"] for row in rows] == [cell or "" for cell in cells]
 
 
-def test_named_files_keep_their_order_across_arrow_batches(spark, tmp_path):
+def test_named_files_survive_arrow_batches_and_repeated_tasks(spark, tmp_path):
     paths = ["a b/100%.csv", "x.gz", "é"]
     chunks = [(path, n, f"{n}é,") for n in reversed(range(40)) for path in paths]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         rows = frame(spark, CHUNKS, [*chunks, ("empty", 0, "")])
+        write_named_files(rows, str(tmp_path))
         listing = write_named_files(rows, str(tmp_path))
     content = "".join(f"{n}é," for n in range(40)).encode()
     assert [(tmp_path / path).read_bytes() for path in paths] == [content] * 3

@@ -35,6 +35,12 @@ def test_log_cells_are_read_as_written(spark, tmp_path):
     assert tuples(log) == [(1, "my log 100%.csv", at(1), "007", 'a;"b"\nc', " NA\\")]
 
 
+def test_types_and_null_words_are_opt_in(spark, tmp_path):
+    land(tmp_path / "a.csv", b"n;word\n007;NA\n", at(1))
+    rows = csv.read_csv(spark, str(tmp_path), "cp1252", inferSchema=True, nullValue="NA")
+    assert tuples(rows.select("n", "word")) == [(7, None)]
+
+
 def test_feed_files_are_read_by_position_in_cp1252(spark, tmp_path):
     header = "ref_produit;Téléphone Contact 1;" + "".join(f"x{n};" for n in range(17)) + "usine"
     land(tmp_path / "f.csv", f"{header}\n007;5 €{';' * 18}cut\n".encode("cp1252"), at(1))

@@ -11,12 +11,13 @@ from lotledger import schemas
 from lotledger.operators.upserts import without_version
 from lotledger.plans.catalogue.store import CatalogueStore
 from lotledger.rules.catalogue import FEEDS, SUPPLIER_FEED
+from lotledger.sinks.files import move_named_files
 from lotledger.streaming import errors, feeds, queries, registry
 from lotledger.streaming.runner import stream_table
 from lotledger.streaming.unpaired import UnpairedRowMonitor
 from tests import samples
 from tests.brute_force import Catalogue
-from tests.helpers import at, bag, frame, sql_rows, stopping_at, stored_rows, tuples
+from tests.helpers import Stop, at, bag, frame, sql_rows, stopping_at, stored_rows, tuples
 
 
 class Inbox:
@@ -130,7 +131,7 @@ def test_the_sample_files_of_all_days_are_merged(spark, odd_dir):
     assert bag(queries.stream_paired_merge(spark, odd_dir)) == bag(expected)
 
 
-def test_loaded_files_move_and_failed_ones_stay(spark, tmp_path):
+def test_loaded_files_move_and_failed_ones_stay(spark, tmp_path, monkeypatch):
     landing, backup = tmp_path / "landing", tmp_path / "backup"
     good = {
         "FOURNISSEUR 100% [1].csv": samples.supplier_file(1, ("1", "Acme"))["content"],
@@ -145,9 +146,16 @@ def test_loaded_files_move_and_failed_ones_stay(spark, tmp_path):
     def run():
         feeds.load_and_archive(str(landing), str(backup), store, str(tmp_path / "checkpoint"))
 
+    def move_then_stop(*arguments):
+        move_named_files(*arguments)
+        raise Stop
+
     with stream_stopping_at(store.base[SUPPLIER_FEED]):
         run()
     assert list(backup.iterdir()) == []
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+        patch.setattr(feeds, "move_named_files", move_then_stop)
+        run()
     run()
     run()
     assert {path.name: path.read_bytes() for path in backup.iterdir()} == good
