@@ -1,7 +1,7 @@
 """';'-separated text held in a column, split into records and cells and put together again.
 
 Spark's CSV reader needs one schema for all its files and forgives quotes that never close.
-Uploads and feed files each have their own header and are judged one by one, so they are split
+Uploads and feed files each have their own header and are checked one by one, so they are split
 with these expressions instead.
 
 Lines end in LF or CRLF. A cell that starts with '"' is quoted and may hold ';', line ends and

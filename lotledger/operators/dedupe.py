@@ -45,8 +45,9 @@ def drop_repeated_rows(rows: DataFrame, ignore: Sequence[str]) -> DataFrame:
     """Keep the rows that no other row equals outside `ignore`. No copy of a repeat survives."""
     ignored = [name for name in rows.columns if name in ignore]
     compared = [quoted(name) for name in rows.columns if name not in ignore]
+    # The hash changes no group. As the first key it settles most comparisons when rows are sorted.
     return (
-        rows.groupBy(*compared)
+        rows.groupBy(F.xxhash64(*compared), *compared)
         .agg(F.count("*").alias("_copies"), F.first(_record(ignored)).alias("_rest"))
         .where("_copies = 1")
         .selectExpr(*compared, "_rest.*")

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import first_match
-from lotledger.functions.products import categories_of, has_barcode_format, has_valid_check_digit
+from lotledger.functions.columns import first_match, or_zero
+from lotledger.functions.products import (
+    categories_of,
+    has_barcode_format,
+    has_valid_check_digit,
+    loose_key,
+)
 from lotledger.operators.joins import lookup, measure
 from lotledger.operators.ordering import runs_of_values
+from lotledger.plans.catalogue.merge import FeedRows, stack_feeds
 from lotledger.rules.catalogue import (
     ABSENT,
     FEED_KEY,
@@ -101,3 +107,34 @@ def faulty_barcodes(master: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("problem"))
     )
+
+
+def suggest_keys(unknown: DataFrame, key: str, master: DataFrame) -> DataFrame:
+    """Add to distinct keys the number of products they loosely match, and the least of them."""
+    candidates = (
+        master.groupBy(loose_key(MASTER_KEY).alias("loose"))
+        .agg(
+            F.count("*").alias("candidates"),
+            F.min(MASTER_KEY).alias("suggested_ref"),
+            F.min_by("nom_fournisseur", MASTER_KEY).alias("nom_fournisseur"),
+        )
+        .where("loose != ''")
+    )
+    return (
+        unknown.withColumn("loose", loose_key(key))
+        .join(candidates, "loose", "left")
+        .withColumn("candidates", or_zero("candidates"))
+        .drop("loose")
+    )
+
+
+def lookalike_keys(master: DataFrame, feeds: FeedRows) -> DataFrame:
+    """Feed keys that a merge would insert as new although they loosely match a known product."""
+    unknown = (
+        stack_feeds(feeds, FEED_KEY)
+        .where(F.isnotnull(FEED_KEY))
+        .groupBy("feed", FEED_KEY)
+        .agg(F.count("*").alias("feed_rows"))
+        .join(master.select(F.col(MASTER_KEY).alias(FEED_KEY)), FEED_KEY, "left_anti")
+    )
+    return suggest_keys(unknown, FEED_KEY, master).where("candidates > 0")

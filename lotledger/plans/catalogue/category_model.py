@@ -13,7 +13,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import or_empty
 from lotledger.functions.holdout import TEST, TRAIN, holdout_split
 from lotledger.functions.products import exact_category
 from lotledger.rules.catalogue import MASTER_KEY
@@ -26,16 +25,17 @@ _HASHED_WORDS = 2**15
 
 
 def _words() -> Column:
-    text = F.lower(F.concat_ws(" ", "nom_du_produit", or_empty("description")))
+    text = F.lower(F.concat_ws(" ", "nom_du_produit", "description"))
     return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
 
 
 def _examples(master: DataFrame) -> DataFrame:
     label = exact_category(F.col("type_de_produit"))
     split = F.when(F.isnull("label"), UNLABELLED).otherwise(holdout_split(MASTER_KEY))
-    named = master.where(F.isnotnull("nom_du_produit"))
-    return named.select(MASTER_KEY, label.alias("label"), _words().alias("words")).withColumn(
-        "split", split
+    return (
+        master.where(F.isnotnull("nom_du_produit"))
+        .select(MASTER_KEY, label.alias("label"), _words().alias("words"))
+        .withColumn("split", split)
     )
 
 
@@ -71,11 +71,12 @@ def train_category_model(master: DataFrame, model_folder: str) -> DataFrame:
     def accuracy(guess: Column | str) -> Column:
         return F.avg(F.when(F.col("split") == TEST, (F.col("label") == guess).cast("double")))
 
+    commonest_label = model.stages[0].labels[0]
     scored, metrics = materialize_with_metrics(
         _score(examples, model),
         test_rows=F.count_if(F.col("split") == TEST),
         test_accuracy=accuracy(F.col("predicted")),
-        baseline_accuracy=accuracy(model.stages[0].labels[0]),
+        baseline_accuracy=accuracy(commonest_label),
     )
     store_model(master.sparkSession, model_folder, model, metrics)
     return scored

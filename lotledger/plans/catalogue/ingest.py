@@ -71,7 +71,7 @@ def _rows_of_files(received: DataFrame) -> dict[Feed, DataFrame]:
 
 
 def receive_files(store: CatalogueStore, files: DataFrame, label: str) -> DataFrame:
-    """Parse and judge a batch of landing files once, durably, for the steps that follow."""
+    """Parse and check a batch of landing files once, durably, for the steps that follow."""
     return store.received.commit(inspect_feed_files(files), label)
 
 

@@ -12,6 +12,7 @@ from lotledger.functions.dates import utc_day
 from lotledger.functions.encodings import is_garbled, repair_garbled
 from lotledger.functions.file_names import feed_kind, has_csv_extension
 from lotledger.functions.text import column_name
+from lotledger.operators.joins import lookup, measure
 from lotledger.plans.catalogue.merge import FeedRows
 from lotledger.plans.catalogue.store import CatalogueStore
 from lotledger.rules.catalogue import FEEDS, Feed
@@ -45,11 +46,35 @@ def count_arrivals(files: DataFrame) -> DataFrame:
     )
 
 
+def find_resent_files(files: DataFrame) -> DataFrame:
+    """The files whose bytes had landed before, with the first file that held them.
+
+    Such a file is loaded as a new delivery, so it can bring back values that were since corrected.
+    """
+    digests = materialize(
+        files.where(F.length("content") > 0).select(
+            "file_name", "modified_at", F.sha2("content", 256).alias("digest")
+        )
+    )
+    first = F.min(F.struct("modified_at", "file_name")).alias("first")
+    originals = digests.groupBy("digest").agg(first, F.count("*").alias("sent")).where("sent > 1")
+    return (
+        lookup(digests, measure(originals), ["digest"], spread_by="file_name", how="inner")
+        .where("file_name != first.file_name")
+        .selectExpr(
+            "file_name",
+            "modified_at",
+            "first.file_name AS first_file",
+            "first.modified_at AS first_modified_at",
+        )
+    )
+
+
 def screen_files(files: DataFrame, store: CatalogueStore) -> DataFrame:
     """The verdict on every file, without loading any. Bad files go to the quarantine."""
-    judged = materialize(inspect_feed_files(files).drop("clean_names", "columns", "records"))
-    store.quarantine.commit(rejected_feed_files(judged), new_label("screening"))
-    return judged.select("file_name", "kind", "encoding", "verdict", "record_count")
+    screened = materialize(inspect_feed_files(files).drop("clean_names", "columns", "records"))
+    store.quarantine.commit(rejected_feed_files(screened), new_label("screening"))
+    return screened.select("file_name", "kind", "encoding", "verdict", "record_count")
 
 
 def tally_headers(files: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def landing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_checks.count_arrivals(read_table(spark, data_dir, "landing_files"))
 
 
+def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that repeat an earlier one byte for byte, and so may undo later changes."""
+    return landing_checks.find_resent_files(read_table(spark, data_dir, "landing_files"))
+
+
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing file's feed, encoding and verdict. Bad files are stored in a quarantine."""
     files = _landing_files(spark, data_dir)
@@ -123,6 +128,12 @@ def frozen_type_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.outdated_types(master, feed)
 
 
+def lookalike_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded or mistyped feed keys that a merge would turn into a second copy of a product."""
+    master = read_table(spark, data_dir, "product_master")
+    return audits.lookalike_keys(master, read_feeds(spark, data_dir))
+
+
 def barcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with a damaged or shared barcode, to fix before requests go out."""
     return audits.faulty_barcodes(read_table(spark, data_dir, "product_master"))

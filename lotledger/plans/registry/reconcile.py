@@ -32,16 +32,13 @@ class EmptySnapshotError(RuntimeError):
 
 
 def mark_statuses(master: DataFrame, pages: DataFrame) -> DataFrame:
-    """The master with `status` by the latest snapshot, and the stored one as `previous_status`."""
+    """The master with each `status` as the latest snapshot gives it, whatever was stored."""
     references = read_listings(latest_snapshot(pages)).select("reference_produit")
     if references.isEmpty():
         raise EmptySnapshotError("the latest registry snapshot holds no product reference")
     status = F.when(F.col("_is_listed"), PRESENT).otherwise(ABSENT)
-    return (
-        mark_membership(master, references, MASTER_KEY, "_is_listed")
-        .withColumns({"previous_status": F.col("status"), "status": status})
-        .drop("_is_listed")
-    )
+    marked = mark_membership(master, references, MASTER_KEY, "_is_listed")
+    return marked.withColumn("status", status).drop("_is_listed")
 
 
 def upsert_report(report: DataFrame, master: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import or_zero
+from lotledger.plans.catalogue.audits import suggest_keys
 from lotledger.rules.catalogue import MASTER_KEY
 from lotledger.schemas import REGISTRY_PAGES
 from lotledger.sinks.versions import AppendTable, new_label
@@ -72,28 +73,9 @@ def check_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def loose_reference(reference: Column | str) -> Column:
-    """A reference without what exports tend to change: outer spaces, case and leading zeros."""
-    return F.ltrim(F.upper(F.trim(reference)), F.lit("0"))
-
-
 def find_orphans(pages: DataFrame, master: DataFrame) -> DataFrame:
     """The latest snapshot's references that are no product's key, with the one they may mean."""
     listed = registry.read_listings(registry.latest_snapshot(pages)).select("reference_produit")
     is_product = F.col("reference_produit") == F.col(MASTER_KEY)
     orphans = listed.distinct().join(master.select(MASTER_KEY), is_product, "left_anti")
-    candidates = (
-        master.groupBy(loose_reference(MASTER_KEY).alias("loose"))
-        .agg(
-            F.count("*").alias("candidates"),
-            F.min(MASTER_KEY).alias("suggested_ref"),
-            F.min_by("nom_fournisseur", MASTER_KEY).alias("nom_fournisseur"),
-        )
-        .where("loose != ''")
-    )
-    return (
-        orphans.withColumn("loose", loose_reference("reference_produit"))
-        .join(candidates, "loose", "left")
-        .withColumn("candidates", or_zero("candidates"))
-        .drop("loose")
-    )
+    return suggest_keys(orphans, "reference_produit", master)

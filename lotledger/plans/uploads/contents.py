@@ -19,12 +19,12 @@ REJECTS_SCHEMA = (
 )
 
 
-def judge_uploads(uploads: DataFrame, rejects_folder: str) -> DataFrame:
+def screen_uploads(uploads: DataFrame, rejects_folder: str) -> DataFrame:
     """The verdict on every upload. Rejected ones are added to a table with their reason."""
-    judged = materialize(inspect_uploads(uploads).drop("header", "records"))
+    screened = materialize(inspect_uploads(uploads).drop("header", "records"))
     rejects = AppendTable(uploads.sparkSession, rejects_folder, REJECTS_SCHEMA)
-    rejects.commit(rejected_uploads(judged), new_label())
-    return judged.select("upload_id", "file_name", "verdict", "record_count")
+    rejects.commit(rejected_uploads(screened), new_label())
+    return screened.select("upload_id", "file_name", "verdict", "record_count")
 
 
 def explode_cells(uploads: DataFrame) -> DataFrame:

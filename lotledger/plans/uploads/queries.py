@@ -18,7 +18,7 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each upload. Rejected ones are stored with their reason."""
-    return contents.judge_uploads(_uploads(spark, data_dir), scratch_folder(spark, "rejects"))
+    return contents.screen_uploads(_uploads(spark, data_dir), scratch_folder(spark, "rejects"))
 
 
 def read_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ One job at a time may write to a folder. Retiring old versions is left to its ow
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import filesystem
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_SUCCESS"
 _LABEL = r"[A-Za-z0-9._-]+"
 _VERSION_NAME = re.compile(rf"([0-9]{{8}})-({_LABEL})")
@@ -84,6 +87,7 @@ class VersionedFolder:
         yield path
         if not filesystem.exists(self.spark, f"{path}/{_MARKER}"):
             filesystem.write_text(self.spark, f"{path}/{_MARKER}", "")
+        logger.info("published %s", path)
 
 
 class _Table(VersionedFolder):

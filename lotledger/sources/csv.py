@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import quoted, text_array
 from lotledger.functions.delimited import SEPARATOR
 from lotledger.functions.encodings import latin1_to_cp1252
 from lotledger.operators.cleaning import require_columns, sanitize_headers
-from lotledger.operators.ordering import number_rows
+from lotledger.operators.joins import lookup, measure
+from lotledger.operators.ordering import running_totals
 from lotledger.rules.catalogue import FEED_KEY, Feed
 from lotledger.rules.uploads import LOG_COLUMNS
+from lotledger.workspace import materialize
 
 _READER_CHARSETS = {"utf-8": "UTF-8", "cp1252": "ISO-8859-1"}
 
 
+def _decoded(name: str, data_type: str, encoding: str) -> Column:
+    """A column and its header as `encoding` means them, given how the reader took them."""
+    cell = F.col(quoted(name))
+    if encoding != "cp1252":
+        return cell
+    header = name.encode("latin-1").decode("cp1252", "replace")
+    return (latin1_to_cp1252(cell) if data_type == "string" else cell).alias(header)
+
+
+def _number_in_file_order(rows: DataFrame) -> DataFrame:
+    """Add `row_id` to freshly scanned rows. Only their sortable `_split` values are sorted.
+
+    A task reads a split from start to end, so generated ids are consecutive within it.
+    """
+    placed = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+    splits = placed.groupBy("_split").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    ends = running_totals(splits, {"last_row_id": F.col("size")}, ["_split"])
+    shifts = measure(ends.selectExpr("_split", "last_row_id - last_id AS _shift"))
+    shifted = lookup(placed, shifts, ["_split"], spread_by="_id")
+    return shifted.withColumn("row_id", F.col("_id") + F.col("_shift"))
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -40,28 +64,18 @@ def read_csv(
         enforceSchema=False,
         **options,
     ).csv(path)
-    columns = {name: F.col(quoted(name)) for name in cells.columns[:first_columns]}
-    if encoding == "cp1252":
-        texts = {name for name, kind in cells.dtypes if kind == "string"}
-        columns = {
-            name.encode("latin-1").decode("cp1252", "replace"): (
-                latin1_to_cp1252(cell) if name in texts else cell
-            )
-            for name, cell in columns.items()
-        }
-    # A task reads its split from start to end, so the generated id ascends within a split.
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    located = cells.select(
-        file_name.alias("source_file"),
+    split = F.struct(
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        place.alias("_place"),
-        *(cell.alias(name) for name, cell in columns.items()),
+        file_name.alias("source_file"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+    )
+    data = [_decoded(name, kind, encoding) for name, kind in cells.dtypes[:first_columns]]
+    located = cells.select(split.alias("_split"), *data)
+    return _number_in_file_order(located).select(
+        "row_id", "_split.source_file", "_split.modified_at", *map(quoted, located.columns[1:])
     )
-    numbered = number_rows(located, "row_id", ["modified_at", "source_file", "_place"])
-    return numbered.select("row_id", "source_file", "modified_at", *map(quoted, columns))
 
 
 def read_log_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:

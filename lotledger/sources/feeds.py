@@ -56,7 +56,7 @@ def _first_reading(content: Column, kind: Column) -> Column:
 
 
 def inspect_feed_files(files: DataFrame) -> DataFrame:
-    """Route, decode and judge each landing file on its own, so that a bad file stops no other.
+    """Route, decode and check each landing file on its own, so that a bad file stops no other.
 
     Adds `kind`, `encoding`, `verdict` and the `clean_names` of all headers. An accepted file gets
     the `columns` that are read from it, its data `records` and their `record_count`; only a

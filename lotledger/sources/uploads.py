@@ -41,7 +41,7 @@ def _has_unusable_header(header: Column, report_kind: Column) -> Column:
 
 
 def inspect_uploads(uploads: DataFrame) -> DataFrame:
-    """Parse and judge each upload on its own, so that a bad file stops no other.
+    """Parse and check each upload on its own, so that a bad file stops no other.
 
     Adds the `verdict`, which is 'accepted' or the first fault found. An accepted upload gets its
     `header`, its data `records` and their `record_count`; only a rejected one keeps its `content`.

@@ -69,20 +69,20 @@ def fill_zip_file(stream: pa.NativeFile, pieces: Pieces) -> None:
 def write_files(folder: str, fill: Callable[..., None], batches: Batches) -> Batches:
     """Stream sorted (path, member, content) rows into files, and list them with their sizes.
 
-    A file gets its name only once it is whole, so a repeated or speculative task does no harm.
+    A file leaves `_drafts` only once it is whole, so a killed or repeated task does no harm.
     """
     filesystem, root = open_folder(folder)
     sizes = {}
     for path, pieces in groupby(_pieces(batches), itemgetter(0)):
         if ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of the output folder")
-        parent = posixpath.dirname(f"{root}/{path}")
-        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-        filesystem.create_dir(parent)
+        draft, final = f"{root}/_drafts/{uuid.uuid4().hex}", f"{root}/{path}"
+        for name in (draft, final):
+            filesystem.create_dir(posixpath.dirname(name))
         with filesystem.open_output_stream(draft, compression=None) as stream:
             fill(stream, pieces)
             sizes[path] = stream.tell()
-        filesystem.move(draft, f"{root}/{path}")
+        filesystem.move(draft, final)
     if sizes:
         yield pa.record_batch({"path": list(sizes), "size_bytes": list(sizes.values())})
 

@@ -34,8 +34,9 @@ IDS = [None, "", "TR_a", *(f"TR_{number}" for number in range(60))]
 SUPPLIERS = [None, "", "007", "008", "A/B", "a-b", "A\\B", "ab c", "ÀB", "àb", "b", "工場", "工"]
 NUMBERS = [None, None, None, "", "-", "0", *(f"{p}{n}" for p in ("BL-0", "bl") for n in range(40))]
 RELATIONSHIPS = [
+    "trace->trace",
     *(f"trace{space}->{name}" for space in ("", " ") for name in ("PRODUCTION", *FIELD_REWRITES)),
-    *(f"{name}->trace" for name in ("PAIRING", "RÉC", "A-B-C", "trace", "a_B", *FIELD_REWRITES)),
+    *(f"{name}->trace" for name in ("PAIRING", "RÉC", "A-B-C", "a_b", "a_B", *FIELD_REWRITES)),
 ]
 FIELDS = ["lotNumber", "C.lotNumber ", "itemCode", "lot_Number", "éNumber", "aCode bNumber"]
 FIELDS += sorted({rule.find for rules in FIELD_REWRITES.values() for rule in rules})

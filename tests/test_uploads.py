@@ -69,7 +69,7 @@ def readings(files) -> dict[int, tuple[str, list[dict]]]:
 
 
 def test_each_upload_gets_the_first_verdict_that_applies(spark, files, uploads, readings, tmp_path):
-    verdicts = {row["upload_id"]: row for row in dicts(contents.judge_uploads(uploads, tmp_path))}
+    verdicts = {row["upload_id"]: row for row in dicts(contents.screen_uploads(uploads, tmp_path))}
     for number, (*_, verdict) in enumerate(ODD_UPLOADS, 1):
         assert verdicts[-number]["verdict"] == verdict
     assert {key: (row["verdict"], row["record_count"]) for key, row in verdicts.items()} == {
