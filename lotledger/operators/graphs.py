@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotledger import tasks
 from lotledger.operators.joins import SizedTable, lookup, measure
-from lotledger.workspace import materialize, run_together
+from lotledger.workspace import materialize, materialize_with_metrics, run_together
 
 # Further jumps through a table that is already broadcast cost no shuffle.
 _JUMPS_PER_BROADCAST = 7
@@ -46,24 +46,43 @@ def _surroundings(ties: DataFrame) -> SizedTable:
     return measure(both_ways.groupBy("node").agg(*extremes), unsettled=unsettled)
 
 
+def _local_leaders(edges: DataFrame) -> DataFrame:
+    """Each `node` with a `leader` per partition: the least node that the partition ties it to."""
+    contracted = edges.toDF("a", "b").mapInArrow(tasks.contract_edges, "a string, b string")
+    return materialize(contracted.toDF("node", "leader"))
+
+
+def _star_components(edges: DataFrame) -> SizedTable:
+    """`connected_components` of edges without self-loops, by alternating star steps."""
+    # Every tie leads from the greater node to the lesser, and both steps keep it that way.
+    ties = _local_leaders(edges).where("node != leader").toDF("node", "neighbour")
+    while (surroundings := _surroundings(ties)).metrics["unsettled"]:
+        ties = materialize(_large_star(ties, surroundings))
+        ties = materialize(_small_star(ties))
+    components = surroundings.rows.selectExpr("node", "least(node, lowest) AS component")
+    return surroundings.bounding(components)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges between text ids: each `node`, and its `component`'s least node.
 
-    Edges are first contracted within each partition. Alternating large-star and small-star
-    steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) then join what
-    spans partitions, in a number of passes that grows with the logarithm of a component's size.
+    Each partition first settles what it can. A node with several leaders then bridges them, and
+    only the bridges go through large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014), whose number grows with the logarithm of a
+    component's size.
     """
-    contracted = materialize(
-        edges.toDF("a", "b").mapInArrow(tasks.contract_edges, "a string, b string")
+    leaders = _local_leaders(edges)
+    nodes, found = materialize_with_metrics(
+        leaders.groupBy("node").agg(F.min("leader").alias("first"), F.max("leader").alias("last")),
+        bridges=F.expr("count_if(first != last)"),
     )
-    # From here on every tie leads from the greater node to the lesser.
-    ties = contracted.where("a != b").toDF("node", "neighbour")
-    while (surroundings := _surroundings(ties)).metrics["unsettled"]:
-        ties = materialize(_large_star(ties, surroundings))
-        ties = materialize(_small_star(ties))
-    tied = surroundings.rows.selectExpr("node", "least(node, lowest) AS component")
-    alone = contracted.where("a = b").toDF("node", "component")
-    return tied.union(alone).groupBy("node").agg(F.min("component").alias("component"))
+    if not found["bridges"]:
+        return nodes.selectExpr("node", "first AS component")
+    bridges = leaders.join(nodes.where("first != last"), "node").where("leader != first")
+    merged = _star_components(bridges.select("leader", "first").distinct())
+    by_leader = merged.bounding(merged.rows.toDF("first", "component"))
+    labelled = lookup(nodes, by_leader, ["first"], spread_by="node")
+    return labelled.selectExpr("node", "coalesce(component, first) AS component")
 
 
 def _jump(walks: DataFrame, known: SizedTable) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from lotledger.operators.graphs import chain_ends, connected_components, nearest_sources
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, settings
 
 
 def pairs(spark, rows):
@@ -34,9 +34,11 @@ def test_components(spark, edges):
     assert bag(connected_components(pairs(spark, edges))) == bag(flooded(edges))
 
 
-def test_components_without_broadcasts(spark, as_if_large):
-    edges = mixed_graph(12)
-    assert bag(connected_components(pairs(spark, edges))) == bag(flooded(edges))
+@pytest.mark.parametrize(("chain_length", "broadcast_limit"), [(300, "10MB"), (12, "-1")])
+def test_components_that_span_partitions(spark, as_if_large, chain_length, broadcast_limit):
+    edges = mixed_graph(chain_length)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert bag(connected_components(pairs(spark, edges))) == bag(flooded(edges))
 
 
 def test_chains_are_followed_to_their_end_unless_they_loop(spark):
