@@ -28,11 +28,11 @@ from lotledger.rules.uploads import LINEAGE, TRIAGE
 from lotledger.session import build_session
 from lotledger.sinks.versions import new_label
 from lotledger.sources.csv import read_feed_csv, read_log_csv
-from lotledger.sources.landing import read_landing_folder, stream_landing_folder
+from lotledger.sources.landing import read_landing_folder
 from lotledger.sources.registry import read_page_files
 from lotledger.sources.tables import read_jdbc_table
 from lotledger.sources.uploads import read_upload_folder
-from lotledger.streaming.feeds import load_and_archive, merge_arriving_files
+from lotledger.streaming.feeds import load_and_archive, merge_landing_folder
 
 _ARGUMENTS = {
     "log": {"help": "the log table, or ';'-separated files with --csv"},
@@ -140,7 +140,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     if args.backup:
         load_and_archive(args.landing, args.backup, store, args.checkpoint)
     else:
-        merge_arriving_files(stream_landing_folder(spark, args.landing), store, args.checkpoint)
+        merge_landing_folder(args.landing, store, args.checkpoint)
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:

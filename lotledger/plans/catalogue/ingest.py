@@ -103,18 +103,27 @@ def merge_received(store: CatalogueStore, label: str) -> None:
         )
 
 
+def ingest_batch(store: CatalogueStore, files: DataFrame, label: str) -> None:
+    """Receive, load and merge a batch of landing files."""
+    receive_files(store, files, label)
+    merge_received(store, label)
+
+
+def finish_last_batch(store: CatalogueStore) -> None:
+    """Complete the last received batch if a stop cut it short."""
+    if last_batch := store.received.current():
+        merge_received(store, last_batch.label)
+
+
 def run_catalogue_ingest(landing_files: DataFrame, store: CatalogueStore, run_date: date) -> None:
     """Load and merge the files modified on `run_date` that no earlier run has taken in.
 
     A batch that an earlier run left unfinished is finished first. Without new files nothing is
     written.
     """
-    if last_batch := store.received.current():
-        merge_received(store, last_batch.label)
+    finish_last_batch(store)
     identity = ["file_name", "modified_at"]
     taken_in = files_of_day(store.received.read(), run_date).select(*identity)
     new_files = files_of_day(landing_files, run_date).join(taken_in, identity, "left_anti")
     if not new_files.isEmpty():
-        label = new_label(run_date)
-        receive_files(store, new_files, label)
-        merge_received(store, label)
+        ingest_batch(store, new_files, new_label(run_date))

@@ -6,11 +6,18 @@ The streams here have (file_name, modified_at, content) rows, from a table or fr
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import filesystem
-from lotledger.plans.catalogue.ingest import load_received, merge_received, receive_files
+from lotledger.plans.catalogue.ingest import (
+    finish_last_batch,
+    ingest_batch,
+    load_received,
+    receive_files,
+)
 from lotledger.plans.catalogue.store import CatalogueStore
 from lotledger.sinks.files import move_named_files
 from lotledger.sinks.versions import new_label
@@ -31,12 +38,26 @@ def load_arriving_files(files: DataFrame, store: CatalogueStore, checkpoint_fold
 
 def merge_arriving_files(files: DataFrame, store: CatalogueStore, checkpoint_folder: str) -> None:
     """Load files, and merge into the master whenever both kinds have come, also across runs."""
+    process_available(files, checkpoint_folder, partial(ingest_batch, store))
 
-    def merge(batch: DataFrame, label: str) -> None:
-        receive_files(store, batch, label)
-        merge_received(store, label)
 
-    process_available(files, checkpoint_folder, merge)
+def _unseen_files(landing_folder: str, seen: DataFrame) -> DataFrame:
+    """The files that a folder's stream passes over, without those in `seen`."""
+    identity = ["file_name", "modified_at"]
+    overlooked = read_overlooked_files(seen.sparkSession, landing_folder)
+    return overlooked.join(seen.select(*identity), identity, "left_anti")
+
+
+def merge_landing_folder(
+    landing_folder: str, store: CatalogueStore, checkpoint_folder: str
+) -> None:
+    """`merge_arriving_files` for a folder, followed by the files that its stream passes over."""
+    finish_last_batch(store)
+    arriving = stream_landing_folder(store.spark, landing_folder)
+    merge_arriving_files(arriving, store, checkpoint_folder)
+    unseen = _unseen_files(landing_folder, store.received.read())
+    if not unseen.isEmpty():
+        ingest_batch(store, unseen, new_label("sweep"))
 
 
 def load_and_archive(
@@ -63,9 +84,6 @@ def load_and_archive(
 
     arriving = stream_landing_folder(spark, landing_folder, files_per_batch)
     process_available(arriving, checkpoint_folder, load_and_move)
-
-    identity = ["file_name", "modified_at"]
-    known_failures = store.quarantine.read().select(*identity)
-    overlooked = read_overlooked_files(spark, landing_folder).join(known_failures, identity, "anti")
-    if not overlooked.isEmpty():
-        load_and_move(overlooked, new_label("sweep"))
+    unseen = _unseen_files(landing_folder, store.quarantine.read())
+    if not unseen.isEmpty():
+        load_and_move(unseen, new_label("sweep"))

@@ -74,6 +74,16 @@ def test_a_backlog_of_files(spark, run, tmp_path):
     assert tuples(master.select("nom_fournisseur", "nom_du_produit")) == [("Acme", "Été")]
 
 
+def test_watching_records_an_empty_file_once(spark, run, tmp_path):
+    write(tmp_path / "landing" / "FOURNISSEUR.csv", samples.supplier_file(1, ("1", "A"))["content"])
+    write(tmp_path / "landing" / "PRODUIT.csv", b"")
+    for _ in range(2):
+        run("watch @landing @store @checkpoint")
+    store = CatalogueStore(spark, tmp_path / "store")
+    assert tuples(store.quarantine.read().select("file_name")) == [("PRODUIT.csv",)]
+    assert tuples(store.waiting.read().select("source_file")) == [("FOURNISSEUR.csv",)]
+
+
 def test_models_are_trained_once_and_then_applied(spark, run, data_dir, tmp_path):
     run(f"seed @store master {data_dir}/product_master.parquet")
     run(f"outlook @store {data_dir}/registry_pages.parquet @outlook --train --save @scores")
