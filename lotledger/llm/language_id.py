@@ -16,15 +16,20 @@ from lotledger.llm.frames import text_or_empty, with_fields
 
 UNDETERMINED = "und"
 
-_LEVEL = 3
+_LEVEL = 6
 _EXCERPT_CHARACTERS = 1024
 # Compressed in one go, a long text would soon be a better dictionary for itself than any other.
 _CHUNK_BYTES = 2048
+# Without this filler a few words would be stored as they are, at one size for every language.
+_FILLER = bytes(64)
+_NON_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
+_TO_SPACES = bytes.maketrans(_NON_LETTERS, b" " * len(_NON_LETTERS))
 _JUDGEMENT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 def _normalised(text: str) -> bytes:
-    return text.lower().encode()
+    """The text in lower case and without ASCII digits and signs, which all languages share."""
+    return b" %s " % b" ".join(text.lower().encode().translate(_TO_SPACES).split())
 
 
 def fit_dictionaries(
@@ -60,7 +65,7 @@ def fit_dictionaries(
     for row in sample:
         excerpts[row.language].append(_normalised(row.excerpt))
     return {
-        language: b" ".join(excerpt[: dictionary_bytes // len(own)] for excerpt in own)
+        language: b"".join(excerpt[: dictionary_bytes // len(own)] for excerpt in own)
         for language, own in excerpts.items()
     }
 
@@ -92,6 +97,7 @@ class _Classifier:
             return UNDETERMINED, 0.0, True
         data = _normalised(text)
         chunks = [data[at : at + _CHUNK_BYTES] for at in range(0, len(data), _CHUNK_BYTES)]
+        chunks[-1] += _FILLER
 
         def size(compressor: zstandard.ZstdCompressor) -> int:
             return sum(map(len, map(compressor.compress, chunks)))
