@@ -7,22 +7,22 @@ score is that of its worst window of words.
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_digest
 
+from lotledger.functions.columns import or_zero
 from lotledger.llm.batches import each_value, slices_by_size
 from lotledger.llm.frames import store, store_with_metrics, text_or_empty, with_fields
 from lotledger.llm.lexicon import STEM_MARK, TermMatcher
@@ -39,12 +39,14 @@ _REPORTING = frozenset(
 )
 _CUE_WORDS = 4
 _WINDOW_WORDS = 200
+_USUAL_LOOK_ALIKES = 3
 # The share of a hit's strength that is left by one edit, by quotation and by a reporting word.
 _PER_EDIT, _IF_QUOTED, _IF_REPORTED = 0.65, 0.15, 0.5
 
-_STEM_LETTERS = (4, 5, 6)
-_MIN_EXAMPLES, _MIN_PRECISION, _MIN_EVIDENCE = 3, 0.8, 5.0
-_TERMS_PER_EXAMPLE = 2
+_STEM_LETTERS = range(4, 8)
+_MIN_EXAMPLES, _MIN_PRECISION, _MIN_EVIDENCE, _MAX_OVERLAP = 3, 0.5, 5.0, 0.9
+# A term is credited with this many clean examples more, so that a rare one cannot convict alone.
+_DOUBT = 4
 _BYTES_AT_ONCE = 1 << 20
 _CACHED_WORDS = 1 << 17
 _SCORES = pa.struct({"score": pa.float64(), "n_hits": pa.int64()})
@@ -92,33 +94,41 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     )
 
 
-def _cover(families_by_term: Mapping[str, list]) -> Iterator[str]:
-    """Greedily pick terms for as long as they help to explain toxic examples.
+def _candidates(counts: DataFrame, toxic_share: float, most: int) -> DataFrame:
+    """The `most` terms with the best `evidence` of marking toxic texts, and their `strength`.
 
-    This passes over words that merely stand in the same texts as better terms. Among equals, a
-    whole word goes before a stem and a longer stem before a shorter one.
+    The evidence is the log-likelihood ratio of a term's examples at its own precision and at the
+    corpus's toxic share, weighted by that precision.
     """
-    explained, chosen_stems = Counter(), []
-    queue = [
-        (-len(families), term.endswith(STEM_MARK), -len(term), term)
-        for term, families in families_by_term.items()
-    ]
-    heapq.heapify(queue)
-    seen_sets = set()
-    while queue:
-        promised, is_stem, *order, term = heapq.heappop(queue)
-        families = frozenset(families_by_term[term])
-        gain = sum(explained[family] < _TERMS_PER_EXAMPLE for family in families)
-        if gain < _MIN_EXAMPLES - 1 or families in seen_sets or term.startswith(tuple(chosen_stems)):
-            continue
-        if gain < -promised:
-            heapq.heappush(queue, (-gain, is_stem, *order, term))
-            continue
-        explained.update(families)
-        seen_sets.add(families)
-        if is_stem:
-            chosen_stems.append(term.removesuffix(STEM_MARK))
-        yield term
+    toxic, clean = F.col("toxic"), F.col("clean")
+    precision = toxic / (toxic + clean)
+    against = or_zero(clean * F.log((1 - precision) / (1 - toxic_share)))
+    evidence = precision * (toxic * F.log(precision / toxic_share) + against)
+    return (
+        counts.where((toxic >= _MIN_EXAMPLES) & (precision > max(_MIN_PRECISION, toxic_share)))
+        .withColumns({"evidence": evidence, "strength": toxic / (toxic + clean + _DOUBT)})
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "term")
+        .limit(most)
+    )
+
+
+def _independent(candidates: list[Row]) -> Iterator[Row]:
+    """The candidates that do more than stand in the same texts as a better one.
+
+    Among equals, a whole word goes before a stem and a longer stem before a shorter one.
+    """
+
+    def merit(row: Row) -> tuple:
+        return -row.evidence, row.term.endswith(STEM_MARK), -len(row.term), row.term
+
+    chosen_in = defaultdict(list)
+    for row in sorted(candidates, key=merit):
+        together = Counter(term for family in row.families for term in chosen_in[family])
+        if max(together.values(), default=0) < _MAX_OVERLAP * len(row.families):
+            for family in row.families:
+                chosen_in[family].append(row.term)
+            yield row
 
 
 def _look_alikes(counts: DataFrame, terms: list[str], most: int) -> frozenset[str]:
@@ -128,7 +138,8 @@ def _look_alikes(counts: DataFrame, terms: list[str], most: int) -> frozenset[st
     def is_near(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = TermMatcher(terms)
         for words in batches:
-            yield pa.array([bool(matcher.match(word)) for word in each_value(words)], pa.bool_())
+            matches = map(matcher.match, each_value(words))
+            yield pa.array([bool(match and match[0]) for match in matches], pa.bool_())
 
     words = counts.where("clean > toxic").where(~F.col("term").endswith(STEM_MARK))
     commonest = words.where(is_near("term")).orderBy(F.desc("clean"), "term").take(most)
@@ -158,32 +169,18 @@ def fit_lexicon(
     if not 0 < (share := found["toxic_share"] or 0) < 1:
         return Lexicon({})
     uses = examples.select("family", "toxic", F.explode("terms").alias("term"))
-    toxic, clean = F.col("toxic"), F.col("clean")
     counts = store(
-        uses.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("clean"))
-    )
-    # The log-likelihood of a term's examples at its own precision, over that at the corpus's.
-    precision = toxic / (toxic + clean)
-    evidence = toxic * F.log(precision / share) + F.coalesce(
-        clean * F.log((1 - precision) / (1 - share)), F.lit(0)
+        uses.groupBy("term").agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(1 - toxic) AS clean"))
     )
     candidates = (
-        counts.where((toxic >= _MIN_EXAMPLES) & (precision >= _MIN_PRECISION))
-        .where((precision > share) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
-        .select("term", (toxic / (toxic + clean + 1.5)).alias("strength"))
-    )
-    supported = (
-        uses.where(toxic == 1)
-        .join(F.broadcast(candidates), "term")
-        .groupBy("term", "strength")
+        uses.where("toxic = 1")
+        .join(F.broadcast(_candidates(counts, share, max_terms)), "term")
+        .groupBy("term", "evidence", "strength")
         .agg(F.collect_list(F.xxhash64("family")).alias("families"))
         .collect()
     )
-    terms = set(_cover({row.term: row.families for row in supported}))
-    strengths = {row.term: row.strength for row in supported if row.term in terms}
-    return Lexicon(strengths, _look_alikes(counts, sorted(terms), max_terms))
+    strengths = {row.term: row.strength for row in _independent(candidates)}
+    return Lexicon(strengths, _look_alikes(counts, list(strengths), max_terms))
 
 
 class _Scorer:
@@ -191,14 +188,18 @@ class _Scorer:
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._lexicon, self._matcher = lexicon, TermMatcher(lexicon.strengths)
+        near_misses = filter(None, map(self._matcher.match, lexicon.harmless))
+        self._look_alikes = Counter(term for _, term in near_misses)
         self._strength = lru_cache(_CACHED_WORDS)(self._look_up)
 
     def _look_up(self, word: str) -> float:
-        match = self._matcher.match(word)
+        match = (0, word) if word in self._lexicon.strengths else self._matcher.match(word)
         if not match or word in self._lexicon.harmless:
             return 0.0
         edits, term = match
-        return min(self._lexicon.strengths[term], 0.999) * _PER_EDIT**edits
+        # Near a term that many ordinary words resemble, a word is probably just another of them.
+        per_edit = _PER_EDIT / max(1, self._look_alikes[term] / _USUAL_LOOK_ALIKES)
+        return min(self._lexicon.strengths[term], 0.999) * per_edit**edits
 
     def _hits(self, text: str, words: list[str]) -> Iterator[tuple[int, float]]:
         """The number of each word that is a hit, and -log of the chance that it is innocent."""
