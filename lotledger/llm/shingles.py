@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.columns import let
+
 # In UTF-32 a shingle is a run of bytes at a known place; in a string it must be searched for.
 _CHARACTER_BYTES = 4
 # An exploded row holds this many shingles, which then share one update of the aggregates.
@@ -16,11 +17,6 @@ _SHINGLES_PER_ROW = 16
 _PARITY_WORDS = 32
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated once however the optimizer moves the expression."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _characters(text: Column) -> Column:
     return F.encode(F.lower(text), "UTF-32")
 
@@ -41,7 +37,7 @@ def _hashes(text: Column, size: int) -> Column:
     def hashes(characters: Column) -> Column:
         return F.transform(_starts(characters, size), lambda at: _hash_at(characters, at, size))
 
-    return _let(_characters(text), hashes)
+    return let(_characters(text), hashes)
 
 
 def _exploded(lines: DataFrame, size: int) -> DataFrame:
@@ -66,7 +62,7 @@ def jaccard(left: Column, right: Column, size: int) -> Column:
     def ratio(sets: Column) -> Column:
         return F.size(F.array_intersect(sets[0], sets[1])) / F.size(F.array_union(sets[0], sets[1]))
 
-    return _let(F.array(_hashes(left, size), _hashes(right, size)), ratio)
+    return let(F.array(_hashes(left, size), _hashes(right, size)), ratio)
 
 
 def band_buckets(lines: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
