@@ -10,7 +10,7 @@ from lotledger.functions.columns import evaluated_once
 ELEMENT_SCHEMA = "struct<ReferenceProduit: string>"
 PAGE_SCHEMA = "struct<numberOfElements: bigint, data: array<{element}>>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +29,23 @@ def _parse(body: Column, element_schema: str) -> Column:
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
+def _is_one_value(body: Column) -> Column:
+    """Whether the body is strict JSON that neither closes the envelope nor adds fields to it."""
+    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+
+
+def _references_one_by_one(body: Column) -> Column:
+    """For a page with elements that are no objects, which spoil a typed array."""
+
+    def reference(text: Column, value: Column) -> Column:
+        # As text, a string that holds JSON cannot be told from an object.
+        is_string = F.schema_of_variant(value).eqNullSafe("STRING")
+        return F.when(~is_string, F.from_json(text, ELEMENT_SCHEMA)["ReferenceProduit"])
+
+    texts, values = (_parse(body, kind)["page"]["data"] for kind in ("string", "variant"))
+    return F.zip_with(texts, F.coalesce(values, F.array()), reference)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add the `announced` size of the fetch and the page's `references`, one per element.
 
@@ -36,16 +53,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     object with a `data` array. An element without a reference gives a null in the array.
     """
     body, parsed = F.when(F.col("http_status") == 200, F.col("body")), F.col("_parsed")
-    # One element that is no object spoils a typed array. Such a page is read element by element.
-    one_by_one = F.transform(
-        _parse(body, "string")["page"]["data"],
-        lambda element: F.from_json(element, ELEMENT_SCHEMA)["ReferenceProduit"],
+    typed = parsed["page"]["data"]["ReferenceProduit"]
+    references = F.when(
+        parsed["is_whole"] & _is_one_value(body), F.coalesce(typed, _references_one_by_one(body))
     )
-    references = F.coalesce(parsed["page"]["data"]["ReferenceProduit"], one_by_one)
     return (
         pages.withColumn("_parsed", evaluated_once(_parse(body, ELEMENT_SCHEMA)))
         .withColumn("announced", parsed["page"]["numberOfElements"])
-        .withColumn("references", evaluated_once(F.when(parsed["is_whole"], references)))
+        .withColumn("references", evaluated_once(references))
         .drop("_parsed")
     )
 
