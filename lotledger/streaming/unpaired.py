@@ -82,8 +82,10 @@ class UnpairedRowMonitor:
         process_available(rows.where(F.isnotnull(FEED_KEY)), checkpoint_folder, self._take_in)
 
     def finish(self) -> None:
-        """Declare that both streams have ended, and alert on every row that is still waiting."""
-        self._decide("end-of-streams", lambda rows: rows.withColumn("is_decided", F.lit(True)))
+        """Declare that both streams have ended for now, and alert on every row still waiting."""
+        if last := self._recent.current():
+            label = f"{last.label.removesuffix('-end')}-end"
+            self._decide(label, lambda rows: rows.withColumn("is_decided", F.lit(True)))
 
     def _take_in(self, batch: DataFrame, label: str) -> None:
         def advance(waiting: DataFrame) -> DataFrame:
