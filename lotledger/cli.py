@@ -12,34 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.named_queries import named_queries
 from lotledger.operators.cleaning import MissingColumnsError, require_columns, sanitize_headers
+from lotledger.operators.reshape import MAX_WIDTH, TooManyColumnsError
 from lotledger.plans.catalogue.category_model import suggest_categories, train_category_model
 from lotledger.plans.catalogue.daily import run_daily_catalogue
-from lotledger.plans.catalogue.ingest import merge_backlog, run_catalogue_ingest
+from lotledger.plans.catalogue.ingest import ingest_files, merge_backlog, run_catalogue_ingest
 from lotledger.plans.catalogue.inputs import STORED_TABLES
-from lotledger.plans.catalogue.store import CatalogueStore
+from lotledger.plans.catalogue.ledger import record_ledger
+from lotledger.plans.catalogue.merge import stack_feeds
+from lotledger.plans.catalogue.store import CatalogueStore, MixedModesError
 from lotledger.plans.errors.triage import run_error_triage
 from lotledger.plans.lineage.gap_report import run_lineage_gap_report
 from lotledger.plans.registry.outlook_model import score_absent_products, train_outlook_model
 from lotledger.plans.registry.reconcile import EmptySnapshotError, run_reconciliation
 from lotledger.plans.suppliers.export import run_request_export, run_workbook_export
 from lotledger.plans.uploads import reports
+from lotledger.plans.uploads.large_logs import run_log_reports
 from lotledger.rules.catalogue import FEEDS
 from lotledger.rules.uploads import LINEAGE, TRIAGE
 from lotledger.session import build_session
+from lotledger.sinks.files import UnreachableFolderError
 from lotledger.sinks.versions import new_label
-from lotledger.sources.csv import read_feed_csv, read_log_csv
+from lotledger.sources.csv import MalformedFileError, read_log_csv
 from lotledger.sources.landing import read_landing_folder
 from lotledger.sources.registry import read_page_files
 from lotledger.sources.tables import read_jdbc_table
 from lotledger.sources.uploads import read_upload_folder
 from lotledger.streaming.feeds import load_and_archive, merge_landing_folder
 
+# Faults of the input or the set-up, which are reported in one line.
+_INPUT_ERRORS = (
+    EmptySnapshotError,
+    MalformedFileError,
+    MissingColumnsError,
+    MixedModesError,
+    TooManyColumnsError,
+    UnreachableFolderError,
+)
+
 _ARGUMENTS = {
     "log": {"help": "the log table, or ';'-separated files with --csv"},
     "uploads": {"help": "a folder of uploaded error logs"},
     "landing": {"help": "the folder in which supplier and product files arrive"},
-    "supplier": {"help": "the supplier feed: a table, or cp1252 files with --csv"},
-    "product": {"help": "the product feed: a table, or cp1252 files with --csv"},
+    "supplier": {"help": "the supplier feed: a table, or a folder of files with --csv"},
+    "product": {"help": "the product feed: a table, or a folder of files with --csv"},
     "pages": {"help": "registry pages: a table, or snapshot_date=<date>/ folders with --json"},
     "templates": {"help": "the table of template headers"},
     "store": {"help": "the root folder of the catalogue's tables"},
@@ -53,9 +68,22 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder that holds the input tables as <table>.parquet"},
     "--run-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; by default today in UTC"},
     "--kind": {"choices": [TRIAGE, LINEAGE], "default": TRIAGE, "help": "the report to make"},
-    "--csv": {"action": "store_true", "help": "the input is ';'-separated files with one header"},
+    "--csv": {"action": "store_true", "help": "the input is ';'-separated files"},
+    "--single-line": {
+        "action": "store_true",
+        "help": "no cell holds a line end, so many tasks can share each file",
+    },
+    "--per-upload": {
+        "action": "store_true",
+        "help": "write one set of files per upload, under the client's headers",
+    },
+    "--max-relationships": {
+        "type": int,
+        "default": MAX_WIDTH,
+        "help": "fail if the report would get more relationship columns (default %(default)s)",
+    },
     "--json": {"action": "store_true", "help": "the pages are JSON files"},
-    "--workbooks": {"action": "store_true", "help": "write spreadsheets, not ';'-separated files"},
+    "--workbooks": {"action": "store_true", "help": "write spreadsheets"},
     "--jdbc": {"metavar": "URL", "help": "read the table from this database"},
     "--cuts": {"nargs": "+", "default": [], "help": "keys at which to split the database read"},
     "--backup": {"help": "only load the base tables, and move loaded files to this folder"},
@@ -69,7 +97,9 @@ def _run_date(args: Namespace) -> date:
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_log_csv(spark, args.log) if args.csv else spark.read.parquet(args.log)
+    if args.csv:
+        return read_log_csv(spark, args.log, multi_line=not args.single_line)
+    return spark.read.parquet(args.log)
 
 
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -85,23 +115,29 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def triage(spark: SparkSession, args: Namespace) -> None:
     """Write the triage report and the KPIs of a manufacturing error log."""
-    print(run_error_triage(_log(spark, args), args.output, _run_date(args)).folder)
+    log, run_date = _log(spark, args), _run_date(args)
+    if args.per_upload:
+        print(run_log_reports(log, TRIAGE, args.output, run_date).folder)
+    else:
+        print(run_error_triage(log, args.output, run_date, args.max_relationships).folder)
 
 
 def lineage(spark: SparkSession, args: Namespace) -> None:
     """Write the lineage-gap report of a brewery error log."""
-    print(run_lineage_gap_report(_log(spark, args), args.output).folder)
+    log = _log(spark, args)
+    if args.per_upload:
+        print(run_log_reports(log, LINEAGE, args.output, _run_date(args)).folder)
+    else:
+        print(run_lineage_gap_report(log, args.output, args.max_relationships).folder)
 
 
 def uploads(spark: SparkSession, args: Namespace) -> None:
-    """Write named report files for every uploaded log in a folder."""
+    """Write named report files for every uploaded log in a folder, and workbooks too if asked."""
     files = read_upload_folder(spark, args.uploads, args.kind)
-    if args.workbooks:
-        report = reports.run_upload_workbooks(files, args.output, _run_date(args))
-    elif args.kind == TRIAGE:
-        report = reports.run_upload_triage(files, args.output, _run_date(args))
+    if args.kind == TRIAGE:
+        report = reports.run_upload_triage(files, args.output, _run_date(args), args.workbooks)
     else:
-        report = reports.run_upload_lineage(files, args.output)
+        report = reports.run_upload_lineage(files, args.output, args.workbooks)
     print(report.folder)
 
 
@@ -127,11 +163,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def backlog(spark: SparkSession, args: Namespace) -> None:
     """Catch the master up with many deliveries of both feeds at once."""
     paths = {feed: getattr(args, feed.name) for feed in FEEDS}
-    feeds = {
-        feed: read_feed_csv(spark, path, feed) if args.csv else spark.read.parquet(path)
-        for feed, path in paths.items()
-    }
-    merge_backlog(CatalogueStore(spark, args.store), feeds, args.label)
+    store = CatalogueStore(spark, args.store)
+    if args.csv:
+        files = {feed: read_landing_folder(spark, path) for feed, path in paths.items()}
+        ingest_files(store, stack_feeds(files, "*").withColumnRenamed("feed", "kind"), args.label)
+    else:
+        feeds = {feed: spark.read.parquet(path) for feed, path in paths.items()}
+        merge_backlog(store, feeds, args.label)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -141,6 +179,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         load_and_archive(args.landing, args.backup, store, args.checkpoint)
     else:
         merge_landing_folder(args.landing, store, args.checkpoint)
+        record_ledger(store)
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -157,13 +196,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Ingest, reconcile and export. After a failure, run it again to resume."""
-    run_daily_catalogue(
+    summary = run_daily_catalogue(
         read_landing_folder(spark, args.landing),
         _pages(spark, args),
         spark.read.parquet(args.templates),
         CatalogueStore(spark, args.store),
         _run_date(args),
-    ).show()
+    )
+    _deliver(summary, args)
 
 
 def categorize(spark: SparkSession, args: Namespace) -> None:
@@ -187,8 +227,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    triage: "log output --csv --run-date",
-    lineage: "log output --csv",
+    triage: "log output --csv --single-line --per-upload --max-relationships --run-date",
+    lineage: "log output --csv --single-line --per-upload --max-relationships --run-date",
     uploads: "uploads output --kind --workbooks --run-date",
     seed: "store role table --jdbc --cuts",
     ingest: "landing store --run-date",
@@ -196,7 +236,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     watch: "landing store checkpoint --backup",
     reconcile: "pages store --json --run-date",
     export: "store templates output --workbooks",
-    daily: "landing pages templates store --json --run-date",
+    daily: "landing pages templates store --json --run-date --save",
     categorize: "store model --train --save",
     outlook: "store pages model --json --train --save",
     query: "name data_dir --save",
@@ -217,5 +257,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lotledger").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except (MissingColumnsError, EmptySnapshotError) as error:
+    except _INPUT_ERRORS as error:
         parser.exit(1, f"lotledger: {error}\n")

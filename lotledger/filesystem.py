@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -30,10 +32,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+def children_holding(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The names of the subfolders of `folder` that hold a file called `name`, from one search."""
+    pattern = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + f"/*/{name}"
+    filesystem, location = _resolve(spark, pattern)
+    return {status.getPath().getParent().getName() for status in filesystem.globStatus(location)}
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

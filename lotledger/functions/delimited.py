@@ -57,6 +57,11 @@ def split_records(text: Column) -> Column:
     return let(records, _unless_malformed)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    return line.rlike(rf'\A(?:{_CELL};)*+"{_INSIDE_QUOTES}\z')
+
+
 def header_of(records: Column) -> Column:
     """The header among `split_records`' records; null for a file without any."""
     return F.get(records, 0)

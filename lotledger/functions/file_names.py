@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lotledger.functions.columns import first_match
 from lotledger.rules.catalogue import FEEDS
 
-# File systems allow 255 bytes in a name. This leaves room for what callers put around it.
-_MAX_SEGMENT_BYTES = 200
+# What common file systems allow in one name.
+_MAX_SEGMENT_BYTES = 255
 
 
 def has_csv_extension(file_name: Column) -> Column:
@@ -55,3 +55,17 @@ def path_segment(name: Column | str) -> Column:
     segment = F.regexp_replace(folder_name(name), r'[\p{Cntrl}:*?"<>|]|\A[._]', "-")
     fits = F.octet_length(name).between(1, _MAX_SEGMENT_BYTES)
     return F.when(fits, segment).otherwise(name_digest(name))
+
+
+def stored_report_name(
+    report: Column, file_name: Column, run_date: date | None, extension: str = ".csv"
+) -> Column:
+    """`report_file_name` as a path segment. If too long, a digest stands for the upload's name."""
+    name = report_file_name(report, file_name, run_date, extension)
+    shortened = report_file_name(report, name_digest(file_name), run_date, extension)
+    return path_segment(F.when(F.octet_length(name) > _MAX_SEGMENT_BYTES, shortened).otherwise(name))
+
+
+def part_name(part: Column | str, extension: str = ".csv") -> Column:
+    """The name of a numbered part in the folder of an output that may have any size."""
+    return F.format_string(f"part-%05d{extension}", part)

@@ -33,10 +33,9 @@ def drop_empty_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
-def empty_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of `columns` that are null in every row, found in one pass."""
-    counts = rows.selectExpr(*(f"count({quoted(name)})" for name in columns)).first()
-    return [name for name, count in zip(columns, counts) if count == 0]
+def are_filled(columns: Sequence[str]) -> Column:
+    """An aggregate that gives, for each of `columns`, whether any row has a value in it."""
+    return F.expr(f"array({', '.join(f'count({quoted(name)}) > 0' for name in columns)})")
 
 
 def column_family(

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from lotledger.functions.columns import quoted
 
 IS_REPEAT = "_is_repeat"
+BLOCK = "_block"
+
+_BLOCK_BITS = 8
+_FIRSTS = "_firsts"
 
 
 def _record(names: Sequence[str]) -> Column:
@@ -55,23 +59,31 @@ def drop_repeated_rows(rows: DataFrame, ignore: Sequence[str]) -> DataFrame:
     )
 
 
-def flag_repeats(
-    rows: DataFrame, file: str, key: str, position: str, among: Column | None = None
-) -> DataFrame:
+def block_of(position: str) -> Column:
+    """The number of the short stretch of consecutive positions that a row lies in."""
+    return F.shiftright(position, _BLOCK_BITS).alias(BLOCK)
+
+
+def first_positions(rows: DataFrame, file: str, key: str, position: str) -> DataFrame:
+    """Per file and `BLOCK`, the positions at which a key first occurs, for `is_first`."""
+    firsts = rows.groupBy(file, quoted(key)).agg(F.min(position).alias(position))
+    return firsts.groupBy(file, block_of(position)).agg(F.collect_list(position).alias(_FIRSTS))
+
+
+def is_first(position: str) -> Column:
+    """Whether a row that was joined to its block's `first_positions` is among them."""
+    return F.coalesce(F.array_contains(_FIRSTS, F.col(position)), F.lit(False))
+
+
+def flag_repeats(rows: DataFrame, file: str, key: str, position: str) -> DataFrame:
     """Add `IS_REPEAT`: whether an earlier row of the same file has the same key.
 
-    Only rows that satisfy `among` take part. `position` must be unique within a file, since the
-    first rows are joined back on it rather than on the key, which may be skewed.
+    `position` must be unique within a file. The rows are joined on blocks of it rather than on the
+    key, which may be skewed. That also keeps neighbouring rows together.
     """
-    among = F.lit(True) if among is None else among
-    firsts = (
-        rows.where(among)
-        .groupBy(file, quoted(key))
-        .agg(F.min(position).alias(position))
-        .select(file, position, F.lit(False).alias(IS_REPEAT))
-    )
-    flagged = rows.join(firsts, [file, position], "left")
-    return flagged.withColumn(IS_REPEAT, F.coalesce(IS_REPEAT, among, F.lit(False)))
+    firsts = first_positions(rows, file, key, position).hint("shuffle_hash")
+    joined = rows.withColumn(BLOCK, block_of(position)).join(firsts, [file, BLOCK], "left")
+    return joined.withColumn(IS_REPEAT, ~is_first(position)).drop(BLOCK, _FIRSTS)
 
 
 def mask_repeats(flagged: DataFrame, spared: Sequence[str]) -> DataFrame:

@@ -7,19 +7,26 @@ each runs until its answer is complete.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tasks
 from lotledger.operators.joins import SizedTable, lookup, measure
-from lotledger.workspace import materialize, materialize_with_metrics, run_together
+from lotledger.sinks.buckets import materialize_in_buckets
+from lotledger.workspace import (
+    materialize,
+    materialize_with_metrics,
+    run_together,
+    shuffle_partitions,
+)
 
 # Further jumps through a table that is already broadcast cost no shuffle.
 _JUMPS_PER_BROADCAST = 7
-# The union of all levels reached so far is written out this often, to keep its plan short.
-_LEVELS_PER_COMPACTION = 16
+# The nodes reached so far are taken out of the network this often, so later hops cost less.
+_HOPS_PER_PRUNING = 6
 
 
 def _large_star(ties: DataFrame, surroundings: SizedTable) -> DataFrame:
@@ -119,37 +126,63 @@ def chain_ends(steps: DataFrame) -> DataFrame:
     )
 
 
+class _Network(NamedTuple):
+    """The ways between nodes, each table bucketed by what a hop joins it on.
+
+    A token that many nodes need is spread over salts, and `routes` lists those of each token.
+    """
+
+    offers: DataFrame
+    routes: DataFrame
+    needs: DataFrame
+
+    @classmethod
+    def stored(cls, offers: DataFrame, needs: DataFrame) -> _Network:
+        """The network of distinct (node, token) offers and (node, token, salt) needs."""
+        tables = run_together(
+            offers.sparkSession,
+            partial(materialize_in_buckets, offers, "node"),
+            partial(materialize_in_buckets, needs.select("token", "salt").distinct(), "token"),
+            partial(materialize_in_buckets, needs, "token", "salt"),
+        )
+        return cls(*tables)
+
+    def without(self, passed: DataFrame) -> _Network:
+        """The network without the nodes that the walk has left behind."""
+        kept = (table.join(passed, "node", "left_anti") for table in (self.offers, self.needs))
+        return self.stored(*kept)
+
+    def step(self, frontier: DataFrame) -> DataFrame:
+        """The nodes one hop on, with their least `source`. Only what is reached gets shuffled."""
+        least_source = F.min("source").alias("source")
+        tokens = self.offers.join(frontier, "node").groupBy("token").agg(least_source)
+        reached = self.needs.join(self.routes.join(tokens, "token"), ["token", "salt"])
+        return reached.groupBy("node").agg(least_source)
+
+
 def nearest_sources(sources: DataFrame, offers: DataFrame, needs: DataFrame) -> DataFrame:
     """Each `node` reachable from a source, its fewest `hops`, and the least `source` that near.
 
     `offers` and `needs` hold (node, token) rows; a node leads to all that need a token it offers.
     The walk goes through the tokens, so it never forms all pairs of the nodes that share one.
     """
+    spark = sources.sparkSession
+    salt = F.pmod(F.xxhash64("node"), shuffle_partitions(spark))
+    offered, needed = (table.toDF("node", "token").distinct() for table in (offers, needs))
     start = sources.toDF("node").distinct().selectExpr("node", "node AS source", "0L AS hops")
-    frontier, offered, needed = run_together(
-        sources.sparkSession,
+    frontier, network = run_together(
+        spark,
         partial(measure, start),
-        partial(measure, offers.toDF("node", "token").distinct()),
-        partial(materialize, needs.toDF("node", "token").distinct()),
+        partial(_Network.stored, offered, needed.withColumn("salt", salt)),
     )
-    reached, hops = frontier.rows, 0
-    least_source = F.min("source").alias("source")
+    settled, recent, hops = [], frontier.rows, 0
     while frontier.size_bytes:
         hops += 1
-        tokens = (
-            lookup(offered.rows, frontier, ["node"], spread_by="token", how="inner")
-            .groupBy("token")
-            .agg(least_source)
-        )
-        # There are no more tokens than offers, so they need measuring only if those are many.
-        sized_tokens = offered.bounding(tokens) if offered.fits_broadcast else measure(tokens)
-        frontier = measure(
-            lookup(needed, sized_tokens, ["token"], spread_by="node", how="inner")
-            .groupBy("node")
-            .agg(least_source, F.lit(hops).cast("bigint").alias("hops"))
-            .join(reached, "node", "left_anti")
-        )
-        reached = reached.union(frontier.rows)
-        if hops % _LEVELS_PER_COMPACTION == 0:
-            reached = materialize(reached)
-    return reached
+        found = network.step(frontier.join_side).join(recent, "node", "left_anti")
+        frontier = measure(found.withColumn("hops", F.lit(hops).cast("bigint")))
+        if frontier.size_bytes and hops % _HOPS_PER_PRUNING == 0:
+            settled.append(materialize(recent))
+            network, recent = network.without(settled[-1]), frontier.rows
+        else:
+            recent = recent.union(frontier.rows)
+    return reduce(DataFrame.union, settled, recent)

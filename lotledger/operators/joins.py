@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.workspace import materialize_with_metrics
+from lotledger.workspace import materialize_with_metrics, shuffle_partitions
 
 _SALT = "_salt"
 _BYTES_PER_FIELD = 16
@@ -28,6 +28,11 @@ class SizedTable:
         """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
         return self.size_bytes <= _broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit one. For joins whose keys are not skewed."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
     def bounding(self, rows: DataFrame) -> SizedTable:
         """The same bound for `rows`, which the caller knows to be no larger than these."""
         return SizedTable(rows, self.size_bytes)
@@ -55,7 +60,7 @@ def salted_join(
     Each key is salted with a hash of `spread_by`, so a retried task picks the same salts. A table
     row is copied only to the salts under which its key occurs, so rare keys are not multiplied.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
     copies = salted.select(*on, _SALT).distinct().join(table, list(on))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.columns import quoted, sql_text
 
-# The most columns that a spreadsheet program opens.
+# The default guard on the number of names collected: as many columns as a spreadsheet opens.
 MAX_WIDTH = 16_384
 
 
 class TooManyColumnsError(ValueError):
-    """The data asks for a wider table than anyone could open."""
+    """The data asks for a wider table than the caller allows."""
 
 
 def first_appearances(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import first_match, or_zero
@@ -14,7 +14,7 @@ from lotledger.functions.products import (
 )
 from lotledger.operators.joins import lookup, measure
 from lotledger.operators.ordering import runs_of_values
-from lotledger.plans.catalogue.merge import FeedRows, stack_feeds
+from lotledger.plans.catalogue.merge import FeedRows, closed_rounds, stack_feeds
 from lotledger.rules.catalogue import (
     ABSENT,
     FEED_KEY,
@@ -22,6 +22,7 @@ from lotledger.rules.catalogue import (
     FEEDS,
     INSERT_ONLY_COLUMNS,
     MASTER_KEY,
+    SUPPLIER_FEED,
 )
 
 
@@ -138,3 +139,35 @@ def lookalike_keys(master: DataFrame, feeds: FeedRows) -> DataFrame:
         .join(master.select(F.col(MASTER_KEY).alias(FEED_KEY)), FEED_KEY, "left_anti")
     )
     return suggest_keys(unknown, FEED_KEY, master).where("candidates > 0")
+
+
+def inherited_details(master: DataFrame, feeds: FeedRows) -> DataFrame:
+    """The contacts and other details that merging the backlog leaves under a new supplier.
+
+    Nulls never overwrite, so a product keeps what its new supplier does not state. A detail comes
+    from the supplier that the product had just after the last round that wrote the detail.
+    """
+    details = [name for name in SUPPLIER_FEED.value_columns if name != "nom_fournisseur"]
+    # The window sees one row per merge round, however many rows a product has.
+    so_far = Window.partitionBy(FEED_KEY).orderBy("round_no")
+    last_writes = (
+        f"max_by(struct({name} AS value, supplier), if({name} IS NULL, NULL, round_no)) AS {name}"
+        for name in details
+    )
+    written = (
+        closed_rounds(feeds)[SUPPLIER_FEED]
+        .withColumn("supplier", F.last("nom_fournisseur", ignorenulls=True).over(so_far))
+        .groupBy(F.col(FEED_KEY).alias(MASTER_KEY))
+        .agg(F.max_by("supplier", "round_no").alias("supplier"), *map(F.expr, last_writes))
+    )
+    kept = (
+        f"struct('{name}' AS column_name, coalesce(new.{name}.value, old.{name}) AS kept_value, "
+        f"coalesce(new.{name}.supplier, old.nom_fournisseur) AS former_supplier)"
+        for name in details
+    )
+    return (
+        written.alias("new")
+        .join(master.alias("old"), MASTER_KEY, "left")
+        .selectExpr(MASTER_KEY, f"inline(array({', '.join(kept)}))", "supplier AS nom_fournisseur")
+        .where("kept_value IS NOT NULL AND former_supplier != nom_fournisseur")
+    )

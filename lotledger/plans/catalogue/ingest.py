@@ -1,10 +1,9 @@
 """Loading feed files or decoded feed rows into the stored catalogue.
 
-All writes of one batch share a label, and each table takes a label once. A batch that stopped
-half-way is therefore finished by running it again.
-
-A file may be in a batch twice: Spark's file stream repeats files when a name holds a bracket.
-Upserts do not mind that, and the small lists of deliveries and rejects are made distinct.
+A file is identified by its name and modification time, and is received once by whichever job
+meets it first. A merge then takes all batches received since the last one, in one order. Its
+writes share a label, and each table takes a label once. A merge that stopped half-way is therefore
+finished by running it again, which every job does before it receives anything more.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.operators.joins import measure
 from lotledger.operators.upserts import latest_cells
 from lotledger.plans.catalogue.merge import DELIVERY, FeedRows, stack_feeds
 from lotledger.plans.catalogue.staging import merge_deliveries
@@ -24,7 +24,9 @@ from lotledger.sinks.versions import new_label
 from lotledger.sources.feeds import feed_rows, inspect_feed_files, rejected_feed_files
 from lotledger.sources.landing import files_of_day
 from lotledger.sources.records import ACCEPTED
-from lotledger.workspace import run_together
+from lotledger.workspace import materialize, run_together
+
+FILE_IDENTITY = ["file_name", "modified_at"]
 
 
 def reject_keyless_rows(store: CatalogueStore, feeds: FeedRows, label: str) -> None:
@@ -55,6 +57,7 @@ def load_base_tables(store: CatalogueStore, feeds: FeedRows, label: str) -> None
 
 def merge_backlog(store: CatalogueStore, feeds: FeedRows, label: str) -> None:
     """Merge decoded rows of both feeds, as if each of their rounds had been merged in its turn."""
+    merge_received(store)
     deliveries = stack_feeds(feeds, *DELIVERY).distinct()
     run_together(
         store.spark,
@@ -63,11 +66,13 @@ def merge_backlog(store: CatalogueStore, feeds: FeedRows, label: str) -> None:
     )
 
 
-def _rows_of_files(received: DataFrame) -> dict[Feed, DataFrame]:
-    return {
-        feed: feed_rows(received, feed, "modified_at").withColumnRenamed("record_no", "row_id")
-        for feed in FEEDS
-    }
+def unseen_files(store: CatalogueStore, files: DataFrame) -> DataFrame:
+    """The files that the store has not received. Names are compared before any bytes are read."""
+    if store.received.current() is None:
+        return files
+    received = store.received.read().select(*FILE_IDENTITY)
+    seen = measure(received.join(files, FILE_IDENTITY, "left_semi"))
+    return files.join(seen.join_side, FILE_IDENTITY, "left_anti")
 
 
 def receive_files(store: CatalogueStore, files: DataFrame, label: str) -> DataFrame:
@@ -75,55 +80,63 @@ def receive_files(store: CatalogueStore, files: DataFrame, label: str) -> DataFr
     return store.received.commit(inspect_feed_files(files), label)
 
 
-def load_received(store: CatalogueStore, label: str) -> None:
-    """Quarantine the bad files of a received batch, and upsert the rest into the base tables."""
-    received = store.received.read_version(label)
+def _rows_of_files(received: DataFrame) -> FeedRows:
+    """The records of the accepted files, exploded once into a flat table per feed."""
+
+    def flatten(feed: Feed) -> DataFrame:
+        rows = feed_rows(received, feed, "modified_at")
+        return materialize(rows.withColumnRenamed("record_no", "row_id"))
+
+    tables = run_together(received.sparkSession, *(partial(flatten, feed) for feed in FEEDS))
+    return dict(zip(FEEDS, tables))
+
+
+def _load(store: CatalogueStore, received: DataFrame, feeds: FeedRows, label: str) -> None:
     run_together(
         store.spark,
-        partial(store.quarantine.commit, rejected_feed_files(received).distinct(), label),
-        partial(load_base_tables, store, _rows_of_files(received), label),
+        partial(store.quarantine.commit, rejected_feed_files(received), label),
+        partial(load_base_tables, store, feeds, label),
     )
 
 
-def merge_received(store: CatalogueStore, label: str) -> None:
-    """Load a received batch and merge it. An accepted file is a delivery even without rows."""
-    if store.finished.find(label):
+def load_files(store: CatalogueStore, files: DataFrame, label: str) -> DataFrame:
+    """Receive a batch, quarantine its bad files and upsert the rest into the base tables."""
+    received = receive_files(store, files, label)
+    _load(store, received, _rows_of_files(received), label)
+    return received
+
+
+def deliveries_among(received: DataFrame) -> DataFrame:
+    """The accepted files as deliveries. One without rows counts too."""
+    accepted = received.where(F.col("verdict") == ACCEPTED)
+    return accepted.selectExpr("kind AS feed", "modified_at", "file_name AS source_file")
+
+
+def merge_received(store: CatalogueStore) -> None:
+    """Load and merge all batches received since the last merge, writing the master once."""
+    store.require_merging()
+    newest, merged = store.received.current(), store.finished.current()
+    if newest is None or (merged and merged.label == newest.label):
         return
-    received = store.received.read_version(label)
-    deliveries = (
-        received.where(F.col("verdict") == ACCEPTED)
-        .selectExpr("kind AS feed", "modified_at", "file_name AS source_file")
-        .distinct()
-    )
+    received, label = store.received.read(after=merged and merged.label), newest.label
+    feeds = _rows_of_files(received)
     with store.finished.new_version(label):
         run_together(
             store.spark,
-            partial(merge_deliveries, store, deliveries, _rows_of_files(received), label),
-            partial(load_received, store, label),
+            partial(merge_deliveries, store, deliveries_among(received).distinct(), feeds, label),
+            partial(_load, store, received, feeds, label),
         )
 
 
-def ingest_batch(store: CatalogueStore, files: DataFrame, label: str) -> None:
-    """Receive, load and merge a batch of landing files."""
-    receive_files(store, files, label)
-    merge_received(store, label)
-
-
-def finish_last_batch(store: CatalogueStore) -> None:
-    """Complete the last received batch if a stop cut it short."""
-    if last_batch := store.received.current():
-        merge_received(store, last_batch.label)
+def ingest_files(store: CatalogueStore, files: DataFrame, label_prefix: object) -> None:
+    """Load and merge those of the files that are new to the store; without any, write nothing."""
+    merge_received(store)
+    new_files = unseen_files(store, files)
+    if not new_files.isEmpty():
+        receive_files(store, new_files, new_label(label_prefix))
+        merge_received(store)
 
 
 def run_catalogue_ingest(landing_files: DataFrame, store: CatalogueStore, run_date: date) -> None:
-    """Load and merge the files modified on `run_date` that no earlier run has taken in.
-
-    A batch that an earlier run left unfinished is finished first. Without new files nothing is
-    written.
-    """
-    finish_last_batch(store)
-    identity = ["file_name", "modified_at"]
-    taken_in = files_of_day(store.received.read(), run_date).select(*identity)
-    new_files = files_of_day(landing_files, run_date).join(taken_in, identity, "left_anti")
-    if not new_files.isEmpty():
-        ingest_batch(store, new_files, new_label(run_date))
+    """Load and merge the files modified on `run_date` that no earlier run has taken in."""
+    ingest_files(store, files_of_day(landing_files, run_date), run_date)

@@ -122,13 +122,17 @@ def apply_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert_coalesce(master, changes, MASTER_KEY, INSERT_ONLY_COLUMNS)
 
 
-def backlog_changes(feeds: FeedRows) -> DataFrame:
-    """The `net_changes` of a backlog of whole feed rows, starting from empty staging."""
+def closed_rounds(feeds: FeedRows) -> FeedRows:
+    """Per feed, the row that each closed round of a backlog keeps for a product."""
     deliveries = stack_feeds(feeds, *DELIVERY).distinct()
     rounds = assign_merge_rounds(deliveries, "feed", DELIVERY_ORDER)
     is_closed = F.col("round_no") <= rounds.closed
-    staged = {
+    return {
         feed: last_per_key(rows.where(is_closed), [FEED_KEY, "round_no"], FEED_ORDER)
         for feed, rows in with_round_numbers(feeds, measure(rounds.deliveries)).items()
     }
-    return net_changes(staged)
+
+
+def backlog_changes(feeds: FeedRows) -> DataFrame:
+    """The `net_changes` of a backlog of whole feed rows, starting from empty staging."""
+    return net_changes(closed_rounds(feeds))

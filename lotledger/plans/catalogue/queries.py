@@ -20,7 +20,7 @@ from lotledger.workspace import scratch_folder
 
 
 def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_files", spread=True)
+    return read_table(spark, data_dir, "landing_files")
 
 
 def scan_files_by_day(
@@ -122,6 +122,12 @@ def product_supplier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.supplier_periods(read_table(spark, data_dir, "supplier_feed"))
 
 
+def inherited_supplier_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Details that products keep from a former supplier, which would misdirect requests."""
+    master = read_table(spark, data_dir, "product_master")
+    return audits.inherited_details(master, read_feeds(spark, data_dir))
+
+
 def frozen_type_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose stored type is missing or outdated, and what that does to their categories."""
     master, feed = (read_table(spark, data_dir, n) for n in ("product_master", "product_feed"))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.joins import measure
 from lotledger.operators.pairing import assign_merge_rounds
-from lotledger.operators.upserts import latest_cells, supplying_all, upsert_touched
+from lotledger.operators.upserts import latest_cells, supplying_all
 from lotledger.plans.catalogue import merge
 from lotledger.plans.catalogue.store import CatalogueStore, versioned_rows
-from lotledger.rules.catalogue import FEED_KEY, MASTER_KEY, Feed
+from lotledger.rules.catalogue import FEED_KEY, Feed
 from lotledger.workspace import run_together
 
 
@@ -35,14 +35,8 @@ class _Batch:
         self.waiting = store.waiting.read(before=label)
         self.waiting_feed = next((row.feed for row in self.waiting.take(1)), None)
 
-        key = F.col(FEED_KEY).alias(MASTER_KEY)
-        keys = merge.stack_feeds(feeds, key).union(merge.stack_feeds(self.left_over, key))
         order = merge.DELIVERY_ORDER
-        self.rounds, self.keys = run_together(
-            store.spark,
-            partial(assign_merge_rounds, deliveries, "feed", order, self.waiting_feed),
-            partial(measure, keys.select(MASTER_KEY).distinct()),
-        )
+        self.rounds = assign_merge_rounds(deliveries, "feed", order, self.waiting_feed)
         self.deliveries = measure(self.rounds.deliveries.drop("is_merged"))
         self.rows = merge.with_round_numbers(feeds, self.deliveries)
         self.is_closed = F.col("round_no") <= self.rounds.closed
@@ -58,7 +52,7 @@ class _Batch:
         if self.rounds.closed:
             staged = {feed: self._staged(feed, self.is_closed) for feed in self.rows}
             upsert = partial(merge.apply_changes, changes=merge.net_changes(staged))
-            self.store.master.update(self.label, lambda old: upsert_touched(old, self.keys, upsert))
+            self.store.master.update(self.label, upsert)
 
     def write_staging(self, feed: Feed) -> None:
         """Keep the rows of the open round, which only the waiting feed has."""

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger import schemas
+from lotledger import filesystem, schemas
 from lotledger.operators.upserts import COLUMN_VERSIONS, VERSION, latest_cells, with_unsupplied
-from lotledger.rules.catalogue import FEED_KEY, FEEDS, Feed
+from lotledger.rules.catalogue import FEED_KEY, FEEDS, MASTER_KEY, Feed
+from lotledger.sinks.buckets import BucketedTable
 from lotledger.sinks.versions import AppendTable, SnapshotTable, UpsertTable, VersionedFolder
 
 _ROW_VERSION = "struct<modified_at: timestamp, source_file: string, position: bigint>"
@@ -18,8 +19,16 @@ _QUARANTINE = "file_name string, modified_at timestamp, kind string, reason stri
 _REJECTED_ROWS = f"{_DELIVERIES}, position bigint, reason string, row_json string"
 _RECEIVED = (
     "file_name string, modified_at timestamp, kind string, encoding string, verdict string, "
-    "columns array<string>, records array<array<string>>, content binary"
+    "columns array<string>, records array<array<string>>, record_count bigint, content binary"
 )
+_LEDGER = (
+    "file_name string, modified_at timestamp, verdict string, record_count bigint, "
+    "round_no bigint, is_merged boolean, current_keys bigint"
+)
+
+
+class MixedModesError(RuntimeError):
+    """A store that only loads files was asked to merge them, or the other way round."""
 
 
 def _row_schema(feed: Feed) -> str:
@@ -48,11 +57,12 @@ class CatalogueStore:
     base[feed]       the last delivered values of each product
     staging[feed]    the rows of the merge round that is still open
     waiting          the deliveries of that round, all of one feed
-    master           the merged catalogue
+    master           the merged catalogue, bucketed by its key
+    ledger           every file taken in, with its merge round and what remains of it
     supplier_report  product counts per supplier
     history          catalogue totals, one row per reconciliation
     exports          the requests to suppliers
-    finished         an empty version for each received batch that has been merged in full
+    finished         an empty version per completed merge, named for the last batch that it took
     """
 
     def __init__(
@@ -77,10 +87,26 @@ class CatalogueStore:
             for feed in FEEDS
         }
         self.waiting = SnapshotTable(spark, f"{root}/waiting", _DELIVERIES)
-        self.master = SnapshotTable(spark, f"{root}/master", schemas.PRODUCT_MASTER, master)
+        self.master = BucketedTable(
+            spark, f"{root}/master", schemas.PRODUCT_MASTER, MASTER_KEY, master
+        )
         self.supplier_report = SnapshotTable(
             spark, f"{root}/supplier_report", schemas.SUPPLIER_REPORT, supplier_report
         )
         self.history = AppendTable(spark, f"{root}/history", schemas.STATS_HISTORY, history)
         self.exports = VersionedFolder(spark, f"{root}/exports")
         self.finished = VersionedFolder(spark, f"{root}/finished")
+        self.ledger = SnapshotTable(spark, f"{root}/ledger", _LEDGER)
+        self._load_only_marker = f"{root}/_LOAD_ONLY"
+
+    def require_merging(self) -> None:
+        """Refuse a store whose files were loaded without passing through staging."""
+        if filesystem.exists(self.spark, self._load_only_marker):
+            raise MixedModesError("this store only loads base tables; merge into another one")
+
+    def require_load_only(self) -> None:
+        """Refuse a store that has merged files, and mark a new one as never merging any."""
+        if not filesystem.exists(self.spark, self._load_only_marker):
+            if self.received.current():
+                raise MixedModesError("this store merges its files; load only into another one")
+            filesystem.write_text(self.spark, self._load_only_marker, "")

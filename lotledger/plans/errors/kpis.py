@@ -29,11 +29,15 @@ def with_kpi_keys(log: DataFrame) -> DataFrame:
     return counted.withColumns({"parent_type": F.col("trace_type"), "kpi_type": kpi_type})
 
 
-def kpi_records(log: DataFrame, upload: str = "source_file") -> DataFrame:
-    """Each upload's error counts by the `KPI_KEYS`, as records numbered in key order."""
-    counts = with_kpi_keys(log).groupBy(upload, *KPI_KEYS).agg(F.count("*").alias("error_count"))
-    return number_rows(counts, "trace_number", KPI_KEYS, within=[upload]).select(
-        upload,
+def count_errors(log: DataFrame, *upload: str) -> DataFrame:
+    """The `error_count` by the `KPI_KEYS` in each upload, which the given columns identify."""
+    return with_kpi_keys(log).groupBy(*upload, *KPI_KEYS).agg(F.count("*").alias("error_count"))
+
+
+def as_kpi_records(numbered_counts: DataFrame, *upload: str) -> DataFrame:
+    """Error counts that have their `trace_number`, as records ready to load."""
+    return numbered_counts.select(
+        *upload,
         F.lit(KPI_TRACE_TYPE).alias("trace_type"),
         "trace_number",
         *KPI_KEYS,
@@ -42,6 +46,13 @@ def kpi_records(log: DataFrame, upload: str = "source_file") -> DataFrame:
     )
 
 
+def kpi_records(log: DataFrame) -> DataFrame:
+    """Each upload's error counts by the `KPI_KEYS`, as records numbered in key order."""
+    counts = count_errors(log, "source_file")
+    numbered = number_rows(counts, "trace_number", KPI_KEYS, within=["source_file"])
+    return as_kpi_records(numbered, "source_file")
+
+
 def write_kpi_records(log: DataFrame, folder: str) -> DataFrame:
     """Write `kpi_records` to a new folder, ready to load, and return them."""
     records = kpi_records(log)

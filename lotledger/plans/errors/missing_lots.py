@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.functions import links
 from lotledger.functions.columns import evaluated_once, or_zero, text_array
 from lotledger.functions.wording import missing_lot_sentence
-from lotledger.operators.reshape import keys_in_order, widen
+from lotledger.operators.reshape import MAX_WIDTH, keys_in_order, widen
 from lotledger.sinks.csv import write_csv
 from lotledger.sinks.versions import Report, VersionedFolder, new_label
 from lotledger.workspace import materialize
@@ -53,16 +53,19 @@ def explode_lots(log: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def write_relationship_table(log: DataFrame, output_folder: str) -> Report:
+def write_relationship_table(
+    log: DataFrame, output_folder: str, max_relationships: int = MAX_WIDTH
+) -> Report:
     """Write the missing links with one column per relationship, in order of first appearance.
 
-    The report's rows are the non-empty cells, each with its `column_no` from 1.
+    The report's rows are the non-empty cells, each with its `column_no` from 1. More than
+    `max_relationships` columns fail the job; none is cut.
     """
     cells = links.text_by_relationship(
         links.links_of(F.col("error_message")), lambda link: F.array(link)
     )
     rows = materialize(_missing_link_rows(log).select("row_id", cells.alias("cells")))
-    relationships = keys_in_order(rows, "cells", "row_id")
+    relationships = keys_in_order(rows, "cells", "row_id", max_relationships)
     with VersionedFolder(log.sparkSession, output_folder).new_version(new_label()) as folder:
         write_csv(widen(rows, "cells", relationships), folder)
     place = F.array_position(text_array(relationships), F.col("relationship"))

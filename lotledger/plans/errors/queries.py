@@ -39,8 +39,8 @@ TRIAGE_COLUMNS = (
 )
 
 
-def _log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "error_log", spread)
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "error_log")
 
 
 def error_triage(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:
@@ -68,23 +68,23 @@ def unclassified_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_missing_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot or code that a message reports missing, with its English sentence."""
-    return missing_lots.explode_lots(_log(spark, data_dir, spread=True), "row_id")
+    return missing_lots.explode_lots(_log(spark, data_dir), "row_id")
 
 
 def pivot_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the missing links with a column per relationship, and return the filled cells."""
-    log, folder = _log(spark, data_dir, spread=True), scratch_folder(spark, "relationships")
+    log, folder = _log(spark, data_dir), scratch_folder(spark, "relationships")
     return missing_lots.write_relationship_table(log, folder).rows
 
 
 def top_missing_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manufacturer's ten missing lots that hold up the most records."""
-    return missing_lots.rank_missing_lots(_log(spark, data_dir, spread=True))
+    return missing_lots.rank_missing_lots(_log(spark, data_dir))
 
 
 def missing_lot_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each missing upstream lot was itself rejected, and how many records wait for it."""
-    return missing_lots.explain_missing_lots(_log(spark, data_dir, spread=True))
+    return missing_lots.explain_missing_lots(_log(spark, data_dir))
 
 
 def drop_all_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def approx_error_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_missing_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few lots that account for at least 0.2% of all mentions each, found with a sketch."""
-    return estimates.estimate_frequent_lots(_log(spark, data_dir, spread=True))
+    return estimates.estimate_frequent_lots(_log(spark, data_dir))
 
 
 def forecast_error_volume(

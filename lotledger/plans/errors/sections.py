@@ -6,23 +6,24 @@ one column per relationship only when the missing section is written.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import or_empty
-from lotledger.functions.links import ARROW, reports_missing_link
-from lotledger.operators.cleaning import column_family, drop_empty_rows
+from lotledger.functions.links import ARROW
+from lotledger.operators.cleaning import are_filled, column_family, drop_empty_rows
 from lotledger.operators.dedupe import IS_REPEAT, flag_repeats, mask_repeats
 from lotledger.operators.reshape import keys_in_order, widen
 from lotledger.plans.errors.classification import classify
 from lotledger.rules import errors as rules
 from lotledger.sinks.csv import write_csv
-from lotledger.workspace import checkpoint, run_together
+from lotledger.workspace import materialize, materialize_with_metrics, run_together
 
-# The columns of `sectioned_rows` that every report starts with.
+# The columns that every report starts with.
 LEADING_COLUMNS = ("row_id", "source_file", "section", IS_REPEAT)
 
 # Besides those, component fields and relationships, these show on every line of a record.
@@ -34,53 +35,79 @@ def data_columns(log: DataFrame) -> list[str]:
     return [name for name in log.columns if name not in rules.LOG_ORIGIN_COLUMNS]
 
 
-def sectioned_rows(log: DataFrame) -> DataFrame:
-    """The classified rows of the three sections, in file order.
+class SplitLog(NamedTuple):
+    """A classified log, stored by section, and those of its data columns that hold no value."""
 
-    A record with a missing link has one line per component. Its later lines are flagged.
-    """
-    is_missing = reports_missing_link(F.col("error_message"))
-    flagged = flag_repeats(log, "source_file", "trace_id", "row_id", among=is_missing)
-    return (
-        classify(flagged.orderBy("row_id"))
-        .where(F.col("section") != rules.UNCLASSIFIED)
-        .withColumn("error_type", F.when(~is_missing, F.col("error_type")))
+    rows: DataFrame
+    empty_columns: list[str]
+
+    def section(self, name: str) -> DataFrame:
+        """The rows of one section, which are read without the others."""
+        return self.rows.where(F.col("section") == name)
+
+
+def split_log(log: DataFrame) -> SplitLog:
+    """Classify and profile the log in one pass without a shuffle."""
+    columns = data_columns(log)
+    shown_type = F.when(F.col("section") != rules.MISSING, F.col("error_type"))
+    stored, found = materialize_with_metrics(
+        classify(log).withColumn("error_type", shown_type), "section", filled=are_filled(columns)
     )
+    return SplitLog(stored, [name for name, filled in zip(columns, found["filled"]) if not filled])
 
 
-def blank_later_lines(rows: DataFrame) -> DataFrame:
+def _blank_later_lines(rows: DataFrame) -> DataFrame:
     """Show a record's own fields on its first line only, so that its components stand out."""
     by_name = (*LEADING_COLUMNS, *_ALWAYS_SHOWN)
     spared = column_family(rows.columns, rules.LOG_COMPONENT_PREFIXES, ARROW, by_name)
     return mask_repeats(rows, spared)
 
 
-def write_unclassified(log: DataFrame, folder: str) -> None:
+def _write_unclassified(log: SplitLog, folder: str) -> None:
     """Set aside the rows that no section takes, as they came, without the wholly empty ones."""
-    unclassified = classify(log).where(F.col("section") == rules.UNCLASSIFIED)
-    as_logged = unclassified.drop("error_type", "section", "data_quality_type")
-    not_empty = drop_empty_rows(as_logged, data_columns(log))
+    as_logged = log.section(rules.UNCLASSIFIED).drop("error_type", "section", "data_quality_type")
+    not_empty = drop_empty_rows(as_logged, data_columns(as_logged))
     write_csv(not_empty, f"{folder}/{rules.UNCLASSIFIED_REPORT}")
 
 
 def write_sections(
-    rows: DataFrame, find_left_out: Callable[[], list[str]], folder: str
+    log: SplitLog,
+    columns: Sequence[Column | str],
+    left_out: Sequence[str],
+    folder: str,
+    max_relationships: int,
 ) -> DataFrame:
-    """Compute the report rows once, write each section to its subfolder, and return the rows.
+    """Write each section and the unclassified rows to a subfolder, and return the report rows.
 
-    `find_left_out` names the columns to leave out of the files. It runs alongside the rows.
+    `columns` make a report row of a log row, and the files lack those `left_out`. Only the missing
+    section is shuffled, to find the later lines of records with several components.
     """
-    spark = rows.sparkSession
-    computed, left_out = run_together(spark, partial(checkpoint, rows), find_left_out)
-
-    def write(section: str) -> None:
-        own = computed.where(F.col("section") == section).drop("section", *left_out)
-        if section == rules.MISSING:
-            own = widen(own.drop("error_type"), "wording", keys_in_order(own, "wording", "row_id"))
-        write_csv(own.drop("wording"), f"{folder}/{rules.SECTION_REPORTS[section]}")
 
-    run_together(spark, *(partial(write, section) for section in rules.SECTION_REPORTS))
-    return computed
+    def write(section: str, rows: DataFrame) -> None:
+        write_csv(rows.drop("section", *left_out), f"{folder}/{rules.SECTION_REPORTS[section]}")
+
+    def write_duplicates(section: str) -> DataFrame:
+        unflagged = log.section(section).withColumn(IS_REPEAT, F.lit(False))
+        rows = _blank_later_lines(unflagged.select(*columns))
+        write(section, rows.drop("wording"))
+        return rows
+
+    def write_missing() -> DataFrame:
+        flagged = flag_repeats(log.section(rules.MISSING), "source_file", "trace_id", "row_id")
+        in_order = flagged.sortWithinPartitions("row_id")
+        rows = materialize(_blank_later_lines(in_order.select(*columns)))
+        relationships = keys_in_order(rows, "wording", "row_id", max_relationships)
+        write(rules.MISSING, widen(rows.drop("error_type"), "wording", relationships))
+        return rows
+
+    *sections, _ = run_together(
+        log.rows.sparkSession,
+        write_missing,
+        partial(write_duplicates, rules.LOGICAL),
+        partial(write_duplicates, rules.PERFECT),
+        partial(_write_unclassified, log, folder),
+    )
+    return reduce(DataFrame.union, sections)
 
 
 def one_row_per_relationship(rows: DataFrame) -> DataFrame:

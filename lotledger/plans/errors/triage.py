@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lotledger.functions.columns import quoted
 from lotledger.functions.dates import report_day, written_day
 from lotledger.functions.wording import triage_wording
-from lotledger.operators.cleaning import empty_columns, require_columns
+from lotledger.operators.cleaning import require_columns
+from lotledger.operators.reshape import MAX_WIDTH
 from lotledger.plans.errors import sections
 from lotledger.plans.errors.kpis import write_kpi_records
 from lotledger.rules import errors as rules
@@ -46,9 +47,8 @@ def status_columns() -> dict[str, Column]:
     }
 
 
-def triage_rows(log: DataFrame) -> DataFrame:
-    """One report row per classified log row. Columns that the rules don't know are copied."""
-    require_columns(log, REQUIRED_COLUMNS, "the error log")
+def _triage_columns(log: DataFrame) -> list[Column | str]:
+    """The report's columns, from classified log rows. Those the rules don't know are copied."""
     used_up = ("error_message", *rules.LOG_HELPER_COLUMNS)
     copied = {
         rules.LOG_PARENT_COLUMNS.get(name, name): F.col(quoted(name))
@@ -62,27 +62,31 @@ def triage_rows(log: DataFrame) -> DataFrame:
         **status_columns(),
         "wording": triage_wording(F.col("error_message")),
     }
-    named = (column.alias(name) for name, column in columns.items())
-    rows = sections.sectioned_rows(log).select(*sections.LEADING_COLUMNS, *named)
-    return sections.blank_later_lines(rows)
+    return [*sections.LEADING_COLUMNS, *(column.alias(name) for name, column in columns.items())]
+
 
+def _write_sections(log: DataFrame, folder: str, max_relationships: int) -> DataFrame:
+    """Leaves out the columns whose input holds no value. The identity needs both of its inputs."""
+    split, columns, identity = sections.split_log(log), _triage_columns(log), identity_columns()
+    left_out = [rules.LOG_PARENT_COLUMNS.get(name, name) for name in split.empty_columns]
+    if identity.keys() & split.empty_columns:
+        left_out.extend(identity)
+    return sections.write_sections(split, columns, left_out, folder, max_relationships)
 
-def _empty_report_columns(log: DataFrame) -> list[str]:
-    """The report columns whose input holds no value. The identity needs both of its inputs."""
-    empty = empty_columns(log, sections.data_columns(log))
-    identity = list(identity_columns())
-    left_out = [rules.LOG_PARENT_COLUMNS.get(name, name) for name in empty]
-    return left_out + identity if set(identity) & set(empty) else left_out
 
+def run_error_triage(
+    log: DataFrame, output_folder: str, run_date: date, max_relationships: int = MAX_WIDTH
+) -> Report:
+    """Write the three sections, the KPIs and the unclassified rows to a new report folder.
 
-def run_error_triage(log: DataFrame, output_folder: str, run_date: date) -> Report:
-    """Write the three sections, the KPIs and the unclassified rows to a new report folder."""
-    spark, rows = log.sparkSession, triage_rows(log)
+    Each relationship becomes a column. More than `max_relationships` fail the job; none is cut.
+    """
+    require_columns(log, REQUIRED_COLUMNS, "the error log")
+    spark = log.sparkSession
     with VersionedFolder(spark, output_folder).new_version(new_label(run_date)) as folder:
-        written, *_ = run_together(
+        written, _ = run_together(
             spark,
-            partial(sections.write_sections, rows, partial(_empty_report_columns, log), folder),
+            partial(_write_sections, log, folder, max_relationships),
             partial(write_kpi_records, log, f"{folder}/{rules.KPI_REPORT}"),
-            partial(sections.write_unclassified, log, folder),
         )
     return Report(folder, written)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import quoted
 from lotledger.functions.wording import lineage_wording, rewritten_fields
-from lotledger.operators.cleaning import empty_columns, require_columns
+from lotledger.operators.cleaning import require_columns
+from lotledger.operators.reshape import MAX_WIDTH
 from lotledger.plans.errors import sections
 from lotledger.plans.errors.missing_lots import explode_links
 from lotledger.sinks.versions import Report, VersionedFolder, new_label
-from lotledger.workspace import run_together
 
 REQUIRED_COLUMNS = ("row_id", "source_file", "trace_id", "trace_type", "error_message")
 
@@ -25,25 +23,20 @@ def restate_links(log: DataFrame) -> DataFrame:
     return links.select("row_id", "link_no", "relationship", fields.alias("fields"))
 
 
-def gap_report_rows(log: DataFrame) -> DataFrame:
-    """One report row per classified log row, with all data columns but the raw message."""
+def run_lineage_gap_report(
+    log: DataFrame, output_folder: str, max_relationships: int = MAX_WIDTH
+) -> Report:
+    """Write the three sections and the unclassified rows to a new report folder.
+
+    A report row has all data columns but the raw message. Each relationship becomes a column too.
+    More than `max_relationships` fail the job; none is cut.
+    """
     require_columns(log, REQUIRED_COLUMNS, "the brewery log")
     copied = (quoted(name) for name in sections.data_columns(log) if name != "error_message")
     wording = lineage_wording(F.col("error_message"), F.col("trace_type")).alias("wording")
-    rows = sections.sectioned_rows(log).select(
-        *sections.LEADING_COLUMNS, *copied, "error_type", wording
-    )
-    return sections.blank_later_lines(rows)
-
-
-def run_lineage_gap_report(log: DataFrame, output_folder: str) -> Report:
-    """Write the three sections and the unclassified rows to a new report folder."""
-    spark, rows = log.sparkSession, gap_report_rows(log)
-    find_empty = partial(empty_columns, log, sections.data_columns(log))
-    with VersionedFolder(spark, output_folder).new_version(new_label()) as folder:
-        written, _ = run_together(
-            spark,
-            partial(sections.write_sections, rows, find_empty, folder),
-            partial(sections.write_unclassified, log, folder),
-        )
+    columns = [*sections.LEADING_COLUMNS, *copied, "error_type", wording]
+    split = sections.split_log(log)
+    with VersionedFolder(log.sparkSession, output_folder).new_version(new_label()) as folder:
+        left_out = split.empty_columns
+        written = sections.write_sections(split, columns, left_out, folder, max_relationships)
     return Report(folder, written)

@@ -11,8 +11,8 @@ from lotledger.sources.tables import read_table
 from lotledger.workspace import scratch_folder
 
 
-def _log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "brewery_log", spread)
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "brewery_log")
 
 
 def lineage_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def lineage_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rewrite_link_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing link with the field names to search for on the record that is missing."""
-    return restate_links(_log(spark, data_dir, spread=True))
+    return restate_links(_log(spark, data_dir))
 
 
 def lineage_gap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

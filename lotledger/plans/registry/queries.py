@@ -17,28 +17,31 @@ from lotledger.workspace import scratch_folder
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "registry_pages", spread=True)
+    return read_table(spark, data_dir, "registry_pages")
 
 
 def _master(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_master")
 
 
+def _reconciled_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    references = reconcile.latest_references(_pages(spark, data_dir))
+    return reconcile.mark_statuses(_master(spark, data_dir), references)
+
+
 def reconcile_catalogue(
     spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
 ) -> DataFrame:
     """Run a whole reconciliation, and return each product's status before and after it."""
     store = scratch_store(spark, data_dir, *STORED_TABLES)
-    before = store.master.read().withColumnRenamed("status", "previous_status")
-    reconcile.run_reconciliation(_pages(spark, data_dir), store, run_date)
-    statuses = before.join(store.master.read().select(MASTER_KEY, "status"), MASTER_KEY)
+    statuses = reconcile.run_reconciliation(_pages(spark, data_dir), store, run_date)
     return statuses.select(MASTER_KEY, "nom_fournisseur", "previous_status", "status")
 
 
 def upsert_supplier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the supplier report with fresh counts; ids and typed counts are kept."""
     store = scratch_store(spark, data_dir, "supplier_report")
-    master = reconcile.mark_statuses(_master(spark, data_dir), _pages(spark, data_dir))
+    master = _reconciled_master(spark, data_dir)
     return reconcile.refresh_supplier_report(store, master, new_label())
 
 
@@ -47,7 +50,7 @@ def append_catalogue_stats(
 ) -> DataFrame:
     """Append this run's catalogue totals and coverage to the history, and return all of it."""
     store = scratch_store(spark, data_dir, "supplier_report", "history")
-    master = reconcile.mark_statuses(_master(spark, data_dir), _pages(spark, data_dir))
+    master = _reconciled_master(spark, data_dir)
     reconcile.record_stats(store, master, run_date, new_label(run_date))
     return store.history.read()
 

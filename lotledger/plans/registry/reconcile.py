@@ -17,7 +17,7 @@ from lotledger.plans.suppliers.coverage import count_by_supplier
 from lotledger.rules.catalogue import ABSENT, MASTER_KEY, PRESENT
 from lotledger.sinks.versions import new_label
 from lotledger.sources.registry import latest_snapshot, read_listings
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize, materialize_with_metrics
 
 # The supplier report's name for each of `count_by_supplier`'s counts.
 _REPORT_COUNTS = {
@@ -31,14 +31,21 @@ class EmptySnapshotError(RuntimeError):
     """The latest snapshot lists nothing, which means a failed fetch and not an empty registry."""
 
 
-def mark_statuses(master: DataFrame, pages: DataFrame) -> DataFrame:
-    """The master with each `status` as the latest snapshot gives it, whatever was stored."""
-    references = read_listings(latest_snapshot(pages)).select("reference_produit")
-    if references.isEmpty():
+def latest_references(pages: DataFrame) -> DataFrame:
+    """The references of the latest snapshot, parsed once. Raises if it has none."""
+    listed = read_listings(latest_snapshot(pages)).select("reference_produit")
+    references, found = materialize_with_metrics(listed, count=F.count("*"))
+    if not found["count"]:
         raise EmptySnapshotError("the latest registry snapshot holds no product reference")
+    return references
+
+
+def mark_statuses(master: DataFrame, references: DataFrame) -> DataFrame:
+    """The master with each `status` as the references give it, beside its `previous_status`."""
     status = F.when(F.col("_is_listed"), PRESENT).otherwise(ABSENT)
     marked = mark_membership(master, references, MASTER_KEY, "_is_listed")
-    return marked.withColumn("status", status).drop("_is_listed")
+    statuses = {"previous_status": F.col("status"), "status": status}
+    return marked.withColumns(statuses).drop("_is_listed")
 
 
 def upsert_report(report: DataFrame, master: DataFrame) -> DataFrame:
@@ -107,13 +114,14 @@ def record_stats(store: CatalogueStore, master: DataFrame, run_date: date, label
 
 def run_reconciliation(
     pages: DataFrame, store: CatalogueStore, run_date: date, label: str | None = None
-) -> None:
+) -> DataFrame:
     """Store the master with new statuses, then the supplier report, then a history row.
 
-    Nothing is written if the latest snapshot is empty. Every call is a new run, unless it passes
-    the `label` of an earlier one, which it then completes.
+    Returns the master with both statuses. Nothing is written if the latest snapshot is empty.
+    Every call is a new run, unless it passes the `label` of an earlier one, which it completes.
     """
-    label = label or new_label(run_date)
-    master = store.master.update(label, partial(mark_statuses, pages=pages))
+    references, label = latest_references(pages), label or new_label(run_date)
+    master = store.master.update(label, partial(mark_statuses, references=references))
     refresh_supplier_report(store, master, label)
     record_stats(store, master, run_date, label)
+    return mark_statuses(store.master.read(before=label), references)

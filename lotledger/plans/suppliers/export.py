@@ -1,9 +1,9 @@
-"""The requests as files, one per supplier and category: ';'-separated tables or workbooks.
+"""The requests as files, per supplier and category: ';'-separated tables or workbooks.
 
-Files lie in `suppliers/<folder>/`. Their names end in a digest of the exact supplier name, so
-suppliers that share a folder never share a file. A request too long for one file continues in
-further parts, which different tasks write. Each run publishes a complete new version of the
-output folder, which takes the place of the previous export.
+Whatever its size, a request is a folder `suppliers/<supplier>/<category>_<digest>/` of numbered
+parts, which different tasks write. The digest is of the exact supplier name, so suppliers that
+share a folder never share a request. Each run publishes a complete new version of the output
+folder, which takes the place of the previous export.
 """
 
 from __future__ import annotations
@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.columns import let, text_array
 from lotledger.functions.delimited import render_record
-from lotledger.functions.file_names import name_digest, path_segment
-from lotledger.plans.suppliers.requests import MAPPED_COLUMNS, REQUEST, request_rows
+from lotledger.functions.file_names import name_digest, part_name, path_segment
+from lotledger.plans.suppliers.requests import (
+    MAPPED_COLUMNS,
+    REQUEST,
+    in_parts,
+    request_rows,
+    requested_products,
+)
 from lotledger.plans.suppliers.templates import (
     binding_value_lists,
     describe_value_lists,
@@ -24,26 +30,24 @@ from lotledger.plans.suppliers.templates import (
 )
 from lotledger.rules.templates import GENERATED_HEADERS, MAPPED_HEADERS
 from lotledger.sinks.csv import write_csv
-from lotledger.sinks.files import write_named_files
+from lotledger.sinks.files import require_reachable, write_named_files
 from lotledger.sinks.versions import Report, VersionedFolder, new_label
 from lotledger.sinks.workbooks import column_letters, write_workbooks
 from lotledger.workspace import materialize, run_together
 
-ROWS_PER_FILE = 100_000
+ROWS_PER_PART = 100_000
 SHEET_NAMES = ("Request", "Lists")
 
 
-def _file_path(part: Column, extension: str) -> Column:
-    folder = path_segment("nom_fournisseur")
-    later_part = F.when(part > 1, F.concat(F.lit("part"), part))
-    name = F.concat_ws("_", folder, "category", name_digest("nom_fournisseur"), later_part)
-    return F.concat(F.lit("suppliers/"), folder, F.lit("/"), name, F.lit(extension))
+def _requests(master: DataFrame, spec: DataFrame, extension: str, rows_per_part: int) -> DataFrame:
+    request = F.concat_ws("_", "category", name_digest("nom_fournisseur"))
+    segments = (path_segment("nom_fournisseur"), request, part_name("part", extension))
+    parted = in_parts(requested_products(master, spec), rows_per_part)
+    return request_rows(parted, F.concat_ws("/", F.lit("suppliers"), *segments))
 
 
-def _laid_out(
-    requests: DataFrame, spec: DataFrame, extension: str, rows_per_file: int
-) -> DataFrame:
-    """Each request row's `path`, `position` from 1, and `cells` under the template's `headers`.
+def _laid_out(requests: DataFrame, spec: DataFrame) -> DataFrame:
+    """Each request row's place, and its `cells` under the template's `headers`.
 
     A header that the export does not fill stays empty, as does the repeat of one that it does.
     """
@@ -56,14 +60,9 @@ def _laid_out(
         return F.when(is_first, F.array_position(fillable, header).cast("int") - 1)
 
     templates = template_headers(spec).withColumn("sources", F.transform("headers", source))
-    lines_before = F.col("line_no") - 1
     cells = let(values, lambda row: F.transform("sources", lambda index: F.get(row, index)))
     return requests.join(F.broadcast(templates), "category").select(
-        *REQUEST,
-        "headers",
-        _file_path(F.floor(lines_before / rows_per_file) + 1, extension).alias("path"),
-        (lines_before % rows_per_file + 1).alias("position"),
-        cells.alias("cells"),
+        *REQUEST, "part", "path", "position", "headers", cells.alias("cells")
     )
 
 
@@ -72,21 +71,22 @@ def run_request_export(
     spec: DataFrame,
     output_folder: str,
     label: str | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> Report:
     """Write the requests as ';'-separated files, with the templates' `value_lists` beside them."""
     spark = master.sparkSession
-    requests = request_rows(master, spec)
+    require_reachable(spark, output_folder)
+    requests = _requests(master, spec, ".csv", rows_per_part)
     header = F.when(F.col("position") == 1, render_record(F.col("headers")))
     content = F.concat_ws("", header, render_record(F.col("cells")))
-    lines = _laid_out(requests, spec, ".csv", rows_per_file).withColumn("content", content)
+    lines = _laid_out(requests, spec).withColumn("content", content)
     with VersionedFolder(spark, output_folder).new_version(label or new_label()) as folder:
         run_together(
             spark,
             partial(write_named_files, lines, folder),
             partial(write_csv, describe_value_lists(spec), f"{folder}/value_lists"),
         )
-    return Report(folder, requests.drop("line_no"))
+    return Report(folder, requests.drop("part", "path", "position"))
 
 
 def _lists_by_category(spec: DataFrame) -> DataFrame:
@@ -125,17 +125,18 @@ def _sheet_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def run_workbook_export(
-    master: DataFrame, spec: DataFrame, output_folder: str, rows_per_file: int = ROWS_PER_FILE
+    master: DataFrame, spec: DataFrame, output_folder: str, rows_per_part: int = ROWS_PER_PART
 ) -> Report:
-    """Write the requests as workbooks with drop-down lists. The report's rows list the files."""
+    """Write the requests as workbooks with drop-down lists. The report's rows list the parts."""
     spark = master.sparkSession
-    rows = _laid_out(request_rows(master, spec), spec, ".xlsx", rows_per_file)
+    require_reachable(spark, output_folder)
+    rows = _laid_out(_requests(master, spec, ".xlsx", rows_per_part), spec)
     files = materialize(
-        rows.groupBy(*REQUEST, "path", "headers")
+        rows.groupBy(*REQUEST, "part", "path", "headers")
         .agg(F.count("*").alias("products"))
         .join(F.broadcast(_lists_by_category(spec)), "category")
     )
     with VersionedFolder(spark, output_folder).new_version(new_label()) as folder:
         written = write_workbooks(_sheets(files), _sheet_rows(files, rows), SHEET_NAMES, folder)
-    listed = files.select(*REQUEST, "path", "products", F.size("lists").alias("drop_downs"))
+    listed = files.select(*REQUEST, "part", "path", "products", F.size("lists").alias("drop_downs"))
     return Report(folder, listed.join(written, "path").select(*listed.columns, "size_bytes"))

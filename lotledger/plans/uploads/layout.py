@@ -3,7 +3,7 @@
 Every upload has its own columns, so no one schema fits. A record stays an array of cells, and each
 upload brings the list of cells to show. One plan thus serves all uploads, without a job per file.
 
-A line is (upload_id, file_name, report, position, cells). Each report has a header at position 0.
+A line has the `ORIGIN` columns, then `report`, `position` and `cells`. A header is at position 0.
 """
 
 from __future__ import annotations
@@ -11,22 +11,26 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions import links
 from lotledger.functions.columns import evaluated_once, recode, text_array
 from lotledger.functions.wording import lineage_wording, triage_wording
-from lotledger.operators.dedupe import IS_REPEAT, flag_repeats
+from lotledger.operators.dedupe import IS_REPEAT
 from lotledger.plans.errors.classification import classify
-from lotledger.plans.errors.kpis import kpi_records
-from lotledger.plans.errors.missing_lots import explode_links
+from lotledger.plans.errors.kpis import KPI_KEYS, as_kpi_records, count_errors
 from lotledger.plans.errors.triage import identity_columns, status_columns
 from lotledger.plans.uploads.contents import triage_name
 from lotledger.rules import uploads as rules
 from lotledger.rules.errors import KPI_REPORT, MISSING, SECTION_REPORTS, UNCLASSIFIED
 from lotledger.sources.records import named_cells
 
+# The upload that a line belongs to, and the part of the report that holds it.
+ORIGIN = ("upload_id", "file_name", "part")
+# What a record needs to know about its upload to become a line.
+LAYOUT = ("has_identity", "indexes", "spared", "relationships")
+
 
 @dataclass(frozen=True)
 class Style:
@@ -63,6 +67,9 @@ def lineage_style() -> Style:
     )
 
 
+STYLES = {rules.TRIAGE: triage_style, rules.LINEAGE: lineage_style}
+
+
 def _texts(values: Iterable[Column]) -> Column:
     return F.array(*(value.cast("string") for value in values)).cast("array<string>")
 
@@ -81,57 +88,61 @@ def _section_columns(
     )
 
 
-def _with_shown_columns(uploads: DataFrame, style: Style) -> DataFrame:
-    """Add `shown`, the input columns that hold a value and have a name, and `has_identity`."""
+def with_shown_columns(uploads: DataFrame, style: Style) -> DataFrame:
+    """Add what to show of the input columns in `header`, which `are_filled` or not.
+
+    That is their `names`, their `indexes`, which are `spared` from blanking, and `has_identity`.
+    """
 
     def describe(header: Column, index: Column) -> Column:
-        is_filled = F.exists("records", lambda cells: F.get(cells, index).isNotNull())
         is_spared = (
             header.isin(*style.never_blanked)
             | header.startswith(rules.COMPONENT_PREFIX)
             | header.contains(links.ARROW)
         )
-        name = F.when(is_filled, style.shown_name(header))
+        name = F.when(F.get("are_filled", index), style.shown_name(header))
         return F.struct(index.alias("index"), name.alias("name"), is_spared.alias("is_spared"))
 
     def is_identity(column: Column) -> Column:
         return F.get("header", column["index"]).isin("TraceType", "TraceNumber")
 
     shown = F.filter(F.transform("header", describe), lambda column: column["name"].isNotNull())
-    has_identity = F.size(F.filter("shown", is_identity)) == 2
-    return uploads.withColumn("shown", shown).withColumn("has_identity", has_identity)
-
-
-def _relationships(records: DataFrame) -> DataFrame:
-    """Each upload's `relationships` by first appearance. The list is smaller than its file."""
-    in_order = F.sort_array(F.collect_list(F.struct("first_seen", "relationship")))
-    return (
-        explode_links(records, "upload_id", "record_no")
-        .groupBy("upload_id", "relationship")
-        .agg(F.min(F.struct("record_no", "link_no")).alias("first_seen"))
-        .groupBy("upload_id")
-        .agg(in_order["relationship"].alias("relationships"))
-    )
+    layout = {
+        "names": F.col("shown.name"),
+        "indexes": F.col("shown.index"),
+        "spared": F.col("shown.is_spared"),
+        "has_identity": F.size(F.filter("shown", is_identity)) == 2,
+    }
+    return uploads.withColumn("shown", shown).withColumns(layout).drop("shown")
 
 
 def _lines(rows: DataFrame, report: Column, position: Column, cells: Column) -> DataFrame:
-    lines = rows.select("upload_id", "file_name", report, position.cast("bigint"), cells)
-    return lines.toDF("upload_id", "file_name", "report", "position", "cells")
+    lines = rows.select(*ORIGIN, report, position.cast("bigint"), cells)
+    return lines.toDF(*ORIGIN, "report", "position", "cells")
 
 
-def _header_lines(uploads: DataFrame, style: Style) -> DataFrame:
+def with_each_section(uploads: DataFrame) -> DataFrame:
+    """Repeat each row for every `section`."""
+    return uploads.withColumn("section", F.explode(text_array(SECTION_REPORTS)))
+
+
+def header_lines(sections: DataFrame, style: Style) -> DataFrame:
+    """A header for each row with a `section`, its upload's shown columns and `relationships`."""
     names = _section_columns(
         text_array(style.leading),
-        F.col("shown.name"),
+        F.col("names"),
         F.lit("ErrorType"),
         text_array(style.trailing),
         F.col("relationships"),
     )
-    sections = uploads.withColumn("section", F.explode(text_array(SECTION_REPORTS)))
     return _lines(sections, recode(F.col("section"), SECTION_REPORTS), F.lit(0), names)
 
 
-def _record_lines(flagged_records: DataFrame, style: Style) -> DataFrame:
+def record_lines(records: DataFrame, style: Style) -> DataFrame:
+    """A line for each record that a section takes, at the position `record_no`.
+
+    Records are classified, and have their `cells`, `IS_REPEAT`, and the `LAYOUT` of their upload.
+    """
     is_first = ~F.col(IS_REPEAT)
 
     def own_cell(index: Column, is_spared: Column) -> Column:
@@ -144,34 +155,51 @@ def _record_lines(flagged_records: DataFrame, style: Style) -> DataFrame:
         _texts(F.when(is_first, value) for value in style.trailing.values()),
         F.transform("relationships", lambda name: F.try_element_at("wording", name)),
     )
-    rows = (
-        classify(flagged_records)
-        .where(F.col("section") != UNCLASSIFIED)
-        .withColumn("wording", evaluated_once(style.wording))
-    )
+    reported = records.where(F.col("section") != UNCLASSIFIED)
+    rows = reported.withColumn("wording", evaluated_once(style.wording))
     return _lines(rows, recode(F.col("section"), SECTION_REPORTS), F.col("record_no"), cells)
 
 
-def section_lines(accepted: DataFrame, style: Style) -> DataFrame:
-    """The lines of each upload's three sections. A line's position is its record's number."""
-    uploads = _with_shown_columns(accepted, style)
-    layout = [F.col("shown.index").alias("indexes"), F.col("shown.is_spared").alias("spared")]
-    kept = ["upload_id", "file_name", "has_identity", *layout]
-    records = named_cells(uploads, "header", rules.LOG_COLUMNS, kept)
-    relationships = _relationships(records)
-    is_missing = links.reports_missing_link(F.col("error_message"))
-    flagged = flag_repeats(records, "upload_id", "trace_id", "record_no", among=is_missing)
-    header_lines = _header_lines(uploads.join(relationships, "upload_id", "left"), style)
-    record_lines = _record_lines(flagged.join(relationships, "upload_id", "left"), style)
-    return header_lines.union(record_lines)
+def kpi_lines(files: DataFrame, records: DataFrame) -> DataFrame:
+    """A KPI header for each row of `files`, and a line for each KPI record."""
+    report, cells = F.lit(KPI_REPORT), _texts(map(F.col, rules.KPI_HEADERS.values()))
+    headers = _lines(files, report, F.lit(0), text_array(rules.KPI_HEADERS))
+    return headers.union(_lines(records, report, F.col("trace_number"), cells))
 
 
-def kpi_lines(accepted: DataFrame) -> DataFrame:
-    """The lines of each upload's KPI report."""
-    upload = F.struct("upload_id", "file_name").alias("upload")
-    counted = kpi_records(named_cells(accepted, "header", rules.LOG_COLUMNS, [upload]), "upload")
-    report, cells = F.lit(KPI_REPORT), _texts(map(F.col, rules.KPI_HEADERS.values()))
-    header_lines = _lines(accepted, report, F.lit(0), text_array(rules.KPI_HEADERS))
-    return header_lines.union(
-        _lines(counted.select("upload.*", "*"), report, F.col("trace_number"), cells)
+def survey_uploads(inspected: DataFrame) -> DataFrame:
+    """Add which columns `are_filled`, and the `relationships` in order, from each row alone."""
+
+    def is_filled(_: Column, index: Column) -> Column:
+        return F.exists("records", lambda cells: F.get(cells, index).isNotNull())
+
+    def relationships(cells: Column) -> Column:
+        message = F.get(cells, F.array_position("header", rules.MESSAGE_HEADER).cast("int") - 1)
+        return F.transform(links.links_of(message), links.relationship_of)
+
+    named = F.flatten(F.array_compact(F.transform("records", relationships)))
+    return inspected.withColumns(
+        {"are_filled": F.transform("header", is_filled), "relationships": F.array_distinct(named)}
     )
+
+
+def upload_section_lines(surveyed: DataFrame, style: Style) -> DataFrame:
+    """The lines of each accepted upload's three sections.
+
+    An upload is small, so its windows fit a task. Uploads partitioned by id need no shuffle.
+    """
+    uploads = with_shown_columns(surveyed, style).withColumn("part", F.lit(1))
+    records = named_cells(uploads, "header", rules.LOG_COLUMNS, [*ORIGIN, *LAYOUT])
+    is_missing = links.reports_missing_link(F.col("error_message"))
+    so_far = Window.partitionBy("upload_id", "trace_id").orderBy("record_no")
+    flagged = records.withColumn(IS_REPEAT, is_missing & (F.count_if(is_missing).over(so_far) > 1))
+    headers = header_lines(with_each_section(uploads), style)
+    return headers.union(record_lines(classify(flagged), style))
+
+
+def upload_kpi_lines(accepted: DataFrame) -> DataFrame:
+    """The lines of each accepted upload's KPI report, likewise without a shuffle of their own."""
+    uploads = accepted.withColumn("part", F.lit(1))
+    counts = count_errors(named_cells(uploads, "header", rules.LOG_COLUMNS, ORIGIN), *ORIGIN)
+    number = F.row_number().over(Window.partitionBy("upload_id").orderBy(*KPI_KEYS))
+    return kpi_lines(uploads, as_kpi_records(counts.withColumn("trace_number", number), *ORIGIN))

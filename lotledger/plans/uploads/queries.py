@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.plans.uploads import contents, reports
+from lotledger.plans.uploads.large_logs import run_log_reports
 from lotledger.rules import REPORTING_DATE
+from lotledger.rules.uploads import LINEAGE, TRIAGE
 from lotledger.sources.tables import read_table
-from lotledger.workspace import scratch_folder
+from lotledger.workspace import run_together, scratch_folder
+
+LISTED_COLUMNS = ("upload_id", "report", "output_name", "header", "row_count", "filled_cells")
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "upload_files", spread=True)
+    return read_table(spark, data_dir, "upload_files")
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +42,13 @@ def triage_uploaded_files(
 ) -> DataFrame:
     """Write the four triage files of each upload, and list them."""
     uploads, folder = _uploads(spark, data_dir), scratch_folder(spark, "upload-triage")
-    return reports.run_upload_triage(uploads, folder, run_date).rows
+    return reports.run_upload_triage(uploads, folder, run_date).rows.select(*LISTED_COLUMNS)
 
 
 def lineage_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three lineage files of each upload, and list them."""
     uploads, folder = _uploads(spark, data_dir), scratch_folder(spark, "upload-lineage")
-    return reports.run_upload_lineage(uploads, folder).rows
+    return reports.run_upload_lineage(uploads, folder).rows.select(*LISTED_COLUMNS)
 
 
 def upload_report_workbooks(
@@ -51,3 +57,19 @@ def upload_report_workbooks(
     """Write each upload's report as one spreadsheet with a sheet per section, and list them."""
     uploads, folder = _uploads(spark, data_dir), scratch_folder(spark, "upload-workbooks")
     return reports.run_upload_workbooks(uploads, folder, run_date).rows
+
+
+def client_log_reports(
+    spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
+) -> DataFrame:
+    """Write the client's files for every upload in the two stored logs, and list them."""
+
+    def write(table: str, kind: str) -> DataFrame:
+        log, folder = read_table(spark, data_dir, table), scratch_folder(spark, f"log-{kind}")
+        listing = run_log_reports(log, kind, folder, run_date).rows
+        return listing.select(F.lit(kind).alias("report_kind"), "*")
+
+    triaged, traced = run_together(
+        spark, partial(write, "error_log", TRIAGE), partial(write, "brewery_log", LINEAGE)
+    )
+    return triaged.union(traced)

@@ -1,38 +1,95 @@
 """From raw uploaded files to named report files, in one folder per upload id.
 
-Rejected uploads go to a table beside them, with their reason, and stop no other upload.
+Beside them lie tables that list the written files with their real paths, and one of the rejected
+uploads with their reason. A rejected upload stops no other.
+
+The raw bytes are shuffled by upload and parsed once. Everything up to the write of the files then
+stays in that partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.delimited import SEPARATOR, render_record
-from lotledger.functions.file_names import path_segment, report_file_name
-from lotledger.operators.ordering import number_rows
-from lotledger.plans.uploads.layout import kpi_lines, lineage_style, section_lines, triage_style
+from lotledger.functions.file_names import report_file_name, stored_report_name
+from lotledger.plans.uploads import layout
 from lotledger.rules.errors import SECTION_REPORTS, SECTION_SHEETS, WORKBOOK_REPORT
 from lotledger.rules.uploads import LINEAGE, TRIAGE
-from lotledger.sinks.files import write_named_files
+from lotledger.sinks.files import require_reachable, write_named_files
 from lotledger.sinks.versions import Report, VersionedFolder, new_label
 from lotledger.sinks.workbooks import write_workbooks
 from lotledger.sources.uploads import accepted_uploads, inspect_uploads, rejected_uploads
-from lotledger.workspace import materialize, run_together
+from lotledger.workspace import materialize, shuffle_partitions
 
 REJECTS_FOLDER = "rejected"
+FILES_FOLDER = "files"
+WORKBOOKS_FOLDER = "workbooks"
 
 
-def _asking_for(uploads: DataFrame, report_kind: str) -> DataFrame:
-    return uploads.where(F.col("report_kind") == report_kind)
+def write_lines(lines: DataFrame, path: Column, folder: str, run_date: date | None) -> DataFrame:
+    """Write report lines as ';'-separated files, each line to its `path`, and list the files."""
+    is_header = F.col("position") == 0
+    described = {
+        "upload_id": F.col("upload_id"),
+        "file_name": F.col("file_name"),
+        "report": F.col("report"),
+        "output_name": report_file_name(F.col("report"), F.col("file_name"), run_date),
+        "header": F.array_join("cells", SEPARATOR),
+    }
+    counted = {
+        "row_count": F.lit(1),
+        "filled_cells": F.size(F.filter("cells", lambda cell: cell != "")),
+    }
+    chunks = lines.select(
+        path.alias("path"),
+        "position",
+        render_record(F.col("cells")).alias("content"),
+        *(F.when(is_header, value).alias(name) for name, value in described.items()),
+        *(F.when(is_header, 0).otherwise(n).cast("long").alias(name) for name, n in counted.items()),
+    )
+    summary = dict.fromkeys(described, "max") | dict.fromkeys(counted, "sum")
+    return write_named_files(chunks, folder, **summary)
+
+
+def store_listing(listing: DataFrame, path: str) -> DataFrame:
+    """Write a list of files as a table beside them, and return it."""
+    listing.write.parquet(path)
+    return listing.sparkSession.read.schema(listing.schema).parquet(path)
+
+
+def _write_csv_files(lines: DataFrame, folder: str, run_date: date | None) -> DataFrame:
+    name = stored_report_name(F.col("report"), F.col("file_name"), run_date)
+    listing = write_lines(lines, F.concat_ws("/", "upload_id", name), folder, run_date)
+    return store_listing(listing, f"{folder}/{FILES_FOLDER}")
+
+
+def _with_workbook_path(sections: DataFrame, run_date: date | None) -> DataFrame:
+    name = stored_report_name(F.lit(WORKBOOK_REPORT), F.col("file_name"), run_date, ".xlsx")
+    return sections.withColumn("path", F.concat_ws("/", "upload_id", name))
+
+
+def _write_workbooks(stored_sections: DataFrame, folder: str) -> DataFrame:
+    sheet_no = F.array_position(F.lit(list(SECTION_REPORTS.values())), F.col("report"))
+    lines = stored_sections.withColumn("sheet_no", sheet_no)
+    sheets = lines.where("position = 0").withColumnRenamed("cells", "header")
+    row_no = F.row_number().over(Window.partitionBy("path", "sheet_no").orderBy("position"))
+    rows = lines.where("position > 0").withColumn("position", row_no)
+    written = write_workbooks(sheets, rows, list(SECTION_SHEETS.values()), folder)
+    counts = (
+        F.count_if((F.col("report") == name) & (F.col("position") > 0)).alias(f"{section}_rows")
+        for section, name in SECTION_REPORTS.items()
+    )
+    listing = lines.groupBy("path", "upload_id").agg(*counts).join(written, "path")
+    return store_listing(listing, f"{folder}/{WORKBOOKS_FOLDER}")
 
 
-def _upload_path(name: Column) -> Column:
-    return F.concat_ws("/", "upload_id", path_segment(name))
+def _asking_for(uploads: DataFrame, report_kind: str) -> DataFrame:
+    return uploads.where(F.col("report_kind") == report_kind)
 
 
 def _publish(
@@ -40,84 +97,58 @@ def _publish(
 ) -> Report:
     """Parse the uploads once, and have `write` turn the accepted ones into files that it lists."""
     spark = uploads.sparkSession
-    inspected = materialize(inspect_uploads(uploads))
-    with VersionedFolder(spark, output_folder).new_version(new_label()) as folder:
-        listing, _ = run_together(
-            spark,
-            partial(write, accepted_uploads(inspected), folder),
-            partial(rejected_uploads(inspected).write.parquet, f"{folder}/{REJECTS_FOLDER}"),
-        )
+    require_reachable(spark, output_folder)
+    inspected = inspect_uploads(uploads.repartition(shuffle_partitions(spark), "upload_id"))
+    surveyed = layout.survey_uploads(inspected).persist()
+    try:
+        with VersionedFolder(spark, output_folder).new_version(new_label()) as folder:
+            rejected = rejected_uploads(surveyed.select(*inspected.columns))
+            rejected.write.parquet(f"{folder}/{REJECTS_FOLDER}")
+            listing = write(accepted_uploads(surveyed), folder)
+    finally:
+        surveyed.unpersist()
     return Report(folder, listing)
 
 
-def _write_csv_files(lines: DataFrame, folder: str, run_date: date | None) -> DataFrame:
-    is_header = F.col("position") == 0
-    filled = F.size(F.filter("cells", lambda cell: cell != ""))
-    rendered = materialize(
-        lines.select(
-            "upload_id",
-            "report",
-            report_file_name(F.col("report"), F.col("file_name"), run_date).alias("output_name"),
-            "position",
-            render_record(F.col("cells")).alias("content"),
-            F.when(is_header, F.array_join("cells", SEPARATOR)).alias("header"),
-            F.when(is_header, 0).otherwise(filled).alias("filled_cells"),
-        )
-    )
-    write_named_files(rendered.withColumn("path", _upload_path(F.col("output_name"))), folder)
-    return rendered.groupBy("upload_id", "report", "output_name").agg(
-        F.max("header").alias("header"),
-        F.count_if(~is_header).alias("row_count"),
-        F.sum("filled_cells").alias("filled_cells"),
-    )
-
-
-def run_upload_triage(uploads: DataFrame, output_folder: str, run_date: date) -> Report:
-    """Write three sections and the KPIs for each 'triage' upload; the report's rows list them."""
-
+def _run(
+    uploads: DataFrame, kind: str, output_folder: str, run_date: date | None, workbooks: bool
+) -> Report:
     def write(accepted: DataFrame, folder: str) -> DataFrame:
-        sections, kpis = run_together(
-            accepted.sparkSession,
-            lambda: section_lines(accepted, triage_style()),
-            lambda: kpi_lines(accepted),
-        )
-        return _write_csv_files(sections.union(kpis), folder, run_date)
+        lines = layout.upload_section_lines(accepted, layout.STYLES[kind]())
+        if workbooks:
+            lines = materialize(lines)
+            _write_workbooks(_with_workbook_path(lines, run_date), folder)
+        if kind == TRIAGE:
+            lines = lines.union(layout.upload_kpi_lines(accepted))
+        return _write_csv_files(lines, folder, run_date)
 
-    return _publish(_asking_for(uploads, TRIAGE), output_folder, write)
+    return _publish(_asking_for(uploads, kind), output_folder, write)
 
 
-def run_upload_lineage(uploads: DataFrame, output_folder: str) -> Report:
-    """Write three sections for each 'lineage' upload; the report's rows list them."""
+def run_upload_triage(
+    uploads: DataFrame, output_folder: str, run_date: date, workbooks: bool = False
+) -> Report:
+    """Write three sections and the KPIs for each 'triage' upload; the report's rows list them.
+
+    With `workbooks`, each upload also gets its sections as the sheets of one spreadsheet.
+    """
+    return _run(uploads, TRIAGE, output_folder, run_date, workbooks)
 
-    def write(accepted: DataFrame, folder: str) -> DataFrame:
-        return _write_csv_files(section_lines(accepted, lineage_style()), folder, None)
 
-    return _publish(_asking_for(uploads, LINEAGE), output_folder, write)
+def run_upload_lineage(uploads: DataFrame, output_folder: str, workbooks: bool = False) -> Report:
+    """Like `run_upload_triage` for each 'lineage' upload, without KPIs or a date in the names."""
+    return _run(uploads, LINEAGE, output_folder, None, workbooks)
 
 
 def run_upload_workbooks(uploads: DataFrame, output_folder: str, run_date: date) -> Report:
-    """Write the sections of each upload, of either kind, as the three sheets of one workbook."""
-    kinds = [(TRIAGE, triage_style(), run_date), (LINEAGE, lineage_style(), None)]
-    sheet_no = F.array_position(F.lit(list(SECTION_REPORTS.values())), F.col("report"))
+    """Write only the workbook of each upload, of either kind; the report's rows list them."""
 
-    def path(day: date | None) -> Column:
-        name = report_file_name(F.lit(WORKBOOK_REPORT), F.col("file_name"), day, ".xlsx")
-        return _upload_path(name)
+    def sections(accepted: DataFrame, kind: str, day: date | None) -> DataFrame:
+        lines = layout.upload_section_lines(_asking_for(accepted, kind), layout.STYLES[kind]())
+        return _with_workbook_path(lines, day)
 
     def write(accepted: DataFrame, folder: str) -> DataFrame:
-        by_kind = (
-            section_lines(_asking_for(accepted, kind), style).withColumn("path", path(day))
-            for kind, style, day in kinds
-        )
-        lines = materialize(reduce(DataFrame.union, by_kind).withColumn("sheet_no", sheet_no))
-        sheets = lines.where("position = 0").withColumnRenamed("cells", "header")
-        records = lines.where("position > 0").withColumnRenamed("position", "record_no")
-        rows = number_rows(records, "position", ["record_no"], within=["upload_id", "sheet_no"])
-        written = write_workbooks(sheets, rows, list(SECTION_SHEETS.values()), folder)
-        counts = (
-            F.count_if((F.col("report") == name) & (F.col("position") > 0)).alias(f"{section}_rows")
-            for section, name in SECTION_REPORTS.items()
-        )
-        return lines.groupBy("path", "upload_id").agg(*counts).join(written, "path")
+        both = sections(accepted, TRIAGE, run_date).union(sections(accepted, LINEAGE, None))
+        return _write_workbooks(materialize(both), folder)
 
     return _publish(uploads, output_folder, write)

@@ -15,6 +15,30 @@ LOG_COLUMNS = {
     "_ErrorMessage": "error_message",
 }
 
+# The client's header for each column of the stored manufacturing and brewery logs.
+CLIENT_HEADERS = {
+    **{column: header for header, column in LOG_COLUMNS.items()},
+    "error_code": "_ErrorCode",
+    "business_name": "businessName",
+    "lot_number": "lotNumber",
+    "c_lot_number": "C.lotNumber",
+    "c_item_code": "C.itemCode",
+    "c_quantity": "C.quantity",
+    "site": "Site",
+    "type_flux": "TypeFlux",
+    "numero_flux": "NumeroFlux",
+    "cellule_destination": "CelluleDestination",
+    "numero_bl": "NumeroBL",
+    "bon_livraison": "BonLivraison",
+    "numero_lot_reception": "NumeroLotReception",
+    "numero_lot_production": "NumeroLotProduction",
+    "numero_lot_production_source": "NumeroLotProductionSource",
+    "c_numero_lot_source": "C.NumeroLotSource",
+    "c_predecesseur_type_flux": "C.PredecesseurTypeFlux",
+    "c_predecesseur_numero_flux": "C.PredecesseurNumeroFlux",
+    "c_predecesseur_cellule_origine": "C.PredecesseurCelluleOrigine",
+}
+
 # Headers that every upload needs, and those that a triage needs as well.
 REQUIRED_HEADERS = ("_ErrorMessage", "traceId", "TraceType")
 TRIAGE_REQUIRED_HEADERS = ("Manufacturer", "createdAt")

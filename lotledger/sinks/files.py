@@ -7,44 +7,68 @@ shuffled by file and sorted, and the tasks only stream it out.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import filesystem, tasks
 from lotledger.workspace import materialize
 
+logger = logging.getLogger(__name__)
 
-def _write(chunks: DataFrame, folder: str, fill: Callable[..., None]) -> DataFrame:
-    writer = partial(tasks.write_files, filesystem.qualify(chunks.sparkSession, folder), fill)
+
+class UnreachableFolderError(OSError):
+    """Spark can reach a folder, but the tasks that must write named files there cannot."""
+
+
+def require_reachable(spark: SparkSession, folder: str) -> None:
+    """Create `folder` and have one task look for it, so that a job fails before it does its work.
+
+    Tasks use PyArrow, which knows neither Spark's credentials nor all of its file systems.
+    """
+    location = filesystem.qualify(spark, str(folder))
+    filesystem.make_folder(spark, location)
+    one_task = spark.range(1, numPartitions=1)
+    if found := one_task.mapInArrow(partial(tasks.probe_folder, location), "fault string").collect():
+        raise UnreachableFolderError(f"executors cannot reach {location}: {found[0].fault}")
+
+
+def _write(
+    chunks: DataFrame, folder: str, fill: Callable[..., None], summary: Mapping[str, str]
+) -> DataFrame:
+    location = filesystem.qualify(chunks.sparkSession, folder)
+    listing = chunks.selectExpr("path", *summary, "0L AS size_bytes").schema.toNullable()
     return materialize(
         chunks.repartition("path")
         .sortWithinPartitions("path", "member", "position")
-        .selectExpr("path", "member", "CAST(content AS BINARY) AS content")
-        .mapInArrow(writer, "path string, size_bytes bigint")
+        .selectExpr("path", "member", "CAST(content AS BINARY) AS content", *summary)
+        .mapInArrow(partial(tasks.write_files, location, fill, summary), listing)
     )
 
 
-def write_named_files(chunks: DataFrame, folder: str) -> DataFrame:
+def write_named_files(chunks: DataFrame, folder: str, **summary: str) -> DataFrame:
     """Write (path, position, content) rows as one file per path under `folder`.
 
-    Text is written as UTF-8. Returns each written `path` with its `size_bytes`. A file is written
-    by one task, so callers split outputs that can grow without bound over several paths.
+    Text is written as UTF-8. Returns each written `path` with its `size_bytes`, and with the 'sum'
+    or 'max' of each column named in `summary`. A file is written by one task, so callers split
+    outputs that can grow without bound over several paths. Rows that are already partitioned by
+    `path` are not shuffled again.
     """
-    return _write(chunks.withColumn("member", F.lit("")), folder, tasks.fill_plain_file)
+    return _write(chunks.withColumn("member", F.lit("")), folder, tasks.fill_plain_file, summary)
 
 
 def write_zip_files(chunks: DataFrame, folder: str) -> DataFrame:
     """Like `write_named_files`, but each path is a ZIP archive and rows name their `member`."""
-    return _write(chunks, folder, tasks.fill_zip_file)
+    return _write(chunks, folder, tasks.fill_zip_file, {})
 
 
-def move_named_files(names: DataFrame, source: str, target: str) -> None:
-    """Move every `file_name` between two existing folders of one file system, in parallel."""
-    spark = names.sparkSession
-    folders = (filesystem.qualify(spark, folder) for folder in (source, target))
-    moved = names.select("file_name").distinct()
-    moved = moved.mapInArrow(partial(tasks.move_files, *folders), "file_name string")
-    moved.write.format("noop").mode("append").save()
+def move_named_files(files: DataFrame, source: str, target: str) -> None:
+    """Move (file_name, modified_at) files between two existing folders of one file system."""
+    folders = (filesystem.qualify(files.sparkSession, folder) for folder in (source, target))
+    listed = files.select("file_name", F.unix_micros("modified_at").alias("micros")).distinct()
+    moved = listed.mapInArrow(partial(tasks.move_files, *folders), "clashes bigint")
+    if clashes := moved.agg(F.sum("clashes")).first()[0]:
+        logger.warning("%d names were taken in %s; those files are in subfolders", clashes, target)

@@ -15,7 +15,8 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import islice
+from itertools import islice, takewhile
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,9 @@ class _Table(VersionedFolder):
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def _read(self, versions: Iterable[Version]) -> DataFrame:
         if paths := [version.path for version in versions]:
             return self._scan(*paths)
@@ -117,7 +121,7 @@ class _Table(VersionedFolder):
         if done := self.find(label):
             return self._scan(done.path)
         with self.new_version(label) as path:
-            rows.selectExpr(*self.empty().columns).write.parquet(path)
+            self._write(rows.selectExpr(*self.empty().columns), path)
         return self._scan(path)
 
     def read_version(self, label: str) -> DataFrame:
@@ -152,9 +156,11 @@ class AppendTable(_Table):
             super().commit(self.initial, "initial")
         return super().commit(rows, label)
 
-    def read(self) -> DataFrame:
-        """The rows of all versions."""
-        return self._read(self.versions())
+    def read(self, after: str | None = None) -> DataFrame:
+        """The rows of all versions, or of those that came `after` the one with that label."""
+        marked = filesystem.children_holding(self.spark, self.path, _MARKER)
+        complete = (each for each in self._attempts() if basename(each.path) in marked)
+        return self._read(takewhile(lambda version: version.label != after, complete))
 
 
 class UpsertTable(_Table):

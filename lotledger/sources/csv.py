@@ -1,69 +1,84 @@
-"""Large ';'-separated files that share one header, through Spark's own splittable reader."""
+"""Large ';'-separated UTF-8 files that share one header, through Spark's own reader.
+
+That reader forgives damage: it drops extra cells, lets an open quote swallow the records after it,
+and replaces bad bytes. Each of these is looked for here, and fails the job with the file's name.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lotledger.functions.columns import quoted, text_array
-from lotledger.functions.delimited import SEPARATOR
-from lotledger.functions.encodings import latin1_to_cp1252
-from lotledger.operators.cleaning import require_columns, sanitize_headers
+from lotledger.functions.columns import quoted
+from lotledger.functions.delimited import SEPARATOR, ends_inside_quotes, header_of, split_records
 from lotledger.operators.joins import lookup, measure
 from lotledger.operators.ordering import running_totals
-from lotledger.rules.catalogue import FEED_KEY, Feed
 from lotledger.rules.uploads import LOG_COLUMNS
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize_with_metrics, run_together
 
-_READER_CHARSETS = {"utf-8": "UTF-8", "cp1252": "ISO-8859-1"}
+Paths = str | list[str]
 
+# The text of a record whose number of cells is not the header's.
+_IRREGULAR = "_irregular"
 
-def _decoded(name: str, data_type: str, encoding: str) -> Column:
-    """A column and its header as `encoding` means them, given how the reader took them."""
-    cell = F.col(quoted(name))
-    if encoding != "cp1252":
-        return cell
-    header = name.encode("latin-1").decode("cp1252", "replace")
-    return (latin1_to_cp1252(cell) if data_type == "string" else cell).alias(header)
 
+class MalformedFileError(ValueError):
+    """A file cannot be read without losing or changing some of its content."""
 
-def _number_in_file_order(rows: DataFrame) -> DataFrame:
-    """Add `row_id` to freshly scanned rows. Only their sortable `_split` values are sorted.
 
-    A task reads a split from start to end, so generated ids are consecutive within it.
-    """
-    placed = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-    splits = placed.groupBy("_split").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    ends = running_totals(splits, {"last_row_id": F.col("size")}, ["_split"])
-    shifts = measure(ends.selectExpr("_split", "last_row_id - last_id AS _shift"))
-    shifted = lookup(placed, shifts, ["_split"], spread_by="_id")
-    return shifted.withColumn("row_id", F.col("_id") + F.col("_shift"))
+def _refuse(path: str | None, fault: str) -> None:
+    if path:
+        raise MalformedFileError(f"{path} has {fault}")
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    encoding: str = "utf-8",
-    first_columns: int | None = None,
-    multi_line: bool = True,
-    **options: object,
-) -> DataFrame:
-    """Read files as text cells, led by `row_id`, `source_file` and `modified_at`.
+def _file_ending_inside_quotes(lines: DataFrame) -> str | None:
+    """Follow the quoting through each file without going through its lines in order.
 
-    `row_id` counts from 1 through the files by time and name, and through each in file order.
-    Nothing is inferred or trimmed, so '007' and 'NA' stay as written, unless reader `options` such
-    as `inferSchema` or `nullValue` ask for it. A file with another header fails the job. Turn
-    `multi_line` off if no cell holds a line end: each file is then read by many tasks.
+    A line either settles whether a cell is open after it, whatever came before, or flips that, or
+    leaves it. So only a file's last settling line and the flips after it count.
     """
-    cells = spark.read.options(
-        sep=SEPARATOR,
-        header=True,
-        escape='"',
-        encoding=_READER_CHARSETS[encoding],
-        multiLine=multi_line,
-        enforceSchema=False,
-        **options,
-    ).csv(path)
+    settled = lines.where("opens = stays_open").groupBy("path")
+    last = measure(settled.agg(F.max(F.struct("place", "opens")).alias("last")))
+    opening = lookup(lines.where("opens"), last, ["path"], spread_by="place")
+    counts = opening.where("last IS NULL OR place >= last.place").groupBy("path").count()
+    return counts.where("count % 2 = 1").agg(F.min("path")).first()[0]
+
+
+def _check_lines(spark: SparkSession, paths: Paths, multi_line: bool) -> None:
+    """Refuse bad bytes and open quotes, in a pass that splits files of any size over tasks."""
+    line = F.col("value")
+    is_valid = F.is_valid_utf8(line)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
+    suspects = spark.read.text(paths, lineSep="\n").where(line.contains('"') | ~is_valid)
+    lines, found = materialize_with_metrics(
+        suspects.select(
+            F.col("_metadata.file_path").alias("path"),
+            place.alias("place"),
+            is_valid.alias("is_valid"),
+            ends_inside_quotes(line).alias("opens"),
+            ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
+        ),
+        with_bad_byte=F.expr("min(if(is_valid, NULL, path))"),
+        with_open_line=F.expr("min(if(opens, path, NULL))"),
+    )
+    _refuse(found["with_bad_byte"], "bytes that are not UTF-8")
+    if not multi_line:
+        _refuse(found["with_open_line"], "a quote that does not close on its line")
+    elif found["with_open_line"]:
+        _refuse(_file_ending_inside_quotes(lines), "a quote that never closes")
+
+
+def _parse(spark: SparkSession, paths: Paths, multi_line: bool, options: dict) -> DataFrame:
+    """Store the records after their sortable `_split` and `_id`, and refuse extra cells."""
+    reader = spark.read.options(
+        sep=SEPARATOR, header=True, escape='"', multiLine=multi_line, enforceSchema=False, **options
+    )
+    header = reader.csv(paths).schema
+    schema = StructType(list(header)).add(_IRREGULAR, "string")
+    records = reader.csv(paths, schema, columnNameOfCorruptRecord=_IRREGULAR)
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     split = F.struct(
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -71,30 +86,62 @@ def read_csv(
         "_metadata.file_path",
         "_metadata.file_block_start",
     )
-    data = [_decoded(name, kind, encoding) for name, kind in cells.dtypes[:first_columns]]
-    located = cells.select(split.alias("_split"), *data)
-    return _number_in_file_order(located).select(
-        "row_id", "_split.source_file", "_split.modified_at", *map(quoted, located.columns[1:])
+    is_wide = F.size(header_of(split_records(F.col(_IRREGULAR)))) > len(header)
+    stored, found = materialize_with_metrics(
+        records.select(
+            split.alias("_split"),
+            F.monotonically_increasing_id().alias("_id"),
+            is_wide.alias("_is_wide"),
+            *map(quoted, header.names),
+        ),
+        with_extra_cell=F.expr("min(if(_is_wide, _split.file_path, NULL))"),
     )
+    _refuse(found["with_extra_cell"], "a record with more cells than the header")
+    return stored.drop("_is_wide")
 
 
-def read_log_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
-    """Exported error logs as a log table, for logs too large to be treated as uploads."""
-    rows = read_csv(spark, path, multi_line=multi_line)
-    return rows.withColumnsRenamed({"modified_at": "uploaded_at", **LOG_COLUMNS})
+def _checked(spark: SparkSession, paths: Paths, multi_line: bool, options: dict) -> DataFrame:
+    _, records = run_together(
+        spark,
+        partial(_check_lines, spark, paths, multi_line),
+        partial(_parse, spark, paths, multi_line, options),
+    )
+    return records
 
 
-def read_feed_csv(
-    spark: SparkSession, path: str | list[str], feed: Feed, encoding: str = "cp1252"
+def read_cells(
+    spark: SparkSession, paths: Paths, multi_line: bool = True, **options: object
 ) -> DataFrame:
-    """Feed files of a known encoding as feed rows, with the columns they leave `unsupplied`."""
-    rows = sanitize_headers(read_csv(spark, path, encoding, feed.columns_read))
-    require_columns(rows, [FEED_KEY], f"the {feed.name} feed")
-    unsupplied = [name for name in feed.columns if name not in rows.columns]
-    return rows.withColumns({name: F.lit(None).cast("string") for name in unsupplied}).select(
-        "row_id",
-        "source_file",
-        "modified_at",
-        *feed.columns,
-        text_array(unsupplied).alias("unsupplied"),
+    """Read files as text cells. A damaged file or one with another header fails the job.
+
+    Nothing is inferred or trimmed, so '007' and 'NA' stay as written, unless reader `options` such
+    as `inferSchema` or `nullValue` ask for it. Turn `multi_line` off if no cell holds a line end:
+    each file is then parsed by many tasks.
+    """
+    return _checked(spark, paths, multi_line, options).drop("_split", "_id")
+
+
+def read_csv(
+    spark: SparkSession, paths: Paths, multi_line: bool = True, **options: object
+) -> DataFrame:
+    """`read_cells`, led by `row_id`, `source_file` and `modified_at`.
+
+    `row_id` counts from 1 through the files by time and name, and through each in file order. A
+    task reads a split from start to end, so only the splits need sorting.
+    """
+    records = _checked(spark, paths, multi_line, options)
+    splits = records.groupBy("_split").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    ends = running_totals(splits, {"last_row_id": F.col("size")}, ["_split"])
+    shifts = measure(ends.selectExpr("_split", "last_row_id - last_id AS _shift"))
+    return lookup(records, shifts, ["_split"], spread_by="_id").selectExpr(
+        "_id + _shift AS row_id",
+        "_split.source_file",
+        "_split.modified_at",
+        *map(quoted, records.columns[2:]),
     )
+
+
+def read_log_csv(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
+    """Exported error logs as a log table, for logs too large to be treated as uploads."""
+    rows = read_csv(spark, paths, multi_line)
+    return rows.withColumnsRenamed({"modified_at": "uploaded_at", **LOG_COLUMNS})

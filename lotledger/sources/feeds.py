@@ -60,7 +60,7 @@ def inspect_feed_files(files: DataFrame) -> DataFrame:
 
     Adds `kind`, `encoding`, `verdict` and the `clean_names` of all headers. An accepted file gets
     the `columns` that are read from it, its data `records` and their `record_count`; only a
-    rejected one keeps its `content`.
+    rejected one keeps its `content`. Files that come with a `kind` are not routed by their names.
     """
     kind, columns, content = F.col("kind"), F.col("columns"), F.col("content")
     read_names = F.slice("clean_names", 1, per_feed(kind, lambda feed: feed.columns_read))
@@ -73,7 +73,7 @@ def inspect_feed_files(files: DataFrame) -> DataFrame:
     accepted = F.col("verdict") == ACCEPTED
     reading = _first_reading(without_byte_order_mark(content), kind)
     return (
-        files.withColumn("kind", feed_kind(F.col("file_name")))
+        files.withColumn("kind", kind if "kind" in files.columns else feed_kind(F.col("file_name")))
         .withColumn("_reading", evaluated_once(reading))
         .withColumn("clean_names", F.transform("_reading.header", clean_header))
         .withColumn("columns", evaluated_once(F.transform(read_names, column_name)))

@@ -1,66 +1,50 @@
-"""A folder of arriving files as (file_name, modified_at, content) rows."""
+"""A folder of arriving files as (file_name, modified_at, content) rows.
+
+Spark's own file sources do not suit such a folder. They pass over empty files and many names, keep
+the listing in the application's own memory, and as streams never read a name twice. Here a task
+lists the folder into a table, and files are opened only for the rows whose bytes a job asks for.
+"""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import filesystem, tasks
 from lotledger.functions.dates import is_on_utc_day
-from lotledger.schemas import LANDING_FILES
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING = pa.schema({"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC")})
+from lotledger.workspace import materialize, shuffle_partitions
 
-# Names that Spark's file sources hide, or that Hadoop cannot open.
-_AWKWARD_NAME = r"^[._]|:|\._COPYING_$"
+LISTING = "file_name string, modified_at timestamp"
 
 
-def _as_landing_files(files: DataFrame) -> DataFrame:
-    is_overlooked = (F.col("length") == 0) | F.col("_metadata.file_name").rlike(_AWKWARD_NAME)
-    return files.where(~is_overlooked).selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content"
-    )
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The name and time of every file that is in `folder` now."""
+    lister = partial(tasks.list_files, filesystem.qualify(spark, folder))
+    files = spark.range(1, numPartitions=1).mapInArrow(lister, "file_name string, micros bigint")
+    return materialize(files.select("file_name", F.timestamp_micros("micros").alias("modified_at")))
 
 
-def read_overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The few files that Spark's file sources pass over: empty ones and awkwardly named ones."""
+def with_content(listing: DataFrame, folder: str) -> DataFrame:
+    """Add each listed file's bytes; null if it has been removed or replaced in the meantime."""
+    spark = listing.sparkSession
     location = filesystem.qualify(spark, folder)
-    storage, root = tasks.open_folder(location)
-    overlooked = [
-        {"file_name": entry.base_name, "modified_at": entry.mtime}
-        for entry in storage.get_file_info(fs.FileSelector(root))
-        if entry.is_file and (entry.size == 0 or re.search(_AWKWARD_NAME, entry.base_name))
-    ]
-    listing = spark.createDataFrame(pa.Table.from_pylist(overlooked, _LISTING))
-    return listing.mapInArrow(partial(tasks.read_files, location), LANDING_FILES)
+
+    @F.arrow_udf("binary")
+    def read(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return tasks.read_files(location, files)
+
+    content = read(F.struct("file_name", F.unix_micros("modified_at").alias("micros")))
+    return listing.repartition(shuffle_partitions(spark), "file_name").withColumn("content", content)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in `folder`. A filter on `modified_at` skips files without opening them."""
-    files = spark.read.format("binaryFile").schema(_BINARY_FILES).load(folder)
-    return _as_landing_files(files).union(read_overlooked_files(spark, folder))
-
-
-def stream_landing_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files of `folder` as they arrive, oldest first, except `read_overlooked_files`'.
-
-    A stream reads each path once, so every delivery needs a name of its own.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    # By default a file that is a week older than the newest one seen is never read.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_landing_files(reader.load(folder))
+    """Every file in `folder`. A filter on name or time skips files without opening them."""
+    return with_content(list_folder(spark, folder), folder)
 
 
 def files_of_day(files: DataFrame, day: date) -> DataFrame:

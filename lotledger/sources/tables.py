@@ -6,23 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger import filesystem
 
-# A table below this size may be one or two row groups, which Spark cannot split further.
-_SMALL_TABLE_BYTES = 256 * 1024 * 1024
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder.
-
-    Set `spread` before costly work per row: a small table is then dealt out to all cores. A large
-    one already has enough splits and is not shuffled.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.parquet(path)
-    if spread and filesystem.size_in_bytes(spark, path) < _SMALL_TABLE_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def key_range_predicates(key: str, cuts: Sequence[str]) -> list[str]:

@@ -11,15 +11,14 @@ from lotledger.functions.encodings import decode_utf8, without_byte_order_mark
 from lotledger.functions.file_names import has_csv_extension
 from lotledger.operators.ordering import number_rows
 from lotledger.rules import uploads as rules
-from lotledger.sources.landing import read_landing_folder
+from lotledger.sources.landing import list_folder, with_content
 from lotledger.sources.records import ACCEPTED
 
 
 def read_upload_folder(spark: SparkSession, folder: str, report_kind: str) -> DataFrame:
     """The files of a folder as uploads that ask for one kind of report, numbered by name."""
-    files = read_landing_folder(spark, folder)
-    numbers = number_rows(files.select("file_name"), "upload_id", ["file_name"])
-    return files.join(numbers, "file_name").select(
+    numbered = number_rows(list_folder(spark, folder), "upload_id", ["file_name"])
+    return with_content(numbered, folder).select(
         "upload_id",
         "file_name",
         F.lit(report_kind).alias("report_kind"),

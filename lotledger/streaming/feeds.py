@@ -1,89 +1,88 @@
-"""Feed files loaded into the catalogue as they arrive.
+"""Feed files loaded into the catalogue as they arrive, in a table or in a folder.
 
-The streams here have (file_name, modified_at, content) rows, from a table or from
-`stream_landing_folder`. All state is in the `CatalogueStore`, shared with the batch jobs.
+All state is in the `CatalogueStore`, shared with the batch jobs. A file is known by its name and
+modification time, so a sender may reuse a name and no job takes a file that another has taken.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger import filesystem
-from lotledger.plans.catalogue.ingest import (
-    finish_last_batch,
-    ingest_batch,
-    load_received,
-    receive_files,
-)
+from lotledger.plans.catalogue.ingest import load_files, merge_received, receive_files, unseen_files
 from lotledger.plans.catalogue.store import CatalogueStore
-from lotledger.sinks.files import move_named_files
-from lotledger.sinks.versions import new_label
-from lotledger.sources.landing import read_overlooked_files, stream_landing_folder
+from lotledger.sinks.files import move_named_files, require_reachable
+from lotledger.sources.landing import LISTING, list_folder, with_content
 from lotledger.sources.records import ACCEPTED
-from lotledger.streaming.runner import process_available
+from lotledger.streaming.runner import process_available, stream_table
 
+TakeBatch = Callable[[DataFrame, str], object]
 
-def load_arriving_files(files: DataFrame, store: CatalogueStore, checkpoint_folder: str) -> None:
-    """Upsert files into the base tables in any order; a late file never beats a newer one."""
 
-    def load(batch: DataFrame, label: str) -> None:
-        receive_files(store, batch, label)
-        load_received(store, label)
+def _take_unseen(
+    files: DataFrame, store: CatalogueStore, checkpoint_folder: str, take: TakeBatch
+) -> None:
+    def take_new(batch: DataFrame, label: str) -> None:
+        take(unseen_files(store, batch), label)
 
-    process_available(files, checkpoint_folder, load)
+    process_available(files, checkpoint_folder, take_new)
 
 
-def merge_arriving_files(files: DataFrame, store: CatalogueStore, checkpoint_folder: str) -> None:
-    """Load files, and merge into the master whenever both kinds have come, also across runs."""
-    process_available(files, checkpoint_folder, partial(ingest_batch, store))
+def _take_from_folder(
+    landing_folder: str, store: CatalogueStore, checkpoint_folder: str, take: TakeBatch
+) -> None:
+    """Append the folder's new files to a table of arrivals, and stream that table.
+
+    The stream fixes which files make a batch, so after a stop the same batch is completed.
+    """
 
+    def take_with_content(arrived: DataFrame, label: str) -> None:
+        take(with_content(arrived.distinct(), landing_folder), label)
 
-def _unseen_files(landing_folder: str, seen: DataFrame) -> DataFrame:
-    """The files that a folder's stream passes over, without those in `seen`."""
-    identity = ["file_name", "modified_at"]
-    overlooked = read_overlooked_files(seen.sparkSession, landing_folder)
-    return overlooked.join(seen.select(*identity), identity, "left_anti")
+    spark, arrivals = store.spark, f"{checkpoint_folder}/arrivals"
+    unseen_files(store, list_folder(spark, landing_folder)).write.mode("append").parquet(arrivals)
+    stream = stream_table(spark, arrivals, LISTING)
+    _take_unseen(stream, store, f"{checkpoint_folder}/progress", take_with_content)
+
+
+def load_arriving_files(files: DataFrame, store: CatalogueStore, checkpoint_folder: str) -> None:
+    """Upsert a stream of files into the base tables; a late file never beats a newer one."""
+    store.require_load_only()
+    _take_unseen(files, store, checkpoint_folder, partial(load_files, store))
+
+
+def merge_arriving_files(files: DataFrame, store: CatalogueStore, checkpoint_folder: str) -> None:
+    """Receive a stream of files batch by batch, then merge all rounds that they close at once."""
+    merge_received(store)
+    _take_unseen(files, store, checkpoint_folder, partial(receive_files, store))
+    merge_received(store)
 
 
 def merge_landing_folder(
     landing_folder: str, store: CatalogueStore, checkpoint_folder: str
 ) -> None:
-    """`merge_arriving_files` for a folder, followed by the files that its stream passes over."""
-    finish_last_batch(store)
-    arriving = stream_landing_folder(store.spark, landing_folder)
-    merge_arriving_files(arriving, store, checkpoint_folder)
-    unseen = _unseen_files(landing_folder, store.received.read())
-    if not unseen.isEmpty():
-        ingest_batch(store, unseen, new_label("sweep"))
+    """`merge_arriving_files` for the files that have come into a folder, whatever their names."""
+    merge_received(store)
+    _take_from_folder(landing_folder, store, checkpoint_folder, partial(receive_files, store))
+    merge_received(store)
 
 
 def load_and_archive(
-    landing_folder: str,
-    backup_folder: str,
-    store: CatalogueStore,
-    checkpoint_folder: str,
-    files_per_batch: int | None = None,
+    landing_folder: str, backup_folder: str, store: CatalogueStore, checkpoint_folder: str
 ) -> None:
     """Load the files of a folder and move the loaded ones to a backup folder under their names.
 
-    Failed files stay where they are and are recorded in the quarantine. Spark's own archiving
-    would move those too, and would leave the last batch behind. A file is moved only after its
-    rows are stored, and a repeated batch works from those rows, not from the moved file.
+    Failed files stay where they are and are recorded in the quarantine. A file is moved only after
+    its rows are stored, and a repeated batch works from those rows, not from the moved file.
     """
-    spark = store.spark
-    filesystem.make_folder(spark, backup_folder)
 
     def load_and_move(batch: DataFrame, label: str) -> None:
-        received = receive_files(store, batch, label)
-        load_received(store, label)
-        loaded = received.where(F.col("verdict") == ACCEPTED)
+        loaded = load_files(store, batch, label).where(F.col("verdict") == ACCEPTED)
         move_named_files(loaded, landing_folder, backup_folder)
 
-    arriving = stream_landing_folder(spark, landing_folder, files_per_batch)
-    process_available(arriving, checkpoint_folder, load_and_move)
-    unseen = _unseen_files(landing_folder, store.quarantine.read())
-    if not unseen.isEmpty():
-        load_and_move(unseen, new_label("sweep"))
+    store.require_load_only()
+    require_reachable(store.spark, backup_folder)
+    _take_from_folder(landing_folder, store, checkpoint_folder, load_and_move)

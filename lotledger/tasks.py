@@ -10,8 +10,8 @@ import posixpath
 import sys
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
-from itertools import groupby, islice
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -66,14 +66,27 @@ def fill_zip_file(stream: pa.NativeFile, pieces: Pieces) -> None:
                 fill_plain_file(member, own_pieces)
 
 
-def write_files(folder: str, fill: Callable[..., None], batches: Batches) -> Batches:
+def _by_path(rows: pa.Table, summary: Mapping[str, str]) -> pa.Table:
+    folded = rows.group_by("path", use_threads=False).aggregate(list(summary.items()))
+    return folded.rename_columns(["path", *summary])
+
+
+def write_files(
+    folder: str, fill: Callable[..., None], summary: Mapping[str, str], batches: Batches
+) -> Batches:
     """Stream sorted (path, member, content) rows into files, and list them with their sizes.
 
-    A file leaves `_drafts` only once it is whole, so a killed or repeated task does no harm.
+    The list also has the 'sum' or 'max' per file of each column named in `summary`. A file leaves
+    `_drafts` only once it is whole, so a killed or repeated task does no harm.
     """
     filesystem, root = open_folder(folder)
-    sizes = {}
-    for path, pieces in groupby(_pieces(batches), itemgetter(0)):
+    sizes, summaries = {}, []
+
+    def summarized(batch: pa.RecordBatch) -> pa.RecordBatch:
+        summaries.append(_by_path(pa.table(batch), summary))
+        return batch
+
+    for path, pieces in groupby(_pieces(map(summarized, batches)), itemgetter(0)):
         if ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of the output folder")
         draft, final = f"{root}/_drafts/{uuid.uuid4().hex}", f"{root}/{path}"
@@ -84,32 +97,64 @@ def write_files(folder: str, fill: Callable[..., None], batches: Batches) -> Bat
             sizes[path] = stream.tell()
         filesystem.move(draft, final)
     if sizes:
-        yield pa.record_batch({"path": list(sizes), "size_bytes": list(sizes.values())})
+        listing = _by_path(pa.concat_tables(summaries), summary)
+        in_order = [sizes[path] for path in listing["path"].to_pylist()]
+        yield from listing.append_column("size_bytes", pa.array(in_order)).to_batches()
+
+
+def probe_folder(folder: str, _: Batches) -> Batches:
+    """One row with the `fault` if this task cannot see the folder, and none if it can."""
+    try:
+        filesystem, root = open_folder(folder)
+        if filesystem.get_file_info(root).type != fs.FileType.Directory:
+            raise FileNotFoundError("no such folder")
+    except (OSError, pa.ArrowException) as error:
+        yield pa.record_batch({"fault": [str(error)]})
+
 
+def _micros(file: fs.FileInfo) -> int | None:
+    """A file's modification time as Spark keeps it, or None if there is no such file."""
+    return file.mtime_ns // 1000 if file.is_file else None
 
-def read_files(folder: str, batches: Batches) -> Batches:
-    """Add the `content` of each `file_name` in a folder, one file at a time."""
+
+def list_files(folder: str, _: Batches) -> Batches:
+    """The `file_name` of each file in a folder, and its modification time in `micros`."""
     filesystem, root = open_folder(folder)
-    for batch in batches:
-        for index, name in enumerate(batch["file_name"].to_pylist()):
-            with filesystem.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                content = pa.array([stream.read()], pa.binary())
-            yield batch.slice(index, 1).append_column("content", content)
+    if files := [file for file in filesystem.get_file_info(fs.FileSelector(root)) if file.is_file]:
+        names = [file.base_name for file in files]
+        yield pa.record_batch({"file_name": names, "micros": list(map(_micros, files))})
+
+
+def read_files(folder: str, listings: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+    """The bytes of each listed file, one at a time; null if it is gone or has been replaced."""
+    filesystem, root = open_folder(folder)
+    for file in chain.from_iterable(listing.to_pylist() for listing in listings):
+        path, content = f"{root}/{file['file_name']}", None
+        if _micros(filesystem.get_file_info(path)) == file["micros"]:
+            with filesystem.open_input_stream(path, compression=None) as stream:
+                content = stream.read()
+        yield pa.array([content], pa.binary())
 
 
 def move_files(source: str, target: str, batches: Batches) -> Batches:
-    """Move each `file_name` between two folders, unless the target already has that name.
+    """Move each listed file between two folders, and count the `clashes` of names in the target.
 
-    So nothing is overwritten, and a repeated task passes over what its first try moved.
+    A file whose name is taken goes to a subfolder named for its time, so nothing is overwritten.
+    One that is gone or has been replaced is left alone, so a repeated task does no harm.
     """
     filesystem, source_root = open_folder(source)
     _, target_root = open_folder(target)
-    for batch in batches:
-        names = batch["file_name"].to_pylist()
-        for place in filesystem.get_file_info([f"{target_root}/{name}" for name in names]):
-            if place.type == fs.FileType.NotFound:
-                filesystem.move(f"{source_root}/{place.base_name}", place.path)
-        yield batch
+    clashes = 0
+    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        name, folder = file["file_name"], target_root
+        found = filesystem.get_file_info(f"{source_root}/{name}")
+        if _micros(found) != file["micros"]:
+            continue
+        if filesystem.get_file_info(f"{folder}/{name}").type != fs.FileType.NotFound:
+            folder, clashes = f"{folder}/{found.mtime:%Y%m%dT%H%M%S.%fZ}", clashes + 1
+            filesystem.create_dir(folder)
+        filesystem.move(found.path, f"{folder}/{name}")
+    yield pa.record_batch({"clashes": [clashes]})
 
 
 def contract_edges(batches: Batches) -> Batches:

@@ -37,28 +37,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lotledger-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles are sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a scratch table, for results that several steps read.
 
-    Readers of the table get column pruning, and the optimizer gets its real size.
+    Readers of the table get column and partition pruning, and the optimizer gets its real size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with_metrics(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_with_metrics(
+    rows: DataFrame, /, *partition_by: str, **metrics: Column
+) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate the given aggregates during the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once. Unlike `materialize`, this keeps the order of partitions and rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return materialize(rows.observe(observation, *named), *partition_by), observation.get
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,6 +1,7 @@
 """Small tools for building inputs and reading outputs."""
 
 import csv
+import os
 import re
 import zipfile
 from collections import Counter
@@ -89,6 +90,13 @@ def local_path(folder: str) -> Path:
     return Path(str(folder).removeprefix("file:"))
 
 
+def land(path: Path, content: bytes, modified_at: datetime) -> None:
+    """Write a file with that modification time, in a folder that need not exist yet."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (modified_at.timestamp(),) * 2)
+
+
 def csv_records(path) -> list[list[str]]:
     with open(path, encoding="utf-8", newline="") as file:
         return list(csv.reader(file, delimiter=";"))

@@ -1,13 +1,11 @@
 """The command line, from real files to real files."""
 
-import os
-
 import pytest
 
 from lotledger.cli import main
 from lotledger.plans.catalogue.store import CatalogueStore
 from tests import samples
-from tests.helpers import csv_records, csv_table, tuples
+from tests.helpers import at, bag, csv_records, csv_table, land, tuples
 
 LOG = (
     "traceId;TraceType;Manufacturer;createdAt;_ErrorCode;_ErrorMessage;C.lot\n"
@@ -24,19 +22,19 @@ def run(spark, tmp_path, monkeypatch):
 
 
 def write(path, content: bytes):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
+    land(path, content, at(31))
 
 
 def test_reports_from_a_folder_of_logs(run, tmp_path):
     write(tmp_path / "logs" / "errors_a_b_c.csv", LOG.encode())
-    run("triage @logs @triage --csv")
+    run("triage @logs @triage --csv --single-line")
     (folder,) = tmp_path.glob("triage/*/Missing_relationship")
     header, rows = csv_table(folder)
     assert "_ErrorCode" not in header
     assert [(row["parent_id"], row["C.lot"]) for row in rows] == [("T", "L1"), ("", "L2")]
 
-    run("uploads @logs @uploads --run-date 2024-01-31")
+    run("uploads @logs @uploads --workbooks --run-date 2024-01-31")
+    assert sorted(path.suffix for path in tmp_path.glob("uploads/*/1/*")) == [".csv"] * 4 + [".xlsx"]
     (kpis,) = tmp_path.glob("uploads/*/1/KPI_errors_a_b_2024-01-31.csv")
     assert csv_records(kpis)[1][3:7] == ["Acme", "2024-01-02", "Missing Relationship", "2"]
 
@@ -50,28 +48,67 @@ def test_a_log_without_messages_is_refused_in_one_line(run, tmp_path, capsys):
 
 def test_the_catalogue_from_landing_folder_to_workbooks(spark, run, tmp_path):
     for file in samples.two_merges():
-        path = tmp_path / "landing" / file["file_name"]
-        write(path, file["content"])
-        os.utime(path, (file["modified_at"].timestamp(),) * 2)
+        land(tmp_path / "landing" / file["file_name"], file["content"], file["modified_at"])
     write(tmp_path / "pages/snapshot_date=2024-01-31/1.json", samples.page_body("001").encode())
     samples.template_spec(spark, {"EEE": ["NomProduit"]}).write.parquet(f"{tmp_path}/templates")
     samples.master(spark, [{"ref_produits": "009"}]).write.parquet(f"{tmp_path}/old")
 
     run("seed @store master @old")
-    run("daily @landing @pages @templates @store --json --run-date 2024-01-31")
+    run("daily @landing @pages @templates @store --json --run-date 2024-01-31 --save @summary")
     run("export @store @templates @requests --workbooks")
 
+    assert tuples(spark.read.parquet(f"{tmp_path}/summary")) == [("Bolt", "EEE", 1, 1, 1, 1)]
     history = CatalogueStore(spark, tmp_path / "store").history.read()
     assert tuples(history.select("total_products", "total_present")) == [(5, 1)]
-    assert len(list(tmp_path.glob("requests/*/suppliers/Bolt/Bolt_EEE_*.xlsx"))) == 1
+    assert len(list(tmp_path.glob("requests/*/suppliers/Bolt/EEE_*/part-00001.xlsx"))) == 1
+
 
+def test_a_backlog_of_files_is_decoded_and_checked_like_any_others(spark, run, tmp_path):
+    write(tmp_path / "s/1.csv", samples.supplier_file(1, ("1", "Société"))["content"])
+    write(tmp_path / "p/2.csv", samples.product_file(2, ("1", "été"), encoding="utf-8")["content"])
+    write(tmp_path / "p/3.csv", samples.product_file(2)["content"].replace(b"ean_uvc", b"unknown"))
+    run("backlog @s @p @store january --csv")
+    store = CatalogueStore(spark, tmp_path / "store")
+    merged = store.master.read().select("nom_fournisseur", "nom_du_produit")
+    assert tuples(merged) == [("Société", "été")]
+    assert tuples(store.quarantine.read().select("file_name", "reason")) == [("3.csv", "bad_header")]
+
+
+def test_the_watcher_keeps_order_takes_reused_names_and_mixes_with_ingest(
+    spark, run, tmp_path, capsys
+):
+    def send(name: str, file: dict) -> None:
+        land(tmp_path / "landing" / name, file["content"], file["modified_at"])
+
+    send("FOURNISSEUR.csv", samples.supplier_file(1, ("1", "Monday"), ("2", "Monday"), day=29))
+    send("notes.csv", samples.supplier_file(2, day=29))
+    run("ingest @landing @store --run-date 2024-01-29")
+    send("_PRODUIT 01:00.csv", samples.product_file(1, ("1", "Older"), day=30))
+    send("FOURNISSEUR 02:00.csv", samples.supplier_file(2, ("1", "Older"), day=30))
+    send("FOURNISSEUR.csv", samples.supplier_file(3, ("1", "Tuesday"), day=30))
+    send("PRODUIT.csv", samples.product_file(4, ("1", "Newer"), day=30))
+    send("PRODUIT late.csv", samples.product_file(5, day=30))
+    run("watch @landing @store @checkpoint")
+    run("ingest @landing @store --run-date 2024-01-30")
 
-def test_a_backlog_of_files(spark, run, tmp_path):
-    write(tmp_path / "s.csv", samples.supplier_file(1, ("1", "Acme"))["content"])
-    write(tmp_path / "p.csv", samples.product_file(2, ("1", "Été"))["content"])
-    run("backlog @s.csv @p.csv @store january --csv")
-    master = CatalogueStore(spark, tmp_path / "store").master.read()
-    assert tuples(master.select("nom_fournisseur", "nom_du_produit")) == [("Acme", "Été")]
+    store = CatalogueStore(spark, tmp_path / "store")
+    merged = store.master.read().select("ref_produits", "nom_fournisseur", "nom_du_produit")
+    assert sorted(tuples(merged)) == [("1", "Tuesday", "Newer"), ("2", "Monday", None)]
+    assert (store.quarantine.read().count(), store.received.read().count()) == (1, 7)
+    assert bag(store.ledger.read()) == bag(
+        [
+            ("FOURNISSEUR.csv", at(29, 1), "accepted", 2, 1, True, 1),
+            ("notes.csv", at(29, 2), "unknown_kind", None, None, None, None),
+            ("_PRODUIT 01:00.csv", at(30, 1), "accepted", 1, 1, True, 0),
+            ("FOURNISSEUR 02:00.csv", at(30, 2), "accepted", 1, 2, True, 0),
+            ("FOURNISSEUR.csv", at(30, 3), "accepted", 1, 2, True, 1),
+            ("PRODUIT.csv", at(30, 4), "accepted", 1, 2, True, 1),
+            ("PRODUIT late.csv", at(30, 5), "accepted", 0, 3, False, 0),
+        ]
+    )
+    with pytest.raises(SystemExit):
+        run("watch @landing @store @checkpoint --backup @backup")
+    assert "this store merges its files" in capsys.readouterr().err
 
 
 def test_watching_records_an_empty_file_once(spark, run, tmp_path):

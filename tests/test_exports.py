@@ -37,7 +37,7 @@ def test_files_follow_their_template(spark, spec, tmp_path):
         ],
     )
     folder = run_request_export(master, spec, tmp_path).folder
-    toys, textiles = files_in(folder, "*/*")
+    toys, textiles = files_in(folder, "*/*/*")
     assert toys == [
         ["Type_de_produit", "TraceNumber", "NomProduit", "", "NomProduit"],
         ["", "", 'a;"b"\n', "", ""],
@@ -54,16 +54,31 @@ def test_no_supplier_name_loses_or_misplaces_a_file(spark, spec, tmp_path):
     names = ["A/B", "A\\B", "A-B", "", "..", "007", "100%", "é" * 300]
     master = samples.master(spark, [{"nom_fournisseur": name} for name in names])
     folder = run_request_export(master, spec, tmp_path).folder
-    assert len(files_in(folder, "A-B/*")) == 3
-    assert sorted(int(lines[1][4]) for lines in files_in(folder, "*/*")) == list(range(1, 9))
-
-
-def test_a_long_request_continues_in_further_files(spark, spec, as_if_large, tmp_path):
-    master = samples.master(spark, [{}] * 25)
-    folder = run_request_export(master, spec, tmp_path, rows_per_file=10).folder
-    parts = files_in(folder, "Acme/*")
-    assert [(lines[0][0], len(lines)) for lines in parts] == [("TraceType", n) for n in (11, 11, 6)]
-    assert [int(line[1]) for lines in parts for line in lines[1:]] == list(range(1, 26))
+    assert len(files_in(folder, "A-B/*/*")) == 3
+    assert sorted(int(lines[1][4]) for lines in files_in(folder, "*/*/*")) == list(range(1, 9))
+
+
+def test_requests_of_any_size_are_folders_of_numbered_parts(spark, spec, as_if_large, tmp_path):
+    master = samples.master(spark, [{}] * 25 + [{"nom_fournisseur": "Bolt"}])
+    report = run_request_export(master, spec, tmp_path, rows_per_part=10)
+    long, short = sorted(local_path(report.folder).glob("suppliers/*/TLC_*"))
+    assert sorted(path.name for path in long.iterdir()) == [f"part-0000{n}.csv" for n in (1, 2, 3)]
+    assert [path.name for path in short.iterdir()] == ["part-00001.csv"]
+    parts = files_in(report.folder, "Acme/*/*")
+    written = [(int(line[1]), line[4]) for lines in parts for line in lines[1:]]
+    assert [lines[0][0] for lines in parts] == ["TraceType"] * 3
+    assert [number for number, _ in written] == list(range(1, 26))
+    returned = report.rows.where("folder = 'Acme'").select("trace_number", "ref_produits")
+    assert bag(returned) == bag(written)
+
+
+def test_workbook_rows_name_their_part(spark, spec, tmp_path):
+    rows = dicts(run_workbook_export(samples.master(spark, [{}] * 25), spec, tmp_path, 13).rows)
+    assert sorted((row["part"], row["path"][-15:]) for row in rows) == [
+        (1, "part-00001.xlsx"),
+        (2, "part-00002.xlsx"),
+    ]
+    assert sum(row["products"] for row in rows) == 25
 
 
 def test_a_run_replaces_the_whole_previous_export(spark, spec, tmp_path):
@@ -81,7 +96,7 @@ def test_workbooks_offer_drop_downs_on_enum_columns(spark, spec, tmp_path):
     assert [(row["products"], row["drop_downs"]) for row in (toys, textiles)] == [(1, 0), (2, 1)]
     path = local_path(report.folder) / textiles["path"]
     sheets = workbook_sheets(path)
-    assert (path.parent.name, path.stat().st_size) == ("Acme", textiles["size_bytes"])
+    assert (path.parents[1].name, path.stat().st_size) == ("Acme", textiles["size_bytes"])
     assert sheets["Request"]["rows"][1:] == [
         ["PRODUIT-AGEC", "1", "Hiver", "", "001", "false", ""],
         ["PRODUIT-AGEC", "2", "", "", "002", "false", ""],

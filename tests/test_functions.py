@@ -187,6 +187,7 @@ def test_file_names(spark):
     check(spark, file_names.path_segment, segments)
     digests = evaluate(spark, file_names.path_segment, "name string", ["", "é" * 300, "é" * 301])
     assert [len(digest) for digest in set(digests)] == [16, 16, 16]
+    check(spark, file_names.path_segment, {"x" * 255: "x" * 255})
 
 
 def test_categories_match_anywhere_ignoring_case(spark):

@@ -160,4 +160,4 @@ def test_the_daily_run_stops_at_a_failed_stage_and_resumes_after_it(spark, tmp_p
     assert run("001", "001", "999") == run("001") == expected
     assert tuples(store.history.read()) == [(RUN_DATE, 5, 2, 1, 4, "20.00%", "80.00%", 0)]
     assert store.received.read().count() == 6
-    assert len(list(tmp_path.glob("exports/*/suppliers/Bolt/*.csv"))) == 2
+    assert len(list(tmp_path.glob("exports/*/suppliers/Bolt/*/*.csv"))) == 2

@@ -1,16 +1,23 @@
 """The files that the triage, lineage and relationship reports write."""
 
+from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.operators.cleaning import MissingColumnsError
+from lotledger.operators.reshape import TooManyColumnsError
 from lotledger.plans.errors.missing_lots import write_relationship_table
 from lotledger.plans.errors.triage import run_error_triage
 from lotledger.plans.lineage.gap_report import run_lineage_gap_report
+from lotledger.plans.uploads.large_logs import run_log_reports
+from lotledger.rules.errors import LOG_ORIGIN_COLUMNS
+from lotledger.rules.uploads import CLIENT_HEADERS
 from lotledger.sources.tables import read_table
 from tests import samples
-from tests.helpers import csv_table, local_path
+from tests.brute_force import upload_reports
+from tests.helpers import csv_records, csv_table, dicts, local_path
 
 RUN_DATE = date(2024, 1, 31)
 LINKS = "Missing relationship trace->DYE (lotNumber: L1), PAIRING->trace (itemCode: X)"
@@ -81,12 +88,60 @@ def test_lineage_files(log, tmp_path):
     assert len(csv_table(folder / "Unclassified")[1]) == 1
 
 
-def test_sections_keep_file_order_across_part_files(spark, data_dir, as_if_large, tmp_path):
+def test_each_part_of_the_missing_section_keeps_file_order(spark, data_dir, as_if_large, tmp_path):
     report = run_lineage_gap_report(read_table(spark, data_dir, "brewery_log"), tmp_path)
-    folder = local_path(report.folder) / "Missing_relationship"
-    row_ids = [int(row["row_id"]) for row in csv_table(folder)[1]]
-    assert len(list(folder.glob("*.csv"))) > 1
-    assert row_ids == sorted(row_ids)
+    parts = map(csv_records, local_path(report.folder).glob("Missing_relationship/*.csv"))
+    row_ids = [[int(line[0]) for line in lines[1:]] for lines in parts]
+    assert len(row_ids) > 1
+    assert row_ids == [sorted(own) for own in row_ids]
+
+
+def test_the_guard_on_relationships_is_the_callers_choice(log, tmp_path):
+    with pytest.raises(TooManyColumnsError, match="more than 2"):
+        run_error_triage(log, tmp_path, RUN_DATE, max_relationships=2)
+
+
+def expected_reports(rows: list[dict], kind: str) -> dict[tuple, list]:
+    """The lines of each upload's reports, as if its log rows had come as one file."""
+    uploads = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["row_id"]):
+        cells = {name: cell for name, cell in row.items() if name not in LOG_ORIGIN_COLUMNS}
+        record = {CLIENT_HEADERS.get(name, name): cell or None for name, cell in cells.items()}
+        uploads[row["source_file"]].append(record)
+    return {
+        (source_file, name): lines
+        for source_file, records in uploads.items()
+        for name, lines in upload_reports(records, kind).items()
+    }
+
+
+@pytest.mark.parametrize(("table", "kind"), [("error_log", "triage"), ("brewery_log", "lineage")])
+def test_large_logs_get_the_files_of_uploads(spark, odd_dir, as_if_large, tmp_path, table, kind):
+    hot_name = F.when(F.col("row_id") % 3 == 0, "one_hot_upload_.csv")
+    log = read_table(spark, odd_dir, table)
+    log = log.withColumn("source_file", F.coalesce(hot_name, "source_file"))
+    listing = dicts(run_log_reports(log, kind, tmp_path, RUN_DATE, rows_per_part=200).rows)
+    expected = expected_reports(dicts(log), kind)
+    assert len(listing) == len(expected) == len({row["output_path"] for row in listing})
+    for row in listing:
+        header, *lines = expected[row["source_file"], row["report"]]
+        folder = local_path(row["output_path"])
+        parts = [csv_records(path) for path in sorted(folder.iterdir())]
+        assert folder.name == row["output_name"] and all(part[0] == header for part in parts)
+        assert [line for part in parts for line in part[1:]] == lines
+        assert (row["header"], row["row_count"]) == (";".join(header), len(lines))
+        assert row["filled_cells"] == sum(cell != "" for line in lines for cell in line)
+    assert list(tmp_path.glob("*/*/Missing_relationship_one_hot_upload*/part-00003.csv"))
+
+
+def test_large_logs_bear_the_clients_headers(log, tmp_path):
+    rows = dicts(run_log_reports(log, "triage", tmp_path, RUN_DATE).rows)
+    (missing,) = (row for row in rows if row["report"] == "Missing_relationship")
+    assert missing["output_name"] == "Missing_relationship_errors_site_a_2024-01-31.csv"
+    assert missing["header"] == (
+        "TraceType;TraceNumber;ParentId;ParentType;Manufacturer;ParentNumber;remark;C.lotNumber;"
+        "DataQualityType;ErrorStatus;TimeSinceError;trace->DYE;PAIRING->trace;A->trace"
+    )
 
 
 def test_a_missing_column_stops_the_job_before_it_writes(log, tmp_path):

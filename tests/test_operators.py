@@ -21,7 +21,7 @@ def largest_partition_share(rows) -> float:
 def test_cleaning_copes_with_dots_in_names(spark):
     cells = [("", None), (None, None), (None, "x")]
     rows = frame(spark, "`C.lot` string, b string, c string", cells)
-    assert cleaning.empty_columns(rows, rows.columns) == ["c"]
+    assert rows.agg(cleaning.are_filled(rows.columns)).first()[0] == [True, True, False]
     assert cleaning.drop_empty_rows(rows, rows.columns).count() == 2
     with pytest.raises(cleaning.MissingColumnsError, match="log lacks required columns: d, e"):
         cleaning.require_columns(rows, ["b", "d", "e"], "log")
@@ -34,12 +34,12 @@ def test_no_copy_of_a_repeated_row_survives(spark):
 
 
 def test_repeats_are_masked_within_their_file_and_null_is_a_key(spark):
-    rows = [("f", 1, "T", 0), ("f", 2, "T", 5), ("f", 3, "T", 6), ("g", 3, "T", 7)]
+    rows = [("f", 9000, "T", 0), ("f", 2, "T", 5), ("f", 3, "T", 6), ("g", 3, "T", 7)]
     rows += [("g", 4, None, 8), ("g", 5, None, 9)]
     table = frame(spark, "file string, line int, id string, amount int", rows)
-    flagged = dedupe.flag_repeats(table, "file", "id", "line", among=F.col("amount") > 0)
+    flagged = dedupe.flag_repeats(table, "file", "id", "line")
     assert bag(dedupe.mask_repeats(flagged, spared=["file", "line"])) == bag(
-        [("f", 1, "T", "0"), ("f", 2, "T", "5"), ("f", 3, "", "")]
+        [("f", 9000, "", ""), ("f", 2, "T", "5"), ("f", 3, "", "")]
         + [("g", 3, "T", "7"), ("g", 4, None, "8"), ("g", 5, "", "")]
     )
 

@@ -5,9 +5,6 @@ import re
 import pytest
 
 from lotledger.named_queries import named_queries
-from lotledger.operators.joins import measure
-from lotledger.operators.upserts import upsert_touched
-from lotledger.sources.tables import read_table
 
 
 @pytest.fixture
@@ -62,11 +59,3 @@ def test_pairs_come_from_equi_joins(plan_of, as_if_large, name):
 
 def test_the_top_ten_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_missing_lots"))
-
-
-def test_a_small_upsert_does_not_shuffle_its_target(spark, data_dir, plan_of):
-    master = read_table(spark, data_dir, "product_master")
-    keys = measure(master.where("status IS NULL").select("ref_produits"))
-    updated = upsert_touched(master, keys, lambda touched: touched.fillna({"status": "NEW"}))
-    assert "hashpartitioning" not in plan_of(updated)
-    assert updated.where("status IS NOT NULL").count() == master.count()

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotledger.operators.dedupe import last_per_key
+from lotledger.sinks.buckets import BucketedTable
 from lotledger.sinks.csv import write_csv
-from lotledger.sinks.files import write_named_files
+from lotledger.sinks.files import UnreachableFolderError, require_reachable, write_named_files
 from lotledger.sinks.versions import AppendTable, SnapshotTable, UpsertTable, VersionedFolder
 from lotledger.sinks.workbooks import column_letters, write_workbooks
 from tests.helpers import Stop, bag, csv_table, evaluate, frame, settings, tuples, workbook_sheets
@@ -64,6 +65,22 @@ def test_an_upsert_table_stores_changes_and_folds_them_now_and_then(spark, tmp_p
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
+def test_a_bucketed_table_follows_the_number_of_shuffle_partitions(spark, tmp_path):
+    rows = [(str(number), number) for number in range(50)]
+    BucketedTable(spark, tmp_path / "it's 100%", PAIRS, "key").commit(frame(spark, PAIRS, rows), "a")
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        table = BucketedTable(spark, tmp_path / "it's 100%", PAIRS, "key")
+        updated = table.update("b", lambda stored: stored)
+    assert bag(updated) == bag(rows) and len(updated.inputFiles()) == 3
+    assert spark.catalog.listTables() == []
+
+
+def test_a_folder_that_only_spark_can_reach_is_refused_up_front(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mount.link./in", tmp_path.as_uri())
+    with pytest.raises(UnreachableFolderError, match="viewfs://mount/in/out"):
+        require_reachable(spark, "viewfs://mount/in/out")
+
+
 def test_csv_cells_survive_unchanged(spark, tmp_path):
     cells = [" padded ", 'say "a;b"', "two\nlines", "back\\slash", "007", "é工", "", None]
     write_csv(frame(spark, "n int, `C.x` string", enumerate(cells)), str(tmp_path / "out"))

@@ -1,20 +1,14 @@
-"""Readers of files, folders and registry pages. The damaged bodies are made up for the test."""
+"""Readers of files, folders and registry pages. Damaged files and bodies are made up for the test."""
 
-import os
+import json
 
 import duckdb
 import pytest
 
-from lotledger.rules.catalogue import SUPPLIER_FEED
 from lotledger.sources import csv, landing, registry
 from lotledger.sources.tables import key_range_predicates
 from tests import samples
-from tests.helpers import at, bag, settings, tuples
-
-
-def land(path, content: bytes, modified_at):
-    path.write_bytes(content)
-    os.utime(path, (modified_at.timestamp(),) * 2)
+from tests.helpers import at, bag, land, settings, tuples
 
 
 def test_rows_are_numbered_in_file_order_across_splits(spark, as_if_large, tmp_path):
@@ -37,16 +31,42 @@ def test_log_cells_are_read_as_written(spark, tmp_path):
 
 def test_types_and_null_words_are_opt_in(spark, tmp_path):
     land(tmp_path / "a.csv", b"n;word\n007;NA\n", at(1))
-    rows = csv.read_csv(spark, str(tmp_path), "cp1252", inferSchema=True, nullValue="NA")
+    rows = csv.read_csv(spark, str(tmp_path), inferSchema=True, nullValue="NA")
     assert tuples(rows.select("n", "word")) == [(7, None)]
 
 
-def test_feed_files_are_read_by_position_in_cp1252(spark, tmp_path):
-    header = "ref_produit;Téléphone Contact 1;" + "".join(f"x{n};" for n in range(17)) + "usine"
-    land(tmp_path / "f.csv", f"{header}\n007;5 €{';' * 18}cut\n".encode("cp1252"), at(1))
-    row = csv.read_feed_csv(spark, str(tmp_path), SUPPLIER_FEED).first()
-    assert (row.ref_produit, row.telephone_contact_1, row.usine) == ("007", "5 €", None)
-    assert len(row.unsupplied) == 18 and "usine" in row.unsupplied
+@pytest.mark.parametrize(
+    ("content", "multi_line", "fault"),
+    [
+        (b"1;2\n3;4;5\n6;7\n", True, "more cells than the header"),
+        (b'1;2\n"' + b"long\n" * 500 + b'";;\n', True, "more cells than the header"),
+        (b"1;2;\n", False, "more cells than the header"),
+        (b'1;"closed\nlater"\n2;"open\n3;4\n5;""\n', True, "a quote that never closes"),
+        (b'"open', True, "a quote that never closes"),
+        (b'1;"two\nlines"\n', False, "a quote that does not close on its line"),
+        (b"1;\xe9\n", True, "bytes that are not UTF-8"),
+    ],
+    ids=range(7),
+)
+def test_a_damaged_file_is_named(spark, tmp_path, content, multi_line, fault):
+    land(tmp_path / "a.csv", b"x;y\n1;2\n", at(1))
+    land(tmp_path / "bad.csv", b"x;y\n" + content, at(1))
+    with pytest.raises(csv.MalformedFileError, match=f"bad.csv has .*{fault}"):
+        csv.read_cells(spark, str(tmp_path), multi_line)
+
+
+def test_short_records_and_stray_quotes_are_no_damage(spark, tmp_path):
+    land(tmp_path / "a.csv", b'x;y\n1\n5" nail;"a\n""b"";\n"\n"\n";"c\nd"\n', at(1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8"}):
+        rows = tuples(csv.read_cells(spark, str(tmp_path)))
+    assert rows == [("1", None), ('5" nail', 'a\n"b";\n'), ("\n", "c\nd")]
+
+
+def test_a_file_that_changes_after_the_listing_gives_no_bytes(spark, tmp_path):
+    land(tmp_path / "a.csv", b"old", at(1))
+    found = landing.read_landing_folder(spark, str(tmp_path))
+    land(tmp_path / "a.csv", b"new", at(2))
+    assert tuples(found) == [("a.csv", at(1), None)]
 
 
 def test_a_landing_folder_shows_every_file(spark, tmp_path):
@@ -67,6 +87,8 @@ def test_only_whole_objects_with_a_data_array_are_usable(spark):
         '{"numberOfElements": "many", "data": []}\n': [],
         **dict.fromkeys([whole[:-1], whole[:-30], whole + whole, whole + "}", f"[{whole}]"]),
         **dict.fromkeys(["{'data': []}", '{"data": {}}', '{"data": null}', "<html>", "", None]),
+        **dict.fromkeys([whole + ',"x":1', whole + "],[1", whole[:-1] + ',"x":NaN}']),
+        json.dumps({"data": ['{"ReferenceProduit": "1"}', {"ReferenceProduit": 2}]}): [None, "2"],
     }
     pages = [{"body": body} for body in expected] + [{"body": " " + whole, "http_status": 500}]
     parsed = registry.parse_pages(samples.registry_pages(spark, pages))

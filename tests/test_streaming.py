@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from lotledger import schemas
 from lotledger.operators.upserts import without_version
-from lotledger.plans.catalogue.store import CatalogueStore
+from lotledger.plans.catalogue.store import CatalogueStore, MixedModesError
 from lotledger.rules.catalogue import FEEDS, SUPPLIER_FEED
 from lotledger.sinks.files import move_named_files
 from lotledger.streaming import errors, feeds, queries, registry
@@ -17,7 +17,7 @@ from lotledger.streaming.runner import stream_table
 from lotledger.streaming.unpaired import UnpairedRowMonitor
 from tests import samples
 from tests.brute_force import Catalogue
-from tests.helpers import Stop, at, bag, frame, sql_rows, stopping_at, stored_rows, tuples
+from tests.helpers import Stop, at, bag, frame, land, sql_rows, stopping_at, stored_rows, tuples
 
 
 class Inbox:
@@ -36,8 +36,9 @@ class Inbox:
 
 @contextmanager
 def stream_stopping_at(table, after_write: bool = False):
-    with stopping_at(table, after_write), pytest.raises(StreamingQueryException, match="Stop"):
+    with stopping_at(table, after_write), pytest.raises((Stop, StreamingQueryException)) as raised:
         yield
+    assert raised.type is Stop or raised.match("Stop")
 
 
 def run_with_a_stop(spark, tmp_path, schema, batches, job, target, stop_at=None) -> None:
@@ -165,6 +166,15 @@ def test_loaded_files_move_and_failed_ones_stay(spark, tmp_path, monkeypatch):
         [("PRODUIT_empty.csv", "unreadable"), ("notes.csv", "unknown_kind")]
     )
 
+    name = "fournisseur 12:30.csv"
+    land(landing / name, samples.supplier_file(3, ("3", "Bolt"))["content"], at(31))
+    run()
+    assert (backup / name).read_bytes() == good[name]
+    assert (backup / "20240131T000000.000000Z" / name).exists()
+    assert store.base[SUPPLIER_FEED].read().count() == 3
+    with pytest.raises(MixedModesError):
+        feeds.merge_landing_folder(str(landing), store, str(tmp_path / "other"))
+
 
 def test_alerts_come_when_the_wait_ends_and_not_before(spark, tmp_path):
     monitor = UnpairedRowMonitor(spark, tmp_path / "monitor")
@@ -189,3 +199,7 @@ def test_alerts_come_when_the_wait_ends_and_not_before(spark, tmp_path):
     assert bag(monitor.alerts.read().select("feed", "ref_produit")) == bag(
         [("supplier", "too late"), ("product", "too late")]
     )
+    alerts_after({"after the end": at(8)}, {})
+    monitor.finish()
+    monitor.finish()
+    assert monitor.alerts.read().where("ref_produit = 'after the end'").count() == 1

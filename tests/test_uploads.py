@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from lotledger.plans.uploads import contents, reports
+from lotledger.plans.uploads.queries import LISTED_COLUMNS
 from lotledger.rules.errors import SECTION_REPORTS, SECTION_SHEETS
 from lotledger.sinks.versions import AppendTable
 from tests import brute_force
@@ -135,7 +136,7 @@ def test_report_files_hold_the_expected_cells(spark, files, uploads, readings, t
             filled = sum(cell != "" for line in lines[1:] for cell in line)
             header = ";".join(lines[0])
             listing.append((file["upload_id"], name, output_name, header, len(lines) - 1, filled))
-    assert bag(report.rows) == bag(listing)
+    assert bag(report.rows.select(*LISTED_COLUMNS)) == bag(listing)
     assert len(list(tmp_path.rglob("*.csv"))) == len(listing)
     stored = spark.read.parquet(f"{report.folder}/{reports.REJECTS_FOLDER}")
     assert bag(stored.select("upload_id", "reason")) == bag(rejected)
@@ -152,3 +153,15 @@ def test_workbooks_hold_the_same_sections_as_sheets(files, uploads, readings, tm
         for section, name in SECTION_REPORTS.items():
             assert sheets[SECTION_SHEETS[section]]["rows"] == expected[name]
             assert listed[f"{section}_rows"] == len(expected[name]) - 1
+
+
+def test_long_names_are_written_and_longer_ones_keep_section_and_extension(spark, tmp_path):
+    content = HEADER + b"\nT;A;M;2024-01-03;Duplicate with TR_1"
+    rows = [(size, "n" * size + ".csv", "lineage", at(1), content) for size in (185, 300)]
+    report = reports.run_upload_lineage(frame(spark, UPLOAD_FILES, rows), tmp_path)
+    stored = dicts(spark.read.parquet(f"{report.folder}/{reports.FILES_FOLDER}"))
+    assert len(stored) == 6
+    for row in stored:
+        path = local_path(report.folder) / row["path"]
+        assert path.is_file() and path.match(f"{row['report']}_*.csv")
+        assert (path.name == row["output_name"]) == (row["upload_id"] == 185)
