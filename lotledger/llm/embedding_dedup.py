@@ -31,11 +31,18 @@ from lotledger.tasks import contract_edges
 # single precision, so that all tasks agree on which block finds a pair first.
 _STEPS = 2000
 _VECTORS_AT_ONCE = 1024
-_DISTANCES_AT_ONCE = 1 << 18
-_PAIRS_AT_ONCE = 1 << 13
+_PROBES_AT_ONCE = 32
 _LINKS = pa.schema({"node": pa.int64(), "leader": pa.int64(), "links": pa.int64()})
 
 
+def _spanning_edges(few: np.ndarray, many: np.ndarray, is_link: np.ndarray) -> pa.RecordBatch:
+    """Edges that connect what a matrix of links does, with only one for each of its columns."""
+    linked, weights = is_link.any(axis=0), is_link.astype(np.float32)
+    first, second = np.nonzero(weights @ weights.T)
+    a = np.concatenate([few[is_link.argmax(axis=0)][linked], few[first]])
+    return pa.record_batch({"a": a, "b": np.concatenate([many[linked], few[second]])})
+
+
 @dataclass(frozen=True)
 class _Subspaces:
     """The blocks of the rotated space, and the grid that is laid over each."""
@@ -98,18 +105,24 @@ class _Subspaces:
                     columns = [*rows.take(owner).columns, np.full(len(cell), block), cell, is_home]
                     yield pa.record_batch(columns, [*rows.schema.names, "block", "cell", "is_home"])
 
-    def _in_range(self, points: np.ndarray, probes: np.ndarray, reach: np.ndarray) -> Iterator:
-        """Index arrays (a, b) of the pairs within the budget where b is below a's `reach`."""
-        squares, ones = (points**2).sum(axis=1, keepdims=True), np.ones_like(points[:, :1])
-        left, right = np.hstack([-2 * points, squares, ones]), np.hstack([points, ones, squares])
-        step = max(1, _DISTANCES_AT_ONCE // reach.max(initial=1))
-        for start in range(0, len(probes), step):
-            some, limits = probes[start : start + step], reach[start : start + step]
-            width = limits.max(initial=1)
-            a, b = np.divmod(np.flatnonzero(left[some] @ right[:width].T <= self.budget), width)
-            a, b = some[a[b < limits[a]]], b[b < limits[a]]
-            for at in range(0, len(a), _PAIRS_AT_ONCE):
-                yield a[at : at + _PAIRS_AT_ONCE], b[at : at + _PAIRS_AT_ONCE]
+    def _candidates(
+        self, points: np.ndarray, probes: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Strips of probes, the rows near them, and which pairs only the last block has in range.
+
+        A probe is compared with the rows before its `reach`.
+        """
+        points = points.transpose(1, 0, 2)
+        squares, ones = (points**2).sum(axis=2, keepdims=True), np.ones_like(points[..., :1])
+        left, right = np.dstack([-2 * points, squares, ones]), np.dstack([points, ones, squares])
+        last = np.ascontiguousarray(right[-1].T)
+        for start in range(0, len(probes), _PROBES_AT_ONCE):
+            strip = slice(start, start + _PROBES_AT_ONCE)
+            some, limits = probes[strip], reach[strip]
+            nearest = (left[-1, some] @ last[:, : limits.max()]).min(axis=0)
+            near = np.flatnonzero(nearest <= self.budget)
+            in_range = left[:, some] @ right[:, near].mT <= self.budget
+            yield some, near, in_range[-1] & ~in_range[:-1].any(axis=0) & (near < limits[:, None])
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Join a tile's probes with its residents. Of two residents, the greater node probes."""
@@ -124,17 +137,14 @@ class _Subspaces:
         links = np.zeros(len(tile), np.int64)
 
         def verified() -> Iterator[pa.RecordBatch]:
-            for a, b in self._in_range(points[:, block], probes, reach):
-                earlier = points[a, :block] - points[b, :block]
-                is_new = (np.einsum("ijk,ijk->ij", earlier, earlier) > self.budget).all(axis=1)
-                a, b = a[is_new], b[is_new]
-                products = np.einsum("ij,ij->i", vectors[a], vectors[b])
-                is_link = products / np.sqrt(squares[a] * squares[b]) >= self.threshold
-                a, b = a[is_link], b[is_link]
-                if len(a):
-                    np.add.at(links, a, copies[b])
-                    np.add.at(links, b, copies[a])
-                    yield pa.record_batch({"a": nodes[a], "b": nodes[b]})
+            for a, b, is_link in self._candidates(points[:, : block + 1], probes, reach):
+                if is_link.any():
+                    cosines = vectors[a] @ vectors[b].T / np.sqrt(np.outer(squares[a], squares[b]))
+                    is_link &= cosines >= self.threshold
+                if is_link.any():
+                    links[a] += is_link @ copies[b]
+                    links[b] += copies[a] @ is_link
+                    yield _spanning_edges(nodes[a], nodes[b], is_link)
 
         forest = [
             pa.record_batch([*edges.columns, np.zeros(len(edges), np.int64)], _LINKS)
@@ -183,7 +193,7 @@ def near_duplicate_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
-    """Each row's id, `n_links`, `component_id` and `kept`, linking all pairs at `threshold` or more.
+    """Each row's id, `n_links`, `component_id` and `kept`, with links from `threshold` upward.
 
     Cosines are taken in double precision. `n_links` counts the other rows linked directly,
     `component_id` is the least id that links lead to, and the rows with that id are `kept`.
