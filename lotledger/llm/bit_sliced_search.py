@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lotledger.llm import tiles
 from lotledger.llm.batches import as_matrix
 from lotledger.llm.frames import store
+from lotledger.workspace import shuffle_partitions
 
 # Vectors whose squared length is below this have inner products that fit 64 bits.
 _MAX_SQUARED_LENGTH = 9e18
@@ -162,7 +163,9 @@ def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch(found, ["query_id", "id", "score"])
 
 
-def search(index: BitSlicedIndex, queries: DataFrame, k: int, block_queries: int = 512) -> DataFrame:
+def search(
+    index: BitSlicedIndex, queries: DataFrame, k: int, block_queries: int = 512
+) -> DataFrame:
     """(query_id, rank, id, score) of the `k` highest inner products of each quantised query.
 
     Each block of queries meets each block of the index, which gives its own k best. The row with
@@ -175,7 +178,7 @@ def search(index: BitSlicedIndex, queries: DataFrame, k: int, block_queries: int
     asking = query_blocks.select(tiles.tiles_in_row(block, columns).alias("tile"), "members")
     indexed = index.blocks.withColumn("tile", tiles.tiles_in_column(block, rows, columns))
     # A tile is few bytes and much work, so its partitions must not be merged by size.
-    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(queries.sparkSession)
     asking, indexed = (side.repartition(partitions, "tile") for side in (asking, indexed))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (

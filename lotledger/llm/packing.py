@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm.frames import store
+from lotledger.workspace import shuffle_partitions
 
 _ID_BYTES = 4
 
@@ -139,7 +140,7 @@ def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     There is at most one slice per length plus one per shuffle partition.
     """
     spark, total = pieces.sparkSession, sum(counts.values())
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     slices = [(length, count * partitions // total + 1) for length, count in counts.items()]
     sliced = pieces.join(_small_table(spark, ["length", "slices"], slices), "length").withColumn(
         "slice", F.pmod(F.xxhash64("key"), F.col("slices"))

@@ -82,8 +82,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of their decoded text."""
     return bpe.round_trip(_texts(spark, data_dir), _vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -115,7 +117,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of fifty words or more that occurred earlier."""
-    removed = F.aggregate("removed_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    removed = F.aggregate("removed_spans", F.lit(0), lambda n, cut: n + cut["end"] - cut["start"])
     return dedupe_passages(_texts(spark, data_dir)).withColumn("n_removed_chars", removed)
 
 

@@ -99,7 +99,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
     """
     node, parts = F.col("node"), F.col("parts")
     buckets = (F.xxhash64(F.lit(mask), node.bitwiseAND(mask)) for mask in covering_masks(radius))
-    members = fingerprints.toDF("node").distinct().withColumn("bucket", F.explode(F.array(*buckets)))
+    distinct = fingerprints.toDF("node").distinct()
+    members = distinct.withColumn("bucket", F.explode(F.array(*buckets)))
     shared = store(
         members.groupBy("bucket")
         .count()
@@ -145,7 +146,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, with all its columns.
 
-    It is the first by `document_key`, so of least id. Of rows repeating that id and text, one stays.
+    It is the first by `document_key`, so of least id. Of rows with that id and text, one stays.
     """
     key, node = document_key(id_column, text_column), fingerprint(text_column, shingle_words)
     rows = store(docs.select(key.alias("document"), node.alias("node")))
