@@ -23,7 +23,8 @@ from lotledger.sources.tables import read_table
 def _shielded(docs: DataFrame) -> DataFrame:
     """`docs` with all columns that no stage reads renamed, so that no result replaces one."""
     read = ("doc_id", "text", "n_chars")
-    return docs.toDF(*(name if name in read else f"other{n}" for n, name in enumerate(docs.columns)))
+    names = (name if name in read else f"other{n}" for n, name in enumerate(docs.columns))
+    return docs.toDF(*names)
 
 
 def _what_remains(rewritten: DataFrame, removals: str) -> DataFrame:
@@ -37,7 +38,7 @@ def _what_remains(rewritten: DataFrame, removals: str) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the labelled languages.
+    """Drop texts that are null, have no letter, or are not clearly in one labelled language.
 
     If no document has a label, then no language is known and all are dropped.
     """
