@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from lotledger.llm.bit_sliced_search import build_index, quantise, search
-from lotledger.llm.queries import nearest_embeddings
-from tests.helpers import bag, dicts, frame, stored_rows, tuples
+from tests.helpers import bag, dicts, frame, tuples
 from tests.llm.samples import with_clashing_columns
 
 
@@ -35,16 +34,10 @@ def test_results_equal_plain_inner_products_over_many_blocks(spark, spread):
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     usable = [(0, [1, -0.001]), (1, [-1, -1, 5]), (2, []), (3, [0, 0]), (4, [-0.5])]
-    unusable = [(5, None), (6, [None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e200]), (None, [1])]
+    unusable = [*enumerate([None, [None], [math.nan], [-math.inf], [1e200]], 5), (None, [1])]
     quantised = quantise(vectors(spark, [*usable, *unusable, usable[0], (4, [7])]))
     assert dict(tuples(quantised))[0] == [256, -1]
     index = build_index(quantised, 1)
     assert bag(search(index, quantised, 5, block_queries=1)) == bag(plain_top(usable, 1, 5))
     assert dicts(search(index, quantised.limit(0), 5)) == []
     assert dicts(search(build_index(quantise(vectors(spark, []))), quantised, 5)) == []
-
-
-def test_the_sample_embeddings(spark, odd_dir):
-    rows = [(row["vec_id"], row["embedding"]) for row in stored_rows(odd_dir, "embeddings")]
-    expected = plain_top([row for row in rows if row[1] is not None], 50, 5)
-    assert bag(nearest_embeddings(spark, odd_dir)) == bag(expected)

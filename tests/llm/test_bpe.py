@@ -13,7 +13,8 @@ from lotledger.llm.queries import token_digests
 from tests.helpers import bag, dicts, evaluate, stored_rows
 from tests.llm.samples import documents, passed_through, prose
 
-TRICKY = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000aé中😀1²!.=", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
+SINGLE = " \n\t\r\x00\x1c\x85\xa0\u2003\u3000aé中😀1²!.="
+TRICKY = [*SINGLE, "  ", "\n\n", "'s", "the", "<|endoftext|>"]
 CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
 TEXTS = st.lists(st.sampled_from(TRICKY) | CHARACTERS, max_size=30).map("".join)
 
@@ -53,7 +54,7 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, tokenizer):
 
 def test_the_column_functions(spark, vocabulary, tokenizer):
     smile = library_ids(tokenizer, "a😀")
-    encoded = evaluate(spark, lambda text: bpe.token_ids(text, vocabulary), "t string", ["a😀", None])
+    encoded = evaluate(spark, lambda t: bpe.token_ids(t, vocabulary), "t string", ["a😀", None])
     assert encoded == [smile, []]
     lists = [smile, smile[:-1], [50256, None, -1, 10**6], [], None]
     decoded = evaluate(spark, lambda ids: bpe.decoded_text(ids, vocabulary), "i array<int>", lists)

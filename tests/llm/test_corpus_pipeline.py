@@ -52,7 +52,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(
 
     seen = [dicts(table) for table in inputs]
     ids = [{row["doc_id"] for row in table} for table in seen]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{20, 21, 22}, {30}, {40}, set()]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [{20, 21, 22}, {30}, {40}, set()]
     assert all(table.dtypes == docs.dtypes for table in inputs)
     assert len(seen[-1]) == len(ids[-1])
     for row in seen[-1]:

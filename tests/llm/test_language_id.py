@@ -71,6 +71,6 @@ def test_held_out_sample_documents(spark, data_dir):
     rows = dicts(document_languages(spark, data_dir))
     held_out = [row for row in rows if row["held_out"]]
     assert len(rows) == len(truth)
-    assert {row["doc_id"] for row in held_out} == {n for n in truth if zlib.crc32(b"%d" % n) % 5 == 0}
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
     assert sum(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) >= 0.97 * len(held_out)
     assert sum(row["rejected"] for row in rows) <= 0.02 * len(rows)

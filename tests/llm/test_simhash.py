@@ -26,7 +26,8 @@ def plain_simhash(text: str | None) -> int:
 
 def groups_within(fingerprints, radius: int) -> dict:
     pairs = combinations(fingerprints, 2)
-    return components(fingerprints, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius])
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius]
+    return components(fingerprints, close)
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +35,9 @@ def corpus() -> list[tuple]:
     rng = random.Random(6)
     originals = [prose(rng, 300) for _ in range(5)]
     copies = [edited(rng, text, rng.randrange(4)) for text in originals for _ in range(12)]
-    odd = [None, "", " \t\n", "One", "one two", "ONE\x0bTWO", "É\u00a0b\x1cc d", prose(rng, 40_000)]
-    return [*enumerate(odd + copies), (3, "One"), (None, "one"), (None, "nameless and alone")]
+    odd = [None, "", " \t\n", "One", "one two", "ONE\x0bTWO", "É\u00a0b\x1cc d"]
+    texts = [*odd, prose(rng, 40_000), *copies]
+    return [*enumerate(texts), (3, "One"), (None, "one"), (None, "nameless and alone")]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
