@@ -63,7 +63,8 @@ def stored_report_name(
     """`report_file_name` as a path segment. If too long, a digest stands for the upload's name."""
     name = report_file_name(report, file_name, run_date, extension)
     shortened = report_file_name(report, name_digest(file_name), run_date, extension)
-    return path_segment(F.when(F.octet_length(name) > _MAX_SEGMENT_BYTES, shortened).otherwise(name))
+    fits = F.octet_length(name) <= _MAX_SEGMENT_BYTES
+    return path_segment(F.when(fits, name).otherwise(shortened))
 
 
 def part_name(part: Column | str, extension: str = ".csv") -> Column:

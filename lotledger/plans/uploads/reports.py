@@ -50,7 +50,7 @@ def write_lines(lines: DataFrame, path: Column, folder: str, run_date: date | No
         "position",
         render_record(F.col("cells")).alias("content"),
         *(F.when(is_header, value).alias(name) for name, value in described.items()),
-        *(F.when(is_header, 0).otherwise(n).cast("long").alias(name) for name, n in counted.items()),
+        *(((~is_header).cast("long") * count).alias(name) for name, count in counted.items()),
     )
     summary = dict.fromkeys(described, "max") | dict.fromkeys(counted, "sum")
     return write_named_files(chunks, folder, **summary)

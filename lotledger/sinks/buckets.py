@@ -48,7 +48,7 @@ def _read_buckets(
 
 
 def materialize_in_buckets(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle `rows` once into a scratch table, for a result that is joined on `keys` many times."""
+    """Shuffle `rows` once into a scratch table, to be joined on `keys` many times."""
     spark = rows.sparkSession
     path, count = scratch_folder(spark, "buckets"), shuffle_partitions(spark)
     _write_buckets(rows.repartition(count, *keys), path, keys, count)

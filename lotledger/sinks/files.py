@@ -31,8 +31,8 @@ def require_reachable(spark: SparkSession, folder: str) -> None:
     """
     location = filesystem.qualify(spark, str(folder))
     filesystem.make_folder(spark, location)
-    one_task = spark.range(1, numPartitions=1)
-    if found := one_task.mapInArrow(partial(tasks.probe_folder, location), "fault string").collect():
+    probe = partial(tasks.probe_folder, location)
+    if found := spark.range(1, numPartitions=1).mapInArrow(probe, "fault string").collect():
         raise UnreachableFolderError(f"executors cannot reach {location}: {found[0].fault}")
 
 

@@ -130,7 +130,8 @@ def read_csv(
     task reads a split from start to end, so only the splits need sorting.
     """
     records = _checked(spark, paths, multi_line, options)
-    splits = records.groupBy("_split").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    extent = (F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    splits = records.groupBy("_split").agg(*extent)
     ends = running_totals(splits, {"last_row_id": F.col("size")}, ["_split"])
     shifts = measure(ends.selectExpr("_split", "last_row_id - last_id AS _shift"))
     return lookup(records, shifts, ["_split"], spread_by="_id").selectExpr(

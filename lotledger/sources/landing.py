@@ -39,7 +39,8 @@ def with_content(listing: DataFrame, folder: str) -> DataFrame:
         return tasks.read_files(location, files)
 
     content = read(F.struct("file_name", F.unix_micros("modified_at").alias("micros")))
-    return listing.repartition(shuffle_partitions(spark), "file_name").withColumn("content", content)
+    dealt_out = listing.repartition(shuffle_partitions(spark), "file_name")
+    return dealt_out.withColumn("content", content)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,8 @@ def test_reports_from_a_folder_of_logs(run, tmp_path):
     assert [(row["parent_id"], row["C.lot"]) for row in rows] == [("T", "L1"), ("", "L2")]
 
     run("uploads @logs @uploads --workbooks --run-date 2024-01-31")
-    assert sorted(path.suffix for path in tmp_path.glob("uploads/*/1/*")) == [".csv"] * 4 + [".xlsx"]
+    suffixes = sorted(path.suffix for path in tmp_path.glob("uploads/*/1/*"))
+    assert suffixes == [".csv"] * 4 + [".xlsx"]
     (kpis,) = tmp_path.glob("uploads/*/1/KPI_errors_a_b_2024-01-31.csv")
     assert csv_records(kpis)[1][3:7] == ["Acme", "2024-01-02", "Missing Relationship", "2"]
 
@@ -71,7 +72,8 @@ def test_a_backlog_of_files_is_decoded_and_checked_like_any_others(spark, run, t
     store = CatalogueStore(spark, tmp_path / "store")
     merged = store.master.read().select("nom_fournisseur", "nom_du_produit")
     assert tuples(merged) == [("Société", "été")]
-    assert tuples(store.quarantine.read().select("file_name", "reason")) == [("3.csv", "bad_header")]
+    quarantined = store.quarantine.read().select("file_name", "reason")
+    assert tuples(quarantined) == [("3.csv", "bad_header")]
 
 
 def test_the_watcher_keeps_order_takes_reused_names_and_mixes_with_ingest(

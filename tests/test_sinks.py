@@ -66,10 +66,10 @@ def test_an_upsert_table_stores_changes_and_folds_them_now_and_then(spark, tmp_p
 
 
 def test_a_bucketed_table_follows_the_number_of_shuffle_partitions(spark, tmp_path):
-    rows = [(str(number), number) for number in range(50)]
-    BucketedTable(spark, tmp_path / "it's 100%", PAIRS, "key").commit(frame(spark, PAIRS, rows), "a")
+    rows, folder = [(str(number), number) for number in range(50)], tmp_path / "it's 100%"
+    BucketedTable(spark, folder, PAIRS, "key").commit(frame(spark, PAIRS, rows), "a")
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        table = BucketedTable(spark, tmp_path / "it's 100%", PAIRS, "key")
+        table = BucketedTable(spark, folder, PAIRS, "key")
         updated = table.update("b", lambda stored: stored)
     assert bag(updated) == bag(rows) and len(updated.inputFiles()) == 3
     assert spark.catalog.listTables() == []

@@ -1,4 +1,4 @@
-"""Readers of files, folders and registry pages. Damaged files and bodies are made up for the test."""
+"""Readers of files, folders and registry pages. All damaged input is made up for the test."""
 
 import json
 
