@@ -50,28 +50,23 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def _candidates(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _candidates(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct lines that share `buckets` with others, with their `text` and `centrality`.
 
     The original of a group tends to lie in its fullest buckets and to have the most exact copies.
     """
-    distinct = lines.groupBy("line").agg(F.min("text").alias("text"), F.count("*").alias("copies"))
-    distinct.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        shape = (similarity.shingle_size, similarity.bands, similarity.rows)
-        signatures = store(shingles.band_buckets(distinct, *shape))
-        members = signatures.select("line", F.explode("buckets").alias("bucket"))
-        shared = store(members.groupBy("bucket").count().where("count > 1"))
-        return store(
-            members.join(shared.hint("shuffle_hash"), "bucket")
-            .groupBy("line")
-            .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("neighbours"))
-            .hint("shuffle_hash")
-            .join(distinct, "line")
-            .selectExpr("line", "text", "buckets", "struct(neighbours, copies, line) AS centrality")
-        )
-    finally:
-        distinct.unpersist()
+    shape = (similarity.shingle_size, similarity.bands, similarity.rows)
+    signatures = store(shingles.band_buckets(distinct, *shape))
+    members = signatures.select("line", F.explode("buckets").alias("bucket"))
+    shared = store(members.groupBy("bucket").count().where("count > 1"))
+    return store(
+        members.join(shared.hint("shuffle_hash"), "bucket")
+        .groupBy("line")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("neighbours"))
+        .hint("shuffle_hash")
+        .join(distinct, "line")
+        .selectExpr("line", "text", "buckets", "struct(neighbours, copies, line) AS centrality")
+    )
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -115,32 +110,26 @@ def _pairs_across_components(members: DataFrame, reach: int, threshold: float) -
 
     The probes are the strays among about `reach` lines of each bucket: all, if it has no more.
     """
-    drawn = F.pmod(F.xxhash64("bucket", "line"), F.col("size")) < reach
+    is_drawn = F.pmod(F.xxhash64("bucket", "line"), F.col("size")) < reach
+    members = members.withColumn("is_probe", (F.col("component") != F.col("main")) & is_drawn)
     rows = tiles.part_count(F.least("strays", F.lit(reach)), _TILE_LINES)
     columns = tiles.part_count(F.col("size"), _TILE_LINES)
-    probes = (
-        members.where((F.col("component") != F.col("main")) & drawn)
-        .withColumn("tile", tiles.tiles_in_row(tiles.part_of("line", rows), columns))
-        .select("bucket", "tile", "line", "component", "sketch")
-    )
-    others = (
-        members.withColumn(
-            "tile", tiles.tiles_in_column(tiles.part_of("line", columns), rows, columns)
-        )
-        .withColumn("is_probe", (F.col("component") != F.col("main")) & drawn)
-        .select("bucket", "tile", "is_probe", "line", "component", "sketch")
-        .toDF("bucket", "tile", "is_probe", "partner", "partner_component", "partner_sketch")
-    )
+    row, column = (tiles.part_of("line", parts) for parts in (rows, columns))
+    probes = members.where("is_probe").withColumn("tile", tiles.tiles_in_row(row, columns))
+    others = members.withColumn("tile", tiles.tiles_in_column(column, rows, columns))
     return (
-        probes.join(others, ["bucket", "tile"])
-        .where("component != partner_component AND (line < partner OR NOT is_probe)")
-        .where(shingles.may_reach(F.col("sketch"), F.col("partner_sketch"), threshold))
-        .select("line", "partner", "component", "partner_component")
+        probes.alias("probe")
+        .join(others.alias("other"), ["bucket", "tile"])
+        .where("probe.component != other.component")
+        .where("probe.line < other.line OR NOT other.is_probe")
+        .where(shingles.may_reach("probe", "other", threshold))
+        .select("probe.line", "other.line", "probe.component", "other.component")
+        .toDF("line", "partner", "component", "partner_component")
         .distinct()
     )
 
 
-def _line_roots(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _components(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each candidate `line` with its `component` under all verified links.
 
     A few probes merge the large components of a bucket before all its strays are probed, so that
@@ -160,7 +149,8 @@ def _line_roots(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
         if sketches is None:
             undecided = candidates.join(members, "line", "left_semi")
             sketches = store(shingles.parity_sketches(undecided, similarity.shingle_size))
-        pairs = _pairs_across_components(members.join(sketches, "line"), reach, similarity.threshold)
+        sketched = members.join(sketches, "line")
+        pairs = _pairs_across_components(sketched, reach, similarity.threshold)
         links = _verified(pairs, candidates, similarity).select("component", "partner_component")
         labels = store(with_root(labels, "component", find_roots(links), "component"))
         if found["largest"] <= reach:
@@ -169,6 +159,20 @@ def _line_roots(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return labels.select("line", "component")
 
 
+def _groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `unit` of each `line` that has copies or candidates. No other line can be removed."""
+    distinct = lines.groupBy("line").agg(F.min("text").alias("text"), F.count("*").alias("copies"))
+    # Unlike a stored table, the cache keeps the partitioning, so the texts are shuffled only once.
+    distinct.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        copied = store(distinct.where("copies > 1").select("line"))
+        candidates = _candidates(distinct, similarity)
+    finally:
+        distinct.unpersist()
+    known = _components(candidates, similarity).join(copied, "line", "full")
+    return known.select("line", F.coalesce("component", "line").alias("unit"))
+
+
 def dedupe_lines(
     docs: DataFrame,
     similarity: LineSimilarity = LineSimilarity(),
@@ -186,8 +190,8 @@ def dedupe_lines(
     rows rank. An empty table gives an empty result, and other columns pass through.
     """
     lines = _lines(docs, id_column, text_column)
-    roots = _line_roots(_candidates(lines, similarity), similarity).hint("shuffle_hash")
-    occurrences = store(with_root(lines.drop("text"), "line", roots, "unit").drop("line"))
+    groups = _groups(lines, similarity).hint("shuffle_hash")
+    occurrences = store(lines.join(groups, "line").select("unit", "document", "position"))
     removals = store(
         later_occurrences(occurrences)
         .groupBy("document")

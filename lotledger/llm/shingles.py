@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,25 +82,27 @@ def band_buckets(lines: DataFrame, size: int, bands: int, rows: int) -> DataFram
 
 
 def parity_sketches(lines: DataFrame, size: int) -> DataFrame:
-    """From (line, text) to (line, sketch): its number of shingles, each of which flips one bit."""
+    """From (line, text) to its number of `shingles`, and words in which each flips one bit.
+
+    The words are plain columns, which keeps the code that compares them small enough to compile.
+    """
     distinct = F.array_distinct(_hashes(F.col("text"), size))
-    flips = lines.select("line", F.explode(distinct).alias("hash")).selectExpr(
-        "line",
-        f"shiftright(hash, 6) & {_PARITY_WORDS - 1} AS word",
-        "shiftleft(1L, int(hash & 63)) AS bit",
+    words = (F.expr(f"bit_xor(if(word = {n}, bits, 0L)) AS word{n}") for n in range(_PARITY_WORDS))
+    return (
+        lines.select("line", F.explode(distinct).alias("hash"))
+        .groupBy("line", F.expr(f"shiftright(hash, 6) & {_PARITY_WORDS - 1} AS word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"), F.count("*").alias("flips"))
+        .groupBy("line")
+        .agg(F.sum("flips").alias("shingles"), *words)
     )
-    words = (F.expr(f"bit_xor(if(word = {n}, bit, 0L))") for n in range(_PARITY_WORDS))
-    sketch = F.struct(F.count("*").alias("shingles"), F.array(*words).alias("bits"))
-    return flips.groupBy("line").agg(sketch.alias("sketch"))
 
 
-def may_reach(left: Column, right: Column, threshold: float) -> Column:
-    """False only if two parity sketches prove that their texts are less similar than `threshold`.
+def may_reach(left: str, right: str, threshold: float) -> Column:
+    """False only if the sketches in two aliased tables prove a similarity below `threshold`.
 
     Each differing bit takes a shingle that only one of the texts has (Sandes et al., "Bitmap
     Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017).
     """
-    words = (left["bits"][n].bitwiseXOR(right["bits"][n]) for n in range(_PARITY_WORDS))
-    differing = reduce(add, map(F.bit_count, words))
-    allowed = (left["shingles"] + right["shingles"]) * ((1 - threshold) / (1 + threshold))
-    return differing <= F.ceil(allowed)
+    differing = (f"bit_count({left}.word{n} ^ {right}.word{n})" for n in range(_PARITY_WORDS))
+    allowed = F.expr(f"{left}.shingles + {right}.shingles") * ((1 - threshold) / (1 + threshold))
+    return F.expr(" + ".join(differing)) <= F.ceil(allowed)

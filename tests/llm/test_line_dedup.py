@@ -59,7 +59,8 @@ def result(spark, corpus) -> list[dict]:
 
 
 def test_every_similar_pair_that_shares_a_band_is_linked(spark, corpus, result):
-    lines = sorted({line for _, text in corpus for line in (text or "").split("\n") if line.strip()})
+    whole = "\n".join(text or "" for _, text in corpus)
+    lines = sorted(set(filter(str.strip, whole.split("\n"))))
     sets, buckets = {line: shingle_set(line) for line in lines}, buckets_of(spark, lines)
     candidates = ((a, b) for a, b in combinations(lines, 2) if buckets[a] & buckets[b])
     groups = components(lines, [(a, b) for a, b in candidates if jaccard(sets[a], sets[b]) >= 0.8])
@@ -105,12 +106,13 @@ def test_similarity_is_exact_and_sketches_never_rule_out_a_link(spark):
     base = prose(rng, 60)
     lines = [base, "ab", "AB", *(edited(rng, base, edits) for edits in range(1, 12))]
     table = frame(spark, "line long, text string", enumerate(lines))
-    sketched = table.join(shingles.parity_sketches(table, 8), "line").drop("line")
-    found = sketched.crossJoin(sketched.toDF("other", "other_sketch")).select(
-        "text",
-        "other",
-        shingles.jaccard(F.col("text"), F.col("other"), 8).alias("exact"),
-        shingles.may_reach(F.col("sketch"), F.col("other_sketch"), 0.8).alias("may_reach"),
+    sketched = table.join(shingles.parity_sketches(table, 8), "line")
+    all_pairs = sketched.alias("a").crossJoin(sketched.alias("b"))
+    found = all_pairs.select(
+        "a.text",
+        F.col("b.text").alias("other"),
+        shingles.jaccard(F.col("a.text"), F.col("b.text"), 8).alias("exact"),
+        shingles.may_reach("a", "b", 0.8).alias("may_reach"),
     )
     for a, b, exact, may_reach in tuples(found):
         assert exact == jaccard(shingle_set(a), shingle_set(b))
