@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.functions.columns import evaluated_once
 from lotledger.workspace import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -55,10 +56,10 @@ def text_or_empty(text: Column | str) -> Column:
 
 
 def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFrame:
-    """Add the named fields of the struct `record` as columns."""
+    """Add the named fields of a struct as columns, which filters do not compute anew."""
     spare = spare_name(rows, "record")
     fields = {name: F.col(spare)[name] for name in names}
-    return rows.withColumn(spare, record).withColumns(fields).drop(spare)
+    return rows.withColumn(spare, evaluated_once(record)).withColumns(fields).drop(spare)
 
 
 def with_match(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:

@@ -12,12 +12,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.columns import let
 from lotledger.llm import shingles, tiles
 from lotledger.llm.components import find_roots, with_root
-from lotledger.llm.frames import spare_name, store, store_with_metrics, with_match
+from lotledger.llm.frames import store, store_with_metrics, with_match
 from lotledger.llm.occurrences import document_key, later_occurrences
 
 _TILE_LINES = 512
@@ -197,13 +198,15 @@ def dedupe_lines(
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("position")).alias("positions"))
     )
-    removed, split = F.col("removed_lines"), spare_name(docs, "split")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), removed)
-    rewritten = F.array_join(F.transform(kept, lambda position: F.get(split, position)), "\n")
+    removed = F.col("removed_lines")
+
+    def remainder(parts: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), removed)
+        return F.array_join(F.transform(kept, lambda position: F.get(parts, position)), "\n")
+
+    rewritten = F.when(removed.isNotNull(), let(F.split(text_column, "\n"), remainder))
     return (
         with_match(docs, document_key(id_column, text_column), removals, "removed_lines")
-        .withColumn(split, F.when(removed.isNotNull(), F.split(text_column, "\n")))
         .withColumn(text_column, F.coalesce(rewritten, text_column))
         .withColumn("removed_lines", F.coalesce(removed, F.array()))
-        .drop(split)
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
+from lotledger.functions.columns import evaluated_once
 from lotledger.llm.batches import each_value
 from lotledger.llm.frames import spare_name, store, text_or_empty, with_match
 from lotledger.llm.occurrences import document_key, later_occurrences
@@ -100,7 +101,7 @@ def dedupe_passages(
     affected = F.when(F.isnotnull(found), text_or_empty(text_column))
     return (
         with_match(docs, key, repeats, found)
-        .withColumn(cut, cut_passages(affected, F.col(found)))
+        .withColumn(cut, evaluated_once(cut_passages(affected, F.col(found))))
         .withColumn(text_column, F.coalesce(F.col(cut)["text"], text_column))
         .withColumn("removed_spans", F.col(cut)["spans"])
         .drop(found, cut)
