@@ -79,11 +79,13 @@ def flag_repeats(rows: DataFrame, file: str, key: str, position: str) -> DataFra
     """Add `IS_REPEAT`: whether an earlier row of the same file has the same key.
 
     `position` must be unique within a file. The rows are joined on blocks of it rather than on the
-    key, which may be skewed. That also keeps neighbouring rows together.
+    key, which may be skewed. Rows that are bucketed by file and `BLOCK` are not shuffled.
     """
     firsts = first_positions(rows, file, key, position).hint("shuffle_hash")
-    joined = rows.withColumn(BLOCK, block_of(position)).join(firsts, [file, BLOCK], "left")
-    return joined.withColumn(IS_REPEAT, ~is_first(position)).drop(BLOCK, _FIRSTS)
+    in_blocks = rows if BLOCK in rows.columns else rows.select("*", block_of(position))
+    joined = in_blocks.join(firsts, [file, BLOCK], "left")
+    own = (quoted(name) for name in rows.columns if name != BLOCK)
+    return joined.select(*own, (~is_first(position)).alias(IS_REPEAT))
 
 
 def mask_repeats(flagged: DataFrame, spared: Sequence[str]) -> DataFrame:

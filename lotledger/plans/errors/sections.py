@@ -6,25 +6,25 @@ one column per relationship only when the missing section is written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import or_empty
-from lotledger.functions.links import ARROW
+from lotledger.functions.columns import or_empty, quoted
+from lotledger.functions.links import ARROW, reports_missing_link
 from lotledger.operators.cleaning import are_filled, column_family, drop_empty_rows
-from lotledger.operators.dedupe import IS_REPEAT, flag_repeats, mask_repeats
+from lotledger.operators.dedupe import BLOCK, IS_REPEAT, block_of, flag_repeats, mask_repeats
 from lotledger.operators.reshape import keys_in_order, widen
 from lotledger.plans.errors.classification import classify
 from lotledger.rules import errors as rules
+from lotledger.sinks.buckets import materialize_in_buckets
 from lotledger.sinks.csv import write_csv
-from lotledger.workspace import materialize, materialize_with_metrics, run_together
+from lotledger.workspace import materialize, run_together, shuffle_partitions
 
 # The columns that every report starts with.
-LEADING_COLUMNS = ("row_id", "source_file", "section", IS_REPEAT)
+LEADING_COLUMNS = ("row_id", "source_file", "section")
 
 # Besides those, component fields and relationships, these show on every line of a record.
 _ALWAYS_SHOWN = ("trace_type", "trace_number", "parent_type", "error_type", "wording")
@@ -35,25 +35,13 @@ def data_columns(log: DataFrame) -> list[str]:
     return [name for name in log.columns if name not in rules.LOG_ORIGIN_COLUMNS]
 
 
-class SplitLog(NamedTuple):
-    """A classified log, stored by section, and those of its data columns that hold no value."""
-
-    rows: DataFrame
-    empty_columns: list[str]
-
-    def section(self, name: str) -> DataFrame:
-        """The rows of one section, which are read without the others."""
-        return self.rows.where(F.col("section") == name)
-
-
-def split_log(log: DataFrame) -> SplitLog:
-    """Classify and profile the log in one pass without a shuffle."""
-    columns = data_columns(log)
-    shown_type = F.when(F.col("section") != rules.MISSING, F.col("error_type"))
-    stored, found = materialize_with_metrics(
-        classify(log).withColumn("error_type", shown_type), "section", filled=are_filled(columns)
-    )
-    return SplitLog(stored, [name for name, filled in zip(columns, found["filled"]) if not filled])
+def _store_others(log: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows without a missing link, stored by section, and the log's columns without a value."""
+    columns, profile = data_columns(log), Observation()
+    observed = log.observe(profile, are_filled(columns).alias("filled"))
+    is_missing = reports_missing_link(F.col("error_message")).eqNullSafe(True)
+    stored = materialize(classify(observed.where(~is_missing)), "section")
+    return stored, [name for name, filled in zip(columns, profile.get["filled"]) if not filled]
 
 
 def _blank_later_lines(rows: DataFrame) -> DataFrame:
@@ -63,51 +51,59 @@ def _blank_later_lines(rows: DataFrame) -> DataFrame:
     return mask_repeats(rows, spared)
 
 
-def _write_unclassified(log: SplitLog, folder: str) -> None:
-    """Set aside the rows that no section takes, as they came, without the wholly empty ones."""
-    as_logged = log.section(rules.UNCLASSIFIED).drop("error_type", "section", "data_quality_type")
-    not_empty = drop_empty_rows(as_logged, data_columns(as_logged))
-    write_csv(not_empty, f"{folder}/{rules.UNCLASSIFIED_REPORT}")
+def _store_missing(
+    log: DataFrame, columns: Sequence[Column | str], max_relationships: int
+) -> tuple[DataFrame, list[str]]:
+    """The report rows of the missing section, worded once, and its relationships in order.
+
+    They are stored in the buckets on which repeats are looked up, so they are shuffled only once.
+    """
+    buckets = ("source_file", BLOCK)
+    own = log.where(reports_missing_link(F.col("error_message"))).select("*", block_of("row_id"))
+    dealt_out = own.repartition(shuffle_partitions(log.sparkSession), *buckets)
+    classified = classify(dealt_out).withColumn("error_type", F.lit(None).cast("string"))
+    worded = classified.select(*columns, BLOCK, F.col("trace_id").alias("_record"))
+    stored = materialize_in_buckets(worded, *buckets)
+    flagged = flag_repeats(stored, "source_file", "_record", "row_id").drop("_record")
+    relationships = keys_in_order(stored, "wording", "row_id", max_relationships)
+    return _blank_later_lines(flagged), relationships
 
 
 def write_sections(
-    log: SplitLog,
+    log: DataFrame,
     columns: Sequence[Column | str],
-    left_out: Sequence[str],
     folder: str,
     max_relationships: int,
+    made_from: Callable[[list[str]], list[str]] = list,
 ) -> DataFrame:
     """Write each section and the unclassified rows to a subfolder, and return the report rows.
 
-    `columns` make a report row of a log row, and the files lack those `left_out`. Only the missing
-    section is shuffled, to find the later lines of records with several components.
+    `columns` make a report row of a classified log row. The files lack the report columns that are
+    `made_from` empty log columns, and unclassified rows that are wholly empty are dropped.
     """
-
-    def write(section: str, rows: DataFrame) -> None:
-        write_csv(rows.drop("section", *left_out), f"{folder}/{rules.SECTION_REPORTS[section]}")
-
-    def write_duplicates(section: str) -> DataFrame:
-        unflagged = log.section(section).withColumn(IS_REPEAT, F.lit(False))
-        rows = _blank_later_lines(unflagged.select(*columns))
-        write(section, rows.drop("wording"))
-        return rows
-
-    def write_missing() -> DataFrame:
-        flagged = flag_repeats(log.section(rules.MISSING), "source_file", "trace_id", "row_id")
-        in_order = flagged.sortWithinPartitions("row_id")
-        rows = materialize(_blank_later_lines(in_order.select(*columns)))
-        relationships = keys_in_order(rows, "wording", "row_id", max_relationships)
-        write(rules.MISSING, widen(rows.drop("error_type"), "wording", relationships))
-        return rows
-
-    *sections, _ = run_together(
-        log.rows.sparkSession,
-        write_missing,
-        partial(write_duplicates, rules.LOGICAL),
-        partial(write_duplicates, rules.PERFECT),
-        partial(_write_unclassified, log, folder),
+    spark = log.sparkSession
+    (others, empty), (missing, relationships) = run_together(
+        spark, partial(_store_others, log), partial(_store_missing, log, columns, max_relationships)
     )
-    return reduce(DataFrame.union, sections)
+    unflagged = others.select(*columns, F.lit(False).alias(IS_REPEAT))
+    duplicates = _blank_later_lines(unflagged.where(F.col("section") != rules.UNCLASSIFIED))
+
+    def write(section: str) -> None:
+        if section == rules.MISSING:
+            in_order = missing.sortWithinPartitions("row_id")
+            rows = widen(in_order.drop("error_type"), "wording", relationships)
+        else:
+            rows = duplicates.where(F.col("section") == section).drop("wording")
+        shown = rows.drop("section", *made_from(empty))
+        write_csv(shown, f"{folder}/{rules.SECTION_REPORTS[section]}")
+
+    def set_aside() -> None:
+        rows = others.where(F.col("section") == rules.UNCLASSIFIED)
+        as_logged = drop_empty_rows(rows.select(*map(quoted, log.columns)), data_columns(log))
+        write_csv(as_logged, f"{folder}/{rules.UNCLASSIFIED_REPORT}")
+
+    run_together(spark, set_aside, *(partial(write, section) for section in rules.SECTION_REPORTS))
+    return missing.union(duplicates)
 
 
 def one_row_per_relationship(rows: DataFrame) -> DataFrame:

@@ -65,13 +65,11 @@ def _triage_columns(log: DataFrame) -> list[Column | str]:
     return [*sections.LEADING_COLUMNS, *(column.alias(name) for name, column in columns.items())]
 
 
-def _write_sections(log: DataFrame, folder: str, max_relationships: int) -> DataFrame:
-    """Leaves out the columns whose input holds no value. The identity needs both of its inputs."""
-    split, columns, identity = sections.split_log(log), _triage_columns(log), identity_columns()
-    left_out = [rules.LOG_PARENT_COLUMNS.get(name, name) for name in split.empty_columns]
-    if identity.keys() & split.empty_columns:
-        left_out.extend(identity)
-    return sections.write_sections(split, columns, left_out, folder, max_relationships)
+def _made_from(log_columns: list[str]) -> list[str]:
+    """The report columns that depend on these. The identity needs both of its inputs."""
+    identity = list(identity_columns())
+    copies = [rules.LOG_PARENT_COLUMNS.get(name, name) for name in log_columns]
+    return copies + identity if set(identity) & set(log_columns) else copies
 
 
 def run_error_triage(
@@ -82,11 +80,11 @@ def run_error_triage(
     Each relationship becomes a column. More than `max_relationships` fail the job; none is cut.
     """
     require_columns(log, REQUIRED_COLUMNS, "the error log")
-    spark = log.sparkSession
+    spark, columns = log.sparkSession, _triage_columns(log)
     with VersionedFolder(spark, output_folder).new_version(new_label(run_date)) as folder:
         written, _ = run_together(
             spark,
-            partial(_write_sections, log, folder, max_relationships),
+            partial(sections.write_sections, log, columns, folder, max_relationships, _made_from),
             partial(write_kpi_records, log, f"{folder}/{rules.KPI_REPORT}"),
         )
     return Report(folder, written)

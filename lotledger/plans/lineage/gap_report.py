@@ -35,8 +35,6 @@ def run_lineage_gap_report(
     copied = (quoted(name) for name in sections.data_columns(log) if name != "error_message")
     wording = lineage_wording(F.col("error_message"), F.col("trace_type")).alias("wording")
     columns = [*sections.LEADING_COLUMNS, *copied, "error_type", wording]
-    split = sections.split_log(log)
     with VersionedFolder(log.sparkSession, output_folder).new_version(new_label()) as folder:
-        left_out = split.empty_columns
-        written = sections.write_sections(split, columns, left_out, folder, max_relationships)
+        written = sections.write_sections(log, columns, folder, max_relationships)
     return Report(folder, written)

@@ -75,8 +75,11 @@ def run_request_export(
 ) -> Report:
     """Write the requests as ';'-separated files, with the templates' `value_lists` beside them."""
     spark = master.sparkSession
-    require_reachable(spark, output_folder)
-    requests = _requests(master, spec, ".csv", rows_per_part)
+    _, requests = run_together(
+        spark,
+        partial(require_reachable, spark, output_folder),
+        partial(_requests, master, spec, ".csv", rows_per_part),
+    )
     header = F.when(F.col("position") == 1, render_record(F.col("headers")))
     content = F.concat_ws("", header, render_record(F.col("cells")))
     lines = _laid_out(requests, spec).withColumn("content", content)

@@ -44,7 +44,7 @@ def _part_of(rows_before: Column, rows_per_part: int) -> Column:
     return (F.floor(rows_before / rows_per_part) + 1).cast("int")
 
 
-def _survey(log: DataFrame, columns: list[str], style: layout.Style) -> SizedTable:
+def _upload_layouts(log: DataFrame, columns: list[str], style: layout.Style) -> SizedTable:
     """One row per upload with the layout of its reports."""
     header = text_array(CLIENT_HEADERS.get(name, name) for name in columns)
     in_order = F.sort_array(F.collect_list(F.struct("first_seen", "relationship")))
@@ -135,7 +135,9 @@ def run_log_reports(
     cells = {name: F.expr(f"nullif(string({quoted(name)}), '')") for name in columns}
     log = log.withColumns({**cells, "upload_id": name_digest("source_file")})
     uploads, parts = run_together(
-        spark, partial(_survey, log, columns, style), partial(_block_parts, log, rows_per_part)
+        spark,
+        partial(_upload_layouts, log, columns, style),
+        partial(_block_parts, log, rows_per_part),
     )
     lines, day = _section_lines(log, columns, uploads, parts, style), None
     if report_kind == TRIAGE:

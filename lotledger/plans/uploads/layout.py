@@ -167,7 +167,7 @@ def kpi_lines(files: DataFrame, records: DataFrame) -> DataFrame:
     return headers.union(_lines(records, report, F.col("trace_number"), cells))
 
 
-def survey_uploads(inspected: DataFrame) -> DataFrame:
+def profile_uploads(inspected: DataFrame) -> DataFrame:
     """Add which columns `are_filled`, and the `relationships` in order, from each row alone."""
 
     def is_filled(_: Column, index: Column) -> Column:
@@ -183,12 +183,12 @@ def survey_uploads(inspected: DataFrame) -> DataFrame:
     )
 
 
-def upload_section_lines(surveyed: DataFrame, style: Style) -> DataFrame:
+def upload_section_lines(profiled: DataFrame, style: Style) -> DataFrame:
     """The lines of each accepted upload's three sections.
 
     An upload is small, so its windows fit a task. Uploads partitioned by id need no shuffle.
     """
-    uploads = with_shown_columns(surveyed, style).withColumn("part", F.lit(1))
+    uploads = with_shown_columns(profiled, style).withColumn("part", F.lit(1))
     records = named_cells(uploads, "header", rules.LOG_COLUMNS, [*ORIGIN, *LAYOUT])
     is_missing = links.reports_missing_link(F.col("error_message"))
     so_far = Window.partitionBy("upload_id", "trace_id").orderBy("record_no")

@@ -99,14 +99,14 @@ def _publish(
     spark = uploads.sparkSession
     require_reachable(spark, output_folder)
     inspected = inspect_uploads(uploads.repartition(shuffle_partitions(spark), "upload_id"))
-    surveyed = layout.survey_uploads(inspected).persist()
+    profiled = layout.profile_uploads(inspected).persist()
     try:
         with VersionedFolder(spark, output_folder).new_version(new_label()) as folder:
-            rejected = rejected_uploads(surveyed.select(*inspected.columns))
+            rejected = rejected_uploads(profiled.select(*inspected.columns))
             rejected.write.parquet(f"{folder}/{REJECTS_FOLDER}")
-            listing = write(accepted_uploads(surveyed), folder)
+            listing = write(accepted_uploads(profiled), folder)
     finally:
-        surveyed.unpersist()
+        profiled.unpersist()
     return Report(folder, listing)
 
 

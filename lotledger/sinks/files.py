@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import filesystem, tasks
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -41,8 +41,9 @@ def _write(
 ) -> DataFrame:
     location = filesystem.qualify(chunks.sparkSession, folder)
     listing = chunks.selectExpr("path", *summary, "0L AS size_bytes").schema.toNullable()
+    # Small files cost more than their bytes, so the partitions must not be merged by size.
     return materialize(
-        chunks.repartition("path")
+        chunks.repartition(shuffle_partitions(chunks.sparkSession), "path")
         .sortWithinPartitions("path", "member", "position")
         .selectExpr("path", "member", "CAST(content AS BINARY) AS content", *summary)
         .mapInArrow(partial(tasks.write_files, location, fill, summary), listing)

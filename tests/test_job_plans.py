@@ -57,11 +57,11 @@ def plans_of(spark, data_root, name: str) -> Plans:
     return plans
 
 
-def test_the_triage_scans_the_log_twice_and_shuffles_one_section(spark, data_root):
+def test_the_triage_scans_the_log_three_times_and_shuffles_one_section(spark, data_root):
     plans = plans_of(spark, data_root, "error_triage")
-    assert plans.count("Scan", "error_log.parquet") == 2
+    assert plans.count("Scan", "error_log.parquet") == 3
     assert plans.count("Exchange", "c_item_code") == 1
-    assert plans.count("Scan", "PartitionFilters", "section") == 5
+    assert plans.count("Scan", "PartitionFilters", "section") == 3
 
 
 def test_the_export_shuffles_its_wide_rows_once(spark, data_root):
