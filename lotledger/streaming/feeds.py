@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger import filesystem
 from lotledger.plans.catalogue.ingest import load_files, merge_received, receive_files, unseen_files
 from lotledger.plans.catalogue.store import CatalogueStore
 from lotledger.sinks.files import move_named_files, require_reachable
@@ -43,7 +44,10 @@ def _take_from_folder(
         take(with_content(arrived.distinct(), landing_folder), label)
 
     spark, arrivals = store.spark, f"{checkpoint_folder}/arrivals"
-    unseen_files(store, list_folder(spark, landing_folder)).write.mode("append").parquet(arrivals)
+    filesystem.make_folder(spark, arrivals)
+    new_files = unseen_files(store, list_folder(spark, landing_folder))
+    if not new_files.isEmpty():
+        new_files.write.mode("append").parquet(arrivals)
     stream = stream_table(spark, arrivals, LISTING)
     _take_unseen(stream, store, f"{checkpoint_folder}/progress", take_with_content)
 

@@ -121,6 +121,7 @@ def test_watching_records_an_empty_file_once(spark, run, tmp_path):
     store = CatalogueStore(spark, tmp_path / "store")
     assert tuples(store.quarantine.read().select("file_name")) == [("PRODUIT.csv",)]
     assert tuples(store.waiting.read().select("source_file")) == [("FOURNISSEUR.csv",)]
+    assert len(list(store.received.versions())) == 1
 
 
 def test_models_are_trained_once_and_then_applied(spark, run, data_dir, tmp_path):
