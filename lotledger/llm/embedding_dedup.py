@@ -32,6 +32,8 @@ from lotledger.tasks import contract_edges
 _STEPS = 2000
 _VECTORS_AT_ONCE = 1024
 _PROBES_AT_ONCE = 32
+# Every vector in a cell probes, also its visitors, so a tile has room for more probes.
+_PROBES_PER_RESIDENT = 3
 _LINKS = pa.schema({"node": pa.int64(), "leader": pa.int64(), "links": pa.int64()})
 
 
@@ -126,13 +128,14 @@ class _Subspaces:
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Join a tile's probes with its residents. Of two residents, the greater node probes."""
-        tile = tile.sort_by([(name, "ascending") for name in ("is_probe", "is_home", "node")])
-        nodes, copies, is_home, is_probe = (
-            tile[name].to_numpy() for name in ("node", "copies", "is_home", "is_probe")
+        order = {"is_resident": "descending", "is_home": "descending", "node": "ascending"}
+        tile = tile.sort_by(list(order.items()))
+        is_resident, is_home, nodes, is_probe, copies = (
+            tile[name].to_numpy() for name in (*order, "is_probe", "copies")
         )
         block, vectors = tile["block"][0].as_py(), self.vectors(tile["vector"])
         points, squares = self.points(vectors), np.einsum("ij,ij->i", vectors, vectors)
-        probes, residents = np.flatnonzero(is_probe), nodes[~is_probe]
+        probes, residents = np.flatnonzero(is_probe), nodes[is_resident]
         reach = np.where(is_home[probes], np.searchsorted(residents, nodes[probes]), len(residents))
         links = np.zeros(len(tile), np.int64)
 
@@ -161,24 +164,29 @@ def _links(distinct: DataFrame, subspaces: _Subspaces, tile_vectors: int) -> Dat
     grids = measure(
         dealt.groupBy("block", "cell").agg(
             tiles.part_count(F.count_if("is_home"), tile_vectors).alias("rows"),
-            tiles.part_count(F.count("*"), tile_vectors).alias("columns"),
+            tiles.part_count(F.count("*"), _PROBES_PER_RESIDENT * tile_vectors).alias("columns"),
         )
     )
     dealt = lookup(dealt, grids, ["block", "cell"], spread_by="node", how="inner")
     rows, columns = F.col("rows"), F.col("columns")
-    residents = dealt.where("is_home").withColumn(
-        "tile", tiles.tiles_in_row(tiles.part_of("node", rows), columns)
+    row, column = tiles.part_of("node", rows), tiles.part_of("node", columns)
+    # In the tile where its row and its column cross, one copy of a vector plays both parts.
+    is_crossing = F.col("tile") == row * columns + column
+    probes = dealt.withColumn("tile", tiles.tiles_in_column(column, rows, columns)).withColumns(
+        {"is_probe": F.lit(True), "is_resident": F.col("is_home") & is_crossing}
     )
-    probes = dealt.withColumn(
-        "tile", tiles.tiles_in_column(tiles.part_of("node", columns), rows, columns)
+    residents = (
+        dealt.where("is_home")
+        .withColumn("tile", tiles.tiles_in_row(row, columns))
+        .where(~is_crossing)
+        .withColumns({"is_probe": F.lit(False), "is_resident": F.lit(True)})
     )
 
     def link(tile: pa.Table) -> pa.Table:
         return subspaces.link(tile)
 
     return (
-        residents.withColumn("is_probe", F.lit(False))
-        .union(probes.withColumn("is_probe", F.lit(True)))
+        probes.union(residents)
         .drop("rows", "columns")
         .groupBy("block", "cell", "tile")
         .applyInArrow(link, "node long, leader long, links long")
