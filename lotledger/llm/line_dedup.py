@@ -72,13 +72,17 @@ def _candidates(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The rows whose `line` and `partner` are similar enough."""
-    texts = candidates.select("line", "text")
-    exact = shingles.jaccard(F.col("text"), F.col("partner_text"), similarity.shingle_size)
+    texts, sides = candidates.select(F.col("line").alias("id"), "text"), ("own", "other")
+    hashes = (
+        shingles.shingle_hashes(F.col(f"{side}.text"), similarity.shingle_size).alias(side)
+        for side in sides
+    )
     return (
-        pairs.join(texts, "line")
-        .join(texts.toDF("partner", "partner_text"), "partner")
-        .where(exact >= similarity.threshold)
-        .select(*pairs.columns)
+        pairs.join(texts.alias("own"), F.expr("line = own.id"))
+        .join(texts.alias("other"), F.expr("partner = other.id"))
+        .select(*pairs.columns, F.inline(F.array(F.struct(*hashes))))
+        .where(shingles.jaccard(*map(F.col, sides)) >= similarity.threshold)
+        .drop(*sides)
     )
 
 
@@ -150,7 +154,8 @@ def _components(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
         if sketches is None:
             undecided = candidates.join(members, "line", "left_semi")
             sketches = store(shingles.parity_sketches(undecided, similarity.shingle_size))
-        sketched = members.join(sketches, "line")
+        # Sketches hold no nulls. Saying so takes the checks for them out of every comparison.
+        sketched = members.join(sketches.fillna(0), "line")
         pairs = _pairs_across_components(sketched, reach, similarity.threshold)
         links = _verified(pairs, candidates, similarity).select("component", "partner_component")
         labels = store(with_root(labels, "component", find_roots(links), "component"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import let
+from lotledger.functions.columns import evaluated_once, let
 
 # In UTF-32 a shingle is a run of bytes at a known place; in a string it must be searched for.
 _CHARACTER_BYTES = 4
@@ -30,7 +30,13 @@ def _hash_at(characters: Column, start: Column, size: int) -> Column:
     return F.xxhash64(F.substring(characters, start, F.lit(size * _CHARACTER_BYTES)))
 
 
-def _hashes(text: Column, size: int) -> Column:
+def shingle_hashes(text: Column, size: int) -> Column:
+    """The hash of each lower-cased run of `size` characters. A shorter text is its only shingle.
+
+    Lambdas are interpreted, and so is the expression around them. Work on the result is much
+    faster as a step of its own.
+    """
+
     def hashes(characters: Column) -> Column:
         return F.transform(_starts(characters, size), lambda at: _hash_at(characters, at, size))
 
@@ -50,16 +56,9 @@ def _exploded(lines: DataFrame, size: int) -> DataFrame:
     )
 
 
-def jaccard(left: Column, right: Column, size: int) -> Column:
-    """The Jaccard similarity of two texts' sets of lower-cased shingles of `size` characters.
-
-    A shorter text is its own only shingle.
-    """
-
-    def ratio(sets: Column) -> Column:
-        return F.size(F.array_intersect(sets[0], sets[1])) / F.size(F.array_union(sets[0], sets[1]))
-
-    return let(F.array(_hashes(left, size), _hashes(right, size)), ratio)
+def jaccard(left: Column, right: Column) -> Column:
+    """The Jaccard similarity of two arrays as sets."""
+    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
 
 
 def band_buckets(lines: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
@@ -86,10 +85,10 @@ def parity_sketches(lines: DataFrame, size: int) -> DataFrame:
 
     The words are plain columns, which keeps the code that compares them small enough to compile.
     """
-    distinct = F.array_distinct(_hashes(F.col("text"), size))
     words = (F.expr(f"bit_xor(if(word = {n}, bits, 0L)) AS word{n}") for n in range(_PARITY_WORDS))
     return (
-        lines.select("line", F.explode(distinct).alias("hash"))
+        lines.select("line", evaluated_once(shingle_hashes(F.col("text"), size)).alias("hashes"))
+        .select("line", F.explode(F.array_distinct("hashes")).alias("hash"))
         .groupBy("line", F.expr(f"shiftright(hash, 6) & {_PARITY_WORDS - 1} AS word"))
         .agg(F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"), F.count("*").alias("flips"))
         .groupBy("line")

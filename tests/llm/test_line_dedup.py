@@ -106,12 +106,13 @@ def test_similarity_is_exact_and_sketches_never_rule_out_a_link(spark):
     base = prose(rng, 60)
     lines = [base, "ab", "AB", *(edited(rng, base, edits) for edits in range(1, 12))]
     table = frame(spark, "line long, text string", enumerate(lines))
-    sketched = table.join(shingles.parity_sketches(table, 8), "line")
+    hashed = table.withColumn("hashes", shingles.shingle_hashes(F.col("text"), 8))
+    sketched = hashed.join(shingles.parity_sketches(table, 8), "line")
     all_pairs = sketched.alias("a").crossJoin(sketched.alias("b"))
     found = all_pairs.select(
         "a.text",
         F.col("b.text").alias("other"),
-        shingles.jaccard(F.col("a.text"), F.col("b.text"), 8).alias("exact"),
+        shingles.jaccard(F.col("a.hashes"), F.col("b.hashes")).alias("exact"),
         shingles.may_reach("a", "b", 0.8).alias("may_reach"),
     )
     for a, b, exact, may_reach in tuples(found):
