@@ -57,7 +57,7 @@ def _candidates(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     The original of a group tends to lie in its fullest buckets and to have the most exact copies.
     """
     shape = (similarity.shingle_size, similarity.bands, similarity.rows)
-    signatures = store(shingles.band_buckets(distinct, *shape))
+    signatures = shingles.band_buckets(distinct, *shape)
     members = signatures.select("line", F.explode("buckets").alias("bucket"))
     shared = store(members.groupBy("bucket").count().where("count > 1"))
     return store(

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import evaluated_once, let
+from lotledger.llm.frames import store
 
 # In UTF-32 a shingle is a run of bytes at a known place; in a string it must be searched for.
 _CHARACTER_BYTES = 4
 # An exploded row holds this many shingles, which then share one update of the aggregates.
 _SHINGLES_PER_ROW = 16
+# About this many of a line's shingles fall under its ceiling; none does once in 8,000 times.
+_SHINGLES_UNDER_CEILING = 9
 _PARITY_WORDS = 32
 
 
@@ -43,16 +48,23 @@ def shingle_hashes(text: Column, size: int) -> Column:
     return let(_characters(text), hashes)
 
 
+def _ceiling(count: Column) -> Column:
+    """A signed 64-bit number that the least of `count` different hashes nearly always is under."""
+    bound = (_SHINGLES_UNDER_CEILING / count - 0.5) * 2.0**64
+    return F.coalesce(bound.try_cast("long"), F.lit(2**63 - 1))
+
+
 def _exploded(lines: DataFrame, size: int) -> DataFrame:
-    """Rows of `line` and several shingle hashes. The last shingle fills up the last row."""
+    """Rows of `line`, `ceiling` and several hashes. The last shingle fills up the last row."""
     characters, start, last = F.col("characters"), F.col("start"), F.col("last")
     places = (F.least(start + n * _CHARACTER_BYTES, last) for n in range(_SHINGLES_PER_ROW))
     hashes = (_hash_at(characters, at, size).alias(f"hash{n}") for n, at in enumerate(places))
     return (
         lines.select("line", _characters(F.col("text")).alias("characters"))
         .withColumn("last", _last_start(characters, size))
+        .withColumn("ceiling", _ceiling(last / _CHARACTER_BYTES))
         .withColumn("start", F.explode(_starts(characters, size, _SHINGLES_PER_ROW)))
-        .select("line", *hashes)
+        .select("line", "ceiling", *hashes)
     )
 
 
@@ -61,23 +73,45 @@ def jaccard(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
 
 
-def band_buckets(lines: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """From (line, text) to (line, buckets): a hash of each band of the MinHash signature.
+def _bands(bands: int, rows: int, under_ceiling: bool) -> list[list[Column]]:
+    """The minima of the signature, band by band, as aggregates of exploded rows.
 
     A shingle is hashed once. Each row of a band orders the shingles by other bits of that hash,
-    and each band flips those bits by its own mask. Input partitioned by `line` is not shuffled.
+    and each band flips those bits by its own mask.
     """
+    start = ["ceiling"] if under_ceiling else []
 
     def min_hash(band: int, row: int) -> Column:
         mask, shift = (band << 64) // bands - (1 << 63) + 1, row * (48 // rows)
         values = (f"shiftleft(hash{n}, {shift}) ^ {mask}L" for n in range(_SHINGLES_PER_ROW))
-        return F.expr(f"min(least({', '.join(values)}))")
+        return F.expr(f"min(least({', '.join([*start, *values])}))")
+
+    return [[min_hash(band, row) for row in range(rows)] for band in range(bands)]
+
 
-    buckets = (
-        F.xxhash64(F.lit(band), *(min_hash(band, row) for row in range(rows)))
-        for band in range(bands)
+def _buckets(bands: list[list[Column]]) -> Column:
+    return F.array(*(F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands)))
+
+
+def band_buckets(lines: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
+    """From (line, text) to a stored (line, buckets): a hash of each band of the MinHash signature.
+
+    A search for a minimum that starts from a low ceiling rarely changes its mind, which spares the
+    processor most of its mispredicted branches. The few lines with a minimum at or over their
+    ceiling, mostly repetitive ones, are signed again without it, so every signature is exact.
+    Input partitioned by `line` is not shuffled.
+    """
+    capped, plain = (_bands(bands, rows, under_ceiling) for under_ceiling in (True, False))
+    is_exact = F.array_max(F.array(*chain(*capped))) < F.min("ceiling")
+    signed = store(
+        _exploded(lines, size)
+        .groupBy("line")
+        .agg(F.when(is_exact, _buckets(capped)).alias("buckets"))
     )
-    return _exploded(lines, size).groupBy("line").agg(F.array(*buckets).alias("buckets"))
+    unsigned = signed.where("buckets IS NULL").select("line").hint("shuffle_hash")
+    rest = _exploded(lines.join(unsigned, "line", "left_semi"), size)
+    signed_again = store(rest.groupBy("line").agg(_buckets(plain).alias("buckets")))
+    return signed.where("buckets IS NOT NULL").union(signed_again)
 
 
 def parity_sketches(lines: DataFrame, size: int) -> DataFrame:

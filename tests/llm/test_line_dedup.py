@@ -101,6 +101,17 @@ def test_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     assert sum(bool(buckets[a] & buckets[b]) for a, b in pairs) >= 0.985 * len(pairs)
 
 
+@pytest.mark.parametrize("under_ceiling", [4, 9])
+def test_the_ceiling_changes_no_signature(spark, monkeypatch, under_ceiling):
+    rng = random.Random(5)
+    lines = ["x", "ha " * 5_000, "é😀" * 300, *(prose(rng, words) for words in range(1, 300))]
+    monkeypatch.setattr(shingles, "_SHINGLES_UNDER_CEILING", 10**9)
+    without_ceiling = buckets_of(spark, lines)
+    monkeypatch.setattr(shingles, "_SHINGLES_UNDER_CEILING", under_ceiling)
+    assert buckets_of(spark, lines) == without_ceiling
+    assert without_ceiling.keys() == set(lines)
+
+
 def test_similarity_is_exact_and_sketches_never_rule_out_a_link(spark):
     rng = random.Random(4)
     base = prose(rng, 60)
