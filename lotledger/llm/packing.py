@@ -20,6 +20,8 @@ from lotledger.llm.frames import store
 from lotledger.workspace import shuffle_partitions
 
 _ID_BYTES = 4
+# Slices are hashed to partitions, which fill evenly only if each gets several small ones.
+_SLICES_PER_PARTITION = 8
 
 
 class Placement(NamedTuple):
@@ -134,14 +136,23 @@ def _small_table(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple
     return F.broadcast(spark.createDataFrame(table))
 
 
-def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
-    """Add `rank`, from 0 within each `length`. A frequent length is numbered in many slices.
+def slice_counts(counts: Mapping[int, int], partitions: int) -> dict[int, int]:
+    """The slices of each length, so that none has much of a partition's pieces or of its tokens.
 
-    There is at most one slice per length plus one per shuffle partition.
+    Their number depends on the lengths and the partitions, and not on the size of the corpus.
     """
-    spark, total = pieces.sparkSession, sum(counts.values())
-    partitions = shuffle_partitions(spark)
-    slices = [(length, count * partitions // total + 1) for length, count in counts.items()]
+    wanted, pieces = partitions * _SLICES_PER_PARTITION, sum(counts.values())
+    tokens = max(sum(length * count for length, count in counts.items()), 1)
+    return {
+        length: max(wanted * count // pieces, wanted * count * length // tokens) + 1
+        for length, count in counts.items()
+    }
+
+
+def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add `rank`, from 0 within each `length`. A frequent length is numbered in many slices."""
+    spark = pieces.sparkSession
+    slices = list(slice_counts(counts, shuffle_partitions(spark)).items())
     sliced = pieces.join(_small_table(spark, ["length", "slices"], slices), "length").withColumn(
         "slice", F.pmod(F.xxhash64("key"), F.col("slices"))
     )

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotledger.llm.packing import cut_into_pieces, pack_pieces, plan_packing
+from lotledger.llm.packing import cut_into_pieces, pack_pieces, plan_packing, slice_counts
 from lotledger.llm.queries import packing_layout
 from tests.helpers import bag, dicts, frame, stored_rows
 from tests.llm.samples import passed_through, with_clashing_columns
@@ -105,3 +105,13 @@ def test_the_sample_documents_are_packed_whole_and_tight(spark, data_root, token
     fills = gapless_fills(places_of(rows))
     assert sum(fills) == sum(map(len, ids.values())) and max(fills) <= 1024
     assert len(fills) <= 1.05 * math.ceil(sum(fills) / 1024)
+
+
+def test_few_long_pieces_with_most_of_the_tokens_are_spread_over_all_partitions():
+    counts, partitions = {1024: 10**8, 5: 10**9, 300: 7, 0: 3}, 1_000
+    slices = slice_counts(counts, partitions)
+    tokens = sum(length * count for length, count in counts.items())
+    for length, count in counts.items():
+        assert count / slices[length] <= sum(counts.values()) / partitions / 8
+        assert count * length / slices[length] <= tokens / partitions / 8
+    assert sum(slices.values()) <= len(counts) + 16 * partitions
