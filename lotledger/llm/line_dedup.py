@@ -87,14 +87,25 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarit
 
 
 def _central_partners(candidates: DataFrame) -> DataFrame:
-    """Each `line` with the most central line of its buckets as `partner`, if that is another."""
+    """Each `line`, the most central line of its buckets as `partner`, and its open `buckets`.
+
+    A bucket that holds only a line and its partner is closed by comparing the two.
+    """
     members = candidates.select("line", "centrality", F.explode("buckets").alias("bucket"))
-    centres = store(members.groupBy("bucket").agg(F.max("centrality").alias("centre")))
-    return (
+    centres = store(
+        members.groupBy("bucket").agg(F.max("centrality").alias("centre"), F.expr("count(*) size"))
+    )
+    membership = F.struct("bucket", "size", F.col("centre.line").alias("centre"))
+
+    def is_open(bucket: Column) -> Column:
+        is_compared = (bucket["centre"] == F.col("partner")) & (F.col("partner") != F.col("line"))
+        return (bucket["size"] > 2) | ~is_compared
+
+    return store(
         members.join(centres, "bucket")
         .groupBy("line")
-        .agg(F.max("centre")["line"].alias("partner"))
-        .where("line != partner")
+        .agg(F.max("centre")["line"].alias("partner"), F.collect_list(membership).alias("all"))
+        .select("line", "partner", F.filter("all", is_open)["bucket"].alias("buckets"))
     )
 
 
@@ -141,8 +152,10 @@ def _components(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     the links between large components are not enumerated. A bucket is done once it lies in one
     component or all its strays have been probed.
     """
-    roots = find_roots(_verified(_central_partners(candidates), candidates, similarity))
-    labels = store(with_root(candidates.select("line", "buckets"), "line", roots, "component"))
+    partners = _central_partners(candidates)
+    pairs = partners.where("line != partner").select("line", "partner")
+    roots = find_roots(_verified(pairs, candidates, similarity))
+    labels = store(with_root(partners.select("line", "buckets"), "line", roots, "component"))
     done_up_to, reach, sketches = 0, _PROBE_GROWTH, None
     while True:
         members = labels.select("line", "component", F.explode("buckets").alias("bucket"))

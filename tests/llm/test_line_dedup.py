@@ -36,6 +36,7 @@ def corpus() -> list[tuple]:
     hot, long, chain = prose(rng, 50), prose(rng, 30_000), [prose(rng, 60)]
     for _ in range(8):
         chain.append(edited(rng, chain[-1], 1))
+    originals = [prose(rng, 40) for _ in range(150)]
     texts = [
         "Fish and chips\n\n  \r\nFISH AND CHIPS\nété 😀 à Köln\nx",
         "été 😀 à Köln\n\nx\nown words",
@@ -47,6 +48,7 @@ def corpus() -> list[tuple]:
         "again\n" * 20_000,
         *chain,
         *(f"{prose(rng, 8)}\n{edited(rng, hot, rng.choice([1, 1, 2, 3, 4]))}" for _ in range(600)),
+        *(edited(rng, line, edits) for line in originals for edits in rng.sample(range(5), 3)),
     ]
     return [*enumerate(texts), (9000, "twice"), (9000, "twice"), (None, "own words\nnameless")]
 
