@@ -57,8 +57,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove long passages whose words occurred earlier, and documents that have nothing else."""
-    return _what_remains(dedupe_passages(_shielded(docs)), "removed_spans").toDF(*docs.columns)
+    """Remove lines whose words occurred earlier, and documents that have nothing else."""
+    rewritten = dedupe_passages(_shielded(docs), min_words=1)
+    return _what_remains(rewritten, "removed_spans").toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,9 +116,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of fifty words or more that occurred earlier."""
+    """Each document without the lines that occurred earlier."""
     removed = F.aggregate("removed_spans", F.lit(0), lambda n, cut: n + cut["end"] - cut["start"])
-    return dedupe_passages(_texts(spark, data_dir)).withColumn("n_removed_chars", removed)
+    remaining = dedupe_passages(_texts(spark, data_dir), min_words=1)
+    return remaining.withColumn("n_removed_chars", removed)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

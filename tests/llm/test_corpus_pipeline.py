@@ -78,3 +78,13 @@ def test_a_stage_takes_rows_of_nulls_and_no_rows(spark, name, rows_out):
     docs = frame(spark, DOCUMENTS, [{}, {}, {"doc_id": 1, "text": ""}])
     assert len(dicts(STAGES[name](spark, docs, "unused"))) == rows_out
     assert dicts(STAGES[name](spark, docs.where(F.lit(False)), "unused")) == []
+
+
+def without_passages(spark, *texts: str) -> list[str]:
+    docs = frame(spark, "doc_id long, text string", list(enumerate(texts)))
+    remaining = STAGES["substring_dedup"](spark, docs, "unused")
+    return [row["text"] for row in dicts(remaining.sort("doc_id"))]
+
+
+def test_short_repeated_lines_and_short_copies_are_not_packed(spark):
+    assert without_passages(spark, "a note", "A, note!", "a note\nnew") == ["a note", "new"]

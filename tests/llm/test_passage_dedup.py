@@ -3,6 +3,7 @@
 import random
 
 from lotledger.llm.passage_dedup import dedupe_passages
+from lotledger.llm.queries import deduplicated_passages
 from tests.helpers import bag, dicts
 from tests.llm.samples import documents, passed_through, prose
 
@@ -70,3 +71,11 @@ def test_of_different_texts_with_one_id_exactly_one_keeps_the_line(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert not deduplicated(spark, [])
+
+
+def test_the_query_removes_short_lines_and_short_copies(spark, tmp_path):
+    rows = [(1, "a short note\nread more"), (2, "a short note\nread more"), (3, "Read more!\nnew")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = dicts(deduplicated_passages(spark, str(tmp_path)).sort("doc_id"))
+    assert [row["text"] for row in found] == [rows[0][1], "", "new"]
+    assert [row["n_removed_chars"] for row in found] == [0, 22, 11]
