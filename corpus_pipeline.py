@@ -15,7 +15,7 @@ from lotledger.llm.language_id import fit_dictionaries, identify_language
 from lotledger.llm.line_dedup import dedupe_lines
 from lotledger.llm.packing import pack_pieces
 from lotledger.llm.passage_dedup import dedupe_passages
-from lotledger.llm.queries import SEQUENCE_TOKENS, training_pieces
+from lotledger.llm.queries import PASSAGE_WORDS, SEQUENCE_TOKENS, training_pieces
 from lotledger.llm.simhash import drop_near_duplicates
 from lotledger.sources.tables import read_table
 
@@ -57,8 +57,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines whose words occurred earlier, and documents that have nothing else."""
-    rewritten = dedupe_passages(_shielded(docs), min_words=1)
+    """Remove lines and long passages that occurred earlier, and documents with nothing else."""
+    rewritten = dedupe_passages(_shielded(docs), min_words=1, window_words=PASSAGE_WORDS)
     return _what_remains(rewritten, "removed_spans").toDF(*docs.columns)
 
 

@@ -1,9 +1,8 @@
-"""Removal of repeated passages, found by hashing normalised lines or paragraphs."""
+"""Removal of repeated passages, found by hashing normalised lines, paragraphs and word windows."""
 
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -17,10 +16,11 @@ from lotledger.functions.columns import evaluated_once
 from lotledger.llm.batches import each_value
 from lotledger.llm.frames import spare_name, store, text_or_empty, with_match
 from lotledger.llm.occurrences import document_key, later_occurrences
+from lotledger.llm.word_windows import repeated_windows
+from lotledger.llm.words import normal_words, word_spans
 
 # What ends a unit: a line feed, or one that blank lines follow. It is removed with the unit.
 _UNIT_ENDS = {"line": re.compile(r"\n|\Z"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+|\Z")}
-_WORD = re.compile(r"\w+")
 _PLACE = dict.fromkeys(["position", "start", "end", "words"], pa.int32())
 _UNITS = pa.list_(pa.struct({"unit": pa.binary(), **_PLACE}))
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -31,8 +31,7 @@ def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[bytes, int, int, i
     """The digest and the place of each unit that has a letter or digit."""
     start = position = 0
     for end in map(re.Match.end, unit_end.finditer(text)):
-        unit = text[start:end]
-        if words := _WORD.findall(unicodedata.normalize("NFKC", unit).casefold()):
+        if words := normal_words(text[start:end]):
             yield xxh3_128_digest(" ".join(words).encode()), position, start, end, len(words)
             position += 1
         start = end
@@ -46,9 +45,38 @@ def _passages(repeats: list[dict], min_words: int) -> Iterator[tuple[int, int]]:
             yield run[0]["start"], run[-1]["end"]
 
 
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that touch or overlap made one."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _window_passages(text: str, windows: list[dict]) -> Iterator[tuple[int, int]]:
+    """The spans of the words that the windows cover, or of their lines if those hold no others."""
+    words = word_spans(text)
+    ranges = [(window["position"], window["position"] + window["words"]) for window in windows]
+    for first, stop in _merged(ranges):
+        start, end = words[first][0], words[stop - 1][1]
+        line_start = text.rfind("\n", words[first - 1][1] if first else 0, start) + 1
+        if stop < len(words):
+            line_end = text.find("\n", end, words[stop][0]) + 1
+        else:
+            line_end = text.find("\n", end) + 1 or len(text)
+        yield (line_start, line_end) if line_end and (line_start or not first) else (start, end)
+
+
 def _remainder(text: str | None, repeats: list[dict] | None, min_words: int) -> tuple:
     """The text without its repeated passages, or None if it has none; and their spans."""
-    spans = list(_passages(repeats or [], min_words))
+    units = [repeat for repeat in repeats or [] if repeat["start"] is not None]
+    spans = list(_passages(units, min_words))
+    # Windows are placed by their words alone, and get their offsets here.
+    if windows := [repeat for repeat in repeats or [] if repeat["start"] is None]:
+        spans = _merged([*spans, *_window_passages(text, windows)])
     if not spans:
         return None, spans
     starts, ends = zip(*spans)
@@ -61,6 +89,7 @@ def dedupe_passages(
     min_words: int = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
+    window_words: int | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of each passage in the corpus, and remove the later ones.
 
@@ -69,6 +98,9 @@ def dedupe_passages(
     with `min_words` words or more in all; 1 removes every repeated unit. Earlier means in a
     document of smaller id, or further up in the same one.
 
+    With `window_words`, every run of that many words or more that occurred earlier goes as well,
+    wherever in a unit it starts and ends, and however it is wrapped.
+
     Returns every row with its text rewritten and `removed_spans`, the `start` and `end` of each
     cut in characters of the original text, from 0 and with the end excluded.
 
@@ -90,11 +122,15 @@ def dedupe_passages(
     hashed = docs.select(key, hash_units(text_or_empty(text_column))).toDF("document", "units")
     # An inner explode would make the optimizer hash every text once more, to filter on the result.
     units = hashed.select("document", F.inline_outer("units")).where("unit IS NOT NULL")
+    later, fewest_words = later_occurrences(store(units)), min_words
+    if window_words is not None:
+        texts = docs.select(key, text_or_empty(text_column)).toDF("document", "text")
+        later = later.unionByName(repeated_windows(texts, window_words), allowMissingColumns=True)
+        fewest_words = min(min_words, window_words)
     repeats = store(
-        later_occurrences(store(units))
-        .groupBy("document")
+        later.groupBy("document")
         .agg(F.sort_array(F.collect_set(F.struct(*_PLACE))).alias("repeats"), F.sum("words"))
-        .where(F.col("sum(words)") >= min_words)
+        .where(F.col("sum(words)") >= fewest_words)
         .select("document", "repeats")
     )
     found, cut = spare_name(docs, "repeats"), spare_name(docs, "cut")

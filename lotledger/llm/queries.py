@@ -30,6 +30,7 @@ URL_RULES = (
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
+PASSAGE_WORDS = 50
 TOXIC_FROM_SCORE = 0.7
 
 
@@ -116,9 +117,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occurred earlier."""
+    """Each document without the lines, and the runs of fifty words, that occurred earlier."""
     removed = F.aggregate("removed_spans", F.lit(0), lambda n, cut: n + cut["end"] - cut["start"])
-    remaining = dedupe_passages(_texts(spark, data_dir), min_words=1)
+    remaining = dedupe_passages(_texts(spark, data_dir), min_words=1, window_words=PASSAGE_WORDS)
     return remaining.withColumn("n_removed_chars", removed)
 
 

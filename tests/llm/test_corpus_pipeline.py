@@ -88,3 +88,9 @@ def without_passages(spark, *texts: str) -> list[str]:
 
 def test_short_repeated_lines_and_short_copies_are_not_packed(spark):
     assert without_passages(spark, "a note", "A, note!", "a note\nnew") == ["a note", "new"]
+
+
+def test_a_passage_inside_a_differing_line_is_not_packed(spark):
+    passage = " ".join(random_words(random.Random(16), 51))
+    first = f"one {passage} two"
+    assert without_passages(spark, first, f"three {passage} four") == [first, "three  four"]

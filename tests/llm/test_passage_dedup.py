@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
+
 from lotledger.llm.passage_dedup import dedupe_passages
 from lotledger.llm.queries import deduplicated_passages
 from tests.helpers import bag, dicts
-from tests.llm.samples import documents, passed_through, prose
+from tests.llm.samples import documents, passed_through, prose, random_words
 
 
 def deduplicated(spark, rows, **options):
@@ -79,3 +81,39 @@ def test_the_query_removes_short_lines_and_short_copies(spark, tmp_path):
     found = dicts(deduplicated_passages(spark, str(tmp_path)).sort("doc_id"))
     assert [row["text"] for row in found] == [rows[0][1], "", "new"]
     assert [row["n_removed_chars"] for row in found] == [0, 22, 11]
+
+
+def test_the_query_cuts_fifty_words_inside_and_across_differing_lines(spark, tmp_path):
+    middle = prose(random.Random(15), 48)
+    wrapped = middle.replace(" ", ",\n", 3)
+    # Made-up spellings whose normal forms have other lengths.
+    texts = [
+        f"one été {middle} fish two",
+        f"Straße ½ 😀(E\u0301TE\u0301 {wrapped} ﬁsh)three",
+        f"four été {middle} five",
+        f"six\n«Été {middle} fish.»\nseven",
+    ]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = dicts(deduplicated_passages(spark, str(tmp_path)).sort("doc_id"))
+    assert [row["text"] for row in found] == [texts[0], "Straße ½ 😀()three", texts[2], "six\nseven"]
+    assert found[1]["removed_spans"] == [{"start": 11, "end": len(texts[1]) - 6}]
+
+
+@pytest.mark.parametrize("size", [7, 50])
+def test_exactly_the_words_of_repeated_windows_go(spark, size):
+    rng = random.Random(size)
+    sources = [random_words(rng, 300), rng.choices("ab", k=300), ["x"] * 300, list("pqr") * 100]
+    rows, expected, seen = [], [], set()
+    for n in range(150):
+        words = [f"head{n}"]
+        for source in rng.choices(sources, k=3):
+            words += source[rng.randrange(250) :][: rng.randint(size - 3, 2 * size)]
+        repeated = set()
+        for at in range(len(words) - size + 1):
+            if (window := tuple(words[at : at + size])) in seen:
+                repeated.update(range(at, at + size))
+            seen.add(window)
+        rows.append((n, " ".join(words)))
+        expected.append([word for at, word in enumerate(words) if at not in repeated])
+    found = dedupe_passages(documents(spark, [rows[0], *rows]), window_words=size).sort("doc_id")
+    assert [row["text"].split() for row in dicts(found)] == [expected[0], *expected]
