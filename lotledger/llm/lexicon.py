@@ -10,8 +10,14 @@ STEM_MARK = "-"
 
 
 def allowed_edits(term: str) -> int:
-    """How far a word may be from a term. Stems and very short terms must be spelled right."""
-    return 0 if term.endswith(STEM_MARK) else min(len(term) // 4, 2)
+    """How far a word may be from a term, or its start from a stem. Very short ones allow none."""
+    return min(len(term.removesuffix(STEM_MARK)) // 4, 2)
+
+
+def _nearest(ends: Iterable[tuple[int, str | None]]) -> tuple[int, str] | None:
+    """The least of the (edits, term) that have a term and are within its edits."""
+    near = ((count, term) for count, term in ends if term and count <= allowed_edits(term))
+    return min(near, default=None)
 
 
 @dataclass(eq=False)
@@ -29,7 +35,7 @@ class _State:
     """The trie nodes within reach of the letters read, each with the fewest edits to get there."""
 
     edits: dict[_Node, int]
-    stem: str | None
+    stem: tuple[int, str] | None
     nearest: tuple[int, str] | None
     moves: dict[str, _State] = field(default_factory=dict)
 
@@ -67,10 +73,9 @@ class TermMatcher:
                     reached.extend((child, count + 1) for child in node.children.values())
         key = frozenset(edits.items())
         if key not in self._states:
-            stem = next((node.stem for node, count in edits.items() if not count), None)
-            ends = ((count, node.term) for node, count in edits.items() if node.term)
-            near = [(count, term) for count, term in ends if count <= allowed_edits(term)]
-            self._states[key] = _State(edits, stem, min(near, default=None))
+            stem = _nearest((count, node.stem) for node, count in edits.items())
+            whole = _nearest((count, node.term) for node, count in edits.items())
+            self._states[key] = _State(edits, stem, whole)
         return self._states[key]
 
     def _move(self, state: _State, letter: str) -> _State:
@@ -83,12 +88,13 @@ class TermMatcher:
         return state.moves[letter]
 
     def match(self, word: str) -> tuple[int, str] | None:
-        """(edits, term) for a stem of the word, else for its nearest term; None if none is near."""
-        state = self._start
+        """(edits, term) for the nearest term, if any is near. A whole word wins a tie."""
+        state, stem = self._start, None
         for letter in word:
             state = state.moves.get(letter) or self._move(state, letter)
-            if state.stem:
-                return 0, state.stem
+            if state.stem and (not stem or state.stem[0] < stem[0]):
+                stem = state.stem
             if not state.edits:
-                return None
-        return state.nearest
+                return stem
+        whole = state.nearest
+        return whole if whole and (not stem or whole[0] <= stem[0]) else stem

@@ -113,22 +113,34 @@ def _candidates(counts: DataFrame, toxic_share: float, most: int) -> DataFrame:
     )
 
 
-def _independent(candidates: list[Row]) -> Iterator[Row]:
-    """The candidates that do more than stand in the same texts as a better one.
+def _stems_of(term: str) -> set[str]:
+    """The stems that stand for a whole word. A stem has none."""
+    if term.endswith(STEM_MARK):
+        return set()
+    return {term[:n] + STEM_MARK for n in _STEM_LETTERS if len(term) >= n}
 
-    Among equals, a whole word goes before a stem and a longer stem before a shorter one.
+
+def _independent(candidates: list[Row]) -> dict[str, float]:
+    """The strengths of the candidates that do more than stand in the same texts as a better one.
+
+    Among equals, a whole word goes before a stem and a longer stem before a shorter one. A word is
+    not displaced by its own stem, which allows fewer edits or has more look-alikes. It stays beside
+    the stem and is at least as strong.
     """
 
     def merit(row: Row) -> tuple:
         return -row.evidence, row.term.endswith(STEM_MARK), -len(row.term), row.term
 
-    chosen_in = defaultdict(list)
+    strengths, chosen_in = {}, defaultdict(set)
     for row in sorted(candidates, key=merit):
-        together = Counter(term for family in row.families for term in chosen_in[family])
+        stems = _stems_of(row.term) & strengths.keys()
+        together = Counter(term for family in row.families for term in chosen_in[family] - stems)
         if max(together.values(), default=0) < _MAX_OVERLAP * len(row.families):
-            for family in row.families:
-                chosen_in[family].append(row.term)
-            yield row
+            strengths[row.term] = max([row.strength, *map(strengths.get, stems)])
+            if not stems:
+                for family in row.families:
+                    chosen_in[family].add(row.term)
+    return strengths
 
 
 def _look_alikes(counts: DataFrame, terms: list[str], most: int) -> frozenset[str]:
@@ -179,7 +191,7 @@ def fit_lexicon(
         .agg(F.collect_list(F.xxhash64("family")).alias("families"))
         .collect()
     )
-    strengths = {row.term: row.strength for row in _independent(candidates)}
+    strengths = _independent(candidates)
     return Lexicon(strengths, _look_alikes(counts, list(strengths), max_terms))
 
 

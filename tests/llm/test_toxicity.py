@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,6 +73,33 @@ def test_fitting_finds_terms_and_stems_but_not_the_words_of_copies(spark):
     assert "bolt" in lexicon.harmless
 
 
+def test_misspellings_are_scored_after_fitting_on_inflected_insults(spark):
+    rng = random.Random(17)
+    insults = ["idiot"] * 20 + ["idiots"] * 3 + ["numbskull"] * 20 + ["numbskulls"]
+    insults += [f"grumb{letter}" for letter in "abcdefghijklmnopqrst"]
+    rows = list(enumerate(f"{prose(rng, 30)} {word}" for word in [*insults, *["calm"] * 400]))
+    labels = [(n, int(n < len(insults))) for n, _ in rows]
+    lexicon = fit_lexicon(documents(spark, rows), frame(spark, LABELS, labels))
+    # The misspellings are made up for the test.
+    abuse = ["you id1ot", "you id1ots", "you nvm8skull", "you grvmbz", "idiots"]
+    *abusive, calm = scores(spark, [*abuse, "you calm"], lexicon)
+    strengths = [23 / 27 * 0.65, 23 / 27 * 0.65, 21 / 25 * 0.65**2, 20 / 24 * 0.65]
+    assert abusive == pytest.approx([*(1 - (1 - each) ** 2 for each in strengths), 23 / 27])
+    assert calm == 0
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.sets(st.from_regex("[ab]{1,9}-?", fullmatch=True)), st.text("aabbc", max_size=11))
+def test_a_stem_is_as_near_as_the_nearest_start_of_the_word(terms, word):
+    def distance(term: str) -> int:
+        ends = range(len(word) + 1) if term.endswith("-") else [len(word)]
+        return min(edit_distance(word[:end], term.rstrip("-")) for end in ends)
+
+    near = [(distance(term), term) for term in terms if distance(term) <= allowed_edits(term)]
+    nearest = [match for match in near if match[0] == min(near)[0]]
+    assert TermMatcher(terms).match(word) in (nearest or [None])
+
+
 def test_without_labels_nothing_is_toxic(spark):
     lexicon = fit_lexicon(documents(spark, [(1, "dolt")]), frame(spark, LABELS, []))
     assert scores(spark, ["dolt"], lexicon) == [0]
